@@ -10,7 +10,6 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,8 +77,9 @@ def fit_silence(months: DataFrame, month: date) -> PipelineModel:
 
 def score_silence(model: PipelineModel, months: DataFrame) -> DataFrame:
     """Add the ``risk`` of silence in the following month."""
-    risk = vector_to_array(F.col("probability"))[1].alias("risk")
-    return model.transform(_with_features(months)).select(*months.columns, risk)
+    fitted = model.stages[-1]
+    terms = (float(w) * F.expr(formula) for w, formula in zip(fitted.coefficients, _FEATURES.values()))
+    return months.withColumn("risk", 1 / (1 + F.exp(-sum(terms, F.lit(fitted.intercept)))))
 
 
 def silence_report(scored: DataFrame) -> DataFrame:

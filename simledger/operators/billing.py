@@ -7,9 +7,11 @@ from simledger.functions import clock
 from simledger.functions.usage import usage_totals
 from simledger.model import Feeds
 from simledger.operators.duplicates import COPY_ORDER, DUPLICATE_KEY, first_copies
-from simledger.operators.rating import EVENT_COLUMNS, RATED_COLUMNS
-from simledger.operators.tariffs import Tariffs, fitting_prices
+from simledger.operators.rating import EVENT_COLUMNS, RATED_COLUMNS, with_cost
+from simledger.operators.tariffs import Tariffs, best_offer, menu_offers, offer_fits
+from simledger.primitives.lookup import lookup
 from simledger.primitives.ordering import top_k
+from simledger.primitives.rows import counted, prefixed, repeat_rows
 from simledger.sources.conform import with_timestamps
 from simledger.sources.scratch import materialize
 
@@ -65,57 +67,53 @@ def unbilled_usage(feeds: Feeds) -> DataFrame:
 
 
 def ambiguous_prices(feeds: Feeds) -> DataFrame:
-    """Events whose candidates of the best priority name different prices."""
-    best = F.get("fitting", 0)["prio_nbr"]
-    tied = F.filter("fitting", lambda price: price["prio_nbr"].eqNullSafe(best))
-    distinct_prices = F.array_distinct(F.arrays_zip("tied.rt_amt", "tied.curr_cd"))
-    priorities = F.col("offers.price.prio_nbr")
-    return (
-        _tariffs(feeds)
-        .with_offers(feeds.events)
-        .where(F.size(F.array_distinct(priorities)) < F.size("offers"))
-        .withColumn("fitting", fitting_prices())
-        # A generator, so that the filters below read ``tied`` instead of working it out again.
-        .withColumn("tied", F.explode(F.array(tied)))
-        .where(F.size("tied") > 1)
-        .select(
-            *EVENT_COLUMNS,
-            F.get("tied", 0)["prio_nbr"].alias("prio_nbr"),
-            F.size(distinct_prices).cast("long").alias("prices"),
-            F.size(F.array_distinct("tied.bundle_id")).cast("long").alias("bundles"),
-            F.array_min("tied.rt_amt").alias("min_rt_amt"),
-            F.array_max("tied.rt_amt").alias("max_rt_amt"),
+    """Events whose candidates of the best priority name different prices.
+
+    A semi-join finds those events, so only they are regrouped to count their candidates.
+    """
+    tariffs = _tariffs(feeds)
+    rivals = prefixed(tariffs.offers, "rival_", but="menu")
+    tied = F.expr("rival_prio_nbr <=> prio_nbr") & offer_fits("rival_")
+    other_price = F.expr("not (rival_rt_amt <=> rt_amt and rival_curr_cd <=> curr_cd)")
+    charged = tariffs.charge(feeds.events)
+    contested = counted(
+        lookup(charged, rivals, ["menu"], "semi", where=other_price & tied).select(
+            *EVENT_COLUMNS, "evt_us", "cc1", "cc2", "tech", "menu", "prio_nbr"
+        ),
+        "copies",
+    )
+    described = (
+        lookup(contested, rivals, ["menu"], where=tied)
+        .groupBy(*contested.columns)
+        .agg(
+            # A menu's offers bound these sets.
+            F.expr("bigint(size(collect_set(struct(rival_rt_amt, rival_curr_cd)))) as prices"),
+            F.expr("bigint(size(collect_set(rival_bundle_id))) as bundles"),
+            F.min("rival_rt_amt").alias("min_rt_amt"),
+            F.max("rival_rt_amt").alias("max_rt_amt"),
         )
-        .where(F.col("prices") > 1)
     )
+    return repeat_rows(described.drop("evt_us", "cc1", "cc2", "tech", "menu"), "copies")
+
+
+def _priced_as(side: str, covered: DataFrame, offers: DataFrame) -> DataFrame:
+    priced = with_cost(best_offer(covered, offers, "left"))
+    price = [F.col(name).alias(f"{side}_{name}") for name in ("rt_amt", "curr_cd", "cost")]
+    return priced.select(*covered.columns, *price)
 
 
 def rerate(feeds: Feeds, revised_rates: DataFrame) -> DataFrame:
     """Distinct records whose price or currency differs under a revised card.
 
-    Both cards go into one timeline, so events are deduplicated and joined once.
+    The timeline doesn't depend on the card, so events are deduplicated and joined to it once.
     """
-    tariffs = Tariffs(feeds.installs, feeds.plans, feeds.rates, revised_rates)
-    winners = F.struct(
-        F.get(fitting_prices(0), 0).alias("old"), F.get(fitting_prices(1), 0).alias("new")
-    )
-    return (
-        tariffs.with_offers(billable_events(feeds.events), traffic=feeds.events)
-        .select(*DUPLICATE_KEY, F.inline(F.array(winners)))
-        .where("not (old.rt_amt <=> new.rt_amt and old.curr_cd <=> new.curr_cd)")
-        .transform(with_timestamps, "evt_dttm")
-        .selectExpr(
-            "sid",
-            "evt_dttm",
-            "mb",
-            "old.rt_amt as old_rt_amt",
-            "old.curr_cd as old_curr_cd",
-            "mb * old.rt_amt as old_cost",
-            "new.rt_amt as new_rt_amt",
-            "new.curr_cd as new_curr_cd",
-            "mb * new.rt_amt as new_cost",
-        )
-    )
+    tariffs = _tariffs(feeds)
+    covered = tariffs.cover(billable_events(feeds.events), traffic=feeds.events)
+    old = _priced_as("old", covered, tariffs.offers)
+    both = _priced_as("new", old, menu_offers(tariffs.timeline, revised_rates))
+    prices = [name for name in both.columns if name not in covered.columns]
+    changed = both.where("not (old_rt_amt <=> new_rt_amt and old_curr_cd <=> new_curr_cd)")
+    return changed.select("sid", "evt_dttm", "mb", *prices)
 
 
 def audit_sample(feeds: Feeds, size: int, seed: int) -> DataFrame:

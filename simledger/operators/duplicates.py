@@ -6,7 +6,7 @@ Every step aggregates before it shuffles, so a record resent a billion times is
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from simledger.functions import clock
@@ -118,10 +118,10 @@ def conflicting_duplicates(events: DataFrame) -> DataFrame:
     )
 
 
-def _chain(spans: DataFrame, part: Column, gap: int) -> DataFrame:
-    group = ["sid", "mb", "part"]
+def _chain(spans: DataFrame, gap: int) -> DataFrame:
+    group = ["mb", "sid", "part"]
     return (
-        label_bursts(spans.withColumn("part", part), group, gap)
+        label_bursts(spans, group, gap)
         .groupBy(*group, F.col("burst_start").alias("first"))
         .agg(
             F.max("last").alias("last"),
@@ -147,8 +147,14 @@ def near_duplicates(events: DataFrame, tolerance: timedelta) -> DataFrame:
     )
     several = F.col("distinct_times") > 1
     at_edge = (F.pmod("first", F.lit(width)) < gap) | (F.pmod("last", F.lit(width)) >= width - gap)
-    local = _chain(instants, clock.floor_div("first", width), gap).where(several | at_edge)
-    chains = _chain(local, F.when(~at_edge, F.col("first")), gap).where(several)
+    block = clock.floor_div("first", width)
+    in_block = Window.partitionBy("mb", "sid", "part").orderBy("first")
+    nearest = F.least(
+        F.col("first") - F.lag("first").over(in_block), F.lead("first").over(in_block) - F.col("first")
+    )
+    linked = instants.withColumn("part", block).withColumn("nearest", nearest)
+    local = _chain(linked.where((F.col("nearest") <= gap) | at_edge), gap)
+    chains = _chain(local.withColumn("part", F.when(~at_edge, F.col("first"))), gap).where(several)
     return chains.select(
         "sid",
         "mb",

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from simledger.model import Feeds
 from simledger.operators import rating, validity
 from simledger.operators.billing import billable_events
-from simledger.operators.tariffs import fitting_prices, tariff_timeline
+from simledger.operators.tariffs import best_offer, menu_offers, profile_timeline
 from simledger.primitives.intervals import WindowIndex, intersect
 from simledger.primitives.lookup import join_on
 from simledger.primitives.rows import counted, filled, stack
@@ -56,7 +56,7 @@ def _pairing_stages(feeds: Feeds) -> DataFrame:
             "pid",
             "greatest(since, valid_since) as since",
             "least(until, valid_until) as until",
-            "curr_cd",
+            "curr_cd as paired_curr_cd",
             "paths * rates as pairings",
             "paths * rate_sum as rate_sum",
         )
@@ -66,16 +66,17 @@ def _pairing_stages(feeds: Feeds) -> DataFrame:
 
 def cost_reconciliation(feeds: Feeds) -> DataFrame:
     """Charges and cost per stage and currency."""
-    winners = _in_stage(6, tariff_timeline(feeds.installs, feeds.plans, feeds.rates))
-    windows = WindowIndex(materialize(stack([_pairing_stages(feeds), winners])), ["pid"])
+    timeline = _in_stage(6, profile_timeline(feeds.installs, feeds.plans).drop("sims"))
+    windows = materialize(stack([_pairing_stages(feeds), timeline]))
+    kept = billable_events(feeds.events)
+    covered = WindowIndex(windows, ["pid"]).join(kept, "evt_us", traffic=feeds.events)
     corrected = (
-        windows.join(billable_events(feeds.events), "evt_us", traffic=feeds.events)
-        .withColumn("winner", F.explode_outer(F.slice(fitting_prices(), 1, 1)))
-        .where("stage < 6 or winner is not null")
-        .groupBy("stage", F.coalesce("winner.curr_cd", "curr_cd").alias("curr_cd"))
+        best_offer(covered, menu_offers(windows, feeds.rates), "left")
+        .where("stage < 6 or bundle_id is not null")
+        .groupBy("stage", F.coalesce("curr_cd", "paired_curr_cd").alias("curr_cd"))
         .agg(
             F.expr("sum(coalesce(pairings, 1)) as charge_count"),
-            F.expr("sum(mb * coalesce(winner.rt_amt, rate_sum)) as total_cost"),
+            F.expr("sum(mb * coalesce(rt_amt, rate_sum)) as total_cost"),
         )
     )
     plain = rating.cost_by_currency(feeds).selectExpr(

@@ -13,7 +13,7 @@ from simledger.primitives.graphs import connected_components, find_roots
 from simledger.primitives.intervals import WindowIndex
 from simledger.primitives.lookup import lookup
 from simledger.primitives.ordering import Scan, along_history, pick_first
-from simledger.primitives.rows import counted, filled, repeat_rows, stack
+from simledger.primitives.rows import counted, filled, prefixed, repeat_rows, stack
 from simledger.sources.conform import with_timestamps
 from simledger.sources.scratch import materialize
 
@@ -55,10 +55,9 @@ def concurrent_installations(installs: DataFrame) -> DataFrame:
     of overlaps and not the square of a profile's installations.
     """
     windows = materialize(counted(install_windows(installs.where(filled("sim"))), "copies"))
-    later = windows.withColumnsRenamed({c: f"later_{c}" for c in windows.columns if c != "pid"})
     overlaps = (
         WindowIndex(windows, ["pid"])
-        .join(later, "later_since")
+        .join(prefixed(windows, "later_", but="pid"), "later_since")
         .where("if(since = later_since, sim < later_sim, sim != later_sim)")
         .select(
             F.col("pid").alias("profile"),

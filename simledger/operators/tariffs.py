@@ -5,125 +5,133 @@ event's time, where the rate's ``cc1``, ``cc2`` and technology are each null or
 winner has the best ``prio_nbr``, then the latest plan, the latest installation, and the lowest
 bundle, price, currency and SIM.
 
-That order doesn't depend on the event, so it is settled beforehand, on the dimensions. Each profile
-gets a timeline of stretches that don't overlap, each with its offers sorted best first. An event
-joins one stretch and takes the first offer that fits: events are never multiplied or regrouped.
+That order doesn't depend on the event, so it is settled beforehand, on the dimensions:
+
+* Each profile gets a *timeline* of stretches that don't overlap. A stretch names the bundles in
+  force, strongest first. That list is its *menu*.
+* Each distinct menu gets its *offers*: the rates of its bundles, ranked.
+
+An event joins one stretch and takes the fitting offer that no better fitting offer beats. Events
+are never regrouped to find their winner, and only the join to the timeline is a large one.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from simledger.functions.usage import folded_tech
 from simledger.operators.rating import with_cost
-from simledger.operators.validity import (
-    install_windows,
-    plan_windows,
-    rate_terms,
-    rate_valid_in_window,
-)
+from simledger.operators.validity import install_windows, plan_windows, rate_terms
 from simledger.primitives.intervals import WindowIndex, intersect, overlay
-from simledger.primitives.lookup import join_on
-from simledger.primitives.rows import all_of, filled, stack
+from simledger.primitives.lookup import lookup
+from simledger.primitives.rows import all_of, filled, prefixed, stack
 from simledger.sources.scratch import materialize
 
 
-def _bundle_stretches(installs: DataFrame, plans: DataFrame) -> DataFrame:
-    """Per profile and stretch: each bundle in force with its strongest ``claim``.
+def profile_timeline(installs: DataFrame, plans: DataFrame) -> DataFrame:
+    """Per ``pid`` and stretch in which it is installed: the ``menu``, and each bundle's ``sims``.
 
-    A row without a bundle marks that the profile is installed at all.
+    A menu is written like '1020,1010', and is empty while none of the profile's SIMs has a plan.
+    It names a bundle once, so the number of bundles bounds its length.
     """
     placed = install_windows(installs.where(filled("sim")), "start_us").distinct()
-    claim = F.expr("struct(-eff_us as plan_age, -start_us as install_age, sim) as claim")
     planned = intersect(placed, plan_windows(plans, "eff_us").distinct(), ["sim"])
+    claim = F.expr("struct(-eff_us, -start_us, bundle_id, sim) as claim")
     windows = stack(
         [
             planned.select("pid", "since", "until", "bundle_id", claim),
             placed.select("pid", "since", "until"),
         ]
     )
-    return overlay(materialize(windows), ["pid"], per=["bundle_id"], claim=F.min)
+    return (
+        overlay(materialize(windows), ["pid"], per=["bundle_id"], claim=F.min)
+        .groupBy("pid", "since", "until")
+        .agg(F.sort_array(F.collect_list("claim")).alias("claims"))
+        .selectExpr(
+            "pid",
+            "since",
+            "until",
+            "concat_ws(',', cast(claims.bundle_id as array<string>)) as menu",
+            "claims.sim as sims",
+        )
+    )
 
 
-def tariff_timeline(
-    installs: DataFrame, plans: DataFrame, *cards: DataFrame, lowest_priority_wins: bool = True
+def menu_offers(
+    timeline: DataFrame, rates: DataFrame, lowest_priority_wins: bool = True
 ) -> DataFrame:
-    """Per ``pid`` and stretch in which it is installed: whether it is ``planned``, and ``offers``.
-
-    A stretch lists each distinct rate at most once, so the size of the cards bounds the list.
-    """
-    terms = stack(rate_terms(card).withColumn("card", F.lit(i)) for i, card in enumerate(cards))
-    price = F.struct("sim", "bundle_id", "prio_nbr", "rt_amt", "curr_cd").alias("price")
-    offer = F.struct("card", "valid_since", "valid_until", "for_cc1", "for_cc2", "for_tech", price)
-    ranked = F.struct(
-        F.isnull("prio_nbr"),
-        F.col("prio_nbr") if lowest_priority_wins else F.bitwise_not("prio_nbr"),
-        "plan_age",
-        "install_age",
-        "bundle_id",
-        F.isnull("rt_amt"),
-        "rt_amt",
-        F.isnull("curr_cd"),
-        "curr_cd",
-        "sim",
-        offer.alias("offer"),
+    """Each menu's rates with their ``rank``, and the ``position`` of their bundle in the menu."""
+    priority = F.asc_nulls_last if lowest_priority_wins else F.desc_nulls_last
+    best_first = Window.partitionBy("menu").orderBy(
+        priority("prio_nbr"), "position", F.asc_nulls_last("rt_amt"), F.asc_nulls_last("curr_cd")
     )
-    offers = F.sort_array(F.collect_list(F.when(F.isnotnull("card"), ranked)))["offer"]
-    stretches = _bundle_stretches(installs, plans).select("*", "claim.*")
-    return (
-        join_on(stretches, terms, ["bundle_id"], "left", where=rate_valid_in_window())
-        .groupBy("pid", "since", "until")
-        .agg(F.bool_or(F.isnotnull("bundle_id")).alias("planned"), offers.alias("offers"))
+    bundles = F.posexplode(F.split("menu", ",").cast("array<bigint>"))
+    return materialize(
+        timeline.where(F.col("menu") != "")
+        .select("menu")
+        .distinct()
+        .select("menu", bundles.alias("position", "bundle_id"))
+        .join(rate_terms(rates), "bundle_id")
+        .withColumn("rank", F.row_number().over(best_first))
     )
 
 
-def fitting_prices(card: int = 0) -> Column:
-    """For an event joined to its stretch: its candidates' prices on one card, best first."""
+def offer_fits(prefix: str = "") -> Column:
+    """Whether the offer, whose columns carry ``prefix``, is valid for the event and its codes."""
     codes = {"for_cc1": F.col("cc1"), "for_cc2": F.col("cc2"), "for_tech": folded_tech()}
+    valid = F.expr(f"{prefix}valid_since <= evt_us and evt_us < {prefix}valid_until")
+    return valid & all_of(
+        F.isnull(prefix + name) | (F.col(prefix + name) == own) for name, own in codes.items()
+    )
 
-    def fits(offer: Column) -> Column:
-        valid = (offer["valid_since"] <= F.col("evt_us")) & (F.col("evt_us") < offer["valid_until"])
-        matching = all_of(offer[name].isNull() | (offer[name] == own) for name, own in codes.items())
-        return (offer["card"] == card) & valid & matching
 
-    return F.filter("offers", fits)["price"]
+def best_offer(covered: DataFrame, offers: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the winning offer's price to events that have their ``menu``; ``how`` may be left."""
+    candidates = lookup(covered, offers, ["menu"], how, where=offer_fits())
+    rivals = prefixed(offers, "rival_", but="menu")
+    beaten = (F.col("rival_rank") < F.col("rank")) & offer_fits("rival_")
+    winners = lookup(candidates, rivals, ["menu"], "anti", where=beaten, traffic=covered)
+    return winners.select(*covered.columns, "position", "bundle_id", "prio_nbr", "rt_amt", "curr_cd")
 
 
 class Tariffs:
-    """The timeline, built once and ready to price any number of batches of events."""
+    """Timeline and offers, built once and ready to price any number of batches of events.
+
+    ``traffic`` is where to look for hot profiles if not in the events themselves; see ``lookup``.
+    """
 
     def __init__(
         self,
         installs: DataFrame,
         plans: DataFrame,
-        *cards: DataFrame,
+        rates: DataFrame,
         lowest_priority_wins: bool = True,
     ):
-        timeline = tariff_timeline(
-            installs, plans, *cards, lowest_priority_wins=lowest_priority_wins
-        )
-        self._index = WindowIndex(materialize(timeline), ["pid"])
+        self.timeline = materialize(profile_timeline(installs, plans))
+        self.offers = menu_offers(self.timeline, rates, lowest_priority_wins)
+        self._index = WindowIndex(self.timeline, ["pid"])
 
-    def with_offers(self, events: DataFrame, traffic: DataFrame | None = None) -> DataFrame:
-        """Events of installed profiles with their ``offers``. For ``traffic`` see ``lookup``."""
+    def cover(self, events: DataFrame, traffic: DataFrame | None = None) -> DataFrame:
+        """The events of installed profiles, with the ``menu`` and ``sims`` of their stretch."""
         return self._index.join(events, "evt_us", traffic=traffic)
 
     def charge(self, events: DataFrame, traffic: DataFrame | None = None) -> DataFrame:
-        """Events that have a candidate, with the winner's columns and their ``cost``."""
-        winner = F.inline(F.slice(fitting_prices(), 1, 1))
-        return with_cost(self.with_offers(events, traffic).select(*events.columns, winner))
+        """The events that have a candidate, with the winner's columns and their ``cost``."""
+        return self._price(self.cover(events, traffic), "inner")
 
     def account_for(self, events: DataFrame, traffic: DataFrame | None = None) -> DataFrame:
         """Every event, with its charge if it has one, and a ``status`` that says why not."""
-        winner = F.inline_outer(F.slice(fitting_prices(), 1, 1))
         status = (
             F.when(F.isnull("evt_us"), "null_time")
             .when(F.isnull("pid"), "null_pid")
-            .when(F.isnull("planned"), "no_installation")
-            .when(~F.col("planned"), "no_plan")
+            .when(F.isnull("menu"), "no_installation")
+            .when(F.col("menu") == "", "no_plan")
             .when(F.isnull("bundle_id"), "no_rate")
             .when(F.isnull("cost"), "no_amount")
             .otherwise("billed")
         )
-        joined = self._index.join(events, "evt_us", "left", traffic)
-        priced = with_cost(joined.select(*events.columns, "planned", winner))
-        return priced.withColumn("status", status).drop("planned")
+        covered = self._index.join(events, "evt_us", "left", traffic)
+        return self._price(covered, "left").withColumn("status", status)
+
+    def _price(self, covered: DataFrame, how: str) -> DataFrame:
+        priced = with_cost(best_offer(covered, self.offers, how))
+        return priced.withColumn("sim", F.get("sims", "position"))

@@ -49,7 +49,3 @@ def rate_terms(rates: DataFrame) -> DataFrame:
 
 def rate_valid_at(instant: Column) -> Column:
     return (F.col("valid_since") <= instant) & (instant < F.col("valid_until"))
-
-
-def rate_valid_in_window() -> Column:
-    return F.expr("valid_since < until and since < valid_until")

@@ -22,6 +22,11 @@ def side_by_side(frames: Iterable[DataFrame]) -> DataFrame:
     return rows.agg(*(F.max(name).alias(name) for name in rows.columns))
 
 
+def prefixed(rows: DataFrame, prefix: str, but: str) -> DataFrame:
+    """Put a prefix on every column but the join key, so that rows can meet their own kind."""
+    return rows.withColumnsRenamed({name: prefix + name for name in rows.columns if name != but})
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions, F.lit(True))
 

@@ -7,6 +7,7 @@ Spark prunes whichever of the two a job leaves unused.
 """
 
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,16 +36,7 @@ def select_fields(raw: DataFrame, names: list[str]) -> DataFrame:
 def conform(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Rename and convert a feed's fields. Every row stays; a value that can't be cast raises."""
     picked = select_fields(raw, [field.raw_name for field in spec.delivered])
-    columns, twins = [], []
-    for field in spec.delivered:
-        raw_type = raw.schema[field.raw_name].dataType
-        if field.kind is Kind.TIMESTAMP:
-            instant = _instant(field.raw_name, raw_type)
-            columns.append(clock.to_timestamp(instant).alias(field.name))
-            twins.append(instant.alias(twin(field.name)))
-        else:
-            columns.append(_converted(field, raw_type).alias(field.name))
-    return picked.select(*columns, *twins)
+    return picked.select(*_conversions(spec, tuple(field.dataType for field in picked.schema)))
 
 
 def with_twins(typed: DataFrame) -> DataFrame:
@@ -70,6 +62,19 @@ def raw_between(raw: DataFrame, field: str, first: datetime, last: datetime) ->
     return raw.where(F.col(field).between(low * 1000, high * 1000 + 999))
 
 
+@cache
+def _conversions(spec: TableSpec, raw_types: tuple[T.DataType, ...]) -> tuple[Column, ...]:
+    columns, twins = [], []
+    for field, raw_type in zip(spec.delivered, raw_types):
+        if field.kind is Kind.TIMESTAMP:
+            instant = _instant(field.raw_name, raw_type)
+            columns.append(clock.to_timestamp(instant).alias(field.name))
+            twins.append(instant.alias(twin(field.name)))
+        else:
+            columns.append(_converted(field, raw_type).alias(field.name))
+    return *columns, *twins
+
+
 def _instant(name: str, raw_type: T.DataType) -> Column:
     """A raw time field in microseconds. A plain number is taken as epoch nanoseconds."""
     if isinstance(raw_type, T.TimestampType):

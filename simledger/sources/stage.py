@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from simledger.functions import clock
 from simledger.model import EVENTS, INSTALLS, PLANS, RATES, TABLES, Feeds, TableSpec
+from simledger.primitives.concurrency import for_each
 from simledger.sources import files
 from simledger.sources.conform import conform, raw_between, select_fields
 
@@ -34,7 +35,8 @@ class Stage:
         return self.spark.read.parquet(files.literal_path(self.path(feed)))
 
     def raw_tables(self) -> dict[str, DataFrame]:
-        return {spec.name: self.raw(spec.name) for spec in TABLES}
+        names = [spec.name for spec in TABLES]
+        return dict(zip(names, for_each(self.spark, self.raw, names)))
 
     def conformed(self, spec: TableSpec) -> DataFrame:
         return conform(self.raw(spec.name), spec)
@@ -62,7 +64,7 @@ class Stage:
         return self.conformed(RATES)
 
     def feeds(self) -> Feeds:
-        return Feeds(*(self.conformed(spec) for spec in TABLES))
+        return Feeds(*for_each(self.spark, self.conformed, TABLES))
 
     def plan_updates(self) -> DataFrame:
         return conform(self.raw(PLAN_UPDATES), PLANS)

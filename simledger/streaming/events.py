@@ -40,18 +40,18 @@ def append_unseen(table: Table, records: DataFrame, columns: Sequence[str], batc
     """Of a batch's distinct records, append those whose duplicate key the table doesn't hold.
 
     The table itself is the memory of what was seen. A state store would have to keep every key for
-    ever, whereas here a batch reads the keys of its own dates only.
+    ever, whereas here a batch reads the keys of its own months only.
     """
     if not awaits(table, batch_id):
         return
-    records = materialize(records.withColumn("event_date", clock.utc_date("evt_us")))
+    records = materialize(records.withColumn("month", clock.utc_month("evt_us")))
     keys = records.select(*DUPLICATE_KEY)
-    seen = with_twins(stored_partitions(table, records, "event_date")).select(*DUPLICATE_KEY)
+    seen = with_twins(stored_partitions(table, records, "month")).select(*DUPLICATE_KEY)
     if fits_broadcast(keys):
         seen = lookup(seen, keys, DUPLICATE_KEY, "semi", nulls_match=True)
     unseen = join_on(records, seen, DUPLICATE_KEY, "anti", nulls_match=True)
-    by_date = unseen.select(*columns, "event_date").hint("rebalance", "event_date")
-    table.append(by_date, ["event_date"], batch_id=batch_id)
+    by_month = unseen.select(*columns, "month").hint("rebalance", "month")
+    table.append(by_month, ["month"], batch_id=batch_id)
 
 
 def deduplicate(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

@@ -92,8 +92,7 @@ def usage_alerts(
         append_unseen(counted, records, ["sid", "evt_dttm", "mb"], batch_id)
         if not sinks.awaits(totals, batch_id):
             return
-        month = F.trunc("event_date", "month").alias("month")
-        added = counted.read_last_write().groupBy("sid", month).agg(F.sum("mb").alias("mb"))
+        added = counted.read_last_write().groupBy(*key).agg(F.sum("mb").alias("mb"))
         stored = sinks.stored_partitions(totals, added, "month")
         with cached(sinks.add_to_stored(added, stored, key)) as sums:
             # The totals change last: until then a repeated batch finds the same old sums.

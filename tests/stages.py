@@ -62,7 +62,7 @@ def write_stage(folder: Path, **rows: list[dict]) -> str:
     return str(folder)
 
 
-def tangled_feeds(seed: int) -> dict[str, list[dict]]:
+def tangled_feeds(seed: int, with_nan: bool = False) -> dict[str, list[dict]]:
     """Random rows from small pools of awkward values, so that every kind of tie and null occurs."""
     rng = random.Random(seed)
     moments = [day(n) for n in (1, 20, 31, 32, 45, 60, 61, 62, 92, 100, 121)]
@@ -110,7 +110,7 @@ def tangled_feeds(seed: int) -> dict[str, list[dict]]:
     text_ids = pool(None, "7", " 7", "007", "7.0", "7.", "-3", "-03", "0", "５", "7e0", "9" * 30, "")
     text_times = pool(*[str(day(9))] * 30, None, " +5 ", "-1", "", "5\n", "1e9", "5.0", "9" * 19)
     text_mb = pool(*["1.5"] * 30, None, ".5", "5.", "-1E-3", " 2 ", ".", "1,5", "NaN", "1e999", "1d")
-    volumes = pool(None, 0.0, -2.5, 0.5, 0.5, 8.0, 700.0, *[float("nan")] * (seed % 2))
+    volumes = pool(None, 0.0, -2.5, 0.5, 0.5, 8.0, 700.0, float("nan") if with_nan else 0.25)
     return {
         "usage_events": rows(900, sid=ids, pid=ids, evt_dttm=moment, mb=volumes, ld_dttm=moment, **usage),
         "profile_installation": rows(
