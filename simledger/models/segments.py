@@ -37,7 +37,7 @@ def _with_features(traits: DataFrame) -> DataFrame:
 
 
 def fit_segments(traits: DataFrame, segments: int, seed: int) -> PipelineModel:
-    """Learn the scaling and the segments' centres from at least one SIM's traits."""
+    """Learn the scaling and the segments' centres from SIMs of which at least two differ."""
     features = _with_features(traits)
     scaling = Pipeline(
         stages=[

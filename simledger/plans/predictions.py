@@ -38,7 +38,8 @@ def segment_sims(
 ) -> DataFrame:
     """Sort SIMs into ``k`` segments of similar behaviour, and save the model for later SIMs."""
     traits = materialize(segments.sim_traits(Stage(spark, stage_dir).events()))
-    if traits.isEmpty():
+    if traits.drop("sid").distinct().count() < 2:
+        log.warning("there are no two different SIMs, so no model is learned")
         return traits.withColumn("segment", F.lit(0))
     model = segments.fit_segments(traits, k, seed)
     Warehouse(spark, target).save_model("sim_segments", model)

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from simledger.catalog import with_shared_steps
+from simledger.catalog import Job, statement, with_shared_steps
 from tests.stages import FEEDS
 
 
@@ -27,6 +27,11 @@ def expect(stage: str | Path, query: str) -> pa.Table:
     return run_sql(stage, with_shared_steps(query))
 
 
+def expect_of(stage: str | Path, job: Job) -> pa.Table:
+    """What a job's SQL statement returns."""
+    return run_sql(stage, statement(job))
+
+
 def _sorted(table: pa.Table) -> pa.Table:
     """In an order that rounding errors can't change: floats count last, and only roughly."""
     floats = [field.name for field in table.schema if pa.types.is_floating(field.type)]

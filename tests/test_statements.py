@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from simledger.catalog import jobs, statement
-from tests.compare import assert_same, run_sql
+from tests.compare import assert_same, expect_of
 
 JOBS = {name: job for name, job in jobs().items() if statement(job)}
 
@@ -19,7 +19,7 @@ SCENARIOS = {
 
 
 def both_results(spark, stage, job):
-    return job(spark, stage).toArrow(), run_sql(stage, statement(job))
+    return job(spark, stage).toArrow(), expect_of(stage, job)
 
 
 @pytest.fixture(scope="module")
