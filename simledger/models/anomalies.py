@@ -24,7 +24,7 @@ SIGNALS = {
     "daily_events": "ln(events / days)",
     "night_use": f"night_hours / (hours + {_DAMPING})",
     # Theft: one day far above the SIM's other days.
-    "volume_burst": "if(days > 1, log1p(peak_mb) - log1p(greatest(mb - peak_mb, 0) / (days - 1)), 0)",
+    "volume_burst": "nvl(log1p(peak_mb) - log1p(try_divide(mb - peak_mb, days - 1)), 0)",
     # Cloning: two codes within an hour, or usage under a profile that is installed elsewhere.
     "code_clashes": f"clash_hours / (hours + {_DAMPING})",
     "borrowed_profile": f"borrowed_events / (events + {_DAMPING})",
@@ -60,11 +60,12 @@ def _usage_habits(events: DataFrame) -> DataFrame:
 def sim_signals(events: DataFrame, installs: DataFrame) -> DataFrame:
     """The signals of every SIM that has an event with a time."""
     timed = events.where(filled("sid", "evt_us"))
+    borrowed = attribution_mismatches(timed, installs)
     placements = install_windows(installs).select("sim", "pid", "since").distinct()
     parts = stack(
         [
             _usage_habits(timed),
-            attribution_mismatches(timed, installs).selectExpr("sid", "event_count borrowed_events"),
+            borrowed.selectExpr("sid", "event_count as borrowed_events"),
             placements.selectExpr("sim as sid", "1 as installations"),
         ]
     )
@@ -93,8 +94,8 @@ def fit_normal(signals: DataFrame) -> DataFrame:
 def rank_abnormal(normal: DataFrame, signals: DataFrame) -> DataFrame:
     """SIMs with their ``score``, their ``abnormal_rank`` from 1, and the ``main_signal``."""
     excess = {
-        row.signal: F.greatest(F.try_divide(F.col(row.signal) - row.centre, F.lit(row.spread)), F.lit(0.0))
-        for row in normal.collect()
+        signal: F.greatest(F.try_divide(F.col(signal) - centre, F.lit(spread)), F.lit(0.0))
+        for signal, centre, spread in normal.collect()
     }
     score = F.round(F.sqrt(sum(value * value for value in excess.values())), 6)
     strongest = F.greatest(

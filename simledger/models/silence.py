@@ -65,9 +65,9 @@ def _with_features(months: DataFrame) -> DataFrame:
 
 
 def fit_silence(months: DataFrame, month: date) -> PipelineModel:
-    """Learn from the months before ``month``, so that no label looks beyond the end of ``month``."""
+    """Learn from the months before ``month``, whose labels look no further than its end."""
     earlier = F.months_between(F.lit(month), "month").between(1, TRAINING_MONTHS)
-    history = months.where(earlier).selectExpr("*", "double(went_silent) as label", "1.0d as weight")
+    history = months.where(earlier).selectExpr("*", "double(went_silent) as label", "1d as weight")
     assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
     rows = assembler.transform(_with_features(stack([history, months.sparkSession.sql(_PRIOR)])))
     with training_set(rows, ["sid", "month", "label"], ["features", "label", "weight"]) as examples:
@@ -78,7 +78,8 @@ def fit_silence(months: DataFrame, month: date) -> PipelineModel:
 def score_silence(model: PipelineModel, months: DataFrame) -> DataFrame:
     """Add the ``risk`` of silence in the following month."""
     fitted = model.stages[-1]
-    terms = (float(w) * F.expr(formula) for w, formula in zip(fitted.coefficients, _FEATURES.values()))
+    weights = zip(fitted.coefficients.toArray().tolist(), _FEATURES.values())
+    terms = (weight * F.expr(formula) for weight, formula in weights)
     return months.withColumn("risk", 1 / (1 + F.exp(-sum(terms, F.lit(fitted.intercept)))))
 
 

@@ -11,7 +11,9 @@ ROWS_PER_PARTITION = 100_000
 
 
 @contextmanager
-def training_set(rows: DataFrame, key: Sequence[str], columns: Sequence[str]) -> Iterator[DataFrame]:
+def training_set(
+    rows: DataFrame, key: Sequence[str], columns: Sequence[str]
+) -> Iterator[DataFrame]:
     """Cache some columns in a layout that depends on the rows alone.
 
     MLlib draws its random numbers partition by partition, so this is what makes a seed give the

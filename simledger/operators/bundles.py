@@ -72,7 +72,8 @@ def _price_list(kinds: DataFrame, rates: DataFrame) -> DataFrame:
         where=rate_valid_at(clock.midnight("period")),
         nulls_match=True,
     )
-    winners = pick_first(candidates, [*_KIND, "bundle_id"], lowest=["prio_nbr", "rt_amt", "curr_cd"])
+    precedence = ["prio_nbr", "rt_amt", "curr_cd"]
+    winners = pick_first(candidates, [*_KIND, "bundle_id"], lowest=precedence)
     return winners.where(filled("rt_amt", "curr_cd")).drop("prio_nbr")
 
 

@@ -65,7 +65,8 @@ def daily_usage_trend(events: DataFrame, first: date, last: date) -> DataFrame:
 
     Each total is handed to the dates that look back on it, and a zero stands in for an empty date.
     """
-    zeros = calendar(events.sparkSession, first, last).selectExpr("event_date as used_on", "0d as mb")
+    dates = calendar(events.sparkSession, first, last)
+    zeros = dates.selectExpr("event_date as used_on", "0d as mb")
     totals = daily_totals(events).selectExpr("event_date as used_on", "total_mb as mb")
     return (
         totals.unionByName(zeros)

@@ -149,9 +149,8 @@ def near_duplicates(events: DataFrame, tolerance: timedelta) -> DataFrame:
     at_edge = (F.pmod("first", F.lit(width)) < gap) | (F.pmod("last", F.lit(width)) >= width - gap)
     block = clock.floor_div("first", width)
     in_block = Window.partitionBy("mb", "sid", "part").orderBy("first")
-    nearest = F.least(
-        F.col("first") - F.lag("first").over(in_block), F.lead("first").over(in_block) - F.col("first")
-    )
+    before, after = F.lag("first").over(in_block), F.lead("first").over(in_block)
+    nearest = F.least(F.col("first") - before, after - F.col("first"))
     linked = instants.withColumn("part", block).withColumn("nearest", nearest)
     local = _chain(linked.where((F.col("nearest") <= gap) | at_edge), gap)
     chains = _chain(local.withColumn("part", F.when(~at_edge, F.col("first"))), gap).where(several)

@@ -25,9 +25,9 @@ def merge_versions(history: DataFrame, updates: DataFrame) -> DataFrame:
     Both inputs carry ``crtd_dttm``; a version that the history knows keeps its own. ``action`` is
     'inserted', 'updated' or 'kept'.
     """
-    rows = stack([history.selectExpr("*", "true as stored"), updates.selectExpr("*", "false stored")])
+    rows = history.selectExpr("*", "true as stored"), updates.selectExpr("*", "false as stored")
     winners = pick_first(
-        usable_versions(rows),
+        usable_versions(stack(rows)),
         ["asset_id", "eff_us"],
         latest=["upd_us"],
         lowest=["stored", *_TIE_BREAKERS],

@@ -97,7 +97,9 @@ def repair_event_times(raw_events: DataFrame, max_delay: timedelta) -> DataFrame
     )
 
 
-def id_format_mismatches(text_events: DataFrame, installs: DataFrame, plans: DataFrame) -> DataFrame:
+def id_format_mismatches(
+    text_events: DataFrame, installs: DataFrame, plans: DataFrame
+) -> DataFrame:
     """How the text feed's ``pid`` and ``sid`` values fare against the ids that they should match.
 
     Each distinct spelling is judged once, however many rows carry it.
@@ -175,4 +177,5 @@ def data_quality_report(feeds: Feeds) -> DataFrame:
             _checks(feeds.rates, rows, rate_window=_bad_windows("beg_dttm", "end_dttm")),
         ]
     )
-    return report.selectExpr("check_name", "checked_rows", "failed_rows", "failed_rows = 0 as passed")
+    passed = (F.col("failed_rows") == 0).alias("passed")
+    return report.select("check_name", "checked_rows", "failed_rows", passed)

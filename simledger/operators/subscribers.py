@@ -158,7 +158,8 @@ def sim_swap_lineage(installs: DataFrame) -> DataFrame:
     debuts = pick_first(dated, ["sim"], lowest=["start_us", "profile"])
     sims = materialize(debuts.join(came_from, ["profile", "start_us"]))
     links = sims.where(filled("predecessor")).selectExpr("sim as node", "predecessor as parent")
-    traced = sims.join(find_roots(links).withColumnRenamed("node", "sim"), "sim", "left").selectExpr(
+    roots = find_roots(links).withColumnRenamed("node", "sim")
+    traced = sims.join(roots, "sim", "left").selectExpr(
         "sim", "predecessor", "coalesce(root, sim) as origin_sim", "coalesce(steps, 0) as swaps"
     )
     origins = sims.where(F.isnull("predecessor")).select(

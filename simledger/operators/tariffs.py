@@ -26,6 +26,8 @@ from simledger.primitives.lookup import lookup
 from simledger.primitives.rows import all_of, filled, prefixed, stack
 from simledger.sources.scratch import materialize
 
+_PRICE = ("position", "bundle_id", "prio_nbr", "rt_amt", "curr_cd")
+
 
 def profile_timeline(installs: DataFrame, plans: DataFrame) -> DataFrame:
     """Per ``pid`` and stretch in which it is installed: the ``menu``, and each bundle's ``sims``.
@@ -90,7 +92,7 @@ def best_offer(covered: DataFrame, offers: DataFrame, how: str = "inner") -> Dat
     rivals = prefixed(offers, "rival_", but="menu")
     beaten = (F.col("rival_rank") < F.col("rank")) & offer_fits("rival_")
     winners = lookup(candidates, rivals, ["menu"], "anti", where=beaten, traffic=covered)
-    return winners.select(*covered.columns, "position", "bundle_id", "prio_nbr", "rt_amt", "curr_cd")
+    return winners.select(*covered.columns, *_PRICE)
 
 
 class Tariffs:

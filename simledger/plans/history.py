@@ -101,7 +101,8 @@ def guard_plan_overlaps(
 
     affected = of_sims(history, updates.select("asset_id").distinct())
     merged = materialize(plan_updates.merge_versions(affected, updates))
-    verdicts = warehouse.publish("plan_update_verdicts", plan_updates.judge_merge(with_twins(merged)))
+    judged = plan_updates.judge_merge(with_twins(merged))
+    verdicts = warehouse.publish("plan_update_verdicts", judged)
     accepted = verdicts.where("accepted")
     refused_rows = of_sims(updates, accepted, "anti").select(*PLANS.delivered_columns)
     warehouse.publish("plan_update_quarantine", refused_rows)

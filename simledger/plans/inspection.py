@@ -1,4 +1,4 @@
-"""Looking at a delivery before loading it: the raw fields, and what each conversion makes of them."""
+"""Looking at a delivery before loading it: its raw fields, and what conversion makes of them."""
 
 from collections.abc import Sequence
 from datetime import datetime

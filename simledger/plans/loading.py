@@ -69,7 +69,7 @@ def load_profile_installation(
     target: str | None = None,
     load_time: datetime | None = LOAD_TIME,
 ) -> DataFrame:
-    """Replace the typed installations, under the model's names. Those of no profile are rejected."""
+    """Replace the typed installations, renaming their fields. Those of no profile are rejected."""
     return _load(spark, stage_dir, INSTALLS, target, load_time)
 
 

@@ -66,12 +66,13 @@ def impute_missing_tech(
     target: str | None = None,
     hold_out_from: date = FINAL_MONTH,
 ) -> DataFrame:
-    """Infer the technology of events that lack one, and of held-out events to measure the method."""
+    """Infer the technology of events that lack one, and measure the method on held-out events."""
     warehouse = Warehouse(spark, target)
     events = imputation.with_known_tech(Stage(spark, stage_dir).events())
     early = F.col("evt_us") < clock.micros(hold_out_from)
     teaches = (F.isnotnull("known_tech") & early).eqNullSafe(True)
-    counts = warehouse.publish("models/tech_counts", imputation.fit_tech_counts(events.where(teaches)))
+    learned = imputation.fit_tech_counts(events.where(teaches))
+    counts = warehouse.publish("models/tech_counts", learned)
     predicted = imputation.predict_tech(counts, events.where(~teaches)).select(
         "sid", "evt_dttm", "mb", "known_tech", "predicted_tech"
     )

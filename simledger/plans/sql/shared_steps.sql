@@ -45,11 +45,11 @@ WITH usage AS (
     FROM numbered u, installs i, plans p, rates r
     WHERE i.profile = u.pid AND p.asset_id = i.sim AND r.bundle_id = p.bundle_id
       AND p.eff_dttm <= u.evt_dttm AND u.evt_dttm <= p.x_dttm
-), installed AS (
+), installed AS MATERIALIZED (
     SELECT u.*, i.sim, i.start_ts, i.end_ts
     FROM numbered u JOIN installs i ON i.profile = u.pid
     WHERE i.start_ts <= u.evt_dttm AND u.evt_dttm < coalesce(i.end_ts, 'infinity')
-), planned AS (
+), planned AS MATERIALIZED (
     SELECT u.*, p.bundle_id, p.eff_dttm
     FROM installed u JOIN plans p ON p.asset_id = u.sim AND p.bundle_id IS NOT NULL
     WHERE p.eff_dttm <= u.evt_dttm AND u.evt_dttm < coalesce(p.x_dttm, 'infinity')

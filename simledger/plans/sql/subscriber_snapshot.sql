@@ -5,7 +5,8 @@ WITH sims AS (
     QUALIFY row_number() OVER (PARTITION BY profile ORDER BY start_ts DESC, sim) = 1
 ), bundles AS (
     SELECT * FROM plans
-    WHERE bundle_id IS NOT NULL AND eff_dttm <= '2024-03-01' AND coalesce(x_dttm > '2024-03-01', true)
+    WHERE bundle_id IS NOT NULL
+      AND eff_dttm <= '2024-03-01' AND coalesce(x_dttm > '2024-03-01', true)
     QUALIFY row_number() OVER (
         PARTITION BY asset_id ORDER BY eff_dttm DESC, upd_dttm DESC NULLS LAST, bundle_id) = 1
 )

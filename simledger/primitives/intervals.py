@@ -57,24 +57,30 @@ class _Slices:
         joined = lookup(rows, self.cuts, self.keys, "left", traffic=traffic)
         return joined.withColumn("_cuts", F.coalesce("_cuts", F.lit([BEGINNING, FOREVER])))
 
-    def _slice_at(self, instant: Column) -> Column:
-        """Binary search for the last cut that is not after ``instant``."""
-        steps = F.lit([1 << bit for bit in reversed(range(self.most.bit_length()))])
+    def _locate(self, rows: DataFrame, instant: str, name: str) -> DataFrame:
+        """Add the number of the last cut that is not after ``instant``, by binary search.
 
-        def advance(found: Column, step: Column) -> Column:
-            return F.when(F.get("_cuts", found + step) <= instant, found + step).otherwise(found)
-
-        return F.when(F.size("_cuts") > 2, F.aggregate(steps, F.lit(0), advance)).otherwise(0)
+        Each step is a projection of its own, which keeps the search in generated code.
+        """
+        rows = rows.withColumn(name, F.lit(0))
+        for bit in reversed(range(self.most.bit_length())):
+            step = f"if(get(_cuts, {name} + {1 << bit}) <= {instant}, {1 << bit}, 0)"
+            rows = rows.withColumn(name, F.expr(f"{name} + {step}"))
+        return rows
 
     def of_instants(self, rows: DataFrame, at: str, traffic: DataFrame | None = None) -> DataFrame:
         """Add the ``_slice`` in which each row's instant falls."""
-        sliced = self._with_cuts(rows, traffic).withColumn("_slice", self._slice_at(F.col(at)))
-        return sliced.drop("_cuts")
+        return self._locate(self._with_cuts(rows, traffic), at, "_slice").drop("_cuts")
 
     def of_windows(self, windows: DataFrame, clip: bool = False) -> DataFrame:
         """Repeat each window for every ``_slice`` that it touches, optionally cut to that slice."""
-        touched = F.sequence(self._slice_at(F.col("since")), self._slice_at(F.col("until") - 1))
-        sliced = self._with_cuts(windows).withColumn("_slice", F.explode(touched))
+        sliced = (
+            self._with_cuts(windows)
+            .transform(self._locate, "since", "_first")
+            .transform(self._locate, "until - 1", "_last")
+            .withColumn("_slice", F.explode(F.sequence("_first", "_last")))
+            .drop("_first", "_last")
+        )
         if clip:
             sliced = sliced.withColumns(
                 {

@@ -43,13 +43,13 @@ def exact_percentiles(
             *keys, "bucket", "percent", "position", F.monotonically_increasing_id().alias("search")
         )
     )
-    candidates = (
+    candidates = materialize(
         lookup(bucketed, wanted, [*keys, "bucket"], nulls_match=True)
         .groupBy(*keys, "search", "percent", "position", value)
         .count()
     )
     block = _leading_bits(F.col(value), _BLOCK_BITS)
-    ranked = running(materialize(candidates), ["search"], [value], block, below=Scan(F.sum, "count"))
+    ranked = running(candidates, ["search"], [value], block, below=Scan(F.sum, "count"))
     return (
         ranked.where("position - coalesce(below, 0) between 1 and count")
         .groupBy(*keys)

@@ -78,7 +78,7 @@ class Table:
         return [f"{self.path}/{folder}" for folder in self.current().folders]
 
     def partition_paths(self) -> dict[str, str]:
-        """The folder of each partition of an overwritten table, by names like 'month=2024-01-01'."""
+        """Each partition's folder in an overwritten table, by names like 'month=2024-01-01'."""
         partitions = self._partitions(self.current())
         return {folder.partition("/")[2]: f"{self.path}/{folder}" for folder in partitions}
 

@@ -1,6 +1,6 @@
 """Streams that pass usage events on: all of them, first copies only, or those of known profiles."""
 
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +10,10 @@ from simledger import loader
 from simledger.functions import clock
 from simledger.model import EVENTS
 from simledger.operators.duplicates import COPY_ORDER, DUPLICATE_KEY, first_copies
-from simledger.primitives.lookup import fits_broadcast, join_on, lookup
-from simledger.primitives.rows import cached, filled, stack
-from simledger.sources.conform import with_twins
+from simledger.primitives.lookup import fits_broadcast, lookup
+from simledger.primitives.ordering import pick_first
+from simledger.primitives.rows import filled, stack
+from simledger.sources.conform import with_twins, without_twins
 from simledger.sources.scratch import materialize
 from simledger.sources.table import Table
 from simledger.sources.warehouse import Warehouse
@@ -36,35 +37,39 @@ def load_usage(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     return batch_writer(events.select(*EVENTS.delivered_columns), warehouse, EVENTS.name, append)
 
 
-def append_unseen(table: Table, records: DataFrame, columns: Sequence[str], batch_id: int) -> None:
-    """Of a batch's distinct records, append those whose duplicate key the table doesn't hold.
+def append_unseen(table: Table, batch: DataFrame, batch_id: int) -> None:
+    """Append one copy of each record of the batch whose duplicate key the table doesn't hold.
 
     The table itself is the memory of what was seen. A state store would have to keep every key for
     ever, whereas here a batch reads the keys of its own months only.
     """
     if not awaits(table, batch_id):
         return
-    records = materialize(records.withColumn("month", clock.utc_month("evt_us")))
-    keys = records.select(*DUPLICATE_KEY)
-    seen = with_twins(stored_partitions(table, records, "month")).select(*DUPLICATE_KEY)
-    if fits_broadcast(keys):
-        seen = lookup(seen, keys, DUPLICATE_KEY, "semi", nulls_match=True)
-    unseen = join_on(records, seen, DUPLICATE_KEY, "anti", nulls_match=True)
-    by_month = unseen.select(*columns, "month").hint("rebalance", "month")
-    table.append(by_month, ["month"], batch_id=batch_id)
+    month = clock.utc_month("evt_us").alias("month")
+    seen = batch.limit(0)
+    if table.exists():
+        keys = materialize(batch.select(*DUPLICATE_KEY, month))
+        seen = with_twins(stored_partitions(table, keys, "month"))
+        if fits_broadcast(keys):
+            wanted = keys.drop("month").distinct()
+            seen = lookup(seen, wanted, DUPLICATE_KEY, "semi", nulls_match=True)
+    # Stored keys compete as copies that always win, so one aggregate does both kinds of removal.
+    copies = stack([batch, seen.selectExpr(*DUPLICATE_KEY, "true as seen")])
+    others = [name for name in COPY_ORDER if name in batch.columns]
+    unseen = pick_first(copies, DUPLICATE_KEY, lowest=["seen", *others]).where(F.isnull("seen"))
+    typed = without_twins(unseen.select(*batch.columns, month), EVENTS)
+    table.append(typed, ["month"], batch_id=batch_id)
 
 
 def deduplicate(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append each record once, in the batch that brings its first copy."""
-    table = warehouse.table(FIRST_COPIES)
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        append_unseen(table, first_copies(batch), EVENTS.delivered_columns, batch_id)
-
+    append = partial(append_unseen, warehouse.table(FIRST_COPIES))
     return batch_writer(events.select(*DUPLICATE_KEY, *COPY_ORDER), warehouse, FIRST_COPIES, append)
 
 
-def match_profiles(events: DataFrame, installs: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def match_profiles(
+    events: DataFrame, installs: DataFrame, warehouse: Warehouse
+) -> DataStreamWriter:
     """Release each event once an installation of its profile has arrived, and hold it until then.
 
     Events without a profile can never be released, so they are kept apart and never read again.
@@ -80,19 +85,18 @@ def match_profiles(events: DataFrame, installs: DataFrame, warehouse: Warehouse)
         return known.read()
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            profiles = learn(batch.where("installed").select("pid").distinct(), batch_id)
-            usage = batch.where(F.isnull("installed")).drop("installed")
-            if awaits(anonymous, batch_id):
-                anonymous.append(usage.where(F.isnull("pid")), batch_id=batch_id)
-            pending = usage.where(filled("pid"))
-            if held.exists():
-                pending = pending.unionByName(held.read())
-            # The held table changes last: until then a repeated batch finds the same events in it.
-            if awaits(released, batch_id):
-                released.append(lookup(pending, profiles, ["pid"], "semi"), batch_id=batch_id)
-            if awaits(held, batch_id):
-                held.overwrite(lookup(pending, profiles, ["pid"], "anti"), batch_id=batch_id)
+        profiles = learn(batch.where("installed").select("pid").distinct(), batch_id)
+        usage = batch.where(F.isnull("installed")).drop("installed")
+        if awaits(anonymous, batch_id):
+            anonymous.append(usage.where(F.isnull("pid")), batch_id=batch_id)
+        pending = usage.where(filled("pid"))
+        if held.exists():
+            pending = pending.unionByName(held.read())
+        # The held table changes last: until then a repeated batch finds the same events in it.
+        if awaits(released, batch_id):
+            released.append(lookup(pending, profiles, ["pid"], "semi"), batch_id=batch_id)
+        if awaits(held, batch_id):
+            held.overwrite(lookup(pending, profiles, ["pid"], "anti"), batch_id=batch_id)
 
     arrivals = installs.where(filled("profile")).selectExpr("profile as pid", "true as installed")
     both = stack([events.select(*EVENTS.delivered_columns), arrivals])

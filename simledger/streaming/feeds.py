@@ -1,5 +1,7 @@
 """Feeds as streams."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 
 from simledger.model import TableSpec
@@ -9,6 +11,7 @@ from simledger.sources.stage import Stage
 from simledger.sources.warehouse import Warehouse
 
 MAX_FILES_PER_BATCH = 10_000
+MIN_ROWS_PER_FILE = 10_000
 
 
 def watch(
@@ -32,7 +35,21 @@ def replay(
     raw = select_fields(stage.raw(feed), spec.raw_schema.names)
     inbox = warehouse.table(f"inbox/{feed}")
     if not inbox.exists() and len(raw.inputFiles()) < max(batches, 2):
-        inbox.overwrite(raw, rows_per_file=-(-raw.count() // batches))
+        inbox.overwrite(raw, rows_per_file=_rows_per_file(raw, batches))
     folder, rows = (inbox.paths()[0], inbox.read()) if inbox.exists() else (stage.path(feed), raw)
-    per_batch = max(len(rows.inputFiles()) // batches, 1)
-    return watch(stage.spark, folder, spec, min(per_batch, MAX_FILES_PER_BATCH))
+    return watch(stage.spark, folder, spec, _files_per_batch(len(rows.inputFiles()), batches))
+
+
+def _rows_per_file(raw: DataFrame, batches: int) -> int:
+    """Few enough that every core gets a file in each batch, unless the files would be tiny."""
+    per_batch = ceil(raw.count() / batches)
+    per_core = ceil(per_batch / raw.sparkSession.sparkContext.defaultParallelism)
+    return min(per_batch, max(per_core, MIN_ROWS_PER_FILE))
+
+
+def _files_per_batch(file_count: int, batches: int) -> int:
+    """An even share, made smaller if it would leave nothing for the last batch."""
+    share = ceil(file_count / batches)
+    if share * (batches - 1) >= file_count:
+        share -= 1
+    return min(max(share, 1), MAX_FILES_PER_BATCH)

@@ -16,7 +16,6 @@ from simledger.operators.duplicates import DUPLICATE_KEY
 from simledger.operators.plan_updates import newest_versions
 from simledger.operators.tariffs import Tariffs
 from simledger.primitives.rows import cached, filled
-from simledger.sources.conform import with_timestamps
 from simledger.sources.warehouse import Warehouse
 from simledger.streaming import sinks
 from simledger.streaming.events import append_unseen
@@ -62,10 +61,12 @@ def revenue(events: DataFrame, tariffs: Tariffs, warehouse: Warehouse) -> DataSt
 
     def price(batch: DataFrame, batch_id: int) -> None:
         dated = batch.withColumn("event_date", clock.utc_date("evt_us"))
-        with cached(tariffs.account_for(dated)) as priced:
+        missed = F.when(F.isnull("bundle_id"), F.struct(*EVENTS.delivered_columns, "status"))
+        outcomes = tariffs.account_for(dated).select(*key, "mb", "cost", missed.alias("missed"))
+        with cached(outcomes) as priced:
             if sinks.awaits(uncharged, batch_id):
-                missed = priced.where(F.isnull("bundle_id"))
-                uncharged.append(missed.select(*EVENTS.delivered_columns, "status"), batch_id=batch_id)
+                side_output = priced.where(filled("missed")).select("missed.*")
+                uncharged.append(side_output, batch_id=batch_id)
             if sinks.awaits(totals, batch_id):
                 sums = priced.where(filled("bundle_id")).groupBy(*key).agg(*charge_totals())
                 stored = totals.read() if totals.exists() else sums.limit(0)
@@ -88,8 +89,7 @@ def usage_alerts(
     thresholds = F.lit(sorted(set(thresholds_mb))).cast("array<bigint>")
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        records = with_timestamps(batch.distinct(), "evt_dttm")
-        append_unseen(counted, records, ["sid", "evt_dttm", "mb"], batch_id)
+        append_unseen(counted, batch, batch_id)
         if not sinks.awaits(totals, batch_id):
             return
         added = counted.read_last_write().groupBy(*key).agg(F.sum("mb").alias("mb"))

@@ -15,7 +15,7 @@ from tests.stages import FEEDS
 
 def run_sql(stage: str | Path, sql: str) -> pa.Table:
     """Run a complete statement over a stage's raw feeds."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "8GB"}) as connection:
         for feed in FEEDS:
             # Loaded, not viewed: Parquet statistics leave out NaN, and DuckDB would skip such rows.
             connection.from_arrow(pq.read_table(f"{stage}/{feed}.parquet")).create(feed)

@@ -14,7 +14,11 @@ pytest.register_assert_rewrite("tests.compare")
 
 # Each example is a whole table and costs several Spark jobs.
 settings.register_profile(
-    "spark", max_examples=5, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
+    "spark",
+    max_examples=5,
+    deadline=None,
+    derandomize=True,
+    suppress_health_check=list(HealthCheck),
 )
 settings.load_profile("spark")
 

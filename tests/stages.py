@@ -66,14 +66,17 @@ def tangled_feeds(seed: int, with_nan: bool = False) -> dict[str, list[dict]]:
     """Random rows from small pools of awkward values, so that every kind of tie and null occurs."""
     rng = random.Random(seed)
     moments = [day(n) for n in (1, 20, 31, 32, 45, 60, 61, 62, 92, 100, 121)]
-    nudges = [0, 0, 0, -1, 999, 1000, SECOND, SECOND + 1000, 2 * SECOND, HOUR // 2, 3 * HOUR, DAY - 1]
+    nudges = [0, 0, 0, -1, 999, 1000, SECOND, SECOND + 1000, 2 * SECOND]
+    nudges += [HOUR // 2, 3 * HOUR, DAY - 1]
     strange = [None, None, 0, -1, 2**63 - 1, -(2**63), day(40) // SECOND, day(40) // 1000, 10**17]
 
     def pool(*values):
         return lambda: rng.choice(values)
 
     def moment():
-        return rng.choice(strange) if rng.random() < 0.1 else rng.choice(moments) + rng.choice(nudges)
+        if rng.random() < 0.1:
+            return rng.choice(strange)
+        return rng.choice(moments) + rng.choice(nudges)
 
     def end():
         return None if rng.random() < 0.2 else moment()
@@ -109,10 +112,15 @@ def tangled_feeds(seed: int, with_nan: bool = False) -> dict[str, list[dict]]:
     }
     text_ids = pool(None, "7", " 7", "007", "7.0", "7.", "-3", "-03", "0", "５", "7e0", "9" * 30, "")
     text_times = pool(*[str(day(9))] * 30, None, " +5 ", "-1", "", "5\n", "1e9", "5.0", "9" * 19)
-    text_mb = pool(*["1.5"] * 30, None, ".5", "5.", "-1E-3", " 2 ", ".", "1,5", "NaN", "1e999", "1d")
+    bad_mb = ".", "1,5", "NaN", "1e999", "1d"
+    text_mb = pool(*["1.5"] * 30, None, ".5", "5.", "-1E-3", " 2 ", *bad_mb)
     volumes = pool(None, 0.0, -2.5, 0.5, 0.5, 8.0, 700.0, float("nan") if with_nan else 0.25)
+
+    def usage_rows(count, key, time, mb):
+        return rows(count, sid=key, pid=key, evt_dttm=time, mb=mb, ld_dttm=time, **usage)
+
     return {
-        "usage_events": rows(900, sid=ids, pid=ids, evt_dttm=moment, mb=volumes, ld_dttm=moment, **usage),
+        "usage_events": usage_rows(900, ids, moment, volumes),
         "profile_installation": rows(
             45, pid=ids, asset_id=ids, beg_dttm=moment, end_dttm=end, src_cd=names, crt_dttm=moment
         ),
@@ -121,7 +129,7 @@ def tangled_feeds(seed: int, with_nan: bool = False) -> dict[str, list[dict]]:
         "rate_card": rows(30, **rates),
         "rate_card_revision": rows(30, **rates),
         "usage_events_text": [
-            *rows(200, sid=text_ids, pid=text_ids, evt_dttm=text_times, mb=text_mb, ld_dttm=text_times, **usage),
+            *usage_rows(200, text_ids, text_times, text_mb),
             {"src_nm": "flawless", "mb": "1"},
         ],
     }

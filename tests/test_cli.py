@@ -24,7 +24,8 @@ def test_job_that_writes_needs_a_target():
 
 
 def test_whole_run_and_then_sql_over_its_tables(spark, tangled_stage, warehouse, tmp_path, capsys):
-    main(["run_end_to_end", tangled_stage, "--target", warehouse.folder, "--load-time", "2025-01-02"])
+    options = ["--target", warehouse.folder, "--load-time", "2025-01-02"]
+    main(["run_end_to_end", tangled_stage, *options])
     assert "top_sid" in capsys.readouterr().out
 
     query = "select count(*) as events, max(crtd_dttm) as loaded from usage_events"

@@ -35,7 +35,8 @@ def test_nanoseconds_floor_to_utc_microseconds(spark, nanos):
     def decode(ns):
         instant = clock.ns_to_micros(ns)
         stamp = clock.to_timestamp(instant)
-        return F.struct(stamp, clock.to_micros(stamp), clock.utc_date(instant), clock.utc_hour(instant))
+        calendar = clock.utc_date(instant), clock.utc_hour(instant)
+        return F.struct(stamp, clock.to_micros(stamp), *calendar)
 
     for ns, decoded in zip(nanos, evaluate(spark, decode, nanos, pa.int64())):
         moment = datetime(1970, 1, 1) + timedelta(microseconds=ns // 1000)
@@ -94,8 +95,16 @@ def test_times_may_arrive_in_other_types(spark, make_stage, values):
 @pytest.mark.parametrize(
     ("parse", "accepted", "refused"),
     [
-        (text.parse_integer, {" +07 ": 7, str(-(2**63)): -(2**63)}, [str(2**63), "1.0", "1e3", "-"]),
-        (text.parse_decimal, {".5": 0.5, "5.": 5, "-1E2": -100}, ["1,5", "NaN", "1e999", "1d", "."]),
+        (
+            text.parse_integer,
+            {" +07 ": 7, str(-(2**63)): -(2**63)},
+            [str(2**63), "1.0", "1e3", "-"],
+        ),
+        (
+            text.parse_decimal,
+            {".5": 0.5, "5.": 5, "-1E2": -100},
+            ["1,5", "NaN", "1e999", "1d", "."],
+        ),
         (text.canonical_id, {" 007": "7", "7.00": "7", "000": "0"}, ["7.", "7.5", "-7", "7e0"]),
     ],
 )

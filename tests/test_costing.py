@@ -55,7 +55,8 @@ def test_breakdown_counts_pairings_and_puts_the_dearest_first(spark, priced_stag
 
 
 def test_best_fitting_rate_wins_through_its_last_day(spark, priced_stage):
-    rates = [rate(1, 0.1, until=10, tech_cd="3G", prio_nbr=1), rate(1, 0.5, prio_nbr=9), rate(1, 0.0)]
+    special = rate(1, 0.1, until=10, tech_cd="3G", prio_nbr=1)
+    rates = [special, rate(1, 0.5, prio_nbr=9), rate(1, 0.0)]
     events = [
         event(day(10) + DAY - 1, 1.0, tech="3g"),
         event(day(11), 2.0, tech="3g"),
@@ -77,10 +78,12 @@ def test_audits_account_for_every_priced_line(spark, tangled_stage):
 
 def test_billing_a_month_again_replaces_only_that_month(spark, priced_stage, warehouse):
     events = [event(day(31) + DAY - 1), event(day(32)), event(day(60) + DAY - 1), event(day(61))]
-    billing.monthly_sim_bills(spark, priced_stage(events, [plan()], [rate(1, 1.0)]), warehouse.folder)
+    cheap = priced_stage(events, [plan()], [rate(1, 1.0)])
+    billing.monthly_sim_bills(spark, cheap, warehouse.folder)
     dearer = priced_stage(events, [plan()], [rate(1, 5.0)])
     bills = billing.monthly_sim_bills(spark, dearer, warehouse.folder, month=date(2024, 2, 15))
-    assert sorted((b.month.month, b.total_cost) for b in bills.collect()) == [(1, 1), (2, 10), (3, 1)]
+    costs = sorted(bills.selectExpr("month(month)", "total_cost").collect())
+    assert costs == [(1, 1), (2, 10), (3, 1)]
 
 
 def test_audit_sample_holds_real_charges_without_bias_in_time(spark, sample_stage):

@@ -96,12 +96,14 @@ def test_deliveries_get_rising_ids_and_a_rerun_adds_nothing(spark, tangled_stage
     assert_same(loading.append_usage_deliveries(spark, tangled_stage, warehouse.folder), summary)
 
 
-def test_clustered_files_are_ordered_and_a_date_reads_only_its_folder(spark, tangled_stage, warehouse):
+def test_clustered_files_are_ordered_and_pruned_by_date(spark, tangled_stage, warehouse):
     loading.write_clustered_tables(spark, tangled_stage, warehouse.folder)
-    for spec, order in {EVENTS: ["pid"], PLANS: ["asset_id", "eff_dttm"], INSTALLS: ["sim", "start_ts"]}.items():
+    orders = {EVENTS: ["pid"], PLANS: ["asset_id", "eff_dttm"], INSTALLS: ["sim", "start_ts"]}
+    for spec, order in orders.items():
+        ascending = [(name, "ascending") for name in order]
         for path in Path(warehouse.path(spec.name)).rglob("*.parquet"):
             keys = pq.ParquetFile(path).read(order)
-            assert keys == keys.sort_by([(n, "ascending") for n in order], null_placement="at_start")
+            assert keys == keys.sort_by(ascending, null_placement="at_start")
     assert warehouse.table(RATES.name).read().count() > 0
 
     events = warehouse.table(EVENTS.name).read()

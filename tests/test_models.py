@@ -46,9 +46,8 @@ def test_forecast_keeps_up_with_the_weekday_mean(spark, sample_stage):
 
 def test_forecast_ignores_the_days_it_predicts(spark, sample_stage, sample_events, make_stage):
     past = make_stage(usage_events=[e for e in sample_events if (e["evt_dttm"] or 0) < day(108)])
-    assert_same(
-        *(predictions.forecast_daily_usage(spark, s).drop("actual_mb") for s in (past, sample_stage))
-    )
+    stages = past, sample_stage
+    assert_same(*(predictions.forecast_daily_usage(spark, s).drop("actual_mb") for s in stages))
 
 
 def lowest_cost_found(points: np.ndarray) -> float:
@@ -111,15 +110,14 @@ def test_silence_risk_keeps_up_with_recency(spark, sample_stage, warehouse):
 
 def test_silence_risk_ignores_the_month_it_predicts(spark, sample_stage, sample_events, make_stage):
     past = make_stage(usage_events=[e for e in sample_events if (e["evt_dttm"] or 0) < APRIL])
-    assert_same(
-        *(predictions.predict_silent_sims(spark, s).drop("went_silent") for s in (past, sample_stage))
-    )
+    stages = past, sample_stage
+    assert_same(*(predictions.predict_silent_sims(spark, s).drop("went_silent") for s in stages))
 
 
 def test_imputed_technology_beats_the_sims_favourite(spark, sample_stage, warehouse):
     labelled = """
         WITH labelled AS (
-            SELECT *, if(trim(lower(tech)) SIMILAR TO '[2-5]g', trim(lower(tech)), NULL) AS known_tech,
+            SELECT *, nullif(regexp_extract(lower(tech), '^ *([2-5]g) *$', 1), '') AS known_tech,
                    coalesce(known_tech IS NOT NULL AND evt_dttm < '2024-04-01', false) AS teaches
             FROM usage)"""
     asked = "SELECT sid, evt_dttm, mb, known_tech FROM labelled WHERE NOT teaches"
@@ -151,7 +149,8 @@ def test_planted_misuse_ranks_first_with_its_reason(spark, make_stage):
     def month_of(sid, hour=12, pid=None, **fields):
         days = rng.sample(range(2, 31), rng.randint(15, 25))
         fields = {"cc1": "801"} | fields
-        return [event(day(n) + hour * HOUR, rng.uniform(1, sid), sid, pid or sid, **fields) for n in days]
+        times = (day(n) + hour * HOUR for n in days)
+        return [event(at, rng.uniform(1, sid), sid, pid or sid, **fields) for at in times]
 
     # The four suspects are made up for the test.
     ordinary = [row for sid in range(1, 201) for row in month_of(sid) * (1 + sid % 3)]

@@ -6,7 +6,7 @@ from itertools import pairwise
 
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -54,7 +54,10 @@ def test_point_in_time_join_finds_exactly_the_containing_windows(scaled_out, win
     index = WindowIndex(frame(scaled_out, windows, "key", "since", "until", "value"), ["key"])
     joined = index.join(frame(scaled_out, facts, "key", "at"), "at").select("key", "at", "value")
     assert sorted(joined.collect()) == sorted(
-        (key, at, value) for key, at in facts for k, a, b, value in windows if k == key and a <= at < b
+        (key, at, value)
+        for key, at in facts
+        for other, since, until, value in windows
+        if other == key and since <= at < until
     )
 
 
@@ -95,7 +98,8 @@ def test_running_scans_carry_across_blocks(spark, values):
     ]
 
 
-@given(st.lists(st.integers(0, 2**62) | st.integers(2**50 - 9, 2**50 + 9) | st.just(0), min_size=40))
+@given(st.lists(st.integers(0, 2**62) | st.integers(2**50 - 9, 2**50 + 9), min_size=40))
+@example([0, 0, 0, 1])
 def test_percentiles_are_exact(spark, values):
     rows = frame(spark, [(0, value) for value in values], "key", "value")
     percents = (1, 50, 95, 100)
@@ -122,7 +126,8 @@ def test_components_of_long_chains_rings_and_stars(request, session):
 @pytest.mark.parametrize("hot_key", ["7", "null"])
 def test_lookup_spreads_a_key_that_holds_a_third_of_the_facts(wide, hot_key):
     facts = wide.range(90_000, numPartitions=32).selectExpr(f"if(id % 3 = 0, {hot_key}, id) as key")
-    joined = lookup(facts, wide.range(90_000).selectExpr("id as key", "id as value"), ["key"], "left")
+    dimension = wide.range(90_000).selectExpr("id as key", "id as value")
+    joined = lookup(facts, dimension, ["key"], "left")
     assert joined.where("key <=> value").count() == 90_000
     assert largest_share(joined) < 0.15
 

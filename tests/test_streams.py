@@ -60,12 +60,13 @@ def test_each_record_is_passed_on_once_as_one_of_its_copies(interrupted, tangled
 
 def test_each_threshold_raises_one_alert(interrupted, tangled_stage):
     tables = totals.COUNTED_RECORDS, totals.ALERTS, totals.MONTHLY_USAGE
-    alerts = interrupted(streams.stream_usage_alerts, *tables, thresholds_mb=[8, 700, 1400]).collect()
+    limits = 8, 700, 1400
+    alerts = interrupted(streams.stream_usage_alerts, *tables, thresholds_mb=limits).collect()
     sums = """
         SELECT sid, date_trunc('month', evt_dttm)::DATE AS month, sum(mb) AS mb FROM records
         WHERE sid IS NOT NULL AND evt_dttm IS NOT NULL AND mb > 0 GROUP BY ALL"""
     final = {(r["sid"], r["month"]): r["mb"] for r in expect(tangled_stage, sums).to_pylist()}
-    due = [(*key, limit) for key, mb in final.items() for limit in (8, 700, 1400) if mb >= limit]
+    due = [(*key, limit) for key, mb in final.items() for limit in limits if mb >= limit]
     assert sorted(alert[:3] for alert in alerts) == sorted(due)
     assert all(a.threshold_mb <= a.mb_at_alert <= final[a.sid, a.month] for a in alerts)
 
@@ -88,7 +89,8 @@ def test_usage_waits_for_its_profile(spark, warehouse, tmp_path):
     def deliver(name, installs):
         write_feed(tmp_path / "installs" / name, "profile_installation", installs)
         usage = watch(spark, f"{tmp_path}/usage", EVENTS)
-        drain(events.match_profiles(usage, watch(spark, f"{tmp_path}/installs", INSTALLS), warehouse))
+        arrivals = watch(spark, f"{tmp_path}/installs", INSTALLS)
+        drain(events.match_profiles(usage, arrivals, warehouse))
         outputs = warehouse.table(events.RELEASED).read(), events.waiting_events(warehouse)
         return [sorted(str(row.pid) for row in rows.collect()) for rows in outputs]
 
@@ -99,6 +101,7 @@ def test_usage_waits_for_its_profile(spark, warehouse, tmp_path):
 
 def test_feed_of_many_files_is_streamed_where_it_lies(spark, warehouse, tmp_path):
     for number in range(streams.BATCHES):
-        write_feed(tmp_path / f"stage/usage_events.parquet/{number}.parquet", "usage_events", [event()])
+        part = tmp_path / f"stage/usage_events.parquet/{number}.parquet"
+        write_feed(part, "usage_events", [event()])
     assert streams.stream_load_usage(spark, f"{tmp_path}/stage", warehouse.folder).count() == 3
     assert not Path(warehouse.path("inbox")).exists()

@@ -55,12 +55,15 @@ def test_refresh_writes_only_touched_dates_and_applies_once(spark, make_stage, w
 def test_duplicates_ignore_other_columns_and_come_most_repeated_first(spark, make_stage):
     rows = [event(mb=None)] * 2 + [event(day(10) + n, pid=n) for n in (0, 1, 999, 1000)]
     stage = make_stage(usage_events=rows)
-    assert [g.duplicate_count for g in duplicates.duplicate_groups(spark, stage).collect()] == [3, 2]
+    groups = duplicates.duplicate_groups(spark, stage).collect()
+    assert [group.duplicate_count for group in groups] == [3, 2]
     assert duplicates.duplicate_summary(spark, stage).collect() == [(3, 2)]
 
 
 @pytest.mark.parametrize("session", ["spark", "scaled_out"])
-def test_kept_and_removed_copies_make_up_the_input(request, session, tangled_stage_with_nan, warehouse):
+def test_kept_and_removed_copies_make_up_the_input(
+    request, session, tangled_stage_with_nan, warehouse
+):
     stage = tangled_stage_with_nan
     kept = duplicates.deduplicate_events(request.getfixturevalue(session), stage, warehouse.folder)
     removed = warehouse.table("removed_usage_copies").read()
