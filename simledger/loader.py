@@ -8,8 +8,9 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from simledger.model import EVENTS, INSTALLS, PLANS, RATES, TableSpec
+from simledger.model import EVENT_DATE, EVENTS, INSTALLS, PLANS, RATES, TableSpec
 from simledger.operators.loading import add_audit_columns, add_event_ids, incomplete_rows
+from simledger.primitives.ordering import sort_evenly
 from simledger.primitives.rows import filled
 from simledger.sources import files
 from simledger.sources.conform import conform
@@ -20,7 +21,7 @@ log = logging.getLogger(__name__)
 
 # The order of rows in each table's files, so that Parquet's statistics can stand in for indexes.
 LOOKUP_ORDER = {
-    EVENTS: ("event_date", "pid", "evt_dttm"),
+    EVENTS: (EVENT_DATE, "pid", "evt_dttm"),
     PLANS: ("asset_id", "eff_dttm"),
     INSTALLS: ("sim", "start_ts"),
     RATES: ("bundle_id", "beg_dttm"),
@@ -46,6 +47,16 @@ def table_rows(
     return rows.select(*columns)
 
 
+def _clustered(typed: DataFrame, spec: TableSpec) -> DataFrame:
+    """A table's rows in lookup order; events also get the date that names their folder.
+
+    Files are cut by range and not per date, so a busy day or profile is shared among tasks.
+    """
+    if spec is EVENTS:
+        typed = typed.withColumn(EVENT_DATE, F.to_date("evt_dttm"))
+    return sort_evenly(typed, LOOKUP_ORDER[spec])
+
+
 def _bookkeeping(spec: TableSpec, before: dict) -> dict:
     """The properties of a typed table after a write, given those that it had before."""
     properties = {
@@ -68,10 +79,12 @@ def create_table(warehouse: Warehouse, spec: TableSpec) -> Table:
 def append_rows(
     table: Table, spec: TableSpec, rows: DataFrame, load_time: datetime | None = None, **notes
 ) -> None:
-    """Insert rows. New event ids lie above every id that the table has handed out."""
-    before = table.properties()
-    complete = table_rows(rows, spec, load_time, before.get("last_event_id", 0))
-    table.append(complete, **_bookkeeping(spec, before), **notes)
+    """Insert rows in the table's layout. New event ids lie above all that it has handed out."""
+    before = table.current()
+    complete = table_rows(rows, spec, load_time, before.properties.get("last_event_id", 0))
+    if EVENT_DATE in before.partition_by:
+        complete = _clustered(complete, spec)
+    table.append(complete, **_bookkeeping(spec, before.properties), **notes)
 
 
 def replace_rows(
@@ -114,10 +127,10 @@ def append_new_files(warehouse: Warehouse, folder: str, load_time: datetime | No
     The files' names are recorded in the same step as their rows, so a stop can't separate the two.
     """
     table = warehouse.table(EVENTS.name)
-    reader = warehouse.spark.read
-    new = sorted(set(reader.parquet(files.literal_path(folder)).inputFiles()) - table.inputs())
+    landed = warehouse.spark.read.schema(EVENTS.raw_schema).parquet(files.literal_path(folder))
+    new = sorted(set(landed.inputFiles()) - table.inputs())
     if new:
-        raw = reader.parquet(*(files.literal_path(unquote(uri)) for uri in new))
+        raw = warehouse.spark.read.parquet(*(files.literal_path(unquote(uri)) for uri in new))
         append_rows(table, EVENTS, conform(raw, EVENTS), load_time, inputs=new)
     log.info("%s: %d new files appended", folder, len(new))
     return len(new)
@@ -126,20 +139,8 @@ def append_new_files(warehouse: Warehouse, folder: str, load_time: datetime | No
 def write_clustered(
     warehouse: Warehouse, spec: TableSpec, rows: DataFrame, load_time: datetime | None = None
 ) -> None:
-    """Replace a table with its feed in lookup order; events also get a folder per date.
-
-    Files are cut by range and not per date. The range key ends in the source partition, so that a
-    busy day, a busy profile and even a pile of equal rows are shared among tasks.
-    """
+    """Replace a table with its feed in lookup order. Events go into one folder per date."""
     accepted = set_aside(warehouse, spec.name, spec, rows, spec.required_from_feed)
-    typed = table_rows(accepted, spec, load_time)
-    folders = []
-    if spec is EVENTS:
-        typed, folders = typed.withColumn("event_date", F.to_date("evt_dttm")), ["event_date"]
-    ordered = (
-        typed.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(*LOOKUP_ORDER[spec], "_source")
-        .drop("_source")
-        .sortWithinPartitions(*LOOKUP_ORDER[spec])
-    )
+    ordered = _clustered(table_rows(accepted, spec, load_time), spec)
+    folders = [EVENT_DATE] if spec is EVENTS else []
     warehouse.table(spec.name).overwrite(ordered, folders, **_bookkeeping(spec, {}))

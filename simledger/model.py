@@ -180,6 +180,9 @@ EVENTS = TableSpec(
 
 TABLES = (RATES, PLANS, INSTALLS, EVENTS)
 
+# The further column by which the fact table is divided when it is stored for lookups.
+EVENT_DATE = "event_date"
+
 
 @dataclass(frozen=True)
 class Feeds:

@@ -2,6 +2,7 @@
 
 Pricing each event under each bundle would multiply the fact table by the number of bundles. Events
 that the rate card can't tell apart are summed first, and each such kind of usage is priced once.
+Bundles are then costed a shelf at a time, side by side in the columns of one row.
 """
 
 from itertools import product
@@ -20,6 +21,9 @@ from simledger.sources.scratch import materialize
 _CODES = ("cc1", "cc2", "tech")
 _KIND = ("period", *_CODES)
 
+# Bundles per shelf: enough to cut the rows severalfold, few enough for generated code.
+_SLOTS = 16
+
 # Costs this close, relatively, are a tie: floating-point sums depend on their order.
 TIE_TOLERANCE = 1e-9
 
@@ -27,18 +31,15 @@ TIE_TOLERANCE = 1e-9
 def _periods(rates: DataFrame) -> DataFrame:
     """For each ``day`` that follows a change of rates within its month, the latest such change."""
     changes = F.explode(F.array("beg_dttm", F.date_add("end_dttm", 1))).alias("change")
+    rest_of_month = F.sequence(F.unix_date("change"), F.unix_date(F.last_day("change")))
     return (
         rates.select(changes)
-        .withColumn("day", F.explode(F.sequence(F.unix_date("change"), _month_end("change"))))
+        .withColumn("day", F.explode(rest_of_month))
         .groupBy("day")
         .agg(F.max("change").alias("change"))
     )
 
 
-def _month_end(day: str):
-    return F.unix_date(F.last_day(day))
-
-
 def _usage_by_kind(events: DataFrame, rates: DataFrame) -> DataFrame:
     """Volume per SIM, period of unchanged rates, and codes; null is any code that no rate names."""
     usage = events.where(filled("sid", "evt_us") & (F.col("mb") > 0)).withColumns(
@@ -77,24 +78,51 @@ def _price_list(kinds: DataFrame, rates: DataFrame) -> DataFrame:
     return winners.where(filled("rt_amt", "curr_cd")).drop("prio_nbr")
 
 
-def cheapest_bundle(events: DataFrame, rates: DataFrame) -> DataFrame:
-    """Per SIM, month and currency: the bundles that price all of its usage, and the cheapest."""
-    usage = materialize(_usage_by_kind(events, rates))
-    prices = materialize(_price_list(usage.select(*_KIND).distinct(), rates))
+def _shelves(rates: DataFrame) -> DataFrame:
+    """Each currency's bundles in order of id, each at a ``place``: a ``slot`` of a ``shelf``."""
+    by_id = Window.partitionBy("curr_cd").orderBy("bundle_id")
+    offered = rates.where(filled("curr_cd", "bundle_id")).select("curr_cd", "bundle_id").distinct()
+    return offered.withColumn("place", F.row_number().over(by_id) - 1).selectExpr(
+        "*", f"place div {_SLOTS} as shelf", f"place % {_SLOTS} as slot"
+    )
+
+
+def _quotes(usage: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per SIM, month, currency and shelf: each slot's cost, null unless it prices all the usage."""
+    slots = range(_SLOTS)
+    shelved = prices.groupBy(*_KIND, "curr_cd", "shelf").agg(
+        *(F.expr(f"max(if(slot = {slot}, rt_amt, null)) as rt_{slot}") for slot in slots)
+    )
     months = usage.withColumn("month", F.trunc("period", "month")).withColumn(
         "kinds", F.count("*").over(Window.partitionBy("sid", "month"))
     )
-    group = ["sid", "month", "curr_cd"]
-    quotes = (
-        lookup(months, prices, _KIND, nulls_match=True, traffic=usage)
-        .groupBy(*group, "bundle_id")
-        .agg(F.expr("sum(mb * rt_amt) as cost"), F.expr("count(*) = max(kinds) as complete"))
-        .where("complete")
-        .withColumn("best", F.min("cost").over(Window.partitionBy(*group)))
+    costs = (F.expr(f"if(count(rt_{s}) = max(kinds), sum(mb * rt_{s}), null)") for s in slots)
+    return (
+        lookup(months, materialize(shelved), _KIND, nulls_match=True, traffic=usage)
+        .groupBy("sid", "month", "curr_cd", "shelf")
+        .agg(F.array(*costs).alias("costs"))
     )
-    ties = F.col("cost") <= F.col("best") + F.abs("best") * TIE_TOLERANCE
-    return quotes.groupBy(*group).agg(
-        F.count("*").alias("bundles"),
-        F.min(F.when(ties, F.col("bundle_id"))).alias("bundle_id"),
-        F.min("cost").alias("best_cost"),
+
+
+def cheapest_bundle(events: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per SIM, month and currency: the bundles that price all of its usage, and the cheapest."""
+    usage, shelves = materialize(_usage_by_kind(events, rates)), _shelves(rates)
+    prices = _price_list(usage.select(*_KIND).distinct(), rates)
+    quotes = _quotes(usage, prices.join(shelves, ["curr_cd", "bundle_id"]))
+
+    group = ["sid", "month", "curr_cd"]
+    costs = [F.col("costs")[slot] for slot in range(_SLOTS)]
+    best = F.min(F.array_min("costs"))
+    first_tie = F.coalesce(*(F.when(cost <= F.col("limit"), i) for i, cost in enumerate(costs)))
+    return (
+        quotes.withColumn("best", best.over(Window.partitionBy(*group)))
+        .withColumn("limit", F.col("best") + F.abs("best") * TIE_TOLERANCE)
+        .groupBy(*group)
+        .agg(
+            F.sum(sum(cost.isNotNull().cast("int") for cost in costs)).alias("bundles"),
+            F.min(F.col("shelf") * _SLOTS + first_tie).alias("place"),
+            best.alias("best_cost"),
+        )
+        .join(shelves, ["curr_cd", "place"])
+        .select(*group, "bundles", "bundle_id", "best_cost")
     )

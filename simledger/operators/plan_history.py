@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from simledger.functions import clock
 from simledger.operators.validity import plan_windows
 from simledger.primitives.intervals import overlay
-from simledger.primitives.ordering import Scan, along_history, label_bursts, pick_first
+from simledger.primitives.ordering import Scan, label_bursts, pick_first, running
 from simledger.primitives.rows import counted, filled, repeat_rows, stack
 from simledger.sources.scratch import materialize
 
@@ -25,7 +25,7 @@ def plan_overlaps(plans: DataFrame) -> DataFrame:
     versions = plans.where(filled("asset_id", "eff_us")).select(
         "asset_id", "bundle_id", "eff_us", F.coalesce("x_us", F.lit(clock.FOREVER)).alias("until")
     )
-    scanned = along_history(
+    scanned = running(
         counted(versions, "equal"),
         "asset_id",
         ["eff_us", "until", "bundle_id"],
@@ -48,7 +48,7 @@ def plan_gaps(plans: DataFrame) -> DataFrame:
     """Periods between two of a SIM's plans that no plan covers."""
     starts = plan_windows(plans).groupBy("sim", "since").agg(F.max("until").alias("until"))
     return (
-        along_history(starts, "sim", ["since"], reached=Scan(F.max, "until"))
+        running(starts, "sim", ["since"], reached=Scan(F.max, "until"))
         .where("reached < since")
         .select(
             F.col("sim").alias("asset_id"),
@@ -69,16 +69,14 @@ def repair_plan_history(plans: DataFrame) -> DataFrame:
     pieces = overlay(plan_windows(plans, rank), ["sim"], winner=F.min)
     # Where two pieces of one bundle touch, the end of one cancels the start of the other.
     ends = F.expr("inline(array(struct(since as at, 1 as step), struct(until as at, -1 as step)))")
-    changes = (
+    changes = materialize(
         pieces.select("sim", "winner.bundle_id", ends)
         .groupBy("sim", "bundle_id", "at")
         .agg(F.sum("step").alias("step"))
         .where("step != 0")
     )
     return (
-        along_history(
-            materialize(changes), "sim", ["at", "step"], next=Scan(F.min, "at", later=True)
-        )
+        running(changes, "sim", ["at", "step"], next=Scan(F.min, "at", later=True))
         .where("step > 0")
         .select(
             F.col("sim").alias("asset_id"),
@@ -100,7 +98,7 @@ def plan_migrations(plans: DataFrame) -> DataFrame:
 
     def with_previous(rows: DataFrame) -> DataFrame:
         previous = Scan(F.max, F.struct("eff_us", "bundle_id"))
-        return along_history(rows, "asset_id", ["eff_us"], previous=previous)
+        return running(rows, "asset_id", ["eff_us"], previous=previous)
 
     # Without the renewals, the row before a move is the start of the stay that it ends.
     arrivals = with_previous(versions).where("not previous.bundle_id <=> bundle_id")

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from simledger.model import PLANS
-from simledger.operators.plan_history import VERSION_COLUMNS, along_history
+from simledger.operators.plan_history import VERSION_COLUMNS
 from simledger.operators.validity import plan_windows
-from simledger.primitives.ordering import Scan, pick_first
+from simledger.primitives.ordering import Scan, pick_first, running
 from simledger.primitives.rows import filled, stack
 from simledger.sources.conform import with_timestamps
 
@@ -47,7 +47,7 @@ def judge_merge(merged: DataFrame) -> DataFrame:
     next one starts inside it, so versions are never compared pair by pair.
     """
     incoming = F.col("action") != "kept"
-    overlapping = along_history(
+    overlapping = running(
         plan_windows(merged, "action"),
         "sim",
         ["since"],

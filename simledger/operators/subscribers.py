@@ -12,7 +12,7 @@ from simledger.operators.validity import install_windows, plan_windows
 from simledger.primitives.graphs import connected_components, find_roots
 from simledger.primitives.intervals import WindowIndex
 from simledger.primitives.lookup import lookup
-from simledger.primitives.ordering import Scan, along_history, pick_first
+from simledger.primitives.ordering import Scan, pick_first, running
 from simledger.primitives.rows import counted, filled, prefixed, repeat_rows, stack
 from simledger.sources.conform import with_timestamps
 from simledger.sources.scratch import materialize
@@ -152,7 +152,7 @@ def sim_swap_lineage(installs: DataFrame) -> DataFrame:
     """
     dated = installs.where(filled("profile", "sim", "start_us"))
     moves = pick_first(dated, ["profile", "start_us"], lowest=["sim"])
-    came_from = along_history(
+    came_from = running(
         moves, "profile", ["start_us"], previous=Scan(F.max, F.struct("start_us", "sim"))
     ).selectExpr("profile", "start_us", "previous.sim as predecessor")
     debuts = pick_first(dated, ["sim"], lowest=["start_us", "profile"])

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from simledger.operators import billing, bundles, reconciliation
+from simledger.operators import billing, bundles, rate_card, reconciliation
 from simledger.sources.stage import Stage
 from simledger.sources.warehouse import Warehouse
 
@@ -65,6 +65,17 @@ def rerate_revised_card(
     return Warehouse(spark, target).publish("charge_adjustments", adjustments)
 
 
+def rate_utilisation(spark: SparkSession, stage_dir: str) -> DataFrame:
+    """Show what each price on the rate card earns, and which prices never win a charge."""
+    return rate_card.rate_utilisation(Stage(spark, stage_dir).feeds())
+
+
+def rate_card_gaps(spark: SparkSession, stage_dir: str) -> DataFrame:
+    """Find the dates on which SIMs are on a bundle that has no general rate to fall back on."""
+    stage = Stage(spark, stage_dir)
+    return rate_card.rate_card_gaps(stage.plans(), stage.rates())
+
+
 def billing_audit_sample(
     spark: SparkSession, stage_dir: str, size: int = 20, seed: int = 0
 ) -> DataFrame:

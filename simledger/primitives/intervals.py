@@ -7,19 +7,15 @@ and the slice becomes part of the join key.
 """
 
 from collections.abc import Callable, Sequence
-from math import isqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from simledger.functions.clock import BEGINNING, FOREVER
+from simledger.functions.clock import FOREVER
 from simledger.primitives.lookup import join_on, lookup
+from simledger.primitives.slices import Slices
 from simledger.sources.scratch import materialize
 
-# A history with more windows than this setting allows is sliced.
-LONG_HISTORY_SETTING = "spark.simledger.longHistoryRows"
-LONG_HISTORY_ROWS = 256
-
 
 def as_windows(rows: DataFrame, since: Column, until: Column, *columns: Column | str) -> DataFrame:
     """Select ``columns`` with a window. A null end is open; rows that cover no time are dropped."""
@@ -27,75 +23,11 @@ def as_windows(rows: DataFrame, since: Column, until: Column, *columns: Column |
     return rows.select(*columns, since.alias("since"), until.alias("until")).where("since < until")
 
 
-class _Slices:
-    """Cuts a history of n windows into about sqrt(n) slices with equally many window ends."""
-
-    def __init__(self, windows: DataFrame, keys: Sequence[str]):
-        self.keys = list(keys)
-        limit = int(windows.sparkSession.conf.get(LONG_HISTORY_SETTING, str(LONG_HISTORY_ROWS)))
-        lengths = windows.groupBy(*keys).count().where(F.col("count") > limit)
-        longest = lengths.agg(F.max("count")).first()[0]
-        self.needed = longest is not None
-        if self.needed:
-            self.most = isqrt(longest) + 1
-            self.cuts = materialize(self._cut_points(windows.join(lengths, self.keys)))
-
-    def _cut_points(self, long_histories: DataFrame) -> DataFrame:
-        shares = F.lit([i / self.most for i in range(1, self.most)])
-        quantiles = (
-            long_histories.withColumn("_end", F.explode(F.array("since", "until")))
-            .where((F.col("_end") > BEGINNING) & (F.col("_end") < FOREVER))
-            .groupBy(*self.keys, "count")
-            .agg(F.percentile_approx("_end", shares, 4 * self.most).alias("_cuts"))
-        )
-        stride = F.floor(self.most / F.sqrt("count"))
-        inner = F.array_distinct(F.filter("_cuts", lambda _, i: (i + 1) % stride == 0))
-        cuts = F.concat(F.array(F.lit(BEGINNING)), inner, F.array(F.lit(FOREVER)))
-        return quantiles.select(*self.keys, cuts.alias("_cuts"))
-
-    def _with_cuts(self, rows: DataFrame, traffic: DataFrame | None = None) -> DataFrame:
-        joined = lookup(rows, self.cuts, self.keys, "left", traffic=traffic)
-        return joined.withColumn("_cuts", F.coalesce("_cuts", F.lit([BEGINNING, FOREVER])))
-
-    def _locate(self, rows: DataFrame, instant: str, name: str) -> DataFrame:
-        """Add the number of the last cut that is not after ``instant``, by binary search.
-
-        Each step is a projection of its own, which keeps the search in generated code.
-        """
-        rows = rows.withColumn(name, F.lit(0))
-        for bit in reversed(range(self.most.bit_length())):
-            step = f"if(get(_cuts, {name} + {1 << bit}) <= {instant}, {1 << bit}, 0)"
-            rows = rows.withColumn(name, F.expr(f"{name} + {step}"))
-        return rows
-
-    def of_instants(self, rows: DataFrame, at: str, traffic: DataFrame | None = None) -> DataFrame:
-        """Add the ``_slice`` in which each row's instant falls."""
-        return self._locate(self._with_cuts(rows, traffic), at, "_slice").drop("_cuts")
-
-    def of_windows(self, windows: DataFrame, clip: bool = False) -> DataFrame:
-        """Repeat each window for every ``_slice`` that it touches, optionally cut to that slice."""
-        sliced = (
-            self._with_cuts(windows)
-            .transform(self._locate, "since", "_first")
-            .transform(self._locate, "until - 1", "_last")
-            .withColumn("_slice", F.explode(F.sequence("_first", "_last")))
-            .drop("_first", "_last")
-        )
-        if clip:
-            sliced = sliced.withColumns(
-                {
-                    "since": F.greatest("since", F.get("_cuts", "_slice")),
-                    "until": F.least("until", F.get("_cuts", F.col("_slice") + 1)),
-                }
-            )
-        return sliced.drop("_cuts")
-
-
 class WindowIndex:
     """Windows made ready for any number of point-in-time joins."""
 
     def __init__(self, windows: DataFrame, keys: Sequence[str]):
-        self._slices = _Slices(windows, keys)
+        self._slices = Slices(windows, keys, "since", "until")
         self.sliced = self._slices.needed
         self._windows = materialize(self._slices.of_windows(windows)) if self.sliced else windows
         self._keys = [*keys, "_slice"] if self.sliced else keys
@@ -148,7 +80,7 @@ def overlay(
         aggregates = [aggregate(name).alias(name) for name, aggregate in combine.items()]
         return rows.groupBy(*group, "since", "until", *per).agg(*aggregates)
 
-    slices = _Slices(windows, keys)
+    slices = Slices(windows, keys, "since", "until")
     group = [*keys, "_slice"] if slices.needed else list(keys)
     if slices.needed:
         windows = combined(slices.of_windows(windows, clip=True))

@@ -5,11 +5,10 @@ from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from simledger.functions import clock
-from simledger.primitives.lookup import join_on
+from simledger.primitives.slices import Slices
 from simledger.sources.scratch import materialize
 
 # monotonically_increasing_id() is the partition's number followed by this many bits of position.
@@ -58,20 +57,24 @@ def top_k(
     return leaders(leaders(salted, *keys, "_salt").drop("_salt"), *keys)
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column], name: str, start: int = 1) -> DataFrame:
-    """Number all rows in the given order, without gaps.
-
-    Rows are range-partitioned, numbered inside their partition and stored; each partition is then
-    shifted by the rows before it. Adding the source partition to the range key lets equal rows
-    spread over several ranges. Only one count per partition is collected and broadcast.
-    """
-    placed = materialize(
+def sort_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Like ``orderBy``, except that a pile of equal rows can spread over several partitions."""
+    return (
         rows.withColumn("_source", F.spark_partition_id())
         .repartitionByRange(*order, "_source")
         .drop("_source")
         .sortWithinPartitions(*order)
-        .withColumn("_slot", F.monotonically_increasing_id())
-    ).withColumn("_range", F.shiftright("_slot", _POSITION_BITS))
+    )
+
+
+def number_rows(rows: DataFrame, order: Sequence[Column], name: str, start: int = 1) -> DataFrame:
+    """Number all rows in the given order, without gaps.
+
+    Rows are sorted, numbered inside their partition and stored; each partition is then shifted by
+    the rows before it. Only one count per partition is collected and broadcast.
+    """
+    slotted = sort_evenly(rows, order).withColumn("_slot", F.monotonically_increasing_id())
+    placed = materialize(slotted).withColumn("_range", F.shiftright("_slot", _POSITION_BITS))
     sizes = dict(sorted(placed.groupBy("_range").count().collect()))
     firsts = list(accumulate(sizes.values(), initial=start))[:-1]
     offsets = rows.sparkSession.createDataFrame(
@@ -88,10 +91,13 @@ class Scan(NamedTuple):
     value: Column | str
     later: bool = False
 
-    def over(self, window: WindowSpec, value: Column | str) -> Column:
+    def over(self, group: Sequence[str], order: Sequence[str], value: str | None = None) -> Column:
         # Later rows are reached by reversing the sort: Spark recomputes a frame that runs to the
         # end of the partition for every row.
-        return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+        direction = F.desc_nulls_first if self.later else F.asc_nulls_last
+        ordered = Window.partitionBy(*group).orderBy(*map(direction, order))
+        before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+        return self.aggregate(value or self.value).over(before)
 
     def combine(self, a: Column, b: Column) -> Column:
         if self.aggregate is F.sum:
@@ -99,38 +105,27 @@ class Scan(NamedTuple):
         return F.greatest(a, b) if self.aggregate is F.max else F.least(a, b)
 
 
-def running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, **scans: Scan
-) -> DataFrame:
-    """Add a column for each scan over a key's rows in ascending ``order``, nulls last.
+def running(rows: DataFrame, key: str, order: Sequence[str], **scans: Scan) -> DataFrame:
+    """Add a column for each scan over a key's rows in ascending ``order``; over no rows it is null.
 
-    ``block`` cuts that order into consecutive pieces, such as hours. Each piece is scanned on its
-    own and takes over the rest from a scan of one summary row per piece, so a task holds either
-    one piece of a key or that key's summaries. A scan over no rows is null.
+    The key and the first column of the order, an integer, must not be null. A long history is
+    scanned slice by slice, and each slice takes over the rest from a scan of the slices' summaries.
     """
-
-    def window(scan: Scan, group: Sequence[str], by: Sequence[str]) -> WindowSpec:
-        direction = F.desc_nulls_first if scan.later else F.asc_nulls_last
-        return Window.partitionBy(*group).orderBy(*map(direction, by))
-
-    piece = [*keys, "_block"]
-    blocked = rows.withColumn("_block", block)
-    summaries = blocked.groupBy(*piece).agg(
+    slices = Slices(rows, [key], order[0])
+    group = [key, "_slice"] if slices.needed else [key]
+    local = {name: scan.over(group, order) for name, scan in scans.items()}
+    if not slices.needed:
+        return rows.withColumns(local)
+
+    sliced = slices.of_instants(rows, order[0])
+    summaries = sliced.groupBy(*group).agg(
         *(scan.aggregate(scan.value).alias(name) for name, scan in scans.items())
     )
     carried = summaries.withColumns(
-        {name: scan.over(window(scan, keys, ["_block"]), name) for name, scan in scans.items()}
+        {name: scan.over([key], ["_slice"], name) for name, scan in scans.items()}
     )
-    results = {
-        name: scan.combine(F.col(name), scan.over(window(scan, piece, order), scan.value))
-        for name, scan in scans.items()
-    }
-    return join_on(blocked, carried, piece).withColumns(results).drop("_block")
-
-
-def along_history(rows: DataFrame, key: str, order: Sequence[str], **scans: Scan) -> DataFrame:
-    """``running`` in blocks of a day, for an ``order`` that begins with an instant."""
-    return running(rows, [key], order, clock.floor_div(order[0], clock.DAY), **scans)
+    results = {name: scan.combine(F.col(name), local[name]) for name, scan in scans.items()}
+    return sliced.join(carried, group).withColumns(results).drop("_slice")
 
 
 def label_bursts(spans: DataFrame, group: Sequence[str], gap: int) -> DataFrame:

@@ -10,14 +10,16 @@ from simledger.primitives.lookup import lookup
 from simledger.primitives.ordering import Scan, running
 from simledger.sources.scratch import materialize
 
-# Leading binary digits of a value that name its histogram bucket, and its block in that bucket.
+# Leading binary digits of a value that name its histogram bucket.
 _BUCKET_BITS = 9
-_BLOCK_BITS = 27
 
 
-def _leading_bits(value: Column, bits: int) -> Column:
-    """A non-negative integer with all but its first ``bits`` binary digits cleared."""
-    cleared = F.greatest(F.floor(F.log2(value)).cast("int") + 1 - bits, F.lit(0))
+def _bucket(value: Column) -> Column:
+    """A non-negative integer with all but its leading binary digits cleared."""
+    # The logarithm comes out one too high just below a large power of two.
+    guess = F.floor(F.log2(value)).cast("int")
+    digits = guess + F.call_function("shiftright", value, guess).cast("int")
+    cleared = F.greatest(digits - _BUCKET_BITS, F.lit(0))
     return F.call_function("shiftleft", F.call_function("shiftright", value, cleared), cleared)
 
 
@@ -29,7 +31,7 @@ def exact_percentiles(
     Values are non-negative integers. One pass builds a histogram of at most 2^14 buckets per key,
     which tells the bucket that holds each wanted position; a second pass ranks those buckets only.
     """
-    bucketed = rows.select(*keys, value, _leading_bits(F.col(value), _BUCKET_BITS).alias("bucket"))
+    bucketed = rows.select(*keys, value, _bucket(F.col(value)).alias("bucket"))
     key = Window.partitionBy(*keys)
     wanted = materialize(
         bucketed.groupBy(*keys, "bucket")
@@ -48,8 +50,7 @@ def exact_percentiles(
         .groupBy(*keys, "search", "percent", "position", value)
         .count()
     )
-    block = _leading_bits(F.col(value), _BLOCK_BITS)
-    ranked = running(candidates, ["search"], [value], block, below=Scan(F.sum, "count"))
+    ranked = running(candidates, "search", [value], below=Scan(F.sum, "count"))
     return (
         ranked.where("position - coalesce(below, 0) between 1 and count")
         .groupBy(*keys)

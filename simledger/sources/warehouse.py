@@ -1,13 +1,16 @@
 """The warehouse: a folder of named tables, reports, rejects, models and stream progress."""
 
 from collections.abc import Sequence
+from datetime import datetime
 from uuid import uuid4
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from simledger.model import TABLES, Feeds
+from simledger.functions import clock
+from simledger.model import EVENT_DATE, EVENTS, TABLES, Feeds
 from simledger.sources import files
 from simledger.sources.conform import with_twins
 from simledger.sources.scratch import scratch_path
@@ -37,6 +40,14 @@ class Warehouse:
         """The four loaded tables, ready for any operator."""
         return Feeds(*(with_twins(self.table(spec.name).read()) for spec in TABLES))
 
+    def events_between(self, first: datetime, last: datetime) -> DataFrame:
+        """The loaded events of a time range, both ends included, read from those dates' folders."""
+        events = self.table(EVENTS.name).read()
+        bounds = [clock.to_timestamp(F.lit(clock.micros(bound))) for bound in (first, last)]
+        if EVENT_DATE in events.columns:
+            events = events.where(F.col(EVENT_DATE).between(*map(F.to_date, bounds)))
+        return with_twins(events.where(F.col("evt_dttm").between(*bounds)))
+
     def save_model(self, name: str, model: PipelineModel) -> None:
         """Store a fitted model. It takes over from the last one only once it is complete."""
         folder = uuid4().hex

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from simledger import loader
 from simledger.functions import clock
 from simledger.model import EVENTS
-from simledger.operators.duplicates import COPY_ORDER, DUPLICATE_KEY, first_copies
+from simledger.operators.duplicates import COPY_ORDER, DUPLICATE_KEY
 from simledger.primitives.lookup import fits_broadcast, lookup
 from simledger.primitives.ordering import pick_first
 from simledger.primitives.rows import filled, stack

@@ -3,21 +3,22 @@ from itertools import count
 from pathlib import Path
 
 import pytest
-from hypothesis import HealthCheck, settings
+from hypothesis import HealthCheck, Phase, settings
 
-from simledger.primitives.intervals import LONG_HISTORY_SETTING
+from simledger.primitives.slices import LONG_HISTORY_SETTING
 from simledger.session import build_session
 from simledger.sources.warehouse import Warehouse
 from tests.stages import tangled_feeds, write_stage
 
 pytest.register_assert_rewrite("tests.compare")
 
-# Each example is a whole table and costs several Spark jobs.
+# Each example is a whole table and costs several Spark jobs, which makes shrinking too slow.
 settings.register_profile(
     "spark",
     max_examples=5,
     deadline=None,
     derandomize=True,
+    phases=[Phase.explicit, Phase.generate],
     suppress_health_check=list(HealthCheck),
 )
 settings.load_profile("spark")
@@ -33,7 +34,6 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # A zone with daylight saving, to show up any result that depends on it.
             "spark.sql.session.timeZone": "America/New_York",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.ui.showConsoleProgress": "false",
         }
     )

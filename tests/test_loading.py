@@ -1,11 +1,10 @@
 """What the loads store, reject and remember, and how they recover from a stop."""
 
-from datetime import date, datetime
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from simledger import loader
 from simledger.model import EVENTS, INSTALLS, PLANS, RATES, TABLES
@@ -14,7 +13,7 @@ from simledger.plans.end_to_end import run_end_to_end
 from simledger.sources.stage import Stage
 from tests.compare import assert_same, expect, expect_of
 from tests.faults import stopped_before
-from tests.stages import event, write_feed
+from tests.stages import day, event, write_feed
 
 
 def assert_valid_ids(events):
@@ -96,7 +95,7 @@ def test_deliveries_get_rising_ids_and_a_rerun_adds_nothing(spark, tangled_stage
     assert_same(loading.append_usage_deliveries(spark, tangled_stage, warehouse.folder), summary)
 
 
-def test_clustered_files_are_ordered_and_pruned_by_date(spark, tangled_stage, warehouse):
+def test_clustered_files_are_ordered_and_pruned_by_date(spark, tangled_stage, warehouse, tmp_path):
     loading.write_clustered_tables(spark, tangled_stage, warehouse.folder)
     orders = {EVENTS: ["pid"], PLANS: ["asset_id", "eff_dttm"], INSTALLS: ["sim", "start_ts"]}
     for spec, order in orders.items():
@@ -106,12 +105,17 @@ def test_clustered_files_are_ordered_and_pruned_by_date(spark, tangled_stage, wa
             assert keys == keys.sort_by(ascending, null_placement="at_start")
     assert warehouse.table(RATES.name).read().count() > 0
 
-    events = warehouse.table(EVENTS.name).read()
-    assert_valid_ids(events)
+    write_feed(tmp_path / "landing/late.parquet", "usage_events", [event(day(32), sid=500)])
+    loader.append_new_files(warehouse, f"{tmp_path}/landing")
+    assert_valid_ids(warehouse.table(EVENTS.name).read())
     for path in Path(warehouse.path(EVENTS.name)).rglob("*.parquet"):
         if path.parent.name != "event_date=2024-02-01":
             path.write_text("spoilt on purpose: reading this file would fail")
-    assert events.where(F.col("event_date") == date(2024, 2, 1)).collect()
+    morning = warehouse.events_between(datetime(2024, 2, 1), datetime(2024, 2, 1, 3))
+    expected = """
+        SELECT sid FROM usage WHERE evt_dttm BETWEEN '2024-02-01' AND '2024-02-01 03:00:00'
+        UNION ALL SELECT '500'"""
+    assert_same(morning.select("sid"), expect(tangled_stage, expected))
 
 
 def test_unreadable_text_rows_are_quarantined_as_they_came(spark, tangled_stage, warehouse):

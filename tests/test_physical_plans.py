@@ -97,6 +97,7 @@ def test_loading_events_needs_no_shuffle(spark, tangled_stage):
         usage.daily_usage_trend,
     ],
 )
-def test_large_tables_meet_no_broadcast_loop_or_single_task(scaled_out, tangled_stage, job):
-    forbidden = "Broadcast|Cartesian|SinglePartition|EvalPython"
-    assert not re.findall(forbidden, plans_of(job, scaled_out, tangled_stage))
+def test_large_tables_broadcast_only_their_hot_keys_and_stay_spread(scaled_out, tangled_stage, job):
+    plans = plans_of(job, scaled_out, tangled_stage)
+    assert not re.findall("NestedLoop|Cartesian|SinglePartition|EvalPython", plans)
+    assert all("AS _salts" in sent for sent in re.findall(r"BroadcastExchange .*\n(.*)", plans))

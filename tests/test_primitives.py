@@ -88,10 +88,10 @@ def test_overlay_combines_what_covers_each_instant(scaled_out, windows):
 
 
 @given(st.lists(st.integers(-9, 9), min_size=30))
-def test_running_scans_carry_across_blocks(spark, values):
-    rows = frame(spark, [(0, n, value) for n, value in enumerate(values)], "key", "n", "value")
+def test_running_scans_carry_across_slices(scaled_out, values):
+    rows = frame(scaled_out, [(0, n, value) for n, value in enumerate(values)], "key", "n", "value")
     scans = {"before": Scan(F.sum, "value"), "after": Scan(F.min, "value", later=True)}
-    scanned = running(rows, ["key"], ["n"], F.expr("n div 4"), **scans).select("n", *scans)
+    scanned = running(rows, "key", ["n"], **scans).select("n", *scans)
     assert sorted(scanned.collect()) == [
         (n, sum(values[:n]) if n else None, min(values[n + 1 :], default=None))
         for n in range(len(values))
@@ -100,6 +100,7 @@ def test_running_scans_carry_across_blocks(spark, values):
 
 @given(st.lists(st.integers(0, 2**62) | st.integers(2**50 - 9, 2**50 + 9), min_size=40))
 @example([0, 0, 0, 1])
+@example([2**50 - 1, 2**50 - 2**40, 2**50, 2**63 - 1])
 def test_percentiles_are_exact(spark, values):
     rows = frame(spark, [(0, value) for value in values], "key", "value")
     percents = (1, 50, 95, 100)
