@@ -42,7 +42,8 @@ def duplicate_groups(events: DataFrame) -> DataFrame:
     """Records with several copies, the most repeated first."""
     groups = with_timestamps(repeated_records(events), "evt_dttm")
     listed = groups.select("sid", "evt_dttm", "mb", "duplicate_count")
-    return listed.orderBy(F.desc("duplicate_count"))
+    # Most counts are 2; without further keys those would all be sorted in one task.
+    return listed.orderBy(F.desc("duplicate_count"), "evt_dttm", "sid", "mb")
 
 
 def duplicate_summary(groups: DataFrame) -> DataFrame:

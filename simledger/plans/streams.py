@@ -21,13 +21,17 @@ from simledger.streaming.sinks import drain
 
 BATCHES = 3
 
+# Enough for state that grows with the calendar and not with the traffic.
+CALENDAR_PARTITIONS = 4
+
 
 def stream_load_usage(
     spark: SparkSession, stage_dir: str, target: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Load usage files into the typed fact table as they come, each row exactly once."""
     stage, warehouse = Stage(spark, stage_dir), Warehouse(spark, target)
-    drain(events.load_usage(replay(stage, warehouse, EVENTS, batches), warehouse))
+    usage = replay(stage, warehouse, EVENTS, batches)
+    drain(spark, events.load_usage(usage, warehouse))
     return warehouse.table(EVENTS.name).read()
 
 
@@ -36,7 +40,8 @@ def stream_daily_usage(
 ) -> DataFrame:
     """Keep the daily usage series current as records arrive, however late."""
     stage, warehouse = Stage(spark, stage_dir), Warehouse(spark, target)
-    drain(totals.daily_usage(replay(stage, warehouse, EVENTS, batches), warehouse))
+    usage = replay(stage, warehouse, EVENTS, batches)
+    drain(spark, totals.daily_usage(usage, warehouse), CALENDAR_PARTITIONS)
     return warehouse.table(totals.DAILY_USAGE).read()
 
 
@@ -45,7 +50,8 @@ def stream_deduplicate_events(
 ) -> DataFrame:
     """Pass on each usage record once as it arrives, even when copies come weeks later."""
     stage, warehouse = Stage(spark, stage_dir), Warehouse(spark, target)
-    drain(events.deduplicate(replay(stage, warehouse, EVENTS, batches), warehouse))
+    usage = replay(stage, warehouse, EVENTS, batches)
+    drain(spark, events.deduplicate(usage, warehouse))
     return warehouse.table(events.FIRST_COPIES).read().select(*EVENTS.delivered_columns)
 
 
@@ -55,7 +61,8 @@ def stream_rated_cost(
     """Price usage as it arrives, and keep running revenue per date, bundle and currency."""
     stage, warehouse = Stage(spark, stage_dir), Warehouse(spark, target)
     tariffs = Tariffs(stage.installs(), stage.plans(), stage.rates())
-    drain(totals.revenue(replay(stage, warehouse, EVENTS, batches), tariffs, warehouse))
+    usage = replay(stage, warehouse, EVENTS, batches)
+    drain(spark, totals.revenue(usage, tariffs, warehouse))
     return warehouse.table(totals.REVENUE).read()
 
 
@@ -65,7 +72,7 @@ def stream_match_profiles(
     """Hold back usage until its profile is known, and count what was released and what waits."""
     stage, warehouse = Stage(spark, stage_dir), Warehouse(spark, target)
     usage, installs = (replay(stage, warehouse, spec, batches) for spec in (EVENTS, INSTALLS))
-    drain(events.match_profiles(usage, installs, warehouse))
+    drain(spark, events.match_profiles(usage, installs, warehouse))
     released = warehouse.table(events.RELEASED).read().withColumn("status", F.lit("released"))
     waiting = events.waiting_events(warehouse).withColumn("status", F.lit("waiting"))
     return released.unionByName(waiting).groupBy("pid", "status").agg(*usage_totals())
@@ -81,7 +88,8 @@ def stream_tech_windows(
 ) -> DataFrame:
     """Monitor traffic per network technology over a sliding window."""
     stage, warehouse = Stage(spark, stage_dir), Warehouse(spark, target)
-    drain(totals.tech_windows(replay(stage, warehouse, EVENTS, batches), warehouse, length, slide))
+    usage = replay(stage, warehouse, EVENTS, batches)
+    drain(spark, totals.tech_windows(usage, warehouse, length, slide), CALENDAR_PARTITIONS)
     return warehouse.table(totals.TECH_WINDOWS).read()
 
 
@@ -94,7 +102,8 @@ def stream_usage_alerts(
 ) -> DataFrame:
     """Raise one alert when a SIM's distinct usage in a month reaches each threshold."""
     stage, warehouse = Stage(spark, stage_dir), Warehouse(spark, target)
-    drain(totals.usage_alerts(replay(stage, warehouse, EVENTS, batches), warehouse, thresholds_mb))
+    usage = replay(stage, warehouse, EVENTS, batches)
+    drain(spark, totals.usage_alerts(usage, warehouse, thresholds_mb))
     return warehouse.table(totals.ALERTS).read()
 
 
@@ -105,5 +114,5 @@ def stream_current_plan(
     stage, warehouse = Stage(spark, stage_dir), Warehouse(spark, target)
     history = replay(stage, warehouse, PLANS, batches)
     updates = replay(stage, warehouse, PLANS, batches, PLAN_UPDATES)
-    drain(totals.current_plans(history.unionByName(updates), warehouse))
+    drain(spark, totals.current_plans(history.unionByName(updates), warehouse))
     return warehouse.table(totals.CURRENT_PLANS).read()

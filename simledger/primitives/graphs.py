@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from simledger.primitives.lookup import lookup
-from simledger.sources.scratch import materialize, materialize_counting
+from simledger.sources.scratch import materialize
 
 
 def find_roots(parents: DataFrame) -> DataFrame:
@@ -12,10 +12,10 @@ def find_roots(parents: DataFrame) -> DataFrame:
 
     Roots have no row of their own. Each pass points every node at its ancestor's ancestor.
     """
-    paths, moving = materialize_counting(
-        parents.select("node", F.col("parent").alias("root"), F.lit(1).cast("long").alias("steps"))
+    paths = materialize(
+        parents.selectExpr("node", "parent as root", "1L as steps", "true as moving")
     )
-    while moving:
+    while not paths.where("moving").isEmpty():
         onward = paths.selectExpr("node as root", "root as further", "steps as more")
         advanced = lookup(paths, onward, ["root"], "left").selectExpr(
             "node",
@@ -24,7 +24,7 @@ def find_roots(parents: DataFrame) -> DataFrame:
             # An ancestor whose path is the shorter one has reached the root already.
             "more = steps as moving",
         )
-        paths, moving = materialize_counting(advanced, "moving")
+        paths = materialize(advanced)
     return paths.select("node", "root", "steps")
 
 
@@ -35,13 +35,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbour and contracts the resulting trees; any two passes at least halve a component.
     """
     merged = edges.selectExpr("a as node", "b as root").limit(0)
-    edges, remaining = materialize_counting(_normalized(edges))
-    while remaining:
+    edges = materialize(_normalized(edges))
+    while not edges.isEmpty():
         hooks = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
         roots = find_roots(hooks).drop("steps")
         merged = materialize(_renamed(merged, "root", roots).unionByName(roots))
         contracted = _renamed(_renamed(edges, "a", roots), "b", roots)
-        edges, remaining = materialize_counting(_normalized(contracted))
+        edges = materialize(_normalized(contracted))
     return merged
 
 

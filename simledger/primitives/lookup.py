@@ -11,14 +11,20 @@ from simledger.sources.scratch import materialize
 # The share of the facts that is counted to find hot keys. It affects speed, never results.
 TRAFFIC_SAMPLE = 0.01
 
+# Repeated rows compress to almost nothing, so all but the tiniest tables are counted as well.
+MAX_BROADCAST_ROWS = 2_000_000
+_TINY_BYTES = 512 * 1024
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``, by its files' size.
+    """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold`` and the row limit.
 
-    Spark overestimates the result of a join, so materialize one before asking.
+    The size is that of the files behind the rows. Spark overestimates the result of a join, so
+    materialize one before asking.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= limit and (size <= _TINY_BYTES or rows.count() <= MAX_BROADCAST_ROWS)
 
 
 def lookup(

@@ -8,6 +8,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 COPIES_PER_CHUNK = 100_000
 
 
@@ -46,7 +47,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
 
 
 def counted(rows: DataFrame, name: str) -> DataFrame:

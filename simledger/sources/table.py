@@ -16,7 +16,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,7 +49,7 @@ class Table:
     """One stored table.
 
     Further keyword arguments of the writing methods are kept as the table's properties. One that
-    is an aggregate, such as ``F.count("*")``, is measured on the rows while they are written.
+    is an aggregate, such as ``F.count("*")``, is measured on the files just written.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -193,21 +193,19 @@ class Table:
             raise ValueError(f"{self.path} holds {schema.simpleString()}, not {rows.dtypes}")
         number = base.number + 1
         folder = f"{_WRITE}={number:08d}-{uuid4().hex[:8]}"
-        measures = [v.alias(k) for k, v in properties.items() if isinstance(v, Column)]
-        measured = Observation()
-        if measures:
-            rows = rows.observe(measured, *measures)
         writer = rows.select(*schema.names).write.partitionBy(*base.partition_by)
         if base.rows_per_file:
             writer = writer.option("maxRecordsPerFile", base.rows_per_file)
         writer.parquet(f"{self.path}/{folder}")
+
+        written = replace(base, number=number, schema=schema.jsonValue(), folders=[folder])
+        if measures := [v.alias(k) for k, v in properties.items() if isinstance(v, Column)]:
+            properties = properties | self._read(written).agg(*measures).first().asDict()
         return replace(
-            base,
-            number=number,
-            schema=schema.jsonValue(),
+            written,
             folders=[*base.folders, folder],
             inputs=inputs,
-            properties=base.properties | properties | (measured.get if measures else {}),
+            properties=base.properties | properties,
         )
 
     def _version_path(self, number: int) -> str:

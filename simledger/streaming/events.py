@@ -17,7 +17,7 @@ from simledger.sources.conform import with_twins, without_twins
 from simledger.sources.scratch import materialize
 from simledger.sources.table import Table
 from simledger.sources.warehouse import Warehouse
-from simledger.streaming.sinks import awaits, batch_writer, stored_partitions
+from simledger.streaming.sinks import awaits, batch_writer, stored_for_dates
 
 FIRST_COPIES = "first_usage_copies"
 KNOWN_PROFILES = "known_profiles"
@@ -41,23 +41,23 @@ def append_unseen(table: Table, batch: DataFrame, batch_id: int) -> None:
     """Append one copy of each record of the batch whose duplicate key the table doesn't hold.
 
     The table itself is the memory of what was seen. A state store would have to keep every key for
-    ever, whereas here a batch reads the keys of its own months only.
+    ever, whereas here a batch reads the keys of its own dates only.
     """
     if not awaits(table, batch_id):
         return
-    month = clock.utc_month("evt_us").alias("month")
+    dates = clock.utc_date("evt_us").alias("event_date"), clock.utc_month("evt_us").alias("month")
     seen = batch.limit(0)
     if table.exists():
-        keys = materialize(batch.select(*DUPLICATE_KEY, month))
-        seen = with_twins(stored_partitions(table, keys, "month"))
+        keys = materialize(batch.select(*DUPLICATE_KEY, *dates))
+        seen = with_twins(stored_for_dates(table, keys, "month", "event_date"))
         if fits_broadcast(keys):
-            wanted = keys.drop("month").distinct()
+            wanted = keys.select(*DUPLICATE_KEY).distinct()
             seen = lookup(seen, wanted, DUPLICATE_KEY, "semi", nulls_match=True)
     # Stored keys compete as copies that always win, so one aggregate does both kinds of removal.
     copies = stack([batch, seen.selectExpr(*DUPLICATE_KEY, "true as seen")])
     others = [name for name in COPY_ORDER if name in batch.columns]
     unseen = pick_first(copies, DUPLICATE_KEY, lowest=["seen", *others]).where(F.isnull("seen"))
-    typed = without_twins(unseen.select(*batch.columns, month), EVENTS)
+    typed = without_twins(unseen.select(*batch.columns, *dates), EVENTS)
     table.append(typed, ["month"], batch_id=batch_id)
 
 

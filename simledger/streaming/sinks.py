@@ -5,16 +5,20 @@ it took, in the same step as that batch's rows, and so takes none twice.
 """
 
 from collections.abc import Callable, Sequence
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from simledger.primitives.lookup import join_on
+from simledger.primitives.rows import SHUFFLE_PARTITIONS
 from simledger.sources.scratch import scratch_scope
 from simledger.sources.table import Table
 from simledger.sources.warehouse import Warehouse
 
+_STARTING = Lock()
+
 
 def batch_writer(
     rows: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame, int], None]
@@ -29,9 +33,26 @@ def batch_writer(
     return rows.writeStream.option("checkpointLocation", progress).foreachBatch(handle_and_tidy)
 
 
-def drain(writer: DataStreamWriter) -> None:
+def start(
+    spark: SparkSession, writer: DataStreamWriter, max_partitions: int | None = None
+) -> StreamingQuery:
+    """Start a stream, optionally with fewer shuffle partitions than the session's batch jobs use.
+
+    Every batch commits one state store per partition, which is a waste on a small aggregate. The
+    stream copies the session's settings as it starts, so the session is left as it was.
+    """
+    with _STARTING:
+        usual = int(spark.conf.get(SHUFFLE_PARTITIONS))
+        spark.conf.set(SHUFFLE_PARTITIONS, min(usual, max_partitions or usual))
+        try:
+            return writer.start()
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, usual)
+
+
+def drain(spark: SparkSession, writer: DataStreamWriter, max_partitions: int | None = None) -> None:
     """Run a stream until it has caught up with the files that are there now."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    start(spark, writer.trigger(availableNow=True), max_partitions).awaitTermination()
 
 
 def awaits(table: Table, batch_id: int) -> bool:
@@ -55,13 +76,19 @@ def upsert_writer(
     return batch_writer(aggregate, warehouse, name, upsert).outputMode("update")
 
 
-def stored_partitions(table: Table, rows: DataFrame, column: str) -> DataFrame:
-    """The table's partitions for the dates in a column of ``rows``, which the calendar bounds."""
+def stored_for_dates(table: Table, rows: DataFrame, *columns: str) -> DataFrame:
+    """The table's rows for the dates in some columns of ``rows``, which the calendar bounds.
+
+    The dates become literals, so that folders and row groups of other dates are skipped.
+    """
     if not table.exists():
         return rows.limit(0)
-    dates = [row[0] for row in rows.select(column).distinct().collect()]
-    wanted = F.col(column).isin([day for day in dates if day is not None])
-    return table.read().where(wanted | F.isnull(column) if None in dates else wanted)
+    stored, occurring = table.read(), rows.select(*columns).distinct().collect()
+    for column in columns:
+        dates = {row[column] for row in occurring}
+        wanted = F.col(column).isin(dates - {None})
+        stored = stored.where(wanted | F.isnull(column) if None in dates else wanted)
+    return stored
 
 
 def add_to_stored(sums: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

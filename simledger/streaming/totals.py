@@ -93,7 +93,7 @@ def usage_alerts(
         if not sinks.awaits(totals, batch_id):
             return
         added = counted.read_last_write().groupBy(*key).agg(F.sum("mb").alias("mb"))
-        stored = sinks.stored_partitions(totals, added, "month")
+        stored = sinks.stored_for_dates(totals, added, "month")
         with cached(sinks.add_to_stored(added, stored, key)) as sums:
             # The totals change last: until then a repeated batch finds the same old sums.
             if sinks.awaits(alerts, batch_id):

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from simledger.primitives.graphs import connected_components, find_roots
 from simledger.primitives.intervals import WindowIndex, intersect, overlay
-from simledger.primitives.lookup import lookup
+from simledger.primitives.lookup import MAX_BROADCAST_ROWS, fits_broadcast, lookup
 from simledger.primitives.ordering import Scan, number_rows, running
 from simledger.primitives.quantiles import exact_percentiles
 from simledger.primitives.rows import COPIES_PER_CHUNK, repeat_rows
+from simledger.sources.scratch import materialize
 
 WINDOWS = st.lists(
     st.builds(
@@ -133,6 +134,14 @@ def test_lookup_spreads_a_key_that_holds_a_third_of_the_facts(wide, hot_key):
     assert largest_share(joined) < 0.15
 
 
+def test_small_files_of_very_many_rows_are_not_broadcast(spark):
+    def compressible(rows):
+        return materialize(spark.range(rows).selectExpr("hash(id) % 8 as code"))
+
+    assert fits_broadcast(compressible(MAX_BROADCAST_ROWS))
+    assert not fits_broadcast(compressible(MAX_BROADCAST_ROWS + 1))
+
+
 def test_numbering_spreads_equal_rows_and_leaves_no_gaps(wide):
     rows = wide.range(30_000, numPartitions=32).selectExpr("if(id % 3 = 0, 7, id) as value")
     numbered = number_rows(rows, [F.asc("value")], "number", start=5)

@@ -74,7 +74,7 @@ def test_each_threshold_raises_one_alert(interrupted, tangled_stage):
 def test_batch_that_was_stored_but_not_acknowledged_counts_once(spark, warehouse, tmp_path):
     def deliver(name, rows):
         write_feed(tmp_path / "landing" / name, "usage_events", rows)
-        drain(totals.daily_usage(watch(spark, f"{tmp_path}/landing", EVENTS), warehouse))
+        drain(spark, totals.daily_usage(watch(spark, f"{tmp_path}/landing", EVENTS), warehouse))
 
     deliver("a.parquet", [event(day(1)), event(day(7000))])
     for acknowledgement in Path(warehouse.folder).glob("_progress/*/commits/*"):
@@ -85,12 +85,21 @@ def test_batch_that_was_stored_but_not_acknowledged_counts_once(spark, warehouse
     assert stored.read_last_write().count() == 1
 
 
+def test_small_state_takes_few_partitions_and_leaves_the_session_alone(
+    spark, tangled_stage, warehouse
+):
+    streams.stream_daily_usage(spark, tangled_stage, warehouse.folder)
+    stores = Path(warehouse.folder).glob("_progress/*/state/0/[0-9]*")
+    assert len(list(stores)) == streams.CALENDAR_PARTITIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_usage_waits_for_its_profile(spark, warehouse, tmp_path):
     def deliver(name, installs):
         write_feed(tmp_path / "installs" / name, "profile_installation", installs)
         usage = watch(spark, f"{tmp_path}/usage", EVENTS)
         arrivals = watch(spark, f"{tmp_path}/installs", INSTALLS)
-        drain(events.match_profiles(usage, arrivals, warehouse))
+        drain(spark, events.match_profiles(usage, arrivals, warehouse))
         outputs = warehouse.table(events.RELEASED).read(), events.waiting_events(warehouse)
         return [sorted(str(row.pid) for row in rows.collect()) for rows in outputs]
 
