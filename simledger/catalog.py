@@ -44,14 +44,15 @@ _SQL = resources.files(plans) / "sql"
 
 
 def jobs() -> dict[str, Job]:
-    """Every public function in ``plans`` that takes a session and a stage folder."""
+    """Every public function in ``plans`` that takes a session."""
     return {
         name: function
         for module in _MODULES
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "stage_dir"]
+        and function.__module__ == module.__name__
+        and "spark" in inspect.signature(function).parameters
     }
 
 

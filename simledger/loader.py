@@ -94,14 +94,16 @@ def replace_rows(
     table.overwrite(table_rows(rows, spec, load_time), **_bookkeeping(spec, {}))
 
 
+def reject_table(warehouse: Warehouse, feed: str) -> Table:
+    return warehouse.table(f"{feed}_rejects")
+
+
 def set_aside(
     warehouse: Warehouse, feed: str, spec: TableSpec, rows: DataFrame, required: Sequence[str]
 ) -> DataFrame:
-    """Write the rows that lack a required column to ``<feed>_rejects``, and return the others."""
+    """Write the rows that lack a required column to the reject table, and return the others."""
     if required:
-        rejects = warehouse.table(f"{feed}_rejects")
-        rejects.overwrite(incomplete_rows(rows, spec, required), row_count=F.count("*"))
-        log.info("%s: %d rows rejected", feed, rejects.properties()["row_count"])
+        reject_table(warehouse, feed).overwrite(incomplete_rows(rows, spec, required))
     return rows.where(filled(*required))
 
 

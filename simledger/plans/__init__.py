@@ -1,5 +1,8 @@
-"""Whole jobs. Each takes ``(spark, stage_dir)``, reads the staged feeds and returns a DataFrame.
+"""Whole jobs. Each takes a session and the folder to read, and returns a DataFrame.
 
-A job that stores something also takes ``target``, the warehouse folder. Without it the job writes
-to scratch space, which lasts as long as the application.
+A job that needs raw feeds calls that folder ``stage_dir``. One that calls it ``folder`` reads a
+stage or a warehouse alike.
+
+A job that stores something also takes ``target``, the warehouse to write to. Without it the job
+writes to scratch space, which lasts as long as the application.
 """

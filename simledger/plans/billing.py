@@ -7,53 +7,54 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from simledger.operators import billing, bundles, rate_card, reconciliation
+from simledger.sources.detect import open_source
 from simledger.sources.stage import Stage
 from simledger.sources.warehouse import Warehouse
 
 
 def rated_usage_strict(
-    spark: SparkSession, stage_dir: str, lowest_priority_wins: bool = True
+    spark: SparkSession, folder: str, lowest_priority_wins: bool = True
 ) -> DataFrame:
     """Charge each event at most once, at the best-priority rate that was valid for it."""
-    return billing.rated_usage_strict(Stage(spark, stage_dir).feeds(), lowest_priority_wins)
+    return billing.rated_usage_strict(open_source(spark, folder).feeds(), lowest_priority_wins)
 
 
-def corrected_cost_breakdown(spark: SparkSession, stage_dir: str) -> DataFrame:
+def corrected_cost_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Break cost down by currency and technology, with each distinct record charged once."""
-    return billing.corrected_cost_breakdown(Stage(spark, stage_dir).feeds())
+    return billing.corrected_cost_breakdown(open_source(spark, folder).feeds())
 
 
-def cost_reconciliation(spark: SparkSession, stage_dir: str) -> DataFrame:
+def cost_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Explain the gap between the plain and the corrected cost in six cumulative stages."""
-    return reconciliation.cost_reconciliation(Stage(spark, stage_dir).feeds())
+    return reconciliation.cost_reconciliation(open_source(spark, folder).feeds())
 
 
 def monthly_sim_bills(
-    spark: SparkSession, stage_dir: str, target: str | None = None, month: date | None = None
+    spark: SparkSession, folder: str, target: str | None = None, month: date | None = None
 ) -> DataFrame:
     """Store each SIM's charges per month, bundle and currency, in a table divided by month.
 
     With ``month``, any date in it, only that month's events are read and only its bills replaced.
     """
-    stage, table = Stage(spark, stage_dir), Warehouse(spark, target).table("monthly_sim_bills")
+    source, table = open_source(spark, folder), Warehouse(spark, target).table("monthly_sim_bills")
     if month is None:
-        table.overwrite(billing.monthly_sim_bills(stage.feeds()), ["month"])
+        table.overwrite(billing.monthly_sim_bills(source.feeds()), ["month"])
     else:
         first = month.replace(day=1)
         last = month.replace(day=calendar.monthrange(month.year, month.month)[1])
-        feeds = replace(stage.feeds(), events=stage.events_on(first, last))
+        feeds = replace(source.feeds(), events=source.events_on(first, last))
         table.overwrite_partitions(billing.monthly_sim_bills(feeds), "month", [first])
     return table.read()
 
 
-def unbilled_usage(spark: SparkSession, stage_dir: str) -> DataFrame:
+def unbilled_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Measure, month by month, the usage that even corrected costing can't bill, and why."""
-    return billing.unbilled_usage(Stage(spark, stage_dir).feeds())
+    return billing.unbilled_usage(open_source(spark, folder).feeds())
 
 
-def ambiguous_prices(spark: SparkSession, stage_dir: str) -> DataFrame:
+def ambiguous_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Find events whose price the rate priority doesn't settle, because plans or rates tie."""
-    return billing.ambiguous_prices(Stage(spark, stage_dir).feeds())
+    return billing.ambiguous_prices(open_source(spark, folder).feeds())
 
 
 def rerate_revised_card(
@@ -65,25 +66,25 @@ def rerate_revised_card(
     return Warehouse(spark, target).publish("charge_adjustments", adjustments)
 
 
-def rate_utilisation(spark: SparkSession, stage_dir: str) -> DataFrame:
+def rate_utilisation(spark: SparkSession, folder: str) -> DataFrame:
     """Show what each price on the rate card earns, and which prices never win a charge."""
-    return rate_card.rate_utilisation(Stage(spark, stage_dir).feeds())
+    return rate_card.rate_utilisation(open_source(spark, folder).feeds())
 
 
-def rate_card_gaps(spark: SparkSession, stage_dir: str) -> DataFrame:
+def rate_card_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Find the dates on which SIMs are on a bundle that has no general rate to fall back on."""
-    stage = Stage(spark, stage_dir)
-    return rate_card.rate_card_gaps(stage.plans(), stage.rates())
+    source = open_source(spark, folder)
+    return rate_card.rate_card_gaps(source.plans(), source.rates())
 
 
 def billing_audit_sample(
-    spark: SparkSession, stage_dir: str, size: int = 20, seed: int = 0
+    spark: SparkSession, folder: str, size: int = 20, seed: int = 0
 ) -> DataFrame:
     """Draw a repeatable random sample of charges from every bundle, for checking by hand."""
-    return billing.audit_sample(Stage(spark, stage_dir).feeds(), size, seed)
+    return billing.audit_sample(open_source(spark, folder).feeds(), size, seed)
 
 
-def cheapest_bundle(spark: SparkSession, stage_dir: str) -> DataFrame:
+def cheapest_bundle(spark: SparkSession, folder: str) -> DataFrame:
     """Find, per currency, the bundle that would have been cheapest for each SIM's month."""
-    stage = Stage(spark, stage_dir)
-    return bundles.cheapest_bundle(stage.events(), stage.rates())
+    source = open_source(spark, folder)
+    return bundles.cheapest_bundle(source.events(), source.rates())

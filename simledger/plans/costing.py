@@ -8,60 +8,61 @@ from pyspark.sql import DataFrame, SparkSession
 
 from simledger.operators import rating
 from simledger.operators.rating import EVENT_COLUMNS
-from simledger.sources.stage import Stage
+from simledger.sources.base import Source
+from simledger.sources.detect import open_source
 
 
-def _planned_events(stage: Stage) -> DataFrame:
-    return rating.join_plan_at_time(stage.events(), stage.installs(), stage.plans())
+def _planned_events(source: Source) -> DataFrame:
+    return rating.join_plan_at_time(source.events(), source.installs(), source.plans())
 
 
-def join_profile(spark: SparkSession, stage_dir: str) -> DataFrame:
+def join_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Pair each event with every SIM that its profile was ever installed on."""
-    stage = Stage(spark, stage_dir)
-    return rating.join_profile(stage.events(), stage.installs()).select(*EVENT_COLUMNS, "sim")
+    source = open_source(spark, folder)
+    return rating.join_profile(source.events(), source.installs()).select(*EVENT_COLUMNS, "sim")
 
 
-def join_plan_at_time(spark: SparkSession, stage_dir: str) -> DataFrame:
+def join_plan_at_time(spark: SparkSession, folder: str) -> DataFrame:
     """Pair each event with every plan of those SIMs whose window, ends included, holds its time."""
-    return _planned_events(Stage(spark, stage_dir)).select(*EVENT_COLUMNS, "sim", "bundle_id")
+    return _planned_events(open_source(spark, folder)).select(*EVENT_COLUMNS, "sim", "bundle_id")
 
 
-def join_rate(spark: SparkSession, stage_dir: str) -> DataFrame:
+def join_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Pair each plan version with every rate of its bundle: the prices that a SIM is exposed to."""
-    stage = Stage(spark, stage_dir)
-    return rating.join_rate(stage.plans(), stage.rates()).select(
+    source = open_source(spark, folder)
+    return rating.join_rate(source.plans(), source.rates()).select(
         "asset_id", "bundle_id", "eff_dttm", "x_dttm", "rt_amt", "curr_cd"
     )
 
 
-def join_rate_at_date(spark: SparkSession, stage_dir: str) -> DataFrame:
+def join_rate_at_date(spark: SparkSession, folder: str) -> DataFrame:
     """Price usage plainly, but only with the rates that were valid on the day of the event."""
-    stage = Stage(spark, stage_dir)
-    return rating.join_rate_at_date(_planned_events(stage), stage.rates()).select(
+    source = open_source(spark, folder)
+    return rating.join_rate_at_date(_planned_events(source), source.rates()).select(
         *EVENT_COLUMNS, "bundle_id", "rate_from", "rate_to", "rt_amt", "curr_cd", "cost"
     )
 
 
-def rated_usage(spark: SparkSession, stage_dir: str) -> DataFrame:
+def rated_usage(spark: SparkSession, folder: str) -> DataFrame:
     """List the priced lines behind the total cost: none, one or many for each event."""
-    return rating.rated_usage(Stage(spark, stage_dir).feeds())
+    return rating.rated_usage(open_source(spark, folder).feeds())
 
 
-def total_cost(spark: SparkSession, stage_dir: str) -> DataFrame:
+def total_cost(spark: SparkSession, folder: str) -> DataFrame:
     """Add up the plain cost of all usage, across currencies."""
-    return rating.total_cost(rating.cost_by_currency(Stage(spark, stage_dir).feeds()))
+    return rating.total_cost(rating.cost_by_currency(open_source(spark, folder).feeds()))
 
 
-def cost_breakdown(spark: SparkSession, stage_dir: str) -> DataFrame:
+def cost_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Break the plain cost down by currency and network technology, the dearest first."""
-    return rating.cost_breakdown(Stage(spark, stage_dir).feeds())
+    return rating.cost_breakdown(open_source(spark, folder).feeds())
 
 
-def uncosted_events(spark: SparkSession, stage_dir: str) -> DataFrame:
+def uncosted_events(spark: SparkSession, folder: str) -> DataFrame:
     """List the events that the total cost leaves out, each with the reason."""
-    return rating.uncosted_events(Stage(spark, stage_dir).feeds())
+    return rating.uncosted_events(open_source(spark, folder).feeds())
 
 
-def double_counted_events(spark: SparkSession, stage_dir: str) -> DataFrame:
+def double_counted_events(spark: SparkSession, folder: str) -> DataFrame:
     """List the events that the total cost charges more than once."""
-    return rating.double_counted_events(Stage(spark, stage_dir).feeds())
+    return rating.double_counted_events(open_source(spark, folder).feeds())

@@ -7,52 +7,52 @@ from pyspark.sql import DataFrame, SparkSession
 from simledger.model import EVENTS
 from simledger.operators import duplicates
 from simledger.sources.conform import with_twins
-from simledger.sources.stage import Stage
+from simledger.sources.detect import open_source
 from simledger.sources.warehouse import Warehouse
 
 
-def duplicate_groups(spark: SparkSession, stage_dir: str) -> DataFrame:
+def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """List every record that occurs more than once, the most repeated first."""
-    return duplicates.duplicate_groups(Stage(spark, stage_dir).events())
+    return duplicates.duplicate_groups(open_source(spark, folder).events())
 
 
-def duplicate_summary(spark: SparkSession, stage_dir: str) -> DataFrame:
+def duplicate_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Say how many excess rows duplicates add, and for how many records."""
-    groups = duplicates.repeated_records(Stage(spark, stage_dir).events())
+    groups = duplicates.repeated_records(open_source(spark, folder).events())
     return duplicates.duplicate_summary(groups)
 
 
-def duplicate_excess(spark: SparkSession, stage_dir: str) -> DataFrame:
+def duplicate_excess(spark: SparkSession, folder: str) -> DataFrame:
     """Show the rows and megabytes that each repeated record adds beyond its first copy."""
-    return duplicates.duplicate_excess(Stage(spark, stage_dir).events())
+    return duplicates.duplicate_excess(open_source(spark, folder).events())
 
 
-def duplicate_sizes(spark: SparkSession, stage_dir: str) -> DataFrame:
+def duplicate_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Count the records that occur twice, three times and so on, to tell retries from loops."""
-    return duplicates.duplicate_sizes(Stage(spark, stage_dir).events())
+    return duplicates.duplicate_sizes(open_source(spark, folder).events())
 
 
-def deduplicate_events(spark: SparkSession, stage_dir: str, target: str | None = None) -> DataFrame:
+def deduplicate_events(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store the first-loaded copy of each record, and the other copies apart from it for audit."""
-    events, warehouse = Stage(spark, stage_dir).events(), Warehouse(spark, target)
+    events, warehouse = open_source(spark, folder).events(), Warehouse(spark, target)
     first = duplicates.first_copies(events).select(*EVENTS.delivered_columns, "duplicate_count")
     kept = warehouse.publish("unique_usage_events", first)
     warehouse.publish("removed_usage_copies", duplicates.removed_copies(events, with_twins(kept)))
     return kept.drop("duplicate_count")
 
 
-def conflicting_duplicates(spark: SparkSession, stage_dir: str) -> DataFrame:
+def conflicting_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Find records whose copies disagree, so that the choice of copy can change the charge."""
-    return duplicates.conflicting_duplicates(Stage(spark, stage_dir).events())
+    return duplicates.conflicting_duplicates(open_source(spark, folder).events())
 
 
 def near_duplicate_events(
-    spark: SparkSession, stage_dir: str, tolerance: timedelta = timedelta(seconds=1)
+    spark: SparkSession, folder: str, tolerance: timedelta = timedelta(seconds=1)
 ) -> DataFrame:
     """Find resent records that escape the duplicate key because their times differ slightly."""
-    return duplicates.near_duplicates(Stage(spark, stage_dir).events(), tolerance)
+    return duplicates.near_duplicates(open_source(spark, folder).events(), tolerance)
 
 
-def duplicate_impact(spark: SparkSession, stage_dir: str) -> DataFrame:
+def duplicate_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Show how far duplicates inflate each SIM's usage and move it in the ranking."""
-    return duplicates.duplicate_impact(Stage(spark, stage_dir).events())
+    return duplicates.duplicate_impact(open_source(spark, folder).events())

@@ -4,24 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from simledger.operators import sketches
 from simledger.primitives.rows import stack
+from simledger.sources.detect import open_source
 from simledger.sources.stage import Stage
 from simledger.sources.warehouse import Warehouse
 
 
-def approx_active_sims(spark: SparkSession, stage_dir: str, target: str | None = None) -> DataFrame:
+def approx_active_sims(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store one small sketch per day, and estimate daily, weekly and monthly SIMs from those."""
-    daily = sketches.daily_sim_sketches(Stage(spark, stage_dir).events())
+    daily = sketches.daily_sim_sketches(open_source(spark, folder).events())
     return sketches.active_sims(Warehouse(spark, target).publish("daily_sim_sketches", daily))
 
 
-def approx_mb_quantiles(spark: SparkSession, stage_dir: str) -> DataFrame:
+def approx_mb_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate typical and extreme record sizes per month and technology."""
-    return sketches.mb_quantiles(Stage(spark, stage_dir).events())
+    return sketches.mb_quantiles(open_source(spark, folder).events())
 
 
-def approx_heavy_sims(spark: SparkSession, stage_dir: str, share: float = 0.002) -> DataFrame:
+def approx_heavy_sims(spark: SparkSession, folder: str, share: float = 0.002) -> DataFrame:
     """Find the SIMs that send an outsized share of all records, without counting every SIM."""
-    return sketches.heavy_sims(Stage(spark, stage_dir).events(), share)
+    return sketches.heavy_sims(open_source(spark, folder).events(), share)
 
 
 def approx_column_profile(spark: SparkSession, stage_dir: str) -> DataFrame:

@@ -7,63 +7,62 @@ from pyspark.sql import DataFrame, SparkSession
 from simledger import loader
 from simledger.model import PLANS
 from simledger.operators import plan_history, plan_updates
-from simledger.operators.loading import add_audit_columns
+from simledger.operators.loading import add_audit_columns, incomplete_rows
 from simledger.plans.defaults import LOAD_TIME, PERIOD_FIRST, PERIOD_LAST
 from simledger.primitives.lookup import lookup
 from simledger.primitives.rows import stack
 from simledger.sources.conform import with_twins
+from simledger.sources.detect import open_source
 from simledger.sources.scratch import materialize
 from simledger.sources.stage import PLAN_UPDATES, Stage
 from simledger.sources.warehouse import Warehouse
 
-# The history that deliveries are merged into. Unlike the plain load, every row has a start.
-PLAN_VERSIONS = "plan_versions"
 
-
-def plan_overlaps(spark: SparkSession, stage_dir: str) -> DataFrame:
+def plan_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     """Find plan versions that overlap or touch an earlier one, which makes usage count twice."""
-    return plan_history.plan_overlaps(Stage(spark, stage_dir).plans())
+    return plan_history.plan_overlaps(open_source(spark, folder).plans())
 
 
-def plan_gaps(spark: SparkSession, stage_dir: str) -> DataFrame:
+def plan_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Find the periods in which a SIM is between plans, when its usage can't be charged."""
-    return plan_history.plan_gaps(Stage(spark, stage_dir).plans())
+    return plan_history.plan_gaps(open_source(spark, folder).plans())
 
 
-def repair_plan_history(
-    spark: SparkSession, stage_dir: str, target: str | None = None
-) -> DataFrame:
+def repair_plan_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store a timeline on which each SIM has at most one bundle at any instant."""
-    timeline = plan_history.repair_plan_history(Stage(spark, stage_dir).plans())
+    timeline = plan_history.repair_plan_history(open_source(spark, folder).plans())
     return Warehouse(spark, target).publish("plan_timeline", timeline)
 
 
-def plan_migrations(spark: SparkSession, stage_dir: str) -> DataFrame:
+def plan_migrations(spark: SparkSession, folder: str) -> DataFrame:
     """Count how SIMs move from one bundle to another, and how long they stayed before moving."""
-    return plan_history.plan_migrations(Stage(spark, stage_dir).plans())
+    return plan_history.plan_migrations(open_source(spark, folder).plans())
 
 
 def daily_sims_by_bundle(
-    spark: SparkSession, stage_dir: str, first: date = PERIOD_FIRST, last: date = PERIOD_LAST
+    spark: SparkSession, folder: str, first: date = PERIOD_FIRST, last: date = PERIOD_LAST
 ) -> DataFrame:
     """Track the number of SIMs on each bundle day by day, with arrivals and departures."""
-    return plan_history.daily_sims_by_bundle(Stage(spark, stage_dir).plans(), first, last)
+    return plan_history.daily_sims_by_bundle(open_source(spark, folder).plans(), first, last)
 
 
 def _history_and_updates(
     stage: Stage, warehouse: Warehouse, load_time: datetime | None
 ) -> tuple[DataFrame, DataFrame]:
-    """The stored history, loaded from the stage if there is none yet, and the usable updates.
+    """The usable rows of the stored history, loaded first if there is none, and of the delivery.
 
-    Rows that name no version go to the feeds' reject tables.
+    All other rows go to the two reject tables. A load lets rows without a start pass, so those
+    join the history's rejects here, once for each state of the table.
     """
     required = plan_history.VERSION_COLUMNS
-    table = warehouse.table(PLAN_VERSIONS)
+    table, rejects = warehouse.table(PLANS.name), loader.reject_table(warehouse, PLANS.name)
     if not table.exists():
-        history = loader.set_aside(warehouse, PLAN_VERSIONS, PLANS, stage.plans(), required)
-        loader.replace_rows(table, PLANS, history, load_time)
+        loader.load_table(warehouse, PLANS, stage.plans(), load_time)
+    history, state = warehouse.plans(), f"version {table.current().number}"
+    if state not in rejects.inputs():
+        rejects.append(incomplete_rows(history, PLANS, required), inputs=[state])
     updates = loader.set_aside(warehouse, PLAN_UPDATES, PLANS, stage.plan_updates(), required)
-    return with_twins(table.read()), add_audit_columns(updates, load_time)
+    return plan_updates.usable_versions(history), add_audit_columns(updates, load_time)
 
 
 def merge_plan_updates(
@@ -79,7 +78,7 @@ def merge_plan_updates(
     warehouse = Warehouse(spark, target)
     history, updates = _history_and_updates(Stage(spark, stage_dir), warehouse, load_time)
     merged = materialize(plan_updates.merge_versions(history, updates))
-    loader.replace_rows(warehouse.table(PLAN_VERSIONS), PLANS, merged)
+    loader.replace_rows(warehouse.table(PLANS.name), PLANS, merged)
     return merged.drop("crtd_dttm")
 
 
@@ -107,5 +106,5 @@ def guard_plan_overlaps(
     refused_rows = of_sims(updates, accepted, "anti").select(*PLANS.delivered_columns)
     warehouse.publish("plan_update_quarantine", refused_rows)
     guarded = stack([of_sims(history, accepted, "anti"), of_sims(merged, accepted)])
-    loader.replace_rows(warehouse.table(PLAN_VERSIONS), PLANS, guarded)
+    loader.replace_rows(warehouse.table(PLANS.name), PLANS, guarded)
     return verdicts

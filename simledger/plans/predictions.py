@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from simledger.functions import clock
 from simledger.models import anomalies, forecast, imputation, segments, silence
 from simledger.plans.defaults import FINAL_MONTH, PERIOD_FIRST, PERIOD_LAST
+from simledger.sources.detect import open_source
 from simledger.sources.scratch import materialize
-from simledger.sources.stage import Stage
 from simledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -22,22 +22,22 @@ def _report(warehouse: Warehouse, name: str, report: DataFrame) -> None:
 
 def forecast_daily_usage(
     spark: SparkSession,
-    stage_dir: str,
+    folder: str,
     first: date = PERIOD_FIRST,
     last: date = PERIOD_LAST,
     horizon_days: int = 14,
 ) -> DataFrame:
     """Forecast each technology's usage on a period's final days, next to what really happened."""
-    events = Stage(spark, stage_dir).events_on(first, last)
+    events = open_source(spark, folder).events_on(first, last)
     series = forecast.daily_usage_by_tech(events, first, last)
     return forecast.forecast(series, last - timedelta(days=horizon_days))
 
 
 def segment_sims(
-    spark: SparkSession, stage_dir: str, target: str | None = None, k: int = 4, seed: int = 0
+    spark: SparkSession, folder: str, target: str | None = None, k: int = 4, seed: int = 0
 ) -> DataFrame:
     """Sort SIMs into ``k`` segments of similar behaviour, and save the model for later SIMs."""
-    traits = materialize(segments.sim_traits(Stage(spark, stage_dir).events()))
+    traits = materialize(segments.sim_traits(open_source(spark, folder).events()))
     if traits.drop("sid").distinct().count() < 2:
         log.warning("there are no two different SIMs, so no model is learned")
         return traits.withColumn("segment", F.lit(0))
@@ -47,11 +47,11 @@ def segment_sims(
 
 
 def predict_silent_sims(
-    spark: SparkSession, stage_dir: str, target: str | None = None, month: date = date(2024, 3, 1)
+    spark: SparkSession, folder: str, target: str | None = None, month: date = date(2024, 3, 1)
 ) -> DataFrame:
     """Predict which SIMs active in ``month`` use no data in the next, and show what they did."""
     warehouse, month = Warehouse(spark, target), month.replace(day=1)
-    months = materialize(silence.sim_months(Stage(spark, stage_dir).events()))
+    months = materialize(silence.sim_months(open_source(spark, folder).events()))
     model = silence.fit_silence(months, month)
     warehouse.save_model("silence_risk", model)
     scored = silence.score_silence(model, months.where(F.col("month") == month))
@@ -62,13 +62,13 @@ def predict_silent_sims(
 
 def impute_missing_tech(
     spark: SparkSession,
-    stage_dir: str,
+    folder: str,
     target: str | None = None,
     hold_out_from: date = FINAL_MONTH,
 ) -> DataFrame:
     """Infer the technology of events that lack one, and measure the method on held-out events."""
     warehouse = Warehouse(spark, target)
-    events = imputation.with_known_tech(Stage(spark, stage_dir).events())
+    events = imputation.with_known_tech(open_source(spark, folder).events())
     early = F.col("evt_us") < clock.micros(hold_out_from)
     teaches = (F.isnotnull("known_tech") & early).eqNullSafe(True)
     learned = imputation.fit_tech_counts(events.where(teaches))
@@ -81,11 +81,9 @@ def impute_missing_tech(
     return stored
 
 
-def score_abnormal_sims(
-    spark: SparkSession, stage_dir: str, target: str | None = None
-) -> DataFrame:
+def score_abnormal_sims(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Learn normal behaviour, and rank all SIMs by how cloned, stolen or misused they look."""
-    stage = Stage(spark, stage_dir)
-    signals = materialize(anomalies.sim_signals(stage.events(), stage.installs()))
+    source = open_source(spark, folder)
+    signals = materialize(anomalies.sim_signals(source.events(), source.installs()))
     normal = Warehouse(spark, target).publish("models/normal_sim", anomalies.fit_normal(signals))
     return anomalies.rank_abnormal(normal, signals)

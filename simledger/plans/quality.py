@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from simledger.model import EVENTS, INSTALLS, PLANS, RATES
 from simledger.operators import quality, timeliness
 from simledger.primitives.rows import stack
+from simledger.sources.detect import open_source
 from simledger.sources.stage import Stage
 from simledger.sources.warehouse import Warehouse
 
@@ -14,15 +15,15 @@ from simledger.sources.warehouse import Warehouse
 _DIMENSIONS = (RATES, PLANS, INSTALLS)
 
 
-def primary_key_violations(spark: SparkSession, stage_dir: str) -> DataFrame:
+def primary_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Find values of the declared primary keys that occur more than once."""
-    stage = Stage(spark, stage_dir)
-    return stack(quality.primary_key_violations(stage.conformed(s), s) for s in _DIMENSIONS)
+    source = open_source(spark, folder)
+    return stack(quality.primary_key_violations(source.conformed(s), s) for s in _DIMENSIONS)
 
 
-def foreign_key_violations(spark: SparkSession, stage_dir: str) -> DataFrame:
+def foreign_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Count, for each declared foreign key, the child rows with a null key or no parent."""
-    return quality.foreign_key_violations(Stage(spark, stage_dir).feeds())
+    return quality.foreign_key_violations(open_source(spark, folder).feeds())
 
 
 def not_null_violations(spark: SparkSession, stage_dir: str) -> DataFrame:
@@ -50,23 +51,21 @@ def id_format_mismatches(spark: SparkSession, stage_dir: str) -> DataFrame:
     return quality.id_format_mismatches(stage.text_events(), stage.installs(), stage.plans())
 
 
-def data_quality_report(
-    spark: SparkSession, stage_dir: str, target: str | None = None
-) -> DataFrame:
+def data_quality_report(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Score the four feeds against the model's assumptions, and store the report, pass or fail."""
-    report = quality.data_quality_report(Stage(spark, stage_dir).feeds())
+    report = quality.data_quality_report(open_source(spark, folder).feeds())
     return Warehouse(spark, target).publish("data_quality_report", report)
 
 
 def load_lag_by_source(
-    spark: SparkSession, stage_dir: str, late_after: timedelta = timedelta(hours=24)
+    spark: SparkSession, folder: str, late_after: timedelta = timedelta(hours=24)
 ) -> DataFrame:
     """Measure how late each source delivers, to know when a day's figures are complete."""
-    return timeliness.load_lag_by_source(Stage(spark, stage_dir).events(), late_after)
+    return timeliness.load_lag_by_source(open_source(spark, folder).events(), late_after)
 
 
 def feed_outages(
-    spark: SparkSession, stage_dir: str, longer_than: timedelta = timedelta(hours=3)
+    spark: SparkSession, folder: str, longer_than: timedelta = timedelta(hours=3)
 ) -> DataFrame:
     """Find the periods in which a source recorded no usage at all."""
-    return timeliness.feed_outages(Stage(spark, stage_dir).events(), longer_than)
+    return timeliness.feed_outages(open_source(spark, folder).events(), longer_than)

@@ -5,51 +5,51 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from simledger.operators import subscribers
-from simledger.sources.stage import Stage
+from simledger.sources.detect import open_source
 
 
-def join_installation_at_time(spark: SparkSession, stage_dir: str) -> DataFrame:
+def join_installation_at_time(spark: SparkSession, folder: str) -> DataFrame:
     """Attach to each event the SIM that its profile was installed on when the usage happened."""
-    stage = Stage(spark, stage_dir)
-    return subscribers.join_installation_at_time(stage.events(), stage.installs())
+    source = open_source(spark, folder)
+    return subscribers.join_installation_at_time(source.events(), source.installs())
 
 
-def sim_attribution_mismatches(spark: SparkSession, stage_dir: str) -> DataFrame:
+def sim_attribution_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """Find usage that one SIM reported while its profile was installed on another."""
-    stage = Stage(spark, stage_dir)
-    return subscribers.attribution_mismatches(stage.events(), stage.installs())
+    source = open_source(spark, folder)
+    return subscribers.attribution_mismatches(source.events(), source.installs())
 
 
-def multi_profile_sims(spark: SparkSession, stage_dir: str) -> DataFrame:
+def multi_profile_sims(spark: SparkSession, folder: str) -> DataFrame:
     """List the SIMs that reported usage under more than one profile."""
-    return subscribers.multi_profile_sims(Stage(spark, stage_dir).events())
+    return subscribers.multi_profile_sims(open_source(spark, folder).events())
 
 
-def concurrent_installations(spark: SparkSession, stage_dir: str) -> DataFrame:
+def concurrent_installations(spark: SparkSession, folder: str) -> DataFrame:
     """Find profiles that are active on two SIMs at the same time."""
-    return subscribers.concurrent_installations(Stage(spark, stage_dir).installs())
+    return subscribers.concurrent_installations(open_source(spark, folder).installs())
 
 
 def subscriber_snapshot(
-    spark: SparkSession, stage_dir: str, at: datetime = datetime(2024, 3, 1)
+    spark: SparkSession, folder: str, at: datetime = datetime(2024, 3, 1)
 ) -> DataFrame:
     """Show which SIM and bundle every profile had at a given instant."""
-    stage = Stage(spark, stage_dir)
-    return subscribers.subscriber_snapshot(stage.installs(), stage.plans(), at)
+    source = open_source(spark, folder)
+    return subscribers.subscriber_snapshot(source.installs(), source.plans(), at)
 
 
-def cohort_retention(spark: SparkSession, stage_dir: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Show how many profiles of each installation month still use data in later months."""
-    stage = Stage(spark, stage_dir)
-    return subscribers.cohort_retention(stage.installs(), stage.events())
+    source = open_source(spark, folder)
+    return subscribers.cohort_retention(source.installs(), source.events())
 
 
-def sim_profile_groups(spark: SparkSession, stage_dir: str) -> DataFrame:
+def sim_profile_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group SIMs linked by shared profiles, to see one subscriber's usage across swaps."""
-    stage = Stage(spark, stage_dir)
-    return subscribers.sim_profile_groups(stage.installs(), stage.events())
+    source = open_source(spark, folder)
+    return subscribers.sim_profile_groups(source.installs(), source.events())
 
 
-def sim_swap_lineage(spark: SparkSession, stage_dir: str) -> DataFrame:
+def sim_swap_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """Trace each SIM back through successive replacements to the SIM that began its chain."""
-    return subscribers.sim_swap_lineage(Stage(spark, stage_dir).installs())
+    return subscribers.sim_swap_lineage(open_source(spark, folder).installs())

@@ -9,77 +9,78 @@ from simledger.functions import clock
 from simledger.model import EVENTS
 from simledger.operators import daily, usage
 from simledger.plans.defaults import FINAL_MONTH, PERIOD_FIRST, PERIOD_LAST
+from simledger.sources.detect import open_source
 from simledger.sources.stage import Stage
 from simledger.sources.table import Table
 from simledger.sources.warehouse import Warehouse
 
 
-def top_sim(spark: SparkSession, stage_dir: str) -> DataFrame:
+def top_sim(spark: SparkSession, folder: str) -> DataFrame:
     """Find the SIM with the highest total usage. A tie goes to the first id as text."""
-    return usage.top_sims(Stage(spark, stage_dir).events())
+    return usage.top_sims(open_source(spark, folder).events())
 
 
-def top_sims(spark: SparkSession, stage_dir: str, k: int = 10) -> DataFrame:
+def top_sims(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """List the ``k`` SIMs with the highest total usage, the heaviest first."""
-    return usage.top_sims(Stage(spark, stage_dir).events(), k)
+    return usage.top_sims(open_source(spark, folder).events(), k)
 
 
-def usage_by_sim(spark: SparkSession, stage_dir: str) -> DataFrame:
+def usage_by_sim(spark: SparkSession, folder: str) -> DataFrame:
     """Total the usage of every SIM."""
-    return usage.usage_by_sim(Stage(spark, stage_dir).events())
+    return usage.usage_by_sim(open_source(spark, folder).events())
 
 
-def sim_league_table(spark: SparkSession, stage_dir: str) -> DataFrame:
+def sim_league_table(spark: SparkSession, folder: str) -> DataFrame:
     """List all SIMs by total usage, the heaviest first."""
-    return usage_by_sim(spark, stage_dir).orderBy(*usage.heaviest_first())
+    return usage_by_sim(spark, folder).orderBy(*usage.heaviest_first())
 
 
-def count_tech_events(spark: SparkSession, stage_dir: str, tech: str = "3g") -> DataFrame:
+def count_tech_events(spark: SparkSession, folder: str, tech: str = "3g") -> DataFrame:
     """Count the events carried over one network technology, whatever its case."""
-    return usage.count_tech_events(Stage(spark, stage_dir).events(), tech)
+    return usage.count_tech_events(open_source(spark, folder).events(), tech)
 
 
-def usage_on_tech(spark: SparkSession, stage_dir: str, tech: str = "3g") -> DataFrame:
+def usage_on_tech(spark: SparkSession, folder: str, tech: str = "3g") -> DataFrame:
     """Extract the typed events carried over one network technology."""
-    events = usage.filter_tech(Stage(spark, stage_dir).events(), tech)
+    events = usage.filter_tech(open_source(spark, folder).events(), tech)
     return events.select(*EVENTS.delivered_columns)
 
 
 def usage_between(
     spark: SparkSession,
-    stage_dir: str,
+    folder: str,
     first: datetime = datetime(2024, 2, 1),
     last: datetime = datetime(2024, 3, 1),
 ) -> DataFrame:
     """Extract the typed events of a time range, both ends included."""
-    return Stage(spark, stage_dir).events_between(first, last).select(*EVENTS.delivered_columns)
+    return open_source(spark, folder).events_between(first, last).select(*EVENTS.delivered_columns)
 
 
-def usage_cube(spark: SparkSession, stage_dir: str) -> DataFrame:
+def usage_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Summarise usage by month, technology and cc1, with every subtotal."""
-    return usage.usage_cube(Stage(spark, stage_dir).events())
+    return usage.usage_cube(open_source(spark, folder).events())
 
 
-def top_sims_by_month(spark: SparkSession, stage_dir: str, k: int = 10) -> DataFrame:
+def top_sims_by_month(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """List the heaviest SIMs of each month and technology, with their share of the volume."""
-    return usage.top_sims_by_month(Stage(spark, stage_dir).events(), k)
+    return usage.top_sims_by_month(open_source(spark, folder).events(), k)
 
 
 def usage_sessions(
-    spark: SparkSession, stage_dir: str, silence: timedelta = timedelta(minutes=30)
+    spark: SparkSession, folder: str, silence: timedelta = timedelta(minutes=30)
 ) -> DataFrame:
     """Join each SIM's events into sessions, which end after more than ``silence`` without one."""
-    return usage.usage_sessions(Stage(spark, stage_dir).events(), silence)
+    return usage.usage_sessions(open_source(spark, folder).events(), silence)
 
 
-def legacy_tech_sims(spark: SparkSession, stage_dir: str) -> DataFrame:
+def legacy_tech_sims(spark: SparkSession, folder: str) -> DataFrame:
     """List the SIMs that would lose service if the 2G and 3G networks closed."""
-    return usage.legacy_tech_sims(Stage(spark, stage_dir).events())
+    return usage.legacy_tech_sims(open_source(spark, folder).events())
 
 
-def daily_usage(spark: SparkSession, stage_dir: str) -> DataFrame:
+def daily_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Total the usage of every UTC date that has any, oldest first."""
-    return daily.daily_usage(Stage(spark, stage_dir).events())
+    return daily.daily_usage(open_source(spark, folder).events())
 
 
 def daily_usage_series(spark: SparkSession, stage_dir: str, target: str | None = None) -> DataFrame:
@@ -89,27 +90,27 @@ def daily_usage_series(spark: SparkSession, stage_dir: str, target: str | None =
 
 
 def daily_usage_trend(
-    spark: SparkSession, stage_dir: str, first: date = PERIOD_FIRST, last: date = PERIOD_LAST
+    spark: SparkSession, folder: str, first: date = PERIOD_FIRST, last: date = PERIOD_LAST
 ) -> DataFrame:
     """Give every date of a period its usage, weekly mean, usage a week ago and month to date."""
-    events = Stage(spark, stage_dir).events_on(first - daily.TREND_LOOKBACK, last)
+    events = open_source(spark, folder).events_on(first - daily.TREND_LOOKBACK, last)
     return daily.daily_usage_trend(events, first, last)
 
 
-def rolling_sim_usage(spark: SparkSession, stage_dir: str) -> DataFrame:
+def rolling_sim_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Give each SIM's usage per active date and over the trailing 7 and 30 days."""
-    return daily.rolling_sim_usage(Stage(spark, stage_dir).events())
+    return daily.rolling_sim_usage(open_source(spark, folder).events())
 
 
 def usage_spikes(
     spark: SparkSession,
-    stage_dir: str,
+    folder: str,
     lookback_days: int = 28,
     min_history_days: int = 7,
     factor: float = 10.0,
 ) -> DataFrame:
     """Flag the dates on which a SIM used far more than on its usual active date."""
-    events = Stage(spark, stage_dir).events()
+    events = open_source(spark, folder).events()
     return daily.usage_spikes(events, lookback_days, min_history_days, factor)
 
 
@@ -125,13 +126,13 @@ def apply_increment(table: Table, events: DataFrame, name: str) -> None:
 
 
 def refresh_daily_usage(
-    spark: SparkSession, stage_dir: str, target: str | None = None, cutoff: date = FINAL_MONTH
+    spark: SparkSession, folder: str, target: str | None = None, cutoff: date = FINAL_MONTH
 ) -> DataFrame:
     """Store the daily totals of what was loaded before ``cutoff``, then bring them up to date.
 
     ``action`` tells whether the second step inserted a date, updated it or left it unchanged.
     """
-    events = Stage(spark, stage_dir).events()
+    events = open_source(spark, folder).events()
     early = (F.col("ld_us") < clock.micros(cutoff)).eqNullSafe(True)
     table = Warehouse(spark, target).table("daily_usage")
     latest = f"loaded from {cutoff}"

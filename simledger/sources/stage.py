@@ -1,15 +1,16 @@
 """The stage: a folder in which each feed is a Parquet file, or a folder of them."""
 
 from collections.abc import Iterable
-from datetime import date, datetime, time
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from simledger.functions import clock
-from simledger.model import EVENTS, INSTALLS, PLANS, RATES, TABLES, Feeds, TableSpec
+from simledger.model import EVENTS, PLANS, RATES, TABLES, TableSpec
 from simledger.primitives.concurrency import for_each
 from simledger.sources import files
+from simledger.sources.base import Source
 from simledger.sources.conform import conform, raw_between, select_fields
 
 EXPECTED_FILES = tuple(f"{spec.name}.parquet" for spec in TABLES)
@@ -20,13 +21,9 @@ REVISED_RATES = "rate_card_revision"
 TEXT_EVENTS = "usage_events_text"
 
 
-class Stage:
+class Stage(Source):
     """Reads the staged feeds, raw or conformed. No row is filtered out on the way."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = str(folder).rstrip("/")
-
     def path(self, feed: str) -> str:
         return f"{self.folder}/{feed}.parquet"
 
@@ -41,31 +38,9 @@ class Stage:
     def conformed(self, spec: TableSpec) -> DataFrame:
         return conform(self.raw(spec.name), spec)
 
-    def events(self) -> DataFrame:
-        return self.conformed(EVENTS)
-
     def events_between(self, first: datetime, last: datetime) -> DataFrame:
-        """The events of a time range, both ends included. Files outside it are skipped."""
         return conform(raw_between(self.raw(EVENTS.name), "evt_dttm", first, last), EVENTS)
 
-    def events_on(self, first: date, last: date) -> DataFrame:
-        """The events of the UTC dates from ``first`` through ``last``."""
-        return self.events_between(
-            datetime.combine(first, time.min), datetime.combine(last, time.max)
-        )
-
-    def installs(self) -> DataFrame:
-        return self.conformed(INSTALLS)
-
-    def plans(self) -> DataFrame:
-        return self.conformed(PLANS)
-
-    def rates(self) -> DataFrame:
-        return self.conformed(RATES)
-
-    def feeds(self) -> Feeds:
-        return Feeds(*for_each(self.spark, self.conformed, TABLES))
-
     def plan_updates(self) -> DataFrame:
         return conform(self.raw(PLAN_UPDATES), PLANS)
 

@@ -10,19 +10,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from simledger.functions import clock
-from simledger.model import EVENT_DATE, EVENTS, TABLES, Feeds
+from simledger.model import EVENT_DATE, EVENTS, TableSpec
 from simledger.sources import files
+from simledger.sources.base import Source
 from simledger.sources.conform import with_twins
 from simledger.sources.scratch import scratch_path
 from simledger.sources.table import Table
 
 
-class Warehouse:
+class Warehouse(Source):
     """Where a job writes. Without a folder it is scratch space that ends with the application."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
-        self.spark = spark
-        self.folder = str(folder).rstrip("/") if folder else scratch_path(spark)
+        super().__init__(spark, folder or scratch_path(spark))
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -36,12 +36,10 @@ class Warehouse:
         table.overwrite(rows, partition_by)
         return table.read()
 
-    def feeds(self) -> Feeds:
-        """The four loaded tables, ready for any operator."""
-        return Feeds(*(with_twins(self.table(spec.name).read()) for spec in TABLES))
+    def conformed(self, spec: TableSpec) -> DataFrame:
+        return with_twins(self.table(spec.name).read())
 
     def events_between(self, first: datetime, last: datetime) -> DataFrame:
-        """The loaded events of a time range, both ends included, read from those dates' folders."""
         events = self.table(EVENTS.name).read()
         bounds = [clock.to_timestamp(F.lit(clock.micros(bound))) for bound in (first, last)]
         if EVENT_DATE in events.columns:

@@ -34,6 +34,9 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # A zone with daylight saving, to show up any result that depends on it.
             "spark.sql.session.timeZone": "America/New_York",
+            # Spark's record of thousands of finished jobs would otherwise fill the heap.
+            "spark.sql.ui.retainedExecutions": "10",
+            "spark.ui.retainedStages": "50",
             "spark.ui.showConsoleProgress": "false",
         }
     )

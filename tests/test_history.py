@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+from simledger.model import PLANS
 from simledger.plans import history
 from tests.compare import assert_same, expect
 from tests.faults import stopped_before
@@ -26,10 +27,10 @@ def test_older_plan_resumes_after_a_nested_one_and_renewals_merge(spark, make_st
 
 
 def test_merge_is_atomic_and_repeatable(spark, tangled_stage, warehouse):
-    table = warehouse.table(history.PLAN_VERSIONS)
-    with stopped_before(history.PLAN_VERSIONS, 2):
+    table = warehouse.table(PLANS.name)
+    with stopped_before(PLANS.name, 2):
         history.merge_plan_updates(spark, tangled_stage, warehouse.folder)
-    before = "SELECT * EXCLUDE (is_update) FROM plan_versions WHERE NOT is_update"
+    before = "FROM plans WHERE asset_id IS NOT NULL AND bundle_id IS NOT NULL"
     assert_same(table.read().drop("crtd_dttm"), expect(tangled_stage, before))
 
     history.merge_plan_updates(spark, tangled_stage, warehouse.folder)
@@ -39,7 +40,7 @@ def test_merge_is_atomic_and_repeatable(spark, tangled_stage, warehouse):
     history.merge_plan_updates(spark, tangled_stage, warehouse.folder, datetime(2020, 1, 1))
     assert_same(table.read(), merged)
 
-    rejects = ("plan_versions_rejects", "sim_card_plan_updates_rejects")
+    rejects = ("sim_card_plan_history_rejects", "sim_card_plan_updates_rejects")
     unusable = expect(tangled_stage, "FROM plan_rows EXCEPT ALL FROM plan_versions")
     assert sum(warehouse.table(name).read().count() for name in rejects) == unusable.num_rows
 
@@ -54,7 +55,7 @@ def test_guard_applies_all_of_a_sims_updates_or_none(spark, make_stage, warehous
     verdicts = history.guard_plan_overlaps(spark, stage, warehouse.folder)
     assert sorted(verdicts.collect()) == [("1", 2, 0, True), ("2", 2, 1, False)]
 
-    guarded = warehouse.table(history.PLAN_VERSIONS).read().orderBy("asset_id", "bundle_id")
+    guarded = warehouse.table(PLANS.name).read().orderBy("asset_id", "bundle_id")
     assert guarded.selectExpr("asset_id", "bundle_id", "day(x_dttm)").collect() == [
         ("1", 1, 10),
         ("1", 2, None),

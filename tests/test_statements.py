@@ -1,41 +1,68 @@
 """Every job that SQL can state returns what that SQL returns."""
 
+import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from simledger.catalog import jobs, statement
+from simledger.model import TABLES
+from simledger.plans.loading import write_clustered_tables
 from tests.compare import assert_same, expect_of
+from tests.stages import tangled_feeds, write_stage
 
 JOBS = {name: job for name, job in jobs().items() if statement(job)}
 
-# The session and the stage of each scenario, as fixture names.
+# As fixture names: the session, the folder that the job reads, and the stage that the SQL reads.
 SCENARIOS = {
-    "sample": ("spark", "sample_stage"),
-    "tangled": ("spark", "tangled_stage_with_nan"),
-    "scaled_out": ("scaled_out", "tangled_stage"),
-    "empty": ("spark", "empty_stage"),
+    "sample": ("spark", "sample_stage", "sample_stage"),
+    "tangled": ("spark", "tangled_stage_with_nan", "tangled_stage_with_nan"),
+    "scaled_out": ("scaled_out", "tangled_stage", "tangled_stage"),
+    "empty": ("spark", "empty_stage", "empty_stage"),
+    "loaded": ("spark", "loaded_tables", "loadable_stage"),
 }
+CASES = [
+    (name, scenario)
+    for name, job in JOBS.items()
+    for scenario in SCENARIOS
+    if scenario != "loaded" or "folder" in inspect.signature(job).parameters
+]
 
 
-def both_results(spark, stage, job):
-    return job(spark, stage).toArrow(), expect_of(stage, job)
+@pytest.fixture(scope="module")
+def loadable_stage(tmp_path_factory):
+    """Tangled feeds without the rows that a load would reject."""
+    feeds = tangled_feeds(seed=5)
+    for spec in TABLES:
+        required = [field.raw_name for field in spec.delivered if field.required]
+        feeds[spec.name] = [row for row in feeds[spec.name] if None not in map(row.get, required)]
+    return write_stage(tmp_path_factory.mktemp("loadable"), **feeds)
+
+
+@pytest.fixture(scope="module")
+def loaded_tables(spark, loadable_stage, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("loaded"))
+    write_clustered_tables(spark, loadable_stage, folder)
+    return folder
+
+
+def both_results(job, spark, folder, stage):
+    return job(spark, folder).toArrow(), expect_of(stage, job)
 
 
 @pytest.fixture(scope="module")
 def results(request):
     """The selected cases, run a few at a time: on small tables a job mostly waits."""
-    pool, started = ThreadPoolExecutor(4), {}
+    pool, started = ThreadPoolExecutor(6), {}
     for item in request.session.items:
         if item.module is request.module:
-            scenario, name = item.callspec.params["scenario"], item.callspec.params["name"]
-            spark, stage = map(request.getfixturevalue, SCENARIOS[scenario])
-            started[scenario, name] = pool.submit(both_results, spark, stage, JOBS[name])
+            name, scenario = item.callspec.params["name"], item.callspec.params["scenario"]
+            setting = map(request.getfixturevalue, SCENARIOS[scenario])
+            started[name, scenario] = pool.submit(both_results, JOBS[name], *setting)
     yield started
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("scenario", SCENARIOS)
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize(("name", "scenario"), CASES)
 def test_job_matches_its_statement(results, name, scenario):
-    assert_same(*results.pop((scenario, name)).result())
+    assert_same(*results.pop((name, scenario)).result())
