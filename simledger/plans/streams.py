@@ -17,7 +17,7 @@ from simledger.sources.stage import PLAN_UPDATES, Stage
 from simledger.sources.warehouse import Warehouse
 from simledger.streaming import events, totals
 from simledger.streaming.feeds import replay
-from simledger.streaming.sinks import drain
+from simledger.streaming.running import drain
 
 BATCHES = 3
 

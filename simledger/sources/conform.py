@@ -50,14 +50,6 @@ def with_timestamps(rows: DataFrame, *names: str) -> DataFrame:
     return rows.withColumns({name: clock.to_timestamp(twin(name)) for name in names})
 
 
-def without_twins(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Put a table's timestamps in place of their twins, and its columns first and in order."""
-    stamps = [f.name for f in spec.fields if f.kind is Kind.TIMESTAMP]
-    typed = with_timestamps(rows, *(name for name in stamps if twin(name) in rows.columns))
-    own = [name for name in spec.columns if name in typed.columns]
-    return typed.select(*own, *typed.drop(*own, *map(twin, stamps)).columns)
-
-
 def raw_between(raw: DataFrame, field: str, first: datetime, last: datetime) -> DataFrame:
     """Raw rows whose time lies in a range, both ends included.
 

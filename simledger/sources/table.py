@@ -91,11 +91,6 @@ class Table:
     def read(self) -> DataFrame:
         return self._read(self.current())
 
-    def read_last_write(self) -> DataFrame:
-        """Only the rows that the latest append or upsert brought."""
-        version = self.current()
-        return self._read(replace(version, folders=version.folders[-1:]))
-
     def create(self, schema: T.StructType, **properties) -> None:
         """Create the table, or replace it, with no rows."""
         number = self.current().number + 1
@@ -117,30 +112,18 @@ class Table:
         )
         self._publish(self._write(empty, rows, properties))
 
-    def append(
-        self,
-        rows: DataFrame,
-        partition_by: Sequence[str] = (),
-        inputs: Sequence[str] = (),
-        **properties,
-    ) -> None:
-        """Add rows. ``partition_by`` only counts when this creates the table."""
-        self._publish(self._write(self._current_or_new(partition_by), rows, properties, inputs))
+    def append(self, rows: DataFrame, inputs: Sequence[str] = (), **properties) -> None:
+        """Add rows, creating the table if need be."""
+        self._publish(self._write(self.current(), rows, properties, inputs))
 
     def upsert(
-        self,
-        rows: DataFrame,
-        key: Sequence[str],
-        partition_by: Sequence[str] = (),
-        inputs: Sequence[str] = (),
-        **properties,
+        self, rows: DataFrame, key: Sequence[str], inputs: Sequence[str] = (), **properties
     ) -> None:
         """Insert rows, one per key, in place of any stored row with that key.
 
         Only the changed rows are written, and readers take the newest row of each key.
         """
-        base = replace(self._current_or_new(partition_by), upsert_key=key)
-        version = self._write(base, rows, properties, inputs)
+        version = self._write(replace(self.current(), upsert_key=key), rows, properties, inputs)
         if len(version.folders) > MAX_UPSERT_FOLDERS:
             emptied = replace(version, number=version.number - 1, folders=())
             version = self._write(emptied, self._read(version), {}, inputs)
@@ -157,10 +140,6 @@ class Table:
         remaining = replace(version, folders=kept, partition_by=[column])
         self._publish(self._write(remaining, rows.where(F.col(column).isin(values)), {}))
 
-    def _current_or_new(self, partition_by: Sequence[str]) -> Version:
-        version = self.current()
-        return version if version.number else Version(partition_by=partition_by)
-
     def _partitions(self, version: Version) -> Iterator[str]:
         for folder in version.folders:
             if "/" in folder:

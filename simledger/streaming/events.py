@@ -1,23 +1,22 @@
 """Streams that pass usage events on: all of them, first copies only, or those of known profiles."""
 
-from functools import partial
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from simledger import loader
-from simledger.functions import clock
 from simledger.model import EVENTS
 from simledger.operators.duplicates import COPY_ORDER, DUPLICATE_KEY
-from simledger.primitives.lookup import fits_broadcast, lookup
-from simledger.primitives.ordering import pick_first
+from simledger.primitives.lookup import lookup
 from simledger.primitives.rows import filled, stack
-from simledger.sources.conform import with_twins, without_twins
-from simledger.sources.scratch import materialize
+from simledger.sources.conform import with_timestamps
 from simledger.sources.table import Table
 from simledger.sources.warehouse import Warehouse
-from simledger.streaming.sinks import awaits, batch_writer, stored_for_dates
+from simledger.streaming.sinks import awaits, batch_writer, table_writer
 
 FIRST_COPIES = "first_usage_copies"
 KNOWN_PROFILES = "known_profiles"
@@ -28,43 +27,38 @@ ANONYMOUS = "usage_without_profile"
 
 def load_usage(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append every event to the typed fact table, stamped with its batch's time."""
-    table = warehouse.table(EVENTS.name)
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        if awaits(table, batch_id):
-            loader.append_rows(table, EVENTS, batch, batch_id=batch_id)
+    def append(table: Table, batch: DataFrame, batch_id: int) -> None:
+        loader.append_rows(table, EVENTS, batch, batch_id=batch_id)
 
-    return batch_writer(events.select(*EVENTS.delivered_columns), warehouse, EVENTS.name, append)
+    return table_writer(events.select(*EVENTS.delivered_columns), warehouse, EVENTS.name, append)
 
 
-def append_unseen(table: Table, batch: DataFrame, batch_id: int) -> None:
-    """Append one copy of each record of the batch whose duplicate key the table doesn't hold.
+def first_arrivals(events: DataFrame) -> DataFrame:
+    """Of a stream of events, one copy of each record. The state holds every duplicate key.
 
-    The table itself is the memory of what was seen. A state store would have to keep every key for
-    ever, whereas here a batch reads the keys of its own dates only.
+    ``dropDuplicates`` sends all copies of a record to one task, and on a stream Spark has no step
+    that thins them out before that shuffle. Each Arrow batch is therefore deduplicated first.
     """
-    if not awaits(table, batch_id):
-        return
-    dates = clock.utc_date("evt_us").alias("event_date"), clock.utc_month("evt_us").alias("month")
-    seen = batch.limit(0)
-    if table.exists():
-        keys = materialize(batch.select(*DUPLICATE_KEY, *dates))
-        seen = with_twins(stored_for_dates(table, keys, "month", "event_date"))
-        if fits_broadcast(keys):
-            wanted = keys.select(*DUPLICATE_KEY).distinct()
-            seen = lookup(seen, wanted, DUPLICATE_KEY, "semi", nulls_match=True)
-    # Stored keys compete as copies that always win, so one aggregate does both kinds of removal.
-    copies = stack([batch, seen.selectExpr(*DUPLICATE_KEY, "true as seen")])
-    others = [name for name in COPY_ORDER if name in batch.columns]
-    unseen = pick_first(copies, DUPLICATE_KEY, lowest=["seen", *others]).where(F.isnull("seen"))
-    typed = without_twins(unseen.select(*batch.columns, *dates), EVENTS)
-    table.append(typed, ["month"], batch_id=batch_id)
+    key = list(DUPLICATE_KEY)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(key).append_column("row", np.arange(len(batch))))
+            firsts = numbered.group_by(key, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
+
+    # State keys are compared as bytes, so zero and NaN must each have one spelling.
+    one_spelling = F.nanvl(F.col("mb") + 0.0, F.lit(float("nan")))
+    thinned = events.mapInArrow(thin_out, events.schema)
+    return thinned.withColumn("mb", one_spelling).dropDuplicates(key)
 
 
 def deduplicate(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append each record once, in the batch that brings its first copy."""
-    append = partial(append_unseen, warehouse.table(FIRST_COPIES))
-    return batch_writer(events.select(*DUPLICATE_KEY, *COPY_ORDER), warehouse, FIRST_COPIES, append)
+    first = first_arrivals(events.select(*DUPLICATE_KEY, *COPY_ORDER))
+    typed = with_timestamps(first, "evt_dttm", "ld_dttm").select(*EVENTS.delivered_columns)
+    return table_writer(typed, warehouse, FIRST_COPIES)
 
 
 def match_profiles(

@@ -5,19 +5,19 @@ it took, in the same step as that batch's rows, and so takes none twice.
 """
 
 from collections.abc import Callable, Sequence
-from threading import Lock
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
-from simledger.primitives.lookup import join_on
-from simledger.primitives.rows import SHUFFLE_PARTITIONS
 from simledger.sources.scratch import scratch_scope
 from simledger.sources.table import Table
 from simledger.sources.warehouse import Warehouse
 
-_STARTING = Lock()
+
+def awaits(table: Table, batch_id: int) -> bool:
+    """Whether the table has yet to take this batch."""
+    return table.properties().get("batch_id", -1) < batch_id
 
 
 def batch_writer(
@@ -33,68 +33,25 @@ def batch_writer(
     return rows.writeStream.option("checkpointLocation", progress).foreachBatch(handle_and_tidy)
 
 
-def start(
-    spark: SparkSession, writer: DataStreamWriter, max_partitions: int | None = None
-) -> StreamingQuery:
-    """Start a stream, optionally with fewer shuffle partitions than the session's batch jobs use.
-
-    Every batch commits one state store per partition, which is a waste on a small aggregate. The
-    stream copies the session's settings as it starts, so the session is left as it was.
-    """
-    with _STARTING:
-        usual = int(spark.conf.get(SHUFFLE_PARTITIONS))
-        spark.conf.set(SHUFFLE_PARTITIONS, min(usual, max_partitions or usual))
-        try:
-            return writer.start()
-        finally:
-            spark.conf.set(SHUFFLE_PARTITIONS, usual)
-
-
-def drain(spark: SparkSession, writer: DataStreamWriter, max_partitions: int | None = None) -> None:
-    """Run a stream until it has caught up with the files that are there now."""
-    start(spark, writer.trigger(availableNow=True), max_partitions).awaitTermination()
+def table_writer(
+    rows: DataFrame, warehouse: Warehouse, name: str, write: Callable[..., None] = Table.append
+) -> DataStreamWriter:
+    """A writer to one table, which calls ``write(table, batch, batch_id=...)`` once per batch."""
+    table = warehouse.table(name)
 
+    def write_once(batch: DataFrame, batch_id: int) -> None:
+        if awaits(table, batch_id):
+            write(table, batch, batch_id=batch_id)
+        else:
+            # The stream's state only moves on when the batch is computed.
+            batch.write.format("noop").mode("append").save()
 
-def awaits(table: Table, batch_id: int) -> bool:
-    """Whether the table has yet to take this batch."""
-    return table.properties().get("batch_id", -1) < batch_id
+    return batch_writer(rows, warehouse, name, write_once)
 
 
 def upsert_writer(
     aggregate: DataFrame, warehouse: Warehouse, name: str, key: Sequence[str]
 ) -> DataStreamWriter:
     """Keep a table equal to a streaming aggregate by upserting the groups that a batch changed."""
-    table = warehouse.table(name)
-
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        if awaits(table, batch_id):
-            table.upsert(changed, key, batch_id=batch_id)
-        else:
-            # The aggregate's state only moves on when the batch is computed.
-            changed.write.format("noop").mode("append").save()
-
-    return batch_writer(aggregate, warehouse, name, upsert).outputMode("update")
-
-
-def stored_for_dates(table: Table, rows: DataFrame, *columns: str) -> DataFrame:
-    """The table's rows for the dates in some columns of ``rows``, which the calendar bounds.
-
-    The dates become literals, so that folders and row groups of other dates are skipped.
-    """
-    if not table.exists():
-        return rows.limit(0)
-    stored, occurring = table.read(), rows.select(*columns).distinct().collect()
-    for column in columns:
-        dates = {row[column] for row in occurring}
-        wanted = F.col(column).isin(dates - {None})
-        stored = stored.where(wanted | F.isnull(column) if None in dates else wanted)
-    return stored
-
-
-def add_to_stored(sums: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """A batch's sums plus those stored for the same keys, which stay as ``previous_<name>``."""
-    previous = {name: f"previous_{name}" for name in sums.columns if name not in key}
-    joined = join_on(sums, stored.withColumnsRenamed(previous), key, "left", nulls_match=True)
-    return joined.withColumns(
-        {new: F.coalesce(F.col(new) + F.col(old), new, old) for new, old in previous.items()}
-    )
+    upsert = partial(Table.upsert, key=key)
+    return table_writer(aggregate, warehouse, name, upsert).outputMode("update")

@@ -15,10 +15,12 @@ from simledger.operators.daily import daily_totals
 from simledger.operators.duplicates import DUPLICATE_KEY
 from simledger.operators.plan_updates import newest_versions
 from simledger.operators.tariffs import Tariffs
+from simledger.primitives.lookup import join_on
 from simledger.primitives.rows import cached, filled
+from simledger.sources.table import Table
 from simledger.sources.warehouse import Warehouse
 from simledger.streaming import sinks
-from simledger.streaming.events import append_unseen
+from simledger.streaming.events import first_arrivals
 
 DAILY_USAGE = "live_daily_usage"
 TECH_WINDOWS = "tech_windows"
@@ -26,8 +28,6 @@ CURRENT_PLANS = "current_plans"
 REVENUE = "daily_revenue"
 UNCHARGED = "uncharged_usage"
 ALERTS = "usage_alerts"
-MONTHLY_USAGE = "monthly_sim_usage"
-COUNTED_RECORDS = "counted_usage_records"
 
 
 def daily_usage(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -54,6 +54,16 @@ def current_plans(plans: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     return sinks.upsert_writer(newest_versions(plans), warehouse, CURRENT_PLANS, ["asset_id"])
 
 
+def _plus_stored(sums: DataFrame, table: Table, key: Sequence[str]) -> DataFrame:
+    """A batch's sums, plus those that the table holds for the same keys."""
+    if not table.exists():
+        return sums
+    stored = {name: f"stored_{name}" for name in sums.columns if name not in key}
+    joined = join_on(sums, table.read().withColumnsRenamed(stored), key, "left", nulls_match=True)
+    added = {new: F.coalesce(F.col(new) + F.col(old), new, old) for new, old in stored.items()}
+    return joined.withColumns(added).select(*sums.columns)
+
+
 def revenue(events: DataFrame, tariffs: Tariffs, warehouse: Warehouse) -> DataStreamWriter:
     """Charges per date, bundle and currency. Events without one go to a side table, with why."""
     totals, uncharged = warehouse.table(REVENUE), warehouse.table(UNCHARGED)
@@ -69,9 +79,7 @@ def revenue(events: DataFrame, tariffs: Tariffs, warehouse: Warehouse) -> DataSt
                 uncharged.append(side_output, batch_id=batch_id)
             if sinks.awaits(totals, batch_id):
                 sums = priced.where(filled("bundle_id")).groupBy(*key).agg(*charge_totals())
-                stored = totals.read() if totals.exists() else sums.limit(0)
-                changed = sinks.add_to_stored(sums, stored, key).select(*sums.columns)
-                totals.upsert(changed, key, batch_id=batch_id)
+                totals.upsert(_plus_stored(sums, totals, key), key, batch_id=batch_id)
 
     usage = events.select(*EVENTS.delivered_columns, "evt_us")
     return sinks.batch_writer(usage, warehouse, REVENUE, price)
@@ -82,28 +90,21 @@ def usage_alerts(
 ) -> DataStreamWriter:
     """One alert per SIM, month and threshold, in the batch whose new records reach it.
 
-    Sums only grow, so each threshold lies between the old and the new sum of exactly one batch.
+    The stream emits the sums that a batch changed; the stored alerts tell which are news.
     """
-    counted, totals, alerts = map(warehouse.table, (COUNTED_RECORDS, MONTHLY_USAGE, ALERTS))
-    key = ["sid", "month"]
+    usage = events.where(filled("sid", "evt_us") & (F.col("mb") > 0)).select(*DUPLICATE_KEY)
     thresholds = F.lit(sorted(set(thresholds_mb))).cast("array<bigint>")
+    reached = (
+        first_arrivals(usage)
+        .groupBy("sid", clock.utc_month("evt_us").alias("month"))
+        .agg(F.sum("mb").alias("mb_at_alert"))
+        .select("sid", "month", F.explode(thresholds).alias("threshold_mb"), "mb_at_alert")
+        .where(F.col("mb_at_alert") >= F.col("threshold_mb"))
+    )
 
-    def count(batch: DataFrame, batch_id: int) -> None:
-        append_unseen(counted, batch, batch_id)
-        if not sinks.awaits(totals, batch_id):
-            return
-        added = counted.read_last_write().groupBy(*key).agg(F.sum("mb").alias("mb"))
-        stored = sinks.stored_for_dates(totals, added, "month")
-        with cached(sinks.add_to_stored(added, stored, key)) as sums:
-            # The totals change last: until then a repeated batch finds the same old sums.
-            if sinks.awaits(alerts, batch_id):
-                reached = (
-                    sums.withColumn("threshold_mb", F.explode(thresholds))
-                    .where("coalesce(previous_mb < threshold_mb, true) and threshold_mb <= mb")
-                    .selectExpr(*key, "threshold_mb", "mb as mb_at_alert")
-                )
-                alerts.append(reached, batch_id=batch_id)
-            totals.upsert(sums.drop("previous_mb"), key, ["month"], batch_id=batch_id)
+    def append_new(table: Table, batch: DataFrame, batch_id: int) -> None:
+        if table.exists():
+            batch = batch.join(table.read(), ["sid", "month", "threshold_mb"], "anti")
+        table.append(batch, batch_id=batch_id)
 
-    usage = events.where(filled("sid", "evt_us") & (F.col("mb") > 0)).select(*DUPLICATE_KEY)
-    return sinks.batch_writer(usage, warehouse, ALERTS, count)
+    return sinks.table_writer(reached, warehouse, ALERTS, append_new).outputMode("update")

@@ -114,7 +114,7 @@ def tangled_feeds(seed: int, with_nan: bool = False) -> dict[str, list[dict]]:
     text_times = pool(*[str(day(9))] * 30, None, " +5 ", "-1", "", "5\n", "1e9", "5.0", "9" * 19)
     bad_mb = ".", "1,5", "NaN", "1e999", "1d"
     text_mb = pool(*["1.5"] * 30, None, ".5", "5.", "-1E-3", " 2 ", *bad_mb)
-    volumes = pool(None, 0.0, -2.5, 0.5, 0.5, 8.0, 700.0, float("nan") if with_nan else 0.25)
+    volumes = pool(None, 0.0, -0.0, -2.5, 0.5, 0.5, 8.0, 700.0, float("nan") if with_nan else 0.25)
 
     def usage_rows(count, key, time, mb):
         return rows(count, sid=key, pid=key, evt_dttm=time, mb=mb, ld_dttm=time, **usage)

@@ -9,7 +9,7 @@ from simledger.model import EVENTS, INSTALLS
 from simledger.plans import streams
 from simledger.streaming import events, totals
 from simledger.streaming.feeds import watch
-from simledger.streaming.sinks import drain
+from simledger.streaming.running import drain
 from tests.compare import assert_same, expect, expect_of
 from tests.faults import stopped_before
 from tests.stages import day, event, install, write_feed
@@ -58,10 +58,15 @@ def test_each_record_is_passed_on_once_as_one_of_its_copies(interrupted, tangled
     assert set(passed.collect()) <= copies
 
 
+def test_copies_in_later_batches_are_dropped_however_a_zero_is_signed(spark, make_stage):
+    volumes = [0.0, None, float("nan"), -0.0, None, -float("nan")]
+    stage = make_stage(usage_events=[event(mb=mb) for mb in volumes])
+    assert streams.stream_deduplicate_events(spark, stage, batches=2).count() == 3
+
+
 def test_each_threshold_raises_one_alert(interrupted, tangled_stage):
-    tables = totals.COUNTED_RECORDS, totals.ALERTS, totals.MONTHLY_USAGE
     limits = 8, 700, 1400
-    alerts = interrupted(streams.stream_usage_alerts, *tables, thresholds_mb=limits).collect()
+    alerts = interrupted(streams.stream_usage_alerts, totals.ALERTS, thresholds_mb=limits).collect()
     sums = """
         SELECT sid, date_trunc('month', evt_dttm)::DATE AS month, sum(mb) AS mb FROM records
         WHERE sid IS NOT NULL AND evt_dttm IS NOT NULL AND mb > 0 GROUP BY ALL"""
@@ -82,7 +87,7 @@ def test_batch_that_was_stored_but_not_acknowledged_counts_once(spark, warehouse
     deliver("b.parquet", [event(day(1))])
     stored = warehouse.table(totals.DAILY_USAGE)
     assert [row.event_count for row in sorted(stored.read().collect())] == [2, 1]
-    assert stored.read_last_write().count() == 1
+    assert spark.read.parquet(stored.paths()[-1]).count() == 1
 
 
 def test_small_state_takes_few_partitions_and_leaves_the_session_alone(

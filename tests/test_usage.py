@@ -49,7 +49,8 @@ def test_refresh_writes_only_touched_dates_and_applies_once(spark, make_stage, w
     for _ in range(2):
         refreshed = usage.refresh_daily_usage(spark, stage, warehouse.folder)
         assert_same(refreshed, expect_of(stage, usage.refresh_daily_usage))
-    assert sorted(row.event_date.day for row in table.read_last_write().collect()) == [2, 3]
+    written = spark.read.parquet(table.paths()[-1])
+    assert sorted(row.event_date.day for row in written.collect()) == [2, 3]
 
 
 def test_duplicates_ignore_other_columns_and_come_most_repeated_first(spark, make_stage):
