@@ -8,7 +8,7 @@ from simledger.functions.usage import usage_totals
 from simledger.model import Feeds
 from simledger.operators.duplicates import COPY_ORDER, DUPLICATE_KEY, first_copies
 from simledger.operators.rating import EVENT_COLUMNS, RATED_COLUMNS, with_cost
-from simledger.operators.tariffs import Tariffs, best_offer, menu_offers, offer_fits
+from simledger.operators.tariffs import Tariffs, best_offer, contenders, menu_offers, offer_fits
 from simledger.primitives.lookup import lookup
 from simledger.primitives.ordering import top_k
 from simledger.primitives.rows import counted, prefixed, repeat_rows
@@ -72,7 +72,7 @@ def ambiguous_prices(feeds: Feeds) -> DataFrame:
     A semi-join finds those events, so only they are regrouped to count their candidates.
     """
     tariffs = _tariffs(feeds)
-    rivals = prefixed(tariffs.offers, "rival_", but="menu")
+    rivals = prefixed(materialize(menu_offers(tariffs.timeline, feeds.rates)), "rival_", but="menu")
     tied = F.expr("rival_prio_nbr <=> prio_nbr") & offer_fits("rival_")
     other_price = F.expr("not (rival_rt_amt <=> rt_amt and rival_curr_cd <=> curr_cd)")
     charged = tariffs.charge(feeds.events)
@@ -110,7 +110,7 @@ def rerate(feeds: Feeds, revised_rates: DataFrame) -> DataFrame:
     tariffs = _tariffs(feeds)
     covered = tariffs.cover(billable_events(feeds.events), traffic=feeds.events)
     old = _priced_as("old", covered, tariffs.offers)
-    both = _priced_as("new", old, menu_offers(tariffs.timeline, revised_rates))
+    both = _priced_as("new", old, contenders(menu_offers(tariffs.timeline, revised_rates)))
     prices = [name for name in both.columns if name not in covered.columns]
     changed = both.where("not (old_rt_amt <=> new_rt_amt and old_curr_cd <=> new_curr_cd)")
     return changed.select("sid", "evt_dttm", "mb", *prices)

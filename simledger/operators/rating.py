@@ -8,6 +8,8 @@ Installations and plans are joined to each other first, so events take part in o
 Repeated dimension rows become a count, and only the reports that list pairings expand it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,9 @@ from simledger.sources.scratch import materialize
 EVENT_COLUMNS = ("sid", "pid", "evt_dttm", "mb")
 RATED_COLUMNS = (*EVENT_COLUMNS, "tech", "sim", "bundle_id", "rt_amt", "curr_cd", "cost")
 
+# What a plan window, reached over some paths, adds to an event under its bundle's rates.
+CHARGE_SUMS = {"pairings": "paths * rates as pairings", "rate_sum": "paths * rate_sum as rate_sum"}
+
 # How far an event of a known profile can get, from least to most.
 _REACH = ("null_sim", "no_plan", "no_rate", "costed")
 
@@ -51,8 +56,18 @@ def rate_totals(rates: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def _join_windows(events: DataFrame, windows: DataFrame) -> DataFrame:
-    return WindowIndex(materialize(windows), ["pid"]).join(events, "evt_us").drop("since", "until")
+def profile_charges(feeds: Feeds, *by: str) -> DataFrame:
+    """The windows of each ``pid``, with the ``pairings`` and ``rate_sum`` of an event in them."""
+    return (
+        profile_plans(feeds.installs, feeds.plans)
+        .join(rate_totals(feeds.rates, *by), "bundle_id")
+        .selectExpr("pid", "since", "until", *by, *CHARGE_SUMS.values())
+    )
+
+
+def _join_windows(events: DataFrame, windows: DataFrame, sums: Sequence[str] = ()) -> DataFrame:
+    index = WindowIndex(materialize(windows), ["pid"], sums)
+    return index.join(events, "evt_us").drop("since", "until")
 
 
 def join_plan_at_time(events: DataFrame, installs: DataFrame, plans: DataFrame) -> DataFrame:
@@ -81,18 +96,13 @@ def rated_usage(feeds: Feeds) -> DataFrame:
 
 
 def _cost_totals(feeds: Feeds, *by: str) -> DataFrame:
-    """Totals over the pairings, per currency. Volume is summed per bundle before rates apply."""
-    volumes = (
-        _join_windows(feeds.events, profile_plans(feeds.installs, feeds.plans).drop("sim"))
-        .groupBy("bundle_id", *by)
-        .agg(F.sum("paths").alias("paths"), F.expr("sum(mb * paths) as mb"))
-    )
+    """Totals over the pairings, per currency, without ever listing the pairings."""
     return (
-        volumes.join(rate_totals(feeds.rates, "curr_cd"), "bundle_id")
+        _join_windows(feeds.events, profile_charges(feeds, "curr_cd"), list(CHARGE_SUMS))
         .groupBy("curr_cd", *by)
         .agg(
-            F.expr("sum(paths * rates) as event_count"),
-            F.expr("sum(mb * rates) as total_mb"),
+            F.expr("sum(pairings) as event_count"),
+            F.expr("sum(mb * pairings) as total_mb"),
             F.expr("sum(mb * rate_sum) as total_cost"),
         )
     )
@@ -117,16 +127,10 @@ def double_counted_events(feeds: Feeds) -> DataFrame:
 
     Pairings are counted per profile and stretch of time, so events need no grouping afterwards.
     """
-    charges = (
-        profile_plans(feeds.installs, feeds.plans)
-        .join(rate_totals(feeds.rates), "bundle_id")
-        .selectExpr(
-            "pid", "since", "until", "paths * rates as match_count", "paths * rate_sum as rate_sum"
-        )
-    )
-    stretches = overlay(materialize(charges), ["pid"], match_count=F.sum, rate_sum=F.sum)
-    return _join_windows(feeds.events, stretches.where("match_count > 1")).selectExpr(
-        *EVENT_COLUMNS, "match_count", "mb * rate_sum as total_cost"
+    charges = materialize(profile_charges(feeds))
+    stretches = overlay(charges, ["pid"], pairings=F.sum, rate_sum=F.sum)
+    return _join_windows(feeds.events, stretches.where("pairings > 1")).selectExpr(
+        *EVENT_COLUMNS, "pairings as match_count", "mb * rate_sum as total_cost"
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from simledger.model import Feeds
 from simledger.operators import rating, validity
 from simledger.operators.billing import billable_events
-from simledger.operators.tariffs import best_offer, menu_offers, profile_timeline
+from simledger.operators.tariffs import best_offer, contenders, menu_offers, profile_timeline
 from simledger.primitives.intervals import WindowIndex, intersect
 from simledger.primitives.lookup import join_on
 from simledger.primitives.rows import counted, filled, stack
@@ -57,8 +57,7 @@ def _pairing_stages(feeds: Feeds) -> DataFrame:
             "greatest(since, valid_since) as since",
             "least(until, valid_until) as until",
             "curr_cd as paired_curr_cd",
-            "paths * rates as pairings",
-            "paths * rate_sum as rate_sum",
+            *rating.CHARGE_SUMS.values(),
         )
         .where("since < until")
     )
@@ -68,10 +67,10 @@ def cost_reconciliation(feeds: Feeds) -> DataFrame:
     """Charges and cost per stage and currency."""
     timeline = _in_stage(6, profile_timeline(feeds.installs, feeds.plans).drop("sims"))
     windows = materialize(stack([_pairing_stages(feeds), timeline]))
-    kept = billable_events(feeds.events)
-    covered = WindowIndex(windows, ["pid"]).join(kept, "evt_us", traffic=feeds.events)
+    index = WindowIndex(windows, ["pid"], sums=list(rating.CHARGE_SUMS))
+    covered = index.join(billable_events(feeds.events), "evt_us", traffic=feeds.events)
     corrected = (
-        best_offer(covered, menu_offers(windows, feeds.rates), "left")
+        best_offer(covered, contenders(menu_offers(windows, feeds.rates)), "left")
         .where("stage < 6 or bundle_id is not null")
         .groupBy("stage", F.coalesce("curr_cd", "paired_curr_cd").alias("curr_cd"))
         .agg(

@@ -26,12 +26,14 @@ def join_installation_at_time(events: DataFrame, installs: DataFrame) -> DataFra
 
 def attribution_mismatches(events: DataFrame, installs: DataFrame) -> DataFrame:
     """Per reporting SIM and profile: usage at times when the profile was on other SIMs only."""
-    placed = install_windows(installs.where(filled("sim"))).withColumnRenamed("sim", "sid")
+    placed = install_windows(installs.where(filled("sim"))).selectExpr(
+        "pid", "sim as sid", "since", "until", "1 as open"
+    )
     complete = events.where(filled("sid", "pid", "evt_us"))
     # Nearly all events are on their own SIM, so that test comes first and leaves little.
-    elsewhere = WindowIndex(placed, ["pid", "sid"]).join(complete, "evt_us", "anti")
+    elsewhere = WindowIndex(placed, ["pid", "sid"], sums=["open"]).join(complete, "evt_us", "anti")
     return (
-        WindowIndex(placed.drop("sid"), ["pid"])
+        WindowIndex(placed.drop("sid"), ["pid"], sums=["open"])
         .join(elsewhere, "evt_us", "semi", traffic=complete)
         .groupBy("sid", "pid")
         .agg(

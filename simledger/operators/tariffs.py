@@ -61,22 +61,37 @@ def profile_timeline(installs: DataFrame, plans: DataFrame) -> DataFrame:
 def menu_offers(
     timeline: DataFrame, rates: DataFrame, lowest_priority_wins: bool = True
 ) -> DataFrame:
-    """Each menu's rates with their ``rank``, and the ``position`` of their bundle in the menu."""
+    """Each menu's rates with their ``rank``, and the ``position`` of their bundle in the menu.
+
+    A rate's validity is cut to the span of time in which the menu occurs at all.
+    """
     priority = F.asc_nulls_last if lowest_priority_wins else F.desc_nulls_last
     best_first = Window.partitionBy("menu").orderBy(
         priority("prio_nbr"), "position", F.asc_nulls_last("rt_amt"), F.asc_nulls_last("curr_cd")
     )
     bundles = F.posexplode(F.split("menu", ",").cast("array<bigint>"))
-    return materialize(
+    return (
         timeline.where(F.col("menu") != "")
-        .select("menu")
-        .distinct()
-        .select("menu", bundles.alias("position", "bundle_id"))
+        .groupBy("menu")
+        .agg(F.min("since").alias("since"), F.max("until").alias("until"))
+        .select("*", bundles.alias("position", "bundle_id"))
         .join(rate_terms(rates), "bundle_id")
+        .withColumn("valid_since", F.greatest("valid_since", "since"))
+        .withColumn("valid_until", F.least("valid_until", "until"))
+        .where("valid_since < valid_until")
         .withColumn("rank", F.row_number().over(best_first))
+        .drop("since", "until")
     )
 
 
+def contenders(offers: DataFrame) -> DataFrame:
+    """Store the offers, without those that the best one for the same codes beats all the time."""
+    alike = Window.partitionBy("menu", "for_cc1", "for_cc2", "for_tech").orderBy("rank")
+    can_win = "rank = best.rank or valid_since < best.valid_since or best.valid_until < valid_until"
+    best = F.first(F.struct("rank", "valid_since", "valid_until")).over(alike)
+    return materialize(offers.withColumn("best", best).where(can_win).drop("best"))
+
+
 def offer_fits(prefix: str = "") -> Column:
     """Whether the offer, whose columns carry ``prefix``, is valid for the event and its codes."""
     codes = {"for_cc1": F.col("cc1"), "for_cc2": F.col("cc2"), "for_tech": folded_tech()}
@@ -109,7 +124,7 @@ class Tariffs:
         lowest_priority_wins: bool = True,
     ):
         self.timeline = materialize(profile_timeline(installs, plans))
-        self.offers = menu_offers(self.timeline, rates, lowest_priority_wins)
+        self.offers = contenders(menu_offers(self.timeline, rates, lowest_priority_wins))
         self._index = WindowIndex(self.timeline, ["pid"])
 
     def cover(self, events: DataFrame, traffic: DataFrame | None = None) -> DataFrame:

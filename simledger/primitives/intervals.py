@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from simledger.functions.clock import FOREVER
 from simledger.primitives.lookup import join_on, lookup
-from simledger.primitives.slices import Slices
+from simledger.primitives.rows import stack
+from simledger.primitives.slices import Slices, long_histories
 from simledger.sources.scratch import materialize
 
 
@@ -24,13 +25,22 @@ def as_windows(rows: DataFrame, since: Column, until: Column, *columns: Column |
 
 
 class WindowIndex:
-    """Windows made ready for any number of point-in-time joins."""
+    """Windows made ready for any number of point-in-time joins.
 
-    def __init__(self, windows: DataFrame, keys: Sequence[str]):
+    A caller that only adds up some columns over a fact's matches, or only asks whether there is
+    one, should name them as ``sums``. Long histories are then overlaid first, so that a fact meets
+    a few totals instead of every window that is open at its time.
+    """
+
+    def __init__(self, windows: DataFrame, keys: Sequence[str], sums: Sequence[str] = ()):
         self._slices = Slices(windows, keys, "since", "until")
-        self.sliced = self._slices.needed
-        self._windows = materialize(self._slices.of_windows(windows)) if self.sliced else windows
-        self._keys = [*keys, "_slice"] if self.sliced else keys
+        if self._slices.needed and sums:
+            per = windows.drop(*keys, *sums, "since", "until").columns
+            windows = materialize(overlay(windows, keys, per, **dict.fromkeys(sums, F.sum)))
+            self._slices = Slices(windows, keys, "since", "until")
+        if self._slices.needed:
+            windows, keys = materialize(self._slices.of_windows(windows)), [*keys, "_slice"]
+        self._windows, self._keys = windows, keys
 
     def join(
         self, facts: DataFrame, at: str, how: str = "inner", traffic: DataFrame | None = None
@@ -39,7 +49,7 @@ class WindowIndex:
 
         ``how`` and ``traffic`` are those of ``lookup``. Null keys and instants match nothing.
         """
-        if self.sliced:
+        if self._slices.needed:
             facts = self._slices.of_instants(facts, at, traffic)
             traffic = None if traffic is None else self._slices.of_instants(traffic, at)
         inside = (F.col("since") <= F.col(at)) & (F.col(at) < F.col("until"))
@@ -50,15 +60,19 @@ class WindowIndex:
 def intersect(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every left and right window of one key that share time, with the time that they share."""
     other = {"since": "_other_since", "until": "_other_until"}
-    index = WindowIndex(left, keys)
-    if index.sliced:
+    overlap = F.expr("since < _other_until and _other_since < until")
+    # Comparing all of a key's pairs is linear work unless its history is long on both sides.
+    crowded = long_histories(left, keys).join(long_histories(right, keys), list(keys), "semi")
+    parts = []
+    if not crowded.isEmpty():
+        crowded = materialize(crowded.select(*keys))
+        a, b = (materialize(lookup(side, crowded, keys, "semi")) for side in (left, right))
         # Two windows overlap exactly when one of them starts inside the other.
-        right_starts = index.join(right.withColumnsRenamed(other), "_other_since")
-        left_starts = WindowIndex(right, keys).join(left.withColumnsRenamed(other), "_other_since")
-        pairs = right_starts.unionByName(left_starts.where("since < _other_since"))
-    else:
-        overlap = F.expr("since < _other_until and _other_since < until")
-        pairs = join_on(left, right.withColumnsRenamed(other), keys, where=overlap)
+        b_starts = WindowIndex(a, keys).join(b.withColumnsRenamed(other), "_other_since")
+        a_starts = WindowIndex(b, keys).join(a.withColumnsRenamed(other), "_other_since")
+        parts = [b_starts, a_starts.where("since < _other_since")]
+        left = lookup(left, crowded, keys, "anti")
+    pairs = stack([*parts, join_on(left, right.withColumnsRenamed(other), keys, where=overlap)])
     return pairs.withColumns(
         {"since": F.greatest("since", "_other_since"), "until": F.least("until", "_other_until")}
     ).drop(*other.values())
@@ -76,14 +90,15 @@ def overlay(
     ``combine`` gives each further column its aggregate: ``F.min``, ``F.max`` or ``F.sum``.
     """
 
-    def combined(rows: DataFrame) -> DataFrame:
+    def combined(rows: DataFrame, by: Sequence[str]) -> DataFrame:
         aggregates = [aggregate(name).alias(name) for name, aggregate in combine.items()]
-        return rows.groupBy(*group, "since", "until", *per).agg(*aggregates)
+        return rows.groupBy(*by, "since", "until", *per).agg(*aggregates)
 
-    slices = Slices(windows, keys, "since", "until")
+    slices = Slices(windows, keys, "since", "until", thin=True)
     group = [*keys, "_slice"] if slices.needed else list(keys)
     if slices.needed:
-        windows = combined(slices.of_windows(windows, clip=True))
+        runs = materialize(combined(slices.aligned(windows), keys))
+        windows = combined(slices.of_windows(runs, clip=True), group)
 
     # A group is now a short history or one slice of a long one, which bounds these sets.
     history = Window.partitionBy(*group)
@@ -94,4 +109,4 @@ def overlay(
     cut = windows.withColumn("_ends", F.sort_array(ends)).select(
         *group, *per, *combine, F.inline(pieces).alias("since", "until")
     )
-    return combined(cut).drop("_slice")
+    return combined(cut, group).drop("_slice")

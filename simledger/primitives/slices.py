@@ -5,9 +5,8 @@ becomes part of the key of a join or a window, so that no task gets the whole hi
 """
 
 from collections.abc import Sequence
-from math import isqrt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from simledger.functions.clock import BEGINNING, FOREVER
@@ -18,24 +17,38 @@ from simledger.sources.scratch import materialize
 LONG_HISTORY_SETTING = "spark.simledger.longHistoryRows"
 LONG_HISTORY_ROWS = 256
 
+# Thin slices aim at this many rows each, as long as a key's cuts stay a small array.
+_THIN_SLICE_ROWS = 16
+_MAX_THIN_SLICES = 16_384
+
+
+def long_histories(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that have too many rows to be handled whole, with their ``count``."""
+    limit = int(rows.sparkSession.conf.get(LONG_HISTORY_SETTING, str(LONG_HISTORY_ROWS)))
+    return rows.groupBy(*keys).count().where(F.col("count") > limit)
+
 
 class Slices:
-    """About sqrt(n) slices for each long history of n rows, cut at quantiles of its ``instants``.
+    """Slices for each long history, cut at quantiles of its ``instants``.
 
-    ``needed`` is false if no history is long, and the methods must then not be called. The cuts
-    only decide how work is divided, so being approximate can't change a result.
+    A history of n rows gets sqrt(n) slices, or more if they are to be ``thin``. ``needed`` is false
+    if no history is long, and the methods must then not be called. The cuts only decide how work is
+    divided, so being approximate can't change a result.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], *instants: str):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], *instants: str, thin: bool = False):
         self._keys = keys
-        limit = int(rows.sparkSession.conf.get(LONG_HISTORY_SETTING, str(LONG_HISTORY_ROWS)))
-        lengths = rows.groupBy(*keys).count().where(F.col("count") > limit)
-        longest = lengths.orderBy(F.desc("count")).first()
+        wanted = F.sqrt("count")
+        if thin:
+            many = F.least(F.col("count") / _THIN_SLICE_ROWS, F.lit(_MAX_THIN_SLICES))
+            wanted = F.greatest(wanted, many)
+        long = long_histories(rows, keys).select(*keys, (F.floor(wanted) + 1).alias("slices"))
+        longest = long.orderBy(F.desc("slices")).first()
         self.needed = longest is not None
         if self.needed:
-            self._most = isqrt(longest["count"]) + 1
+            self._most = longest.slices
             points = rows.select(*keys, F.explode(F.array(*instants)).alias("instant"))
-            self._cuts = materialize(self._cut_points(lookup(points, materialize(lengths), keys)))
+            self._cuts = materialize(self._cut_points(lookup(points, materialize(long), keys)))
 
     def of_instants(self, rows: DataFrame, at: str, traffic: DataFrame | None = None) -> DataFrame:
         """Add the ``_slice`` in which each row's instant falls."""
@@ -43,30 +56,40 @@ class Slices:
 
     def of_windows(self, windows: DataFrame, clip: bool = False) -> DataFrame:
         """Repeat each window for every ``_slice`` that it touches, optionally cut to that slice."""
-        sliced = (
-            self._with_cuts(windows)
-            .transform(self._locate, "since", "_first")
-            .transform(self._locate, "until - 1", "_last")
-            .withColumn("_slice", F.explode(F.sequence("_first", "_last")))
-        )
+        sliced = self._span(windows).withColumn("_slice", F.explode(F.sequence("_first", "_last")))
         if clip:
-            sliced = sliced.withColumns(
-                {
-                    "since": F.greatest("since", F.get("_cuts", "_slice")),
-                    "until": F.least("until", F.get("_cuts", F.col("_slice") + 1)),
-                }
-            )
-        return sliced.drop("_cuts", "_first", "_last")
+            sliced = _clipped(sliced, F.col("_slice"), F.col("_slice") + 1)
+        return sliced.select(*windows.columns, "_slice")
+
+    def aligned(self, windows: DataFrame) -> DataFrame:
+        """Cut each window into its two end slices and aligned runs of 1, 2, 4... whole slices.
+
+        As in a segment tree, a window needs at most two runs of each length, and all windows draw
+        on the same few runs. Equal runs can thus be combined before they are cut into slices.
+        """
+        ends = "array(_first, nullif(_last, _first))"
+        runs = """array(if(_high - _low > 1 and _low % 2 = 0, _low + 1, null),
+                        if(_high - _low > 1 and _high % 2 = 1, _high - 1, null))"""
+        parts = (
+            self._span(windows)
+            .withColumn("_level", F.expr("explode(sequence(-1, length(bin(_last - _first)) - 1))"))
+            .withColumn("_length", F.expr("shiftleft(1, greatest(_level, 0))"))
+            .selectExpr("*", "_first div _length as _low", "_last div _length as _high")
+            .withColumn("_run", F.expr(f"explode(if(_level < 0, {ends}, {runs}))"))
+            .where(F.isnotnull("_run"))
+        )
+        first = F.expr("int(_run * _length)")
+        return _clipped(parts, first, first + F.col("_length")).select(*windows.columns)
 
     def _cut_points(self, points: DataFrame) -> DataFrame:
-        shares = F.lit([i / self._most for i in range(1, self._most)])
+        shares = F.expr(f"array({', '.join(f'{i}d / {self._most}' for i in range(1, self._most))})")
         quantiles = (
             points.where((F.col("instant") > BEGINNING) & (F.col("instant") < FOREVER))
-            .groupBy(*self._keys, "count")
-            .agg(F.percentile_approx("instant", shares, 4 * self._most).alias("_cuts"))
+            .groupBy(*self._keys, "slices")
+            .agg(F.percentile_approx("instant", shares, 2 * self._most).alias("_cuts"))
         )
         # The quantiles suit the longest history; a shorter one takes every so many of them.
-        stride = F.floor(self._most / F.sqrt("count"))
+        stride = F.floor(self._most / F.col("slices"))
         inner = F.array_distinct(F.filter("_cuts", lambda _, i: (i + 1) % stride == 0))
         cuts = F.concat(F.array(F.lit(BEGINNING)), inner, F.array(F.lit(FOREVER)))
         return quantiles.select(*self._keys, cuts.alias("_cuts"))
@@ -75,6 +98,11 @@ class Slices:
         joined = lookup(rows, self._cuts, self._keys, "left", traffic=traffic)
         return joined.withColumn("_cuts", F.coalesce("_cuts", F.lit([BEGINNING, FOREVER])))
 
+    def _span(self, windows: DataFrame) -> DataFrame:
+        """Add the ``_first`` and the ``_last`` slice that each window touches."""
+        started = self._locate(self._with_cuts(windows), "since", "_first")
+        return self._locate(started, "until - 1", "_last")
+
     def _locate(self, rows: DataFrame, instant: str, name: str) -> DataFrame:
         """Add the number of the last cut that is not after ``instant``, by binary search.
 
@@ -85,3 +113,12 @@ class Slices:
             step = f"if(get(_cuts, {name} + {1 << bit}) <= {instant}, {1 << bit}, 0)"
             rows = rows.withColumn(name, F.expr(f"{name} + {step}"))
         return rows
+
+
+def _clipped(windows: DataFrame, first_cut: Column, last_cut: Column) -> DataFrame:
+    return windows.withColumns(
+        {
+            "since": F.greatest("since", F.get("_cuts", first_cut)),
+            "until": F.least("until", F.get("_cuts", last_cut)),
+        }
+    )

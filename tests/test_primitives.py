@@ -109,6 +109,15 @@ def test_percentiles_are_exact(spark, values):
     assert exact_percentiles(rows, ["key"], "value", percents).collect() == [(0, *expected)]
 
 
+def test_pile_of_open_windows_is_summed_without_pairing_every_fact(spark):
+    size = 40_000
+    windows = spark.range(size).selectExpr("0 key", "id since", f"id + {size} until", "1 n")
+    facts = spark.range(2 * size - 1).selectExpr("0 as key", "id as at")
+    joined = WindowIndex(windows, ["key"], sums=["n"]).join(facts, "at")
+    correct = F.count_if(F.expr(f"n = least(at + 1, {2 * size - 1} - at)"))
+    assert joined.agg(F.count("*"), correct).first() == (2 * size - 1, 2 * size - 1)
+
+
 def test_roots_are_found_at_any_depth(spark):
     chain = frame(spark, [(n, n - 1) for n in range(1, 130)], "node", "parent")
     assert sorted(find_roots(chain).collect()) == [(n, 0, n) for n in range(1, 130)]
