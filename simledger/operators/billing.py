@@ -9,7 +9,7 @@ from simledger.model import Feeds
 from simledger.operators.duplicates import COPY_ORDER, DUPLICATE_KEY, first_copies
 from simledger.operators.rating import EVENT_COLUMNS, RATED_COLUMNS, with_cost
 from simledger.operators.tariffs import Tariffs, best_offer, contenders, menu_offers, offer_fits
-from simledger.primitives.lookup import lookup
+from simledger.primitives.lookup import join_on, spread
 from simledger.primitives.ordering import top_k
 from simledger.primitives.rows import counted, prefixed, repeat_rows
 from simledger.sources.conform import with_timestamps
@@ -22,6 +22,7 @@ def billable_events(events: DataFrame) -> DataFrame:
 
 
 def charge_totals() -> tuple[Column, ...]:
+    """The aggregates ``event_count``, ``total_mb`` and ``total_cost``."""
     return *usage_totals(), F.sum("cost").alias("total_cost")
 
 
@@ -43,6 +44,7 @@ def rated_usage_strict(feeds: Feeds, lowest_priority_wins: bool = True) -> DataF
 
 
 def corrected_cost_breakdown(feeds: Feeds) -> DataFrame:
+    """Charges per currency and technology, both as written."""
     return charges(feeds).groupBy("curr_cd", "tech").agg(*charge_totals())
 
 
@@ -72,18 +74,16 @@ def ambiguous_prices(feeds: Feeds) -> DataFrame:
     A semi-join finds those events, so only they are regrouped to count their candidates.
     """
     tariffs = _tariffs(feeds)
-    rivals = prefixed(materialize(menu_offers(tariffs.timeline, feeds.rates)), "rival_", but="menu")
+    offers = materialize(menu_offers(tariffs.timeline, feeds.rates))
+    charged, offers, keys = spread(tariffs.charge(feeds.events), offers, ["menu"])
+    rivals = prefixed(offers, "rival_", keys)
     tied = F.expr("rival_prio_nbr <=> prio_nbr") & offer_fits("rival_")
     other_price = F.expr("not (rival_rt_amt <=> rt_amt and rival_curr_cd <=> curr_cd)")
-    charged = tariffs.charge(feeds.events)
-    contested = counted(
-        lookup(charged, rivals, ["menu"], "semi", where=other_price & tied).select(
-            *EVENT_COLUMNS, "evt_us", "cc1", "cc2", "tech", "menu", "prio_nbr"
-        ),
-        "copies",
-    )
+    context = [*keys, "evt_us", "cc1", "cc2", "tech"]
+    ambiguous = join_on(charged, rivals, keys, "semi", where=other_price & tied)
+    contested = counted(ambiguous.select(*EVENT_COLUMNS, "prio_nbr", *context), "copies")
     described = (
-        lookup(contested, rivals, ["menu"], where=tied)
+        join_on(contested, rivals, keys, where=tied)
         .groupBy(*contested.columns)
         .agg(
             # A menu's offers bound these sets.
@@ -93,7 +93,7 @@ def ambiguous_prices(feeds: Feeds) -> DataFrame:
             F.max("rival_rt_amt").alias("max_rt_amt"),
         )
     )
-    return repeat_rows(described.drop("evt_us", "cc1", "cc2", "tech", "menu"), "copies")
+    return repeat_rows(described.drop(*context), "copies")
 
 
 def _priced_as(side: str, covered: DataFrame, offers: DataFrame) -> DataFrame:
@@ -124,7 +124,7 @@ def audit_sample(feeds: Feeds, size: int, seed: int) -> DataFrame:
     charged = materialize(charges(feeds).select("bundle_id", *DUPLICATE_KEY, "curr_cd", "cost"))
     sizes = charged.groupBy("bundle_id").agg(F.count("*").alias("bundle_charges"))
     lots = charged.withColumn("lot", F.xxhash64(F.lit(seed), *DUPLICATE_KEY))
-    drawn = top_k(lots, ["bundle_id"], list(map(F.col, ("lot", *DUPLICATE_KEY))), size, "sample_no")
+    drawn = top_k(lots, ["bundle_id"], ["lot", *DUPLICATE_KEY], size, "sample_no")
     return with_timestamps(drawn.join(sizes, "bundle_id"), "evt_dttm").select(
         "bundle_id", "sample_no", "bundle_charges", "sid", "evt_dttm", "mb", "curr_cd", "cost"
     )

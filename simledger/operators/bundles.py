@@ -42,14 +42,15 @@ def _periods(rates: DataFrame) -> DataFrame:
 
 def _usage_by_kind(events: DataFrame, rates: DataFrame) -> DataFrame:
     """Volume per SIM, period of unchanged rates, and codes; null is any code that no rate names."""
-    usage = events.where(filled("sid", "evt_us") & (F.col("mb") > 0)).withColumns(
+    usage = traffic = events.where(filled("sid", "evt_us") & (F.col("mb") > 0)).withColumns(
         {"day": clock.day_number("evt_us"), "tech": folded_tech()}
     )
     for code in _CODES:
         named = rate_terms(rates).selectExpr(f"for_{code} as {code}", f"for_{code}").distinct()
-        usage = lookup(usage, named, [code], "left").withColumn(code, F.col(f"for_{code}"))
+        usage = lookup(usage, named, [code], "left", traffic=traffic)
+        usage = usage.withColumn(code, F.col(f"for_{code}"))
     return (
-        lookup(usage, _periods(rates), ["day"], "left")
+        lookup(usage, _periods(rates), ["day"], "left", traffic=traffic)
         .withColumn("period", F.coalesce("change", clock.utc_month("evt_us")))
         .groupBy("sid", *_KIND)
         .agg(F.sum("mb").alias("mb"))

@@ -33,6 +33,7 @@ _REACH = ("null_sim", "no_plan", "no_rate", "costed")
 
 
 def with_cost(priced: DataFrame) -> DataFrame:
+    """Add ``cost``, unrounded, and null if the volume or the rate is."""
     return priced.withColumn("cost", F.col("mb") * F.col("rt_amt"))
 
 
@@ -43,9 +44,11 @@ def join_profile(events: DataFrame, installs: DataFrame) -> DataFrame:
 
 def profile_plans(installs: DataFrame, plans: DataFrame) -> DataFrame:
     """The plan windows that each ``pid`` reaches, and over how many ``paths``."""
-    placements = counted(installs.where(filled("profile", "sim")).select("profile", "sim"), "a")
-    return placements.join(counted(closed_plan_windows(plans), "b"), "sim").selectExpr(
-        "profile as pid", "sim", "bundle_id", "since", "until", "a * b as paths"
+    placed = installs.where(filled("profile", "sim")).selectExpr("profile as pid", "sim")
+    return (
+        counted(placed, "installs")
+        .join(counted(closed_plan_windows(plans), "plans"), "sim")
+        .selectExpr("pid", "sim", "bundle_id", "since", "until", "installs * plans as paths")
     )
 
 
@@ -95,8 +98,8 @@ def rated_usage(feeds: Feeds) -> DataFrame:
     return with_cost(join_rate(planned, feeds.rates)).select(*RATED_COLUMNS)
 
 
-def _cost_totals(feeds: Feeds, *by: str) -> DataFrame:
-    """Totals over the pairings, per currency, without ever listing the pairings."""
+def cost_by_currency(feeds: Feeds, *by: str) -> DataFrame:
+    """Totals per currency and any further event columns, without ever listing the pairings."""
     return (
         _join_windows(feeds.events, profile_charges(feeds, "curr_cd"), list(CHARGE_SUMS))
         .groupBy("curr_cd", *by)
@@ -108,13 +111,9 @@ def _cost_totals(feeds: Feeds, *by: str) -> DataFrame:
     )
 
 
-def cost_by_currency(feeds: Feeds) -> DataFrame:
-    return _cost_totals(feeds)
-
-
 def cost_breakdown(feeds: Feeds) -> DataFrame:
     """Pairings, volume and cost per currency and technology as written, the dearest first."""
-    return _cost_totals(feeds, "tech").orderBy(F.desc_nulls_last("total_cost"))
+    return cost_by_currency(feeds, "tech").orderBy(F.desc_nulls_last("total_cost"))
 
 
 def total_cost(subtotals: DataFrame) -> DataFrame:

@@ -34,8 +34,8 @@ def _plan_stages(feeds: Feeds) -> DataFrame:
     closed = _in_stage(3, validity.closed_plan_windows(feeds.plans))
     half_open = validity.plan_windows(feeds.plans).withColumn("stage", F.explode(F.lit([4, 5])))
     while_installed = intersect(
-        counted(placed, "a"), counted(stack([closed, half_open]), "b"), ["sim"]
-    ).withColumn("paths", F.expr("a * b"))
+        counted(placed, "installs"), counted(stack([closed, half_open]), "plans"), ["sim"]
+    ).withColumn("paths", F.expr("installs * plans"))
     return stack([_in_stage(2, rating.profile_plans(feeds.installs, feeds.plans)), while_installed])
 
 

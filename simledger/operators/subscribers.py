@@ -59,7 +59,7 @@ def concurrent_installations(installs: DataFrame) -> DataFrame:
     windows = materialize(counted(install_windows(installs.where(filled("sim"))), "copies"))
     overlaps = (
         WindowIndex(windows, ["pid"])
-        .join(prefixed(windows, "later_", but="pid"), "later_since")
+        .join(prefixed(windows, "later_", ["pid"]), "later_since")
         .where("if(since = later_since, sim < later_sim, sim != later_sim)")
         .select(
             F.col("pid").alias("profile"),

@@ -22,7 +22,7 @@ from simledger.functions.usage import folded_tech
 from simledger.operators.rating import with_cost
 from simledger.operators.validity import install_windows, plan_windows, rate_terms
 from simledger.primitives.intervals import WindowIndex, intersect, overlay
-from simledger.primitives.lookup import lookup
+from simledger.primitives.lookup import join_on, spread
 from simledger.primitives.rows import all_of, filled, prefixed, stack
 from simledger.sources.scratch import materialize
 
@@ -103,17 +103,17 @@ def offer_fits(prefix: str = "") -> Column:
 
 def best_offer(covered: DataFrame, offers: DataFrame, how: str = "inner") -> DataFrame:
     """Add the winning offer's price to events that have their ``menu``; ``how`` may be left."""
-    candidates = lookup(covered, offers, ["menu"], how, where=offer_fits())
-    rivals = prefixed(offers, "rival_", but="menu")
+    events, offers, keys = spread(covered, offers, ["menu"])
+    candidates = join_on(events, offers, keys, how, where=offer_fits())
     beaten = (F.col("rival_rank") < F.col("rank")) & offer_fits("rival_")
-    winners = lookup(candidates, rivals, ["menu"], "anti", where=beaten, traffic=covered)
+    winners = join_on(candidates, prefixed(offers, "rival_", keys), keys, "anti", where=beaten)
     return winners.select(*covered.columns, *_PRICE)
 
 
 class Tariffs:
     """Timeline and offers, built once and ready to price any number of batches of events.
 
-    ``traffic`` is where to look for hot profiles if not in the events themselves; see ``lookup``.
+    ``traffic`` is where to look for hot profiles if not in the events themselves; see ``spread``.
     """
 
     def __init__(

@@ -23,6 +23,7 @@ def usage_by_sim(events: DataFrame) -> DataFrame:
 
 
 def top_sims(events: DataFrame, k: int = 1) -> DataFrame:
+    """The ``k`` heaviest SIMs, and no more on a tie."""
     return usage_by_sim(events).orderBy(*heaviest_first()).limit(k)
 
 
@@ -32,6 +33,7 @@ def filter_tech(events: DataFrame, tech: str) -> DataFrame:
 
 
 def count_tech_events(events: DataFrame, tech: str) -> DataFrame:
+    """One row with a count named like ``total_3g_events``."""
     return filter_tech(events, tech).agg(F.count("*").alias(f"total_{tech.lower()}_events"))
 
 

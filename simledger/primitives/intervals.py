@@ -27,9 +27,9 @@ def as_windows(rows: DataFrame, since: Column, until: Column, *columns: Column |
 class WindowIndex:
     """Windows made ready for any number of point-in-time joins.
 
-    A caller that only adds up some columns over a fact's matches, or only asks whether there is
-    one, should name them as ``sums``. Long histories are then overlaid first, so that a fact meets
-    a few totals instead of every window that is open at its time.
+    A caller that only needs the totals of some columns over a fact's matches should name them as
+    ``sums``. Long histories are then overlaid first, so that a fact meets a few subtotals instead
+    of every window that is open at its time.
     """
 
     def __init__(self, windows: DataFrame, keys: Sequence[str], sums: Sequence[str] = ()):

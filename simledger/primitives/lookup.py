@@ -27,6 +27,25 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size <= limit and (size <= _TINY_BYTES or rows.count() <= MAX_BROADCAST_ROWS)
 
 
+def spread(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], traffic: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Prepare both sides of a join so that no task is overloaded, and give the keys to join on.
+
+    A small dimension is broadcast and the facts stay where they are. With a large one, the facts
+    of each hot key are salted over as many tasks as their share calls for, and only that key's
+    dimension rows are copied. Hot keys are sought in ``traffic``, by default the facts; give
+    their source instead when they are costly to compute.
+    """
+    if fits_broadcast(dimension):
+        return facts, F.broadcast(dimension), list(keys)
+    hot = _hot_keys(facts if traffic is None else traffic, keys)
+    # A retried task reads the same partition, so its rows get the same salt again.
+    salt = F.spark_partition_id() % F.col("_salts")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    return _salted(facts, hot, salt), _salted(dimension, hot, every_salt), [*keys, "_salt"]
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
@@ -37,23 +56,8 @@ def lookup(
     nulls_match: bool = False,
     traffic: DataFrame | None = None,
 ) -> DataFrame:
-    """Join on ``keys``, and on ``where`` if given; ``how`` is inner, left, semi or anti.
-
-    A small dimension is broadcast and the facts stay where they are. With a large one, the facts
-    of each hot key are salted over as many tasks as their share calls for, and only that key's
-    dimension rows are copied. Hot keys are sought in ``traffic``, by default the facts; give
-    their source instead when they are costly to compute.
-    """
-    if fits_broadcast(dimension):
-        dimension = F.broadcast(dimension)
-    else:
-        hot = _hot_keys(facts if traffic is None else traffic, keys)
-        # A retried task reads the same partition, so its rows get the same salt again.
-        salt = F.spark_partition_id() % F.col("_salts")
-        every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-        facts = _with_salts(facts, hot, keys).withColumn("_salt", salt).drop("_salts")
-        dimension = _with_salts(dimension, hot, keys).withColumn("_salt", every_salt).drop("_salts")
-        keys = [*keys, "_salt"]
+    """``join_on`` after ``spread``; ``how`` is inner, left, semi or anti."""
+    facts, dimension, keys = spread(facts, dimension, keys, traffic)
     return join_on(facts, dimension, keys, how, where=where, nulls_match=nulls_match).drop("_salt")
 
 
@@ -86,5 +90,6 @@ def _hot_keys(traffic: DataFrame, keys: Sequence[str]) -> DataFrame:
     return F.broadcast(counts.select(*keys, salts.alias("_salts")).where("_salts > 1"))
 
 
-def _with_salts(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return join_on(rows, hot, keys, "left", nulls_match=True).fillna({"_salts": 1})
+def _salted(rows: DataFrame, hot: DataFrame, salt: Column) -> DataFrame:
+    marked = join_on(rows, hot, hot.drop("_salts").columns, "left", nulls_match=True)
+    return marked.fillna({"_salts": 1}).withColumn("_salt", salt).drop("_salts")

@@ -42,7 +42,7 @@ def pick_first(
 
 
 def top_k(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int, rank: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str
 ) -> DataFrame:
     """The first ``k`` rows of each key, numbered from 1 in the column ``rank``.
 

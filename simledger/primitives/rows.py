@@ -1,6 +1,6 @@
 """Stacking, testing, counting and repeating rows."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 from operator import and_
@@ -23,9 +23,9 @@ def side_by_side(frames: Iterable[DataFrame]) -> DataFrame:
     return rows.agg(*(F.max(name).alias(name) for name in rows.columns))
 
 
-def prefixed(rows: DataFrame, prefix: str, but: str) -> DataFrame:
-    """Put a prefix on every column but the join key, so that rows can meet their own kind."""
-    return rows.withColumnsRenamed({name: prefix + name for name in rows.columns if name != but})
+def prefixed(rows: DataFrame, prefix: str, keys: Sequence[str]) -> DataFrame:
+    """Put a prefix on every column but the join keys, so that rows can meet their own kind."""
+    return rows.toDF(*(name if name in keys else prefix + name for name in rows.columns))
 
 
 def all_of(conditions: Iterable[Column]) -> Column:

@@ -80,6 +80,14 @@ def test_events_are_not_shuffled_while_the_dimensions_are_small(spark, tangled_s
     assert "Exchange hashpartitioning" not in physical_plan(job(spark, tangled_stage))
 
 
+def test_pricing_shuffles_events_once_when_only_the_rates_are_small(verbose, sample_stage):
+    verbose.conf.set("spark.sql.autoBroadcastJoinThreshold", "12KB")
+    plan = physical_plan(billing.rated_usage_strict(verbose, sample_stage))
+    shuffle_keys = re.findall(r"Exchange hashpartitioning\((\w+)#\d+, (\w+)#", plan)
+    assert shuffle_keys == [("pid", "_salt"), ("_right_pid", "_right__salt")]
+    assert "apn_nm" not in plan
+
+
 def test_loading_events_needs_no_shuffle(spark, tangled_stage):
     assert "Exchange" not in plans_of(loading.load_usage_events, spark, tangled_stage)
 
