@@ -23,6 +23,13 @@ BATCHES = 3
 
 # Enough for state that grows with the calendar and not with the traffic.
 CALENDAR_PARTITIONS = 4
+ROWS_PER_STATE_PARTITION = 1_000_000
+
+
+def _partitions_for(rows: DataFrame) -> int:
+    """Enough for state that grows with a feed: one for each core, and more for a large feed."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, rows.count() // ROWS_PER_STATE_PARTITION)
 
 
 def stream_load_usage(
@@ -51,7 +58,7 @@ def stream_deduplicate_events(
     """Pass on each usage record once as it arrives, even when copies come weeks later."""
     stage, warehouse = Stage(spark, stage_dir), Warehouse(spark, target)
     usage = replay(stage, warehouse, EVENTS, batches)
-    drain(spark, events.deduplicate(usage, warehouse))
+    drain(spark, events.deduplicate(usage, warehouse), _partitions_for(stage.events()))
     return warehouse.table(events.FIRST_COPIES).read().select(*EVENTS.delivered_columns)
 
 
@@ -103,7 +110,8 @@ def stream_usage_alerts(
     """Raise one alert when a SIM's distinct usage in a month reaches each threshold."""
     stage, warehouse = Stage(spark, stage_dir), Warehouse(spark, target)
     usage = replay(stage, warehouse, EVENTS, batches)
-    drain(spark, totals.usage_alerts(usage, warehouse, thresholds_mb))
+    alerts = totals.usage_alerts(usage, warehouse, thresholds_mb)
+    drain(spark, alerts, _partitions_for(stage.events()))
     return warehouse.table(totals.ALERTS).read()
 
 
@@ -114,5 +122,6 @@ def stream_current_plan(
     stage, warehouse = Stage(spark, stage_dir), Warehouse(spark, target)
     history = replay(stage, warehouse, PLANS, batches)
     updates = replay(stage, warehouse, PLANS, batches, PLAN_UPDATES)
-    drain(spark, totals.current_plans(history.unionByName(updates), warehouse))
+    current = totals.current_plans(history.unionByName(updates), warehouse)
+    drain(spark, current, _partitions_for(stage.plans()))
     return warehouse.table(totals.CURRENT_PLANS).read()
