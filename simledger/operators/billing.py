@@ -26,21 +26,18 @@ def charge_totals() -> tuple[Column, ...]:
     return *usage_totals(), F.sum("cost").alias("total_cost")
 
 
-def _tariffs(feeds: Feeds) -> Tariffs:
-    return Tariffs(feeds.installs, feeds.plans, feeds.rates)
+def _tariffs(feeds: Feeds, lowest_priority_wins: bool = True) -> Tariffs:
+    return Tariffs(feeds.installs, feeds.plans, feeds.rates, feeds.events, lowest_priority_wins)
 
 
 def charges(feeds: Feeds) -> DataFrame:
     """One charge for each distinct record that can be priced."""
-    return _tariffs(feeds).charge(billable_events(feeds.events), traffic=feeds.events)
+    return _tariffs(feeds).charge(billable_events(feeds.events))
 
 
 def rated_usage_strict(feeds: Feeds, lowest_priority_wins: bool = True) -> DataFrame:
     """One priced line for each event that can be priced, copies included."""
-    tariffs = Tariffs(
-        feeds.installs, feeds.plans, feeds.rates, lowest_priority_wins=lowest_priority_wins
-    )
-    return tariffs.charge(feeds.events).select(*RATED_COLUMNS)
+    return _tariffs(feeds, lowest_priority_wins).charge(feeds.events).select(*RATED_COLUMNS)
 
 
 def corrected_cost_breakdown(feeds: Feeds) -> DataFrame:
@@ -62,7 +59,7 @@ def unbilled_usage(feeds: Feeds) -> DataFrame:
     """Distinct records and their volume per month and billing status."""
     return (
         _tariffs(feeds)
-        .account_for(billable_events(feeds.events), traffic=feeds.events)
+        .account_for(billable_events(feeds.events))
         .groupBy(clock.utc_month("evt_us").alias("month"), "status")
         .agg(*usage_totals())
     )
@@ -108,7 +105,7 @@ def rerate(feeds: Feeds, revised_rates: DataFrame) -> DataFrame:
     The timeline doesn't depend on the card, so events are deduplicated and joined to it once.
     """
     tariffs = _tariffs(feeds)
-    covered = tariffs.cover(billable_events(feeds.events), traffic=feeds.events)
+    covered = tariffs.cover(billable_events(feeds.events))
     old = _priced_as("old", covered, tariffs.offers)
     both = _priced_as("new", old, contenders(menu_offers(tariffs.timeline, revised_rates)))
     prices = [name for name in both.columns if name not in covered.columns]

@@ -13,9 +13,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from simledger.functions.clock import BEGINNING, FOREVER
+from simledger.functions.clock import BEGINNING
 from simledger.model import Feeds
-from simledger.operators.validity import closed_plan_windows, rate_valid_at, rate_windows
+from simledger.operators.validity import (
+    closed_plan_windows,
+    ever_installed,
+    plans_by_profile,
+    rate_valid_at,
+    rate_windows,
+)
 from simledger.primitives.intervals import WindowIndex, overlay
 from simledger.primitives.lookup import lookup
 from simledger.primitives.rows import counted, filled, stack
@@ -25,8 +31,8 @@ from simledger.sources.scratch import materialize
 EVENT_COLUMNS = ("sid", "pid", "evt_dttm", "mb")
 RATED_COLUMNS = (*EVENT_COLUMNS, "tech", "sim", "bundle_id", "rt_amt", "curr_cd", "cost")
 
-# What a plan window, reached over some paths, adds to an event under its bundle's rates.
-CHARGE_SUMS = {"pairings": "paths * rates as pairings", "rate_sum": "paths * rate_sum as rate_sum"}
+# How many pairings an event in a window has, and what a megabyte is charged over all of them.
+CHARGE_SUMS = ("pairings", "rate_sum")
 
 # How far an event of a known profile can get, from least to most.
 _REACH = ("null_sim", "no_plan", "no_rate", "costed")
@@ -42,30 +48,28 @@ def join_profile(events: DataFrame, installs: DataFrame) -> DataFrame:
     return lookup(events, installs.select(F.col("profile").alias("pid"), "sim"), ["pid"])
 
 
-def profile_plans(installs: DataFrame, plans: DataFrame) -> DataFrame:
-    """The plan windows that each ``pid`` reaches, and over how many ``paths``."""
-    placed = installs.where(filled("profile", "sim")).selectExpr("profile as pid", "sim")
-    return (
-        counted(placed, "installs")
-        .join(counted(closed_plan_windows(plans), "plans"), "sim")
-        .selectExpr("pid", "sim", "bundle_id", "since", "until", "installs * plans as paths")
-    )
+def sums_by_profile(
+    placed: DataFrame, planned: DataFrame, events: DataFrame, sums: Sequence[str]
+) -> DataFrame:
+    """Hand SIMs' plan windows on to their profiles; repeated installations multiply ``sums``."""
+    distinct = counted(placed.where(filled("sim")), "installs")
+    reached = plans_by_profile(distinct, planned, events, **dict.fromkeys(sums, F.sum))
+    multiplied = {name: F.col(name) * F.col("installs") for name in sums}
+    return reached.withColumns(multiplied).drop("installs")
 
 
-def rate_totals(rates: DataFrame, *by: str) -> DataFrame:
-    """The number of ``rates`` and their ``rate_sum``: what a megabyte is charged in all."""
-    return rates.groupBy("bundle_id", *by).agg(
-        F.count("*").alias("rates"), F.sum("rt_amt").alias("rate_sum")
+def plan_charges(priced_plans: DataFrame, *by: str) -> DataFrame:
+    """Sum plan windows that were joined to their rates into the two ``CHARGE_SUMS``."""
+    return priced_plans.groupBy("sim", "since", "until", *by).agg(
+        F.count("*").alias("pairings"), F.sum("rt_amt").alias("rate_sum")
     )
 
 
 def profile_charges(feeds: Feeds, *by: str) -> DataFrame:
-    """The windows of each ``pid``, with the ``pairings`` and ``rate_sum`` of an event in them."""
-    return (
-        profile_plans(feeds.installs, feeds.plans)
-        .join(rate_totals(feeds.rates, *by), "bundle_id")
-        .selectExpr("pid", "since", "until", *by, *CHARGE_SUMS.values())
-    )
+    """The windows of each ``pid``, with the ``CHARGE_SUMS`` of an event in them."""
+    planned = plan_charges(join_rate(closed_plan_windows(feeds.plans), feeds.rates), *by)
+    placed = ever_installed(feeds.installs)
+    return sums_by_profile(placed, planned, feeds.events, CHARGE_SUMS).drop("sim")
 
 
 def _join_windows(events: DataFrame, windows: DataFrame, sums: Sequence[str] = ()) -> DataFrame:
@@ -75,7 +79,9 @@ def _join_windows(events: DataFrame, windows: DataFrame, sums: Sequence[str] = (
 
 def join_plan_at_time(events: DataFrame, installs: DataFrame, plans: DataFrame) -> DataFrame:
     """Each event once for every installation and plan that it reaches: ``sim``, ``bundle_id``."""
-    matches = _join_windows(events, profile_plans(installs, plans))
+    planned = counted(closed_plan_windows(plans), "paths")
+    windows = sums_by_profile(ever_installed(installs), planned, events, ["paths"])
+    matches = _join_windows(events, windows)
     each_path = F.explode(F.array_repeat(F.lit(0), F.col("paths").cast("int")))
     return matches.withColumn("paths", each_path).drop("paths")
 
@@ -101,7 +107,7 @@ def rated_usage(feeds: Feeds) -> DataFrame:
 def cost_by_currency(feeds: Feeds, *by: str) -> DataFrame:
     """Totals per currency and any further event columns, without ever listing the pairings."""
     return (
-        _join_windows(feeds.events, profile_charges(feeds, "curr_cd"), list(CHARGE_SUMS))
+        _join_windows(feeds.events, profile_charges(feeds, "curr_cd"), CHARGE_SUMS)
         .groupBy("curr_cd", *by)
         .agg(
             F.expr("sum(pairings) as event_count"),
@@ -139,19 +145,14 @@ def _reach(condition: Column, then: str, otherwise: str) -> Column:
 
 def uncosted_events(feeds: Feeds) -> DataFrame:
     """Events without any pairing, with the ``reason`` why their furthest path stops."""
-    at_any_time = feeds.installs.where(filled("profile")).select(
-        F.col("profile").alias("pid"),
-        F.lit(BEGINNING).alias("since"),
-        F.lit(FOREVER).alias("until"),
-        _reach(F.isnull("sim"), "null_sim", "no_plan"),
-    )
+    placed = ever_installed(feeds.installs).distinct()
+    at_any_time = placed.select("*", _reach(F.isnull("sim"), "null_sim", "no_plan"))
     priced_bundles = feeds.rates.select("bundle_id", F.lit(True).alias("priced")).distinct()
-    while_planned = (
-        profile_plans(feeds.installs, feeds.plans)
-        .join(priced_bundles, "bundle_id", "left")
-        .select("pid", "since", "until", _reach(F.col("priced"), "costed", "no_rate"))
-    )
-    furthest = overlay(materialize(stack([at_any_time, while_planned])), ["pid"], reach=F.max)
+    plans = lookup(closed_plan_windows(feeds.plans), priced_bundles, ["bundle_id"], "left")
+    plans = plans.select("sim", "since", "until", _reach(F.col("priced"), "costed", "no_rate"))
+    while_planned = plans_by_profile(placed.where(filled("sim")), plans, feeds.events, reach=F.max)
+    windows = materialize(stack([at_any_time, while_planned]).drop("sim"))
+    furthest = overlay(windows, ["pid"], reach=F.max)
     # An event without a time is looked up at an instant that no plan covers.
     timed = feeds.events.withColumn("at", F.coalesce("evt_us", F.lit(BEGINNING)))
     reason = (

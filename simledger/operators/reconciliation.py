@@ -18,9 +18,9 @@ from simledger.model import Feeds
 from simledger.operators import rating, validity
 from simledger.operators.billing import billable_events
 from simledger.operators.tariffs import best_offer, contenders, menu_offers, profile_timeline
-from simledger.primitives.intervals import WindowIndex, intersect
-from simledger.primitives.lookup import join_on
-from simledger.primitives.rows import counted, filled, stack
+from simledger.primitives.intervals import WindowIndex
+from simledger.primitives.lookup import lookup
+from simledger.primitives.rows import stack
 from simledger.sources.scratch import materialize
 
 
@@ -28,46 +28,37 @@ def _in_stage(stage: int, rows: DataFrame) -> DataFrame:
     return rows.withColumn("stage", F.lit(stage))
 
 
-def _plan_stages(feeds: Feeds) -> DataFrame:
-    """The plan windows that each profile reaches in stages 2 to 5."""
-    placed = validity.install_windows(feeds.installs.where(filled("sim")))
-    closed = _in_stage(3, validity.closed_plan_windows(feeds.plans))
-    half_open = validity.plan_windows(feeds.plans).withColumn("stage", F.explode(F.lit([4, 5])))
-    while_installed = intersect(
-        counted(placed, "installs"), counted(stack([closed, half_open]), "plans"), ["sim"]
-    ).withColumn("paths", F.expr("installs * plans"))
-    return stack([_in_stage(2, rating.profile_plans(feeds.installs, feeds.plans)), while_installed])
-
-
-def _pairing_stages(feeds: Feeds) -> DataFrame:
-    """Per window of stages 2 to 5 and currency: an event's pairings and their summed rates."""
-    undated = rating.rate_totals(feeds.rates, "curr_cd")
-    dated = rating.rate_totals(
-        validity.rate_windows(feeds.rates, "curr_cd", "rt_amt"),
-        "curr_cd",
-        "valid_since",
-        "valid_until",
-    )
-    rates = stack([undated.withColumn("stage", F.explode(F.lit([2, 3, 4]))), _in_stage(5, dated)])
-    return (
-        join_on(_plan_stages(feeds), rates, ["stage", "bundle_id"])
-        .selectExpr(
-            "stage",
-            "pid",
-            "greatest(since, valid_since) as since",
-            "least(until, valid_until) as until",
-            "curr_cd as paired_curr_cd",
-            *rating.CHARGE_SUMS.values(),
-        )
+def _while_installed(feeds: Feeds) -> DataFrame:
+    """Each profile's windows in stages 3 to 5, with their charge sums per currency."""
+    plans = validity.plan_windows(feeds.plans)
+    dated_rates = validity.rate_windows(feeds.rates, "rt_amt", "curr_cd")
+    while_valid = (
+        lookup(plans, dated_rates, ["bundle_id"])
+        .withColumn("since", F.greatest("since", "valid_since"))
+        .withColumn("until", F.least("until", "valid_until"))
         .where("since < until")
     )
+    priced = stack(
+        [
+            _in_stage(3, rating.join_rate(validity.closed_plan_windows(feeds.plans), feeds.rates)),
+            _in_stage(4, rating.join_rate(plans, feeds.rates)),
+            _in_stage(5, while_valid),
+        ]
+    )
+    planned = rating.plan_charges(priced, "stage", "curr_cd")
+    placed = validity.install_windows(feeds.installs)
+    return rating.sums_by_profile(placed, planned, feeds.events, rating.CHARGE_SUMS).drop("sim")
 
 
 def cost_reconciliation(feeds: Feeds) -> DataFrame:
     """Charges and cost per stage and currency."""
-    timeline = _in_stage(6, profile_timeline(feeds.installs, feeds.plans).drop("sims"))
-    windows = materialize(stack([_pairing_stages(feeds), timeline]))
-    index = WindowIndex(windows, ["pid"], sums=list(rating.CHARGE_SUMS))
+    stages = [
+        _in_stage(2, rating.profile_charges(feeds, "curr_cd")),
+        _while_installed(feeds),
+        _in_stage(6, profile_timeline(feeds.installs, feeds.plans, feeds.events).drop("sims")),
+    ]
+    windows = materialize(stack(stages).withColumnRenamed("curr_cd", "paired_curr_cd"))
+    index = WindowIndex(windows, ["pid"], rating.CHARGE_SUMS)
     covered = index.join(billable_events(feeds.events), "evt_us", traffic=feeds.events)
     corrected = (
         best_offer(covered, contenders(menu_offers(windows, feeds.rates)), "left")

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from simledger.functions.usage import folded_tech
 from simledger.operators.rating import with_cost
-from simledger.operators.validity import install_windows, plan_windows, rate_terms
-from simledger.primitives.intervals import WindowIndex, intersect, overlay
+from simledger.operators.validity import install_windows, plan_windows, plans_by_profile, rate_terms
+from simledger.primitives.intervals import WindowIndex, overlay
 from simledger.primitives.lookup import join_on, spread
 from simledger.primitives.rows import all_of, filled, prefixed, stack
 from simledger.sources.scratch import materialize
@@ -29,14 +29,15 @@ from simledger.sources.scratch import materialize
 _PRICE = ("position", "bundle_id", "prio_nbr", "rt_amt", "curr_cd")
 
 
-def profile_timeline(installs: DataFrame, plans: DataFrame) -> DataFrame:
+def profile_timeline(installs: DataFrame, plans: DataFrame, events: DataFrame | None) -> DataFrame:
     """Per ``pid`` and stretch in which it is installed: the ``menu``, and each bundle's ``sims``.
 
     A menu is written like '1020,1010', and is empty while none of the profile's SIMs has a plan.
     It names a bundle once, so the number of bundles bounds its length.
     """
     placed = install_windows(installs.where(filled("sim")), "start_us").distinct()
-    planned = intersect(placed, plan_windows(plans, "eff_us").distinct(), ["sim"])
+    versions = plan_windows(plans, "eff_us").distinct()
+    planned = plans_by_profile(placed, versions, events, eff_us=F.max)
     claim = F.expr("struct(-eff_us, -start_us, bundle_id, sim) as claim")
     windows = stack(
         [
@@ -45,7 +46,7 @@ def profile_timeline(installs: DataFrame, plans: DataFrame) -> DataFrame:
         ]
     )
     return (
-        overlay(materialize(windows), ["pid"], per=["bundle_id"], claim=F.min)
+        overlay(materialize(windows), ["pid"], claim=F.min)
         .groupBy("pid", "since", "until")
         .agg(F.sort_array(F.collect_list("claim")).alias("claims"))
         .selectExpr(
@@ -113,7 +114,8 @@ def best_offer(covered: DataFrame, offers: DataFrame, how: str = "inner") -> Dat
 class Tariffs:
     """Timeline and offers, built once and ready to price any number of batches of events.
 
-    ``traffic`` is where to look for hot profiles if not in the events themselves; see ``spread``.
+    If all that will be priced is among some known ``events``, give those: they show which profiles
+    are hot, and which parts of a crowded SIM's timeline are needed at all.
     """
 
     def __init__(
@@ -121,21 +123,23 @@ class Tariffs:
         installs: DataFrame,
         plans: DataFrame,
         rates: DataFrame,
+        events: DataFrame | None = None,
         lowest_priority_wins: bool = True,
     ):
-        self.timeline = materialize(profile_timeline(installs, plans))
+        self.timeline = materialize(profile_timeline(installs, plans, events))
         self.offers = contenders(menu_offers(self.timeline, rates, lowest_priority_wins))
         self._index = WindowIndex(self.timeline, ["pid"])
+        self._traffic = events
 
-    def cover(self, events: DataFrame, traffic: DataFrame | None = None) -> DataFrame:
+    def cover(self, events: DataFrame) -> DataFrame:
         """The events of installed profiles, with the ``menu`` and ``sims`` of their stretch."""
-        return self._index.join(events, "evt_us", traffic=traffic)
+        return self._index.join(events, "evt_us", traffic=self._traffic)
 
-    def charge(self, events: DataFrame, traffic: DataFrame | None = None) -> DataFrame:
+    def charge(self, events: DataFrame) -> DataFrame:
         """The events that have a candidate, with the winner's columns and their ``cost``."""
-        return self._price(self.cover(events, traffic), "inner")
+        return self._price(self.cover(events), "inner")
 
-    def account_for(self, events: DataFrame, traffic: DataFrame | None = None) -> DataFrame:
+    def account_for(self, events: DataFrame) -> DataFrame:
         """Every event, with its charge if it has one, and a ``status`` that says why not."""
         status = (
             F.when(F.isnull("evt_us"), "null_time")
@@ -146,7 +150,7 @@ class Tariffs:
             .when(F.isnull("cost"), "no_amount")
             .otherwise("billed")
         )
-        covered = self._index.join(events, "evt_us", "left", traffic)
+        covered = self._index.join(events, "evt_us", "left", self._traffic)
         return self._price(covered, "left").withColumn("status", status)
 
     def _price(self, covered: DataFrame, how: str) -> DataFrame:

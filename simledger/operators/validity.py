@@ -1,10 +1,12 @@
 """When installations, plans and rates are in force, as windows for the interval joins."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from simledger.functions import clock
-from simledger.primitives.intervals import as_windows
+from simledger.primitives.intervals import WindowIndex, as_windows, intersect, overlay
 from simledger.primitives.rows import filled
 
 
@@ -15,6 +17,13 @@ def install_windows(installs: DataFrame, *more: Column | str) -> DataFrame:
     return as_windows(known, F.col("start_us"), F.col("end_us"), pid, "sim", *more)
 
 
+def ever_installed(installs: DataFrame) -> DataFrame:
+    """Installations as plain costing reads them: in force at all times."""
+    return installs.where(filled("profile")).selectExpr(
+        "profile as pid", "sim", f"{clock.BEGINNING} as since", f"{clock.FOREVER} as until"
+    )
+
+
 def plan_windows(plans: DataFrame, *more: Column | str) -> DataFrame:
     """(``sim``, ``bundle_id``) from the start, included, to the end, excluded or open."""
     known = plans.where(filled("asset_id", "bundle_id"))
@@ -27,6 +36,33 @@ def closed_plan_windows(plans: DataFrame) -> DataFrame:
     return plan_windows(plans.where(filled("x_us")).withColumn("x_us", F.col("x_us") + 1))
 
 
+def plans_by_profile(
+    placed: DataFrame,
+    planned: DataFrame,
+    events: DataFrame | None,
+    **combine: Callable[[str], Column],
+) -> DataFrame:
+    """Join distinct installation windows to their SIM's plan windows, for the time that they share.
+
+    A SIM with very many profiles and very many plans would yield every pair of them. Its plans are
+    therefore overlaid, using ``combine``, and its installations narrowed to the instants at which
+    they have ``events``, if those are known. The result then grows with the events at most.
+    """
+
+    def shrink(installations: DataFrame, plans: DataFrame) -> tuple[DataFrame, DataFrame]:
+        if events is not None:
+            installations = (
+                WindowIndex(installations, ["pid"])
+                .join(events.select("pid", "evt_us"), "evt_us")
+                .distinct()
+                .withColumns({"since": F.col("evt_us"), "until": F.col("evt_us") + 1})
+                .drop("evt_us")
+            )
+        return installations, overlay(plans, ["sim"], **combine)
+
+    return intersect(placed, planned, ["sim"], shrink)
+
+
 def rate_windows(rates: DataFrame, *more: Column | str) -> DataFrame:
     """``bundle_id`` over the whole of a rate's days, as ``valid_since`` and ``valid_until``."""
     since, until = clock.midnight("beg_dttm"), clock.midnight("end_dttm") + clock.DAY

@@ -35,8 +35,7 @@ class WindowIndex:
     def __init__(self, windows: DataFrame, keys: Sequence[str], sums: Sequence[str] = ()):
         self._slices = Slices(windows, keys, "since", "until")
         if self._slices.needed and sums:
-            per = windows.drop(*keys, *sums, "since", "until").columns
-            windows = materialize(overlay(windows, keys, per, **dict.fromkeys(sums, F.sum)))
+            windows = materialize(overlay(windows, keys, **dict.fromkeys(sums, F.sum)))
             self._slices = Slices(windows, keys, "since", "until")
         if self._slices.needed:
             windows, keys = materialize(self._slices.of_windows(windows)), [*keys, "_slice"]
@@ -57,16 +56,27 @@ class WindowIndex:
         return joined.drop("_slice")
 
 
-def intersect(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every left and right window of one key that share time, with the time that they share."""
+def intersect(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    shrink: Callable[[DataFrame, DataFrame], Sequence[DataFrame]] | None = None,
+) -> DataFrame:
+    """Every left and right window of one key that share time, with the time that they share.
+
+    A plain join is linear work unless a key's history is long on both sides. The windows of such
+    crowded keys are joined apart, after ``shrink`` has had its chance to make them overlap less.
+    """
     other = {"since": "_other_since", "until": "_other_until"}
     overlap = F.expr("since < _other_until and _other_since < until")
-    # Comparing all of a key's pairs is linear work unless its history is long on both sides.
-    crowded = long_histories(left, keys).join(long_histories(right, keys), list(keys), "semi")
+    long_left = long_histories(left, keys)
+    crowded = long_left.join(long_histories(right, keys), list(keys), "semi")
     parts = []
-    if not crowded.isEmpty():
+    if not long_left.isEmpty() and not crowded.isEmpty():
         crowded = materialize(crowded.select(*keys))
         a, b = (materialize(lookup(side, crowded, keys, "semi")) for side in (left, right))
+        if shrink:
+            a, b = map(materialize, shrink(a, b))
         # Two windows overlap exactly when one of them starts inside the other.
         b_starts = WindowIndex(a, keys).join(b.withColumnsRenamed(other), "_other_since")
         a_starts = WindowIndex(b, keys).join(a.withColumnsRenamed(other), "_other_since")
@@ -79,16 +89,14 @@ def intersect(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
 
 
 def overlay(
-    windows: DataFrame,
-    keys: Sequence[str],
-    per: Sequence[str] = (),
-    **combine: Callable[[str], Column],
+    windows: DataFrame, keys: Sequence[str], **combine: Callable[[str], Column]
 ) -> DataFrame:
     """Cut each key's time at every window end, and combine the windows that cover each piece.
 
-    The result has one row per key, piece and value of ``per``; a key's pieces don't overlap.
-    ``combine`` gives each further column its aggregate: ``F.min``, ``F.max`` or ``F.sum``.
+    ``combine`` gives columns their aggregate: ``F.min``, ``F.max`` or ``F.sum``. The result has one
+    row per key, piece and value of the remaining columns; a key's pieces don't overlap.
     """
+    per = windows.drop(*keys, *combine, "since", "until").columns
 
     def combined(rows: DataFrame, by: Sequence[str]) -> DataFrame:
         aggregates = [aggregate(name).alias(name) for name, aggregate in combine.items()]

@@ -6,6 +6,7 @@ from math import sqrt
 import pytest
 from pyspark.sql import functions as F
 
+from simledger.operators.rating import profile_charges
 from simledger.plans import billing, costing
 from simledger.sources.stage import Stage
 from tests.compare import assert_same, expect
@@ -68,6 +69,18 @@ def test_best_fitting_rate_wins_through_its_last_day(spark, priced_stage):
     assert set(strict_prices(spark, stage, lowest_priority_wins=False).values()) == {0.5}
 
 
+def test_sim_with_many_profiles_and_many_plans_does_not_pair_them_all(spark, priced_stage):
+    numbers = range(1, 1001)
+    stage = priced_stage(
+        [event(day(n) + 1000, pid=n) for n in numbers],
+        [plan(1, n, n + 1) for n in numbers],
+        [rate()],
+        [install(pid=n) for n in numbers],
+    )
+    feeds = Stage(spark, stage).feeds()
+    assert profile_charges(feeds).count() == len(numbers)
+
+
 def test_audits_account_for_every_priced_line(spark, tangled_stage):
     events = Stage(spark, tangled_stage).events().count()
     uncosted = costing.uncosted_events(spark, tangled_stage).count()
