@@ -66,7 +66,7 @@ def repair_plan_history(plans: DataFrame) -> DataFrame:
     bundle. A longer row therefore resumes when one nested in it ends.
     """
     rank = F.expr("struct(-eff_us, upd_us is null, -upd_us, bundle_id) as winner")
-    pieces = overlay(plan_windows(plans, rank), ["sim"], winner=F.min)
+    pieces = overlay(plan_windows(plans, rank).drop("bundle_id"), ["sim"], winner=F.min)
     # Where two pieces of one bundle touch, the end of one cancels the start of the other.
     ends = F.expr("inline(array(struct(since as at, 1 as step), struct(until as at, -1 as step)))")
     changes = materialize(

@@ -83,7 +83,7 @@ def tangled_feeds(seed: int, with_nan: bool = False) -> dict[str, list[dict]]:
 
     def rows(count, **pools):
         made = [{name: draw() for name, draw in pools.items()} for _ in range(count)]
-        return made + rng.choices(made, k=count // 5)
+        return [*made, *rng.choices(made, k=count // 5), dict.fromkeys(pools)]
 
     ids = pool(None, -3, *range(1, 13), *range(95, 105), 7, 7, 7, 7, 7, 7)
     bundles = pool(None, 1, 2, 3, 10, 20)
