@@ -11,9 +11,8 @@ from simledger.sources.scratch import materialize
 # The share of the facts that is counted to find hot keys. It affects speed, never results.
 TRAFFIC_SAMPLE = 0.01
 
-# Repeated rows compress to almost nothing, so all but the tiniest tables are counted as well.
+# Repeated rows compress to almost nothing, so rows are counted as well as bytes.
 MAX_BROADCAST_ROWS = 2_000_000
-_TINY_BYTES = 512 * 1024
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -24,7 +23,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= limit and (size <= _TINY_BYTES or rows.count() <= MAX_BROADCAST_ROWS)
+    return size <= limit and rows.count() <= MAX_BROADCAST_ROWS
 
 
 def spread(
@@ -32,13 +31,22 @@ def spread(
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Prepare both sides of a join so that no task is overloaded, and give the keys to join on.
 
-    A small dimension is broadcast and the facts stay where they are. With a large one, the facts
-    of each hot key are salted over as many tasks as their share calls for, and only that key's
-    dimension rows are copied. Hot keys are sought in ``traffic``, by default the facts; give
-    their source instead when they are costly to compute.
+    A small dimension is broadcast and the facts stay where they are. A large one is salted.
     """
     if fits_broadcast(dimension):
         return facts, F.broadcast(dimension), list(keys)
+    return salt_hot_keys(facts, dimension, keys, traffic)
+
+
+def salt_hot_keys(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], traffic: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Add a salt to both sides of a shuffled join, and give the keys to join on.
+
+    The facts of each hot key go to as many tasks as their share calls for, and only that key's
+    dimension rows are copied. Hot keys are sought in ``traffic``, by default the facts; give
+    their source instead when they are costly to compute.
+    """
     hot = _hot_keys(facts if traffic is None else traffic, keys)
     # A retried task reads the same partition, so its rows get the same salt again.
     salt = F.spark_partition_id() % F.col("_salts")
