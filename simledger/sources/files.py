@@ -33,14 +33,24 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and authority, as other machines need it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    publish_bytes(spark, path, text.encode())
+
+
+def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file that appears whole or not at all. Raises if it is there already."""
     folder, _, name = path.rpartition("/")
     file_system, location = _locate(spark, path)
     _, draft = _locate(spark, f"{folder}/.{name}.{uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
