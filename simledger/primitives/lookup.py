@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from simledger.primitives.rows import all_of, shuffle_partitions
@@ -23,7 +23,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= limit and rows.count() <= MAX_BROADCAST_ROWS
+    return size <= limit and rows.coalesce(1).count() <= MAX_BROADCAST_ROWS
 
 
 def spread(
@@ -47,11 +47,12 @@ def salt_hot_keys(
     dimension rows are copied. Hot keys are sought in ``traffic``, by default the facts; give
     their source instead when they are costly to compute.
     """
-    hot = _hot_keys(facts if traffic is None else traffic, keys)
-    # A retried task reads the same partition, so its rows get the same salt again.
-    salt = F.spark_partition_id() % F.col("_salts")
+    hot = hot_keys(facts if traffic is None else traffic, keys)
+    if hot is None:
+        return facts, dimension, list(keys)
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    return _salted(facts, hot, salt), _salted(dimension, hot, every_salt), [*keys, "_salt"]
+    copies = _with_salts(dimension, hot).withColumn("_salt", every_salt)
+    return salted(facts, hot).drop("_salts"), copies.drop("_salts"), [*keys, "_salt"]
 
 
 def lookup(
@@ -87,17 +88,26 @@ def join_on(
     return left.join(right.withColumnsRenamed(other), condition, how).drop(*other.values())
 
 
-def _hot_keys(traffic: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that would overfill one shuffle partition, with the number of salts for each.
+def hot_keys(traffic: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys that would overfill one shuffle partition, if any, with the ``_salts`` of each.
 
     There can't be more of them than partitions, which is what bounds their broadcast.
     """
-    counts = materialize(traffic.select(*keys).sample(TRAFFIC_SAMPLE, 0).groupBy(*keys).count())
-    sampled = counts.agg(F.sum("count")).first()[0] or 1
-    salts = F.ceil(F.col("count") * shuffle_partitions(traffic) / sampled).cast("int")
-    return F.broadcast(counts.select(*keys, salts.alias("_salts")).where("_salts > 1"))
+    sample = traffic.select(*keys).sample(TRAFFIC_SAMPLE, 0).groupBy(*keys).count()
+    total = Observation()
+    counts = materialize(sample.observe(total, F.sum("count").alias("rows")))
+    share = F.col("count") / (total.get.get("rows") or 1)
+    salts = F.ceil(share * shuffle_partitions(traffic)).cast("int")
+    hot = counts.select(*keys, salts.alias("_salts")).where("_salts > 1")
+    return F.broadcast(hot) if hot.collect() else None
+
+
+def salted(rows: DataFrame, hot: DataFrame) -> DataFrame:
+    """Add each row's ``_salt``, one of the ``_salts`` that its key has."""
+    # A retried task reads the same partition, so its rows get the same salt again.
+    return _with_salts(rows, hot).withColumn("_salt", F.spark_partition_id() % F.col("_salts"))
 
 
-def _salted(rows: DataFrame, hot: DataFrame, salt: Column) -> DataFrame:
+def _with_salts(rows: DataFrame, hot: DataFrame) -> DataFrame:
     marked = join_on(rows, hot, hot.drop("_salts").columns, "left", nulls_match=True)
-    return marked.fillna({"_salts": 1}).withColumn("_salt", salt).drop("_salts")
+    return marked.withColumn("_salts", F.coalesce("_salts", F.lit(1)))
