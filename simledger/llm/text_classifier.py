@@ -32,6 +32,8 @@ _MIN_MARKER_SURPRISE = 2.0
 # The share of flawed documents that is assumed where examples are lacking.
 _ASSUMED_RATE = 0.05
 _RIDGE = 0.01
+# Shares are taken of a text this much longer, so that a very short one says little.
+_SMOOTHING_BYTES, _SMOOTHING_WORDS = 20, 10
 
 _KINDS = [ascii_lowercase, ascii_uppercase, digits, " ", "\n", ".,"]
 _OTHER_ASCII, _BEYOND_ASCII = len(_KINDS), len(_KINDS) + 1
@@ -100,7 +102,7 @@ def log_odds(models: dict[str, FlawModel], texts: pa.Array) -> dict[str, np.ndar
 class _Texts:
     """The features of some texts, each from 0 to about 1. The first is constant."""
 
-    WIDTH = 15
+    WIDTH = 16
 
     def __init__(self, texts: pa.Array):
         data, edges = arrays.flat_bytes(texts)
@@ -110,12 +112,13 @@ class _Texts:
         self._n_words = np.maximum(words.counts, 1)
 
         kinds = np.frombuffer(data.tobytes().translate(_KIND_OF_BYTE), np.uint8)
-        tallies = [np.bincount(kinds[a:b], minlength=8) for a, b in zip(edges, edges[1:])]
+        tallies = np.array([np.bincount(part, minlength=8) for part in np.split(kinds, edges[1:-1])])
         word_length = arrays.part_sums(words.lengths, words.offsets) / self._n_words
         self._shape = np.column_stack(
             [
                 np.ones(len(texts)),
-                np.array(tallies) / (self.n_bytes[:, None] + 20),
+                tallies / (self.n_bytes[:, None] + _SMOOTHING_BYTES),
+                np.minimum(tallies[:, _OTHER_ASCII] / (words.counts + _SMOOTHING_WORDS), 1),
                 np.log1p(word_length) / 4,
                 _repeated_share(words.hashes, words.offsets) ** 4,
                 _repeated_share(*words.shingles(3)),
