@@ -180,6 +180,18 @@ EVENTS = TableSpec(
 
 TABLES = (RATES, PLANS, INSTALLS, EVENTS)
 
+# A feed that is read but not loaded: the value of a currency in euros on a day.
+QUOTES = TableSpec(
+    "exchange_rates",
+    (
+        Field("curr_cd", Kind.TEXT),
+        Field("quote_dttm", Kind.DATE),
+        Field("eur_per_unit", Kind.REAL),
+        Field("upd_dttm", Kind.TIMESTAMP),
+    ),
+    primary_key="curr_cd",
+)
+
 # The further column by which the fact table is divided when it is stored for lookups.
 EVENT_DATE = "event_date"
 

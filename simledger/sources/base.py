@@ -1,7 +1,9 @@
 """What a stage and a warehouse have in common: the four tables, conformed."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from datetime import date, datetime, time
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +24,14 @@ class Source(ABC):
     def events_between(self, first: datetime, last: datetime) -> DataFrame:
         """The events of a time range, both ends included. Data outside it is skipped unread."""
 
+    @abstractmethod
+    def event_parts(self) -> dict[str, Any]:
+        """The parts that the events are stored in, by names that change whenever a part does."""
+
+    @abstractmethod
+    def events_in(self, parts: Sequence[Any]) -> DataFrame:
+        """The events of some of the ``event_parts``."""
+
     def events_on(self, first: date, last: date) -> DataFrame:
         """The events of the UTC dates from ``first`` through ``last``."""
         return self.events_between(

@@ -24,6 +24,22 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def move(spark: SparkSession, path: str, destination: str) -> None:
+    file_system, location = _locate(spark, path)
+    _, target = _locate(spark, destination)
+    file_system.mkdirs(target.getParent())
+    if not file_system.rename(location, target):
+        raise OSError(f"can't move {path} to {destination}")
+
+
+def parquet_layout(spark: SparkSession, path: str) -> str:
+    """The names and types of a Parquet file's fields, as its footer gives them."""
+    _, location = _locate(spark, path)
+    reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), location)
+    return footer.getFileMetaData().getSchema().getFields().toString()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)

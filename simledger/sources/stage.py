@@ -1,15 +1,15 @@
 """The stage: a folder in which each feed is a Parquet file, or a folder of them."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from simledger.functions import clock
-from simledger.model import EVENTS, PLANS, RATES, TABLES, TableSpec
+from simledger.model import EVENTS, PLANS, QUOTES, RATES, TABLES, TableSpec
 from simledger.primitives.concurrency import for_each
-from simledger.sources import files
+from simledger.sources import deliveries, files
 from simledger.sources.base import Source
 from simledger.sources.conform import conform, raw_between, select_fields
 
@@ -18,6 +18,7 @@ EXPECTED_FILES = tuple(f"{spec.name}.parquet" for spec in TABLES)
 # Feeds that only some jobs read.
 PLAN_UPDATES = "sim_card_plan_updates"
 REVISED_RATES = "rate_card_revision"
+NEXT_EVENTS = "usage_events_next"
 TEXT_EVENTS = "usage_events_text"
 
 
@@ -29,7 +30,7 @@ class Stage(Source):
 
     def raw(self, feed: str) -> DataFrame:
         """A feed as delivered, with the schema of its files."""
-        return self.spark.read.parquet(files.literal_path(self.path(feed)))
+        return deliveries.read_raw(self.spark, self.path(feed))
 
     def raw_tables(self) -> dict[str, DataFrame]:
         names = [spec.name for spec in TABLES]
@@ -41,6 +42,15 @@ class Stage(Source):
     def events_between(self, first: datetime, last: datetime) -> DataFrame:
         return conform(raw_between(self.raw(EVENTS.name), "evt_dttm", first, last), EVENTS)
 
+    def event_parts(self) -> dict[str, deliveries.DeliveredFile]:
+        return {f.version: f for f in deliveries.list_files(self.spark, self.path(EVENTS.name))}
+
+    def events_in(self, parts: Sequence[deliveries.DeliveredFile]) -> DataFrame:
+        return deliveries.read_conformed(self.spark, parts, EVENTS)
+
+    def quotes(self) -> DataFrame:
+        return self.conformed(QUOTES)
+
     def plan_updates(self) -> DataFrame:
         return conform(self.raw(PLAN_UPDATES), PLANS)
 

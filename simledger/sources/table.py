@@ -9,6 +9,10 @@ that names the table's current folders:
 
 A stop at any moment therefore leaves the old table or the new one, and a job's bookkeeping (files
 loaded, last batch) changes together with its rows. A table has one writer at a time.
+
+Folders that a write has replaced are then set aside under ``_replaced``, where Parquet readers
+don't look. Any of them can so read the table's folder, except that of an upserted table, in which
+they also see the earlier rows of a key.
 """
 
 import json
@@ -16,13 +20,14 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from simledger.sources import files
 
 _WRITE = "write"
+_REPLACED = "_replaced"
 
 # An upsert rewrites the table instead of adding a folder once it has this many.
 MAX_UPSERT_FOLDERS = 16
@@ -49,7 +54,7 @@ class Table:
     """One stored table.
 
     Further keyword arguments of the writing methods are kept as the table's properties. One that
-    is an aggregate, such as ``F.count("*")``, is measured on the files just written.
+    is an aggregate, such as ``F.count("*")``, is measured on the rows written.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -85,11 +90,13 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Folders left by earlier or failed writes. Removing them is up to a retention policy."""
         used = {folder.partition("/")[0] for folder in self.current().folders}
-        names = files.list_names(self.spark, self.path)
-        return [f"{self.path}/{n}" for n in names if n.startswith(_WRITE) and n not in used]
+        names = set(files.list_names(self.spark, self.path)) - used
+        return [f"{self.path}/{n}" for n in sorted(names) if n.startswith((_WRITE, _REPLACED))]
 
-    def read(self) -> DataFrame:
-        return self._read(self.current())
+    def read(self, folders: Sequence[str] | None = None) -> DataFrame:
+        """The rows, or those of some of the current folders. Use them before they are replaced."""
+        version = self.current()
+        return self._read(version if folders is None else replace(version, folders=folders))
 
     def create(self, schema: T.StructType, **properties) -> None:
         """Create the table, or replace it, with no rows."""
@@ -103,6 +110,7 @@ class Table:
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         rows_per_file: int = 0,
+        inputs: Sequence[str] = (),
         **properties,
     ) -> None:
         """Create the table, or replace it, with ``rows``, which may be read from the table."""
@@ -110,7 +118,7 @@ class Table:
         empty = Version(
             number, partition_by=partition_by, rows_per_file=rows_per_file, replaced_in=number + 1
         )
-        self._publish(self._write(empty, rows, properties))
+        self._publish(self._write(empty, rows, properties, inputs))
 
     def append(self, rows: DataFrame, inputs: Sequence[str] = (), **properties) -> None:
         """Add rows, creating the table if need be."""
@@ -172,14 +180,21 @@ class Table:
             raise ValueError(f"{self.path} holds {schema.simpleString()}, not {rows.dtypes}")
         number = base.number + 1
         folder = f"{_WRITE}={number:08d}-{uuid4().hex[:8]}"
-        writer = rows.select(*schema.names).write.partitionBy(*base.partition_by)
+        measures = [v.alias(k) for k, v in properties.items() if isinstance(v, Column)]
+        # Spark would sort observed rows anew for a partitioned write, so those are read back.
+        observation = Observation() if measures and not base.partition_by else None
+        rows = rows.select(*schema.names)
+        if observation:
+            rows = rows.observe(observation, *measures)
+        writer = rows.write.partitionBy(*base.partition_by)
         if base.rows_per_file:
             writer = writer.option("maxRecordsPerFile", base.rows_per_file)
         writer.parquet(f"{self.path}/{folder}")
 
         written = replace(base, number=number, schema=schema.jsonValue(), folders=[folder])
-        if measures := [v.alias(k) for k, v in properties.items() if isinstance(v, Column)]:
-            properties = properties | self._read(written).agg(*measures).first().asDict()
+        if measures:
+            measured = observation and observation.get
+            properties = properties | (measured or self._read(written).agg(*measures).first().asDict())
         return replace(
             written,
             folders=[*base.folders, folder],
@@ -196,3 +211,16 @@ class Table:
     def _publish(self, version: Version) -> None:
         record = json.dumps(asdict(version))
         files.publish_text(self.spark, self._version_path(version.number), record)
+        self._set_aside("", version)
+
+    def _set_aside(self, parent: str, version: Version) -> None:
+        """Hide the data folders below ``parent`` that hold none of the version's rows."""
+        whole = set(version.folders)
+        partly = {folder.partition("/")[0] for folder in whole} - whole
+        for name in files.list_names(self.spark, f"{self.path}/{parent}"):
+            folder = parent + name
+            if folder in partly:
+                self._set_aside(f"{folder}/", version)
+            elif folder.startswith(f"{_WRITE}=") and "=" in name and folder not in whole:
+                hidden = f"{self.path}/{_REPLACED}/{version.number:08d}/{folder}"
+                files.move(self.spark, f"{self.path}/{folder}", hidden)

@@ -46,6 +46,12 @@ class Warehouse(Source):
             events = events.where(F.col(EVENT_DATE).between(*map(F.to_date, bounds)))
         return with_twins(events.where(F.col("evt_dttm").between(*bounds)))
 
+    def event_parts(self) -> dict[str, str]:
+        return {folder: folder for folder in self.table(EVENTS.name).current().folders}
+
+    def events_in(self, parts: Sequence[str]) -> DataFrame:
+        return with_twins(self.table(EVENTS.name).read(parts))
+
     def save_model(self, name: str, model: PipelineModel) -> None:
         """Store a fitted model. It takes over from the last one only once it is complete."""
         folder = uuid4().hex

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from simledger.functions.clock import micros
-from simledger.model import EVENTS, INSTALLS, PLANS, RATES
+from simledger.model import EVENTS, INSTALLS, PLANS, QUOTES, RATES
 
 SECOND = 10**9
 HOUR = 3600 * SECOND
@@ -22,6 +22,8 @@ FEEDS = {
     "sim_card_plan_updates": to_arrow_schema(PLANS.raw_schema),
     "rate_card": to_arrow_schema(RATES.raw_schema),
     "rate_card_revision": to_arrow_schema(RATES.raw_schema),
+    "usage_events_next": to_arrow_schema(EVENTS.raw_schema),
+    "exchange_rates": to_arrow_schema(QUOTES.raw_schema),
     "usage_events_text": pa.schema([(name, pa.string()) for name in EVENTS.delivered_columns]),
 }
 
@@ -55,7 +57,7 @@ def write_feed(path: Path, feed: str, rows: list[dict]) -> None:
 
 
 def write_stage(folder: Path, **rows: list[dict]) -> str:
-    """Write all seven feeds. Those that aren't given are empty."""
+    """Write all feeds. Those that aren't given are empty."""
     assert set(rows) <= set(FEEDS)
     for feed in FEEDS:
         write_feed(folder / f"{feed}.parquet", feed, rows.get(feed, []))
@@ -132,4 +134,12 @@ def tangled_feeds(seed: int, with_nan: bool = False) -> dict[str, list[dict]]:
             *usage_rows(200, text_ids, text_times, text_mb),
             {"src_nm": "flawless", "mb": "1"},
         ],
+        "usage_events_next": usage_rows(300, ids, moment, volumes),
+        "exchange_rates": rows(
+            60,
+            curr_cd=pool(None, "USD", "usd", " USD", "EUR"),
+            quote_dttm=moment,
+            eur_per_unit=pool(None, 0.0, -1.0, 0.5, 0.75, 2.0, float("inf"), float("nan")),
+            upd_dttm=pool(None, day(1), day(2)),
+        ),
     }

@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -117,3 +118,15 @@ def test_cluster_without_a_checkpoint_folder_is_refused():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(cluster)
+
+
+def test_any_parquet_reader_sees_each_current_row_once(spark, tmp_path):
+    table = Table(spark, f"{tmp_path}/things")
+    table.overwrite(pairs(spark, "(1, 'first'), (2, 'first')"), ["key"])
+    with stopped_before("things", 2):
+        table.overwrite(pairs(spark, "(1, 'lost')"), ["key"])
+    table.overwrite(pairs(spark, "(1, 'second'), (2, 'second')"), ["key"])
+    table.overwrite_partitions(pairs(spark, "(2, 'third')"), "key", [2])
+    assert sorted(pq.read_table(table.path)["value"].to_pylist()) == ["second", "third"]
+    assert spark.read.parquet(table.path).count() == 2
+    assert table.unused_folders() == [f"{table.path}/_replaced"]
