@@ -24,7 +24,7 @@ from simledger.operators.validity import (
 )
 from simledger.primitives.intervals import WindowIndex, overlay
 from simledger.primitives.lookup import lookup
-from simledger.primitives.rows import counted, filled, stack
+from simledger.primitives.rows import counted, filled, repeat_rows, stack
 from simledger.sources.scratch import materialize
 
 # What identifies an event in the reports that list events.
@@ -81,9 +81,7 @@ def join_plan_at_time(events: DataFrame, installs: DataFrame, plans: DataFrame)
     """Each event once for every installation and plan that it reaches: ``sim``, ``bundle_id``."""
     planned = counted(closed_plan_windows(plans), "paths")
     windows = sums_by_profile(ever_installed(installs), planned, events, ["paths"])
-    matches = _join_windows(events, windows)
-    each_path = F.explode(F.array_repeat(F.lit(0), F.col("paths").cast("int")))
-    return matches.withColumn("paths", each_path).drop("paths")
+    return repeat_rows(_join_windows(events, windows), "paths", shuffle=False)
 
 
 def join_rate(planned: DataFrame, rates: DataFrame) -> DataFrame:

@@ -158,7 +158,7 @@ def sim_swap_lineage(installs: DataFrame) -> DataFrame:
         moves, "profile", ["start_us"], previous=Scan(F.max, F.struct("start_us", "sim"))
     ).selectExpr("profile", "start_us", "previous.sim as predecessor")
     debuts = pick_first(dated, ["sim"], lowest=["start_us", "profile"])
-    sims = materialize(debuts.join(came_from, ["profile", "start_us"]))
+    sims = materialize(lookup(debuts, materialize(came_from), ["profile", "start_us"]))
     links = sims.where(filled("predecessor")).selectExpr("sim as node", "predecessor as parent")
     roots = find_roots(links).withColumnRenamed("node", "sim")
     traced = sims.join(roots, "sim", "left").selectExpr(

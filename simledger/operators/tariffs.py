@@ -15,28 +15,37 @@ An event joins one stretch and takes the fitting offer that no better fitting of
 are never regrouped to find their winner, and only the join to the timeline is a large one.
 """
 
+from itertools import compress
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from simledger.functions.usage import folded_tech
 from simledger.operators.rating import with_cost
 from simledger.operators.validity import install_windows, plan_windows, plans_by_profile, rate_terms
-from simledger.primitives.intervals import WindowIndex, overlay
-from simledger.primitives.lookup import join_on, spread
+from simledger.primitives.intervals import WindowIndex, large_keys, overlay
+from simledger.primitives.lookup import join_on, lookup, spread
 from simledger.primitives.rows import all_of, filled, prefixed, stack
 from simledger.sources.scratch import materialize
 
+# An event tries up to so many offers of its menu one by one. Beyond, it looks them up by code.
+MAX_SCANNED_OFFERS = 64
+
 _PRICE = ("position", "bundle_id", "prio_nbr", "rt_amt", "curr_cd")
 
 
+def _windows(installs: DataFrame, plans: DataFrame) -> tuple[DataFrame, DataFrame]:
+    placed = install_windows(installs.where(filled("sim")), "start_us")
+    return placed.distinct(), plan_windows(plans, "eff_us").distinct()
+
+
 def profile_timeline(installs: DataFrame, plans: DataFrame, events: DataFrame | None) -> DataFrame:
     """Per ``pid`` and stretch in which it is installed: the ``menu``, and each bundle's ``sims``.
 
     A menu is written like '1020,1010', and is empty while none of the profile's SIMs has a plan.
     It names a bundle once, so the number of bundles bounds its length.
     """
-    placed = install_windows(installs.where(filled("sim")), "start_us").distinct()
-    versions = plan_windows(plans, "eff_us").distinct()
+    placed, versions = _windows(installs, plans)
     planned = plans_by_profile(placed, versions, events, eff_us=F.max)
     claim = F.expr("struct(-eff_us, -start_us, bundle_id, sim) as claim")
     windows = stack(
@@ -93,17 +102,23 @@ def contenders(offers: DataFrame) -> DataFrame:
     return materialize(offers.withColumn("best", best).where(can_win).drop("best"))
 
 
+def _event_codes() -> dict[str, Column]:
+    return {"for_cc1": F.col("cc1"), "for_cc2": F.col("cc2"), "for_tech": folded_tech()}
+
+
 def offer_fits(prefix: str = "") -> Column:
     """Whether the offer, whose columns carry ``prefix``, is valid for the event and its codes."""
-    codes = {"for_cc1": F.col("cc1"), "for_cc2": F.col("cc2"), "for_tech": folded_tech()}
     valid = F.expr(f"{prefix}valid_since <= evt_us and evt_us < {prefix}valid_until")
     return valid & all_of(
-        F.isnull(prefix + name) | (F.col(prefix + name) == own) for name, own in codes.items()
+        F.isnull(prefix + name) | (F.col(prefix + name) == own)
+        for name, own in _event_codes().items()
     )
 
 
 def best_offer(covered: DataFrame, offers: DataFrame, how: str = "inner") -> DataFrame:
     """Add the winning offer's price to events that have their ``menu``; ``how`` may be left."""
+    if not offers.where(F.col("rank") > MAX_SCANNED_OFFERS).isEmpty():
+        return _best_by_codes(covered, offers, how)
     events, offers, keys = spread(covered, offers, ["menu"])
     candidates = join_on(events, offers, keys, how, where=offer_fits())
     beaten = (F.col("rival_rank") < F.col("rank")) & offer_fits("rival_")
@@ -111,11 +126,40 @@ def best_offer(covered: DataFrame, offers: DataFrame, how: str = "inner") -> Dat
     return winners.select(*covered.columns, *_PRICE)
 
 
+def _best_by_codes(covered: DataFrame, offers: DataFrame, how: str) -> DataFrame:
+    """``best_offer`` at a cost that doesn't depend on how many offers a menu has.
+
+    Rates leave codes open in at most eight patterns. An event looks up one offer for each pattern
+    in use, under its menu and its own codes, and takes the best of those.
+    """
+    codes = _event_codes()
+    windows = offers.select(
+        F.to_json(F.struct("menu", *codes)).alias("terms"),
+        F.col("valid_since").alias("since"),
+        F.col("valid_until").alias("until"),
+        F.struct("rank", *_PRICE).alias("offer"),
+    )
+    index = WindowIndex(materialize(overlay(windows, ["terms"], offer=F.min)), ["terms"])
+    events = covered.select(
+        F.struct("*").alias("event"),
+        "menu",
+        "evt_us",
+        *(own.alias(name) for name, own in codes.items()),
+        F.lit(None).cast(windows.schema["offer"].dataType).alias("best"),
+    )
+    for pattern in offers.select(*map(F.isnotnull, codes)).distinct().collect():
+        asking = events.withColumn("terms", F.to_json(F.struct("menu", *compress(codes, pattern))))
+        offered = index.join(asking, "evt_us", "left")
+        events = offered.withColumn("best", F.least("best", "offer")).select(*events.columns)
+    priced = events if how == "left" else events.where(filled("best"))
+    return priced.select("event.*", *(f"best.{name}" for name in _PRICE))
+
+
 class Tariffs:
-    """Timeline and offers, built once and ready to price any number of batches of events.
+    """Timeline and offers for some known events.
 
-    If all that will be priced is among some known ``events``, give those: they show which profiles
-    are hot, and which parts of a crowded SIM's timeline are needed at all.
+    Only events among the given ``events`` may be priced: they show which profiles are hot, and a
+    crowded SIM's timeline is built for their instants alone. For others use ``OpenTariffs``.
     """
 
     def __init__(
@@ -123,7 +167,7 @@ class Tariffs:
         installs: DataFrame,
         plans: DataFrame,
         rates: DataFrame,
-        events: DataFrame | None = None,
+        events: DataFrame | None,
         lowest_priority_wins: bool = True,
     ):
         self.timeline = materialize(profile_timeline(installs, plans, events))
@@ -156,3 +200,32 @@ class Tariffs:
     def _price(self, covered: DataFrame, how: str) -> DataFrame:
         priced = with_cost(best_offer(covered, self.offers, how))
         return priced.withColumn("sim", F.get("sims", "position"))
+
+
+class OpenTariffs:
+    """Prices batches of events that aren't known beforehand.
+
+    The timeline is built once, but for the profiles that were ever on a crowded SIM. Theirs would
+    pair all those profiles with all its plans, so it is built for each batch's own events.
+    """
+
+    def __init__(self, installs: DataFrame, plans: DataFrame, rates: DataFrame):
+        crowded = materialize(large_keys(*_windows(installs, plans), ["sim"]).where("crowded"))
+        self._crowd = None
+        if not crowded.isEmpty():
+            on_crowded = lookup(installs, crowded, ["sim"], "semi")
+            self._crowd = materialize(on_crowded.select("profile").distinct())
+            theirs = materialize(lookup(installs, self._crowd, ["profile"], "semi"))
+            sims = materialize(theirs.selectExpr("sim as asset_id").distinct())
+            self._tables = theirs, materialize(lookup(plans, sims, ["asset_id"], "semi")), rates
+            installs = lookup(installs, self._crowd, ["profile"], "anti")
+        self._standing = Tariffs(installs, plans, rates, None)
+
+    def account_for(self, events: DataFrame) -> DataFrame:
+        """As ``Tariffs.account_for``."""
+        if self._crowd is None:
+            return self._standing.account_for(events)
+        ordinary = lookup(events, self._crowd.toDF("pid"), ["pid"], "anti")
+        of_crowd = materialize(lookup(events, self._crowd.toDF("pid"), ["pid"], "semi"))
+        own = Tariffs(*self._tables, of_crowd)
+        return stack([self._standing.account_for(ordinary), own.account_for(of_crowd)])

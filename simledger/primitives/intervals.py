@@ -6,6 +6,7 @@ key with a long history would make that plan quadratic, so such a history is cut
 and the slice becomes part of the join key.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,10 +14,13 @@ from pyspark.sql import functions as F
 
 from simledger.functions.clock import FOREVER
 from simledger.primitives.lookup import join_on, lookup
-from simledger.primitives.rows import stack
-from simledger.primitives.slices import Slices, long_histories
+from simledger.primitives.rows import filled, stack
+from simledger.primitives.slices import Slices, history_limit
 from simledger.sources.scratch import materialize
 
+# A key is joined plainly while its pairs are at most so many times a long history's rows.
+_PAIRS_PER_HISTORY_ROW = 4
+
 
 def as_windows(rows: DataFrame, since: Column, until: Column, *columns: Column | str) -> DataFrame:
     """Select ``columns`` with a window. A null end is open; rows that cover no time are dropped."""
@@ -56,6 +60,40 @@ class WindowIndex:
         return joined.drop("_slice")
 
 
+def large_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with too many pairs of rows for a plain join, and whether each is ``crowded``.
+
+    A key is crowded if even its shorter side would multiply the other by more than the square root
+    of the longest plain history, which is 16 by default.
+    """
+    sides = stack([left.select(*keys, F.lit(True).alias("_is_left")), right.select(*keys)])
+    n_left, n_right = F.count("_is_left"), F.count("*") - F.count("_is_left")
+    limit = history_limit(left)
+    return (
+        sides.where(filled(*keys))
+        .groupBy(*keys)
+        .agg(n_left.alias("_n_left"), n_right.alias("_n_right"))
+        .where(F.col("_n_left").cast("double") * F.col("_n_right") > _PAIRS_PER_HISTORY_ROW * limit)
+        .withColumn("crowded", F.least("_n_left", "_n_right") > math.sqrt(limit))
+    )
+
+
+def _in_cells(
+    rows: DataFrame, large: DataFrame, keys: Sequence[str], own_count: str, other_count: str
+) -> DataFrame:
+    """The rows of uncrowded keys: a long side's in one ``_cell`` each, the short side's in all."""
+    own, other = (
+        F.coalesce(F.ceil(F.col(count) / history_limit(rows)), F.lit(1))
+        for count in (own_count, other_count)
+    )
+    first = F.pmod(F.xxhash64(*rows.columns), own)
+    return (
+        lookup(rows, large, keys, "left")
+        .where("crowded is not true")
+        .select(*rows.columns, F.explode(F.sequence(first, first + other - 1)).alias("_cell"))
+    )
+
+
 def intersect(
     left: DataFrame,
     right: DataFrame,
@@ -64,25 +102,28 @@ def intersect(
 ) -> DataFrame:
     """Every left and right window of one key that share time, with the time that they share.
 
-    A plain join is linear work unless a key's history is long on both sides. The windows of such
-    crowded keys are joined apart, after ``shrink`` has had its chance to make them overlap less.
+    Most keys have few pairs and get a plain join. A key with many windows on just one side is
+    spread over cells, each with a copy of the short side. The windows of a crowded key are joined
+    by time instead, after ``shrink`` has had its chance to make them overlap less.
     """
     other = {"since": "_other_since", "until": "_other_until"}
     overlap = F.expr("since < _other_until and _other_since < until")
-    long_left = long_histories(left, keys)
-    crowded = long_left.join(long_histories(right, keys), list(keys), "semi")
-    parts = []
-    if not long_left.isEmpty() and not crowded.isEmpty():
-        crowded = materialize(crowded.select(*keys))
-        a, b = (materialize(lookup(side, crowded, keys, "semi")) for side in (left, right))
-        if shrink:
-            a, b = map(materialize, shrink(a, b))
-        # Two windows overlap exactly when one of them starts inside the other.
-        b_starts = WindowIndex(a, keys).join(b.withColumnsRenamed(other), "_other_since")
-        a_starts = WindowIndex(b, keys).join(a.withColumnsRenamed(other), "_other_since")
-        parts = [b_starts, a_starts.where("since < _other_since")]
-        left = lookup(left, crowded, keys, "anti")
-    pairs = stack([*parts, join_on(left, right.withColumnsRenamed(other), keys, where=overlap)])
+    large, parts = large_keys(left, right, keys), []
+    if not large.isEmpty():
+        large = materialize(large)
+        if not (crowded := large.where("crowded").select(*keys)).isEmpty():
+            a, b = (materialize(lookup(side, crowded, keys, "semi")) for side in (left, right))
+            if shrink:
+                a, b = map(materialize, shrink(a, b))
+            # Two windows overlap exactly when one of them starts inside the other.
+            b_starts = WindowIndex(a, keys).join(b.withColumnsRenamed(other), "_other_since")
+            a_starts = WindowIndex(b, keys).join(a.withColumnsRenamed(other), "_other_since")
+            parts = [b_starts, a_starts.where("since < _other_since")]
+        left = _in_cells(left, large, keys, "_n_left", "_n_right")
+        right = _in_cells(right, large, keys, "_n_right", "_n_left")
+        keys = [*keys, "_cell"]
+    plain = join_on(left, right.withColumnsRenamed(other), keys, where=overlap)
+    pairs = stack([*parts, plain.drop("_cell")])
     return pairs.withColumns(
         {"since": F.greatest("since", "_other_since"), "until": F.least("until", "_other_until")}
     ).drop(*other.values())

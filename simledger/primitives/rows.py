@@ -55,17 +55,16 @@ def counted(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(name))
 
 
-def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
+def repeat_rows(rows: DataFrame, copies: str, shuffle: bool = True) -> DataFrame:
     """Give each row as often as its ``copies`` column says, and drop that column.
 
-    A large count is cut into chunks that different tasks expand.
+    A large count is cut into chunks, which different tasks expand if ``shuffle`` is set.
     """
     count = F.col(copies)
     starts = F.sequence(F.lit(0).cast("long"), count - 1, F.lit(COPIES_PER_CHUNK).cast("long"))
     chunks = rows.where(count > 0).withColumn("_start", F.explode(starts))
+    if shuffle:
+        chunks = chunks.repartition(shuffle_partitions(rows), *chunks.columns)
     size = F.least(count - F.col("_start"), F.lit(COPIES_PER_CHUNK)).cast("int")
-    return (
-        chunks.repartition(shuffle_partitions(rows), *chunks.columns)
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), size)))
-        .drop(copies, "_start", "_copy")
-    )
+    repeated = chunks.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), size)))
+    return repeated.drop(copies, "_start", "_copy")

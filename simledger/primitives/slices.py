@@ -22,10 +22,13 @@ _THIN_SLICE_ROWS = 16
 _MAX_THIN_SLICES = 16_384
 
 
+def history_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(LONG_HISTORY_SETTING, str(LONG_HISTORY_ROWS)))
+
+
 def long_histories(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that have too many rows to be handled whole, with their ``count``."""
-    limit = int(rows.sparkSession.conf.get(LONG_HISTORY_SETTING, str(LONG_HISTORY_ROWS)))
-    return rows.groupBy(*keys).count().where(F.col("count") > limit)
+    return rows.groupBy(*keys).count().where(F.col("count") > history_limit(rows))
 
 
 class Slices:
