@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from simledger.functions.usage import usage_totals
 from simledger.model import EVENTS, INSTALLS, PLANS
-from simledger.operators.tariffs import Tariffs
+from simledger.operators.tariffs import OpenTariffs
 from simledger.sources.stage import PLAN_UPDATES, Stage
 from simledger.sources.warehouse import Warehouse
 from simledger.streaming import events, totals
@@ -67,7 +67,7 @@ def stream_rated_cost(
 ) -> DataFrame:
     """Price usage as it arrives, and keep running revenue per date, bundle and currency."""
     stage, warehouse = Stage(spark, stage_dir), Warehouse(spark, target)
-    tariffs = Tariffs(stage.installs(), stage.plans(), stage.rates())
+    tariffs = OpenTariffs(stage.installs(), stage.plans(), stage.rates())
     usage = replay(stage, warehouse, EVENTS, batches)
     drain(spark, totals.revenue(usage, tariffs, warehouse))
     return warehouse.table(totals.REVENUE).read()

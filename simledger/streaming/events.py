@@ -14,14 +14,16 @@ from simledger.operators.duplicates import COPY_ORDER, DUPLICATE_KEY
 from simledger.primitives.lookup import lookup
 from simledger.primitives.rows import filled, stack
 from simledger.sources.conform import with_timestamps
+from simledger.sources.scratch import materialize
 from simledger.sources.table import Table
 from simledger.sources.warehouse import Warehouse
 from simledger.streaming.sinks import awaits, batch_writer, table_writer
 
 FIRST_COPIES = "first_usage_copies"
 KNOWN_PROFILES = "known_profiles"
+AWAITED_PROFILES = "awaited_profiles"
 RELEASED = "released_usage"
-HELD = "usage_awaiting_profile"
+HELD = "usage_held_for_profile"
 ANONYMOUS = "usage_without_profile"
 
 
@@ -66,31 +68,43 @@ def match_profiles(
 ) -> DataStreamWriter:
     """Release each event once an installation of its profile has arrived, and hold it until then.
 
-    Events without a profile can never be released, so they are kept apart and never read again.
+    Every table is only appended to. Held events are read again only when a profile that they await
+    arrives, and then only those of the batches that had it. Events without a profile can never be
+    released, so they are kept apart.
     """
-    known, released, held, anonymous = map(
-        warehouse.table, (KNOWN_PROFILES, RELEASED, HELD, ANONYMOUS)
+    known, awaited, released, held, anonymous = map(
+        warehouse.table, (KNOWN_PROFILES, AWAITED_PROFILES, RELEASED, HELD, ANONYMOUS)
     )
 
-    def learn(profiles: DataFrame, batch_id: int) -> DataFrame:
-        if awaits(known, batch_id):
-            new = profiles.join(known.read(), "pid", "anti") if known.exists() else profiles
-            known.append(new, batch_id=batch_id)
-        return known.read()
+    def freed_by(new: DataFrame) -> list[DataFrame]:
+        if not awaited.exists():
+            return []
+        due = awaited.read().join(new, "pid", "semi").select("held_in").distinct().collect()
+        of_those_batches = held.read().where(F.col("held_in").isin([row.held_in for row in due]))
+        return [lookup(of_those_batches.drop("held_in"), new, ["pid"], "semi")] if due else []
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        profiles = learn(batch.where("installed").select("pid").distinct(), batch_id)
+        # The known profiles change last: until then a repeated batch finds the same ones new.
+        if not awaits(known, batch_id):
+            return
+        arrived = batch.where("installed").select("pid").distinct()
+        before = known.read() if known.exists() else arrived.limit(0)
+        new = materialize(arrived.join(before, "pid", "anti"))
+        profiles = before.union(new)
         usage = batch.where(F.isnull("installed")).drop("installed")
+        named = usage.where(filled("pid"))
         if awaits(anonymous, batch_id):
             anonymous.append(usage.where(F.isnull("pid")), batch_id=batch_id)
-        pending = usage.where(filled("pid"))
-        if held.exists():
-            pending = pending.unionByName(held.read())
-        # The held table changes last: until then a repeated batch finds the same events in it.
         if awaits(released, batch_id):
-            released.append(lookup(pending, profiles, ["pid"], "semi"), batch_id=batch_id)
+            at_once = lookup(named, profiles, ["pid"], "semi")
+            released.append(stack([at_once, *freed_by(new)]), batch_id=batch_id)
         if awaits(held, batch_id):
-            held.overwrite(lookup(pending, profiles, ["pid"], "anti"), batch_id=batch_id)
+            unknown = lookup(named, profiles, ["pid"], "anti")
+            held.append(unknown.withColumn("held_in", F.lit(batch_id)), batch_id=batch_id)
+        if awaits(awaited, batch_id):
+            just_held = held.read(held.current().folders[-1:])
+            awaited.append(just_held.select("pid", "held_in").distinct(), batch_id=batch_id)
+        known.append(new, batch_id=batch_id)
 
     arrivals = installs.where(filled("profile")).selectExpr("profile as pid", "true as installed")
     both = stack([events.select(*EVENTS.delivered_columns), arrivals])
@@ -99,4 +113,5 @@ def match_profiles(
 
 def waiting_events(warehouse: Warehouse) -> DataFrame:
     """The events that ``match_profiles`` hasn't released."""
-    return warehouse.table(HELD).read().unionByName(warehouse.table(ANONYMOUS).read())
+    held, known, anonymous = (warehouse.table(n).read() for n in (HELD, KNOWN_PROFILES, ANONYMOUS))
+    return lookup(held.drop("held_in"), known, ["pid"], "anti").unionByName(anonymous)

@@ -3,11 +3,13 @@
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from simledger.model import TableSpec
-from simledger.sources import files
+from simledger.sources import deliveries, files
 from simledger.sources.conform import conform, select_fields
 from simledger.sources.stage import Stage
+from simledger.sources.table import Table
 from simledger.sources.warehouse import Warehouse
 
 MAX_FILES_PER_BATCH = 10_000
@@ -17,8 +19,13 @@ MIN_ROWS_PER_FILE = 10_000
 def watch(
     spark: SparkSession, folder: str, spec: TableSpec, files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
-    """The raw Parquet files that land in a folder, as a conformed stream."""
-    reader = spark.readStream.schema(spec.raw_schema).option("maxFilesPerTrigger", files_per_batch)
+    """The raw Parquet files that land in a folder, as a conformed stream.
+
+    The declared schema is that of the files which are there at the start, or else the feed's usual
+    one. Files that disagree about it are refused, since their times would be misread.
+    """
+    reader = spark.readStream.schema(_declared_schema(spark, folder, spec))
+    reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # By default a file is ignored if its date is a week behind that of the newest one seen.
     reader = reader.option("maxFileAge", "36500d").option("recursiveFileLookup", True)
     return conform(reader.parquet(files.literal_path(folder)), spec)
@@ -27,17 +34,38 @@ def watch(
 def replay(
     stage: Stage, warehouse: Warehouse, spec: TableSpec, batches: int, feed: str | None = None
 ) -> DataFrame:
-    """A staged feed as a stream of at least ``batches`` batches, for a backfill.
+    """A staged feed as a stream, in ``batches`` batches if it has that many files.
 
-    A feed with enough files is read where it lies. One with fewer is cut into smaller files, once.
+    A folder is watched where it lies, so every run takes in the files that were added to it. A feed
+    that is one file can't grow or be watched, and is cut into several in the warehouse.
     """
     feed = feed or spec.name
-    raw = select_fields(stage.raw(feed), spec.raw_schema.names)
-    inbox = warehouse.table(f"inbox/{feed}")
-    if not inbox.exists() and len(raw.inputFiles()) < max(batches, 2):
-        inbox.overwrite(raw, rows_per_file=_rows_per_file(raw, batches))
-    folder, rows = (inbox.paths()[0], inbox.read()) if inbox.exists() else (stage.path(feed), raw)
-    return watch(stage.spark, folder, spec, _files_per_batch(len(rows.inputFiles()), batches))
+    folder, staged = stage.path(feed), deliveries.list_files(stage.spark, stage.path(feed))
+    if staged and not staged[0].name:
+        folder = _cut_up(staged[0], warehouse.table(f"inbox/{feed}"), spec, batches)
+        staged = deliveries.list_files(stage.spark, folder)
+    return watch(stage.spark, folder, spec, _files_per_batch(len(staged), batches))
+
+
+def _cut_up(file: deliveries.DeliveredFile, inbox: Table, spec: TableSpec, batches: int) -> str:
+    if not inbox.exists():
+        raw = select_fields(deliveries.read_raw(inbox.spark, file.path), spec.raw_schema.names)
+        inbox.overwrite(raw, rows_per_file=_rows_per_file(raw, batches), inputs=[file.version])
+    elif file.version not in inbox.inputs():
+        raise ValueError(
+            f"{file.path} is not the file that this target was streamed from; "
+            "to add deliveries, make the feed a folder of files and use a new target"
+        )
+    return inbox.paths()[0]
+
+
+def _declared_schema(spark: SparkSession, folder: str, spec: TableSpec) -> StructType:
+    groups = deliveries.by_layout(spark, deliveries.list_files(spark, folder))
+    raws = [select_fields(deliveries.read_raw(spark, g[0]), spec.raw_schema.names) for g in groups]
+    for paths, raw in zip(groups, raws):
+        if raw.dtypes != raws[0].dtypes:
+            raise ValueError(f"{paths[0]} has {raw.dtypes}, but {groups[0][0]} {raws[0].dtypes}")
+    return raws[0].schema if raws else spec.raw_schema
 
 
 def _rows_per_file(raw: DataFrame, batches: int) -> int:

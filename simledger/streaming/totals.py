@@ -14,7 +14,7 @@ from simledger.operators.billing import charge_totals
 from simledger.operators.daily import daily_totals
 from simledger.operators.duplicates import DUPLICATE_KEY
 from simledger.operators.plan_updates import newest_versions
-from simledger.operators.tariffs import Tariffs
+from simledger.operators.tariffs import OpenTariffs
 from simledger.primitives.lookup import join_on
 from simledger.primitives.rows import cached, filled
 from simledger.sources.table import Table
@@ -64,7 +64,7 @@ def _plus_stored(sums: DataFrame, table: Table, key: Sequence[str]) -> DataFrame
     return joined.withColumns(added).select(*sums.columns)
 
 
-def revenue(events: DataFrame, tariffs: Tariffs, warehouse: Warehouse) -> DataStreamWriter:
+def revenue(events: DataFrame, tariffs: OpenTariffs, warehouse: Warehouse) -> DataStreamWriter:
     """Charges per date, bundle and currency. Events without one go to a side table, with why."""
     totals, uncharged = warehouse.table(REVENUE), warehouse.table(UNCHARGED)
     key = ["event_date", "bundle_id", "curr_cd"]

@@ -35,7 +35,10 @@ def interrupted(spark, tangled_stage, warehouse):
         (streams.stream_tech_windows, [totals.TECH_WINDOWS]),
         (streams.stream_current_plan, [totals.CURRENT_PLANS]),
         (streams.stream_rated_cost, [totals.UNCHARGED, totals.REVENUE]),
-        (streams.stream_match_profiles, [events.ANONYMOUS, events.RELEASED, events.HELD]),
+        (
+            streams.stream_match_profiles,
+            [events.ANONYMOUS, events.RELEASED, events.HELD, events.KNOWN_PROFILES],
+        ),
     ],
 )
 def test_stops_do_not_change_the_result(interrupted, tangled_stage, job, tables):
