@@ -13,9 +13,9 @@ from simledger.functions import clock
 from simledger.functions.usage import usage_totals
 from simledger.model import EVENTS
 from simledger.operators.usage import heaviest_first
-from simledger.primitives.lookup import lookup
+from simledger.primitives.lookup import hot_keys, lookup, salted
 from simledger.primitives.ordering import label_bursts, number_rows, pick_first
-from simledger.primitives.rows import all_of, filled, repeat_rows
+from simledger.primitives.rows import filled
 from simledger.sources.conform import with_timestamps
 from simledger.sources.scratch import materialize
 
@@ -81,19 +81,24 @@ def first_copies(events: DataFrame, order: Sequence[str] = COPY_ORDER) -> DataFr
     return with_timestamps(kept, "evt_dttm", "ld_dttm")
 
 
-def removed_copies(events: DataFrame, kept: DataFrame) -> DataFrame:
-    """The events that ``first_copies`` left out, given its result ``kept``."""
-    originals = kept.where(F.col("duplicate_count") > 1).select(
-        *DUPLICATE_KEY, F.struct(*COPY_ORDER).alias("original")
-    )
-    is_original = all_of(F.col(name).eqNullSafe(F.col("original")[name]) for name in COPY_ORDER)
-    variants = (
-        lookup(events, materialize(originals), DUPLICATE_KEY, nulls_match=True)
-        .groupBy(*DUPLICATE_KEY, *COPY_ORDER)
-        .agg((F.count("*") - F.max(is_original).cast("long")).alias("excess"))
-    )
-    removed = with_timestamps(repeat_rows(variants, "excess"), "evt_dttm", "ld_dttm")
-    return removed.select(*EVENTS.delivered_columns)
+def sort_out_copies(events: DataFrame) -> DataFrame:
+    """Every event, and whether it is the ``kept`` copy of its record. Events are shuffled once.
+
+    The copies of a hot record are ranked in several tasks, and only their winners meet again.
+    """
+
+    def mark(rows: DataFrame, *group: str) -> DataFrame:
+        copies = Window.partitionBy(*group).orderBy(*map(F.asc_nulls_last, COPY_ORDER))
+        return rows.withColumn("kept", F.row_number().over(copies) == 1)
+
+    rows = events.select(*DUPLICATE_KEY, *COPY_ORDER)
+    if (hot := hot_keys(rows, DUPLICATE_KEY)) is None:
+        marked = materialize(mark(rows, *DUPLICATE_KEY))
+    else:
+        heats = materialize(mark(salted(rows, hot), *DUPLICATE_KEY, "_salt"))
+        in_final = F.col("kept") & (F.col("_salts") > 1)
+        marked = heats.where(~in_final).union(mark(heats.where(in_final), *DUPLICATE_KEY))
+    return with_timestamps(marked, "evt_dttm", "ld_dttm").select(*EVENTS.delivered_columns, "kept")
 
 
 def _disagree(field: str) -> Column:

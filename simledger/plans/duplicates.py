@@ -4,9 +4,8 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from simledger.model import EVENTS
 from simledger.operators import duplicates
-from simledger.sources.conform import with_twins
+from simledger.primitives.concurrency import for_each
 from simledger.sources.detect import open_source
 from simledger.sources.warehouse import Warehouse
 
@@ -35,10 +34,13 @@ def duplicate_sizes(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicate_events(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store the first-loaded copy of each record, and the other copies apart from it for audit."""
     events, warehouse = open_source(spark, folder).events(), Warehouse(spark, target)
-    first = duplicates.first_copies(events).select(*EVENTS.delivered_columns, "duplicate_count")
-    kept = warehouse.publish("unique_usage_events", first)
-    warehouse.publish("removed_usage_copies", duplicates.removed_copies(events, with_twins(kept)))
-    return kept.drop("duplicate_count")
+    copies = duplicates.sort_out_copies(events)
+    outputs = {"unique_usage_events": "kept", "removed_usage_copies": "not kept"}
+
+    def publish(name: str) -> DataFrame:
+        return warehouse.publish(name, copies.where(outputs[name]).drop("kept"))
+
+    return for_each(spark, publish, outputs)[0]
 
 
 def conflicting_duplicates(spark: SparkSession, folder: str) -> DataFrame:
