@@ -17,8 +17,6 @@ from simledger.functions import clock
 from simledger.models.training import training_set
 from simledger.primitives.rows import filled, stack
 
-TRAINING_MONTHS = 2
-
 _FEATURES = {
     "idle": "sqrt(idle_days)",
     "activity": "ln(active_days)",
@@ -65,8 +63,8 @@ def _with_features(months: DataFrame) -> DataFrame:
 
 
 def fit_silence(months: DataFrame, month: date) -> PipelineModel:
-    """Learn from the months before ``month``, whose labels look no further than its end."""
-    earlier = F.months_between(F.lit(month), "month").between(1, TRAINING_MONTHS)
+    """Learn from all months before ``month``, whose labels look no further than its end."""
+    earlier = F.col("month") < month
     history = months.where(earlier).selectExpr("*", "double(went_silent) as label", "1d as weight")
     assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
     rows = assembler.transform(_with_features(stack([history, months.sparkSession.sql(_PRIOR)])))

@@ -66,8 +66,11 @@ def heavy_sims(events: DataFrame, share: float) -> DataFrame:
     """The SIMs that sent at least ``share`` of all events that name a SIM.
 
     One pass with ``2 / share`` counters finds a superset of them. A second pass counts only those
-    candidates, which removes the false ones.
+    candidates, which removes the false ones. Spark allows 10,000 counters, so ``share`` must be
+    from 0.0002 to 1.
     """
+    if not 0.0002 <= share <= 1:
+        raise ValueError(f"share must be from 0.0002 to 1, not {share}")
     sims = events.where(filled("sid")).select("sid")
     total = sims.count()
     candidates = sims.freqItems(["sid"], share / 2).first()[0]

@@ -47,12 +47,20 @@ def segment_sims(
 
 
 def predict_silent_sims(
-    spark: SparkSession, folder: str, target: str | None = None, month: date = date(2024, 3, 1)
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    month: date = date(2024, 3, 1),
+    learn_from: date = date(2000, 1, 1),
 ) -> DataFrame:
-    """Predict which SIMs active in ``month`` use no data in the next, and show what they did."""
+    """Predict which SIMs active in ``month`` use no data in the next, and show what they did.
+
+    It learns from every earlier month since ``learn_from``. The default leaves out only the times
+    that were sent in a wrong unit, which land in 1970.
+    """
     warehouse, month = Warehouse(spark, target), month.replace(day=1)
     months = materialize(silence.sim_months(open_source(spark, folder).events()))
-    model = silence.fit_silence(months, month)
+    model = silence.fit_silence(months.where(F.col("month") >= learn_from), month)
     warehouse.save_model("silence_risk", model)
     scored = silence.score_silence(model, months.where(F.col("month") == month))
     _report(warehouse, "silence_risk_report", silence.silence_report(scored))
