@@ -1,19 +1,21 @@
 """Creating the typed tables and putting rows into them."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from simledger.model import EVENT_DATE, EVENTS, INSTALLS, PLANS, RATES, TableSpec
 from simledger.operators.loading import add_audit_columns, add_event_ids, incomplete_rows
+from simledger.operators.plan_history import VERSION_COLUMNS
+from simledger.operators.plan_updates import merge_versions
 from simledger.primitives.ordering import sort_evenly
 from simledger.primitives.rows import filled
-from simledger.sources import files
-from simledger.sources.conform import conform
+from simledger.sources.deliveries import DeliveredFile, list_files, read_conformed
+from simledger.sources.scratch import materialize
+from simledger.sources.stage import PLAN_UPDATES
 from simledger.sources.table import Table
 from simledger.sources.warehouse import Warehouse
 
@@ -123,21 +125,53 @@ def load_table(
     return table.read()
 
 
-def append_new_files(warehouse: Warehouse, folder: str, load_time: datetime | None = None) -> int:
-    """Append the usage files in a folder that the fact table hasn't had yet, and count them.
+def append_files(
+    warehouse: Warehouse, named: Mapping[str, DeliveredFile], load_time: datetime | None = None
+) -> int:
+    """Append the usage files whose names the fact table hasn't had yet, and count them.
 
-    The files' names are recorded in the same step as their rows, so a stop can't separate the two.
+    The names are recorded in the same step as the rows, so a stop can't separate the two.
     """
     table = warehouse.table(EVENTS.name)
-    landed = warehouse.spark.read.schema(EVENTS.raw_schema).parquet(files.literal_path(folder))
-    new = sorted(set(landed.inputFiles()) - table.inputs())
-    if new:
-        raw = warehouse.spark.read.parquet(*(files.literal_path(unquote(uri)) for uri in new))
-        append_rows(table, EVENTS, conform(raw, EVENTS), load_time, inputs=new)
-    log.info("%s: %d new files appended", folder, len(new))
+    if new := sorted(named.keys() - table.inputs()):
+        rows = read_conformed(warehouse.spark, [named[name] for name in new], EVENTS)
+        append_rows(table, EVENTS, rows, load_time, inputs=new)
+    log.info("%d new files; %d rows stored", len(new), table.properties().get("row_count", 0))
     return len(new)
 
 
+def append_new_files(warehouse: Warehouse, folder: str, load_time: datetime | None = None) -> int:
+    """``append_files`` for all that lie below a folder, named by their paths within it."""
+    landed = list_files(warehouse.spark, folder)
+    return append_files(warehouse, {file.name or file.path: file for file in landed}, load_time)
+
+
+def usable_plan_updates(
+    warehouse: Warehouse, updates: DataFrame, load_time: datetime | None = None
+) -> DataFrame:
+    """The rows of a delivery that name a version. The others go to its reject table."""
+    usable = set_aside(warehouse, PLAN_UPDATES, PLANS, updates, VERSION_COLUMNS)
+    return add_audit_columns(usable, load_time)
+
+
+def merge_plans(
+    warehouse: Warehouse, updates: DataFrame, load_time: datetime | None = None
+) -> DataFrame:
+    """Merge a delivery into the stored plan history, and return that with each row's ``action``.
+
+    A load lets rows without a start pass. They are no versions, so they join the history's rejects
+    here, once for each state of the table.
+    """
+    table, rejects = warehouse.table(PLANS.name), reject_table(warehouse, PLANS.name)
+    history, state = warehouse.plans(), f"version {table.current().number}"
+    if state not in rejects.inputs():
+        rejects.append(incomplete_rows(history, PLANS, VERSION_COLUMNS), inputs=[state])
+    usable = usable_plan_updates(warehouse, updates, load_time)
+    merged = materialize(merge_versions(history, usable))
+    replace_rows(table, PLANS, merged)
+    return merged
+
+
 def write_clustered(
     warehouse: Warehouse, spec: TableSpec, rows: DataFrame, load_time: datetime | None = None
 ) -> None:

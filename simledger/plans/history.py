@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from simledger import loader
 from simledger.model import PLANS
 from simledger.operators import plan_history, plan_updates
-from simledger.operators.loading import add_audit_columns, incomplete_rows
 from simledger.plans.defaults import LOAD_TIME, PERIOD_FIRST, PERIOD_LAST
 from simledger.primitives.lookup import lookup
 from simledger.primitives.rows import stack
 from simledger.sources.conform import with_twins
 from simledger.sources.detect import open_source
 from simledger.sources.scratch import materialize
-from simledger.sources.stage import PLAN_UPDATES, Stage
+from simledger.sources.stage import Stage
 from simledger.sources.warehouse import Warehouse
 
 
@@ -46,23 +45,9 @@ def daily_sims_by_bundle(
     return plan_history.daily_sims_by_bundle(open_source(spark, folder).plans(), first, last)
 
 
-def _history_and_updates(
-    stage: Stage, warehouse: Warehouse, load_time: datetime | None
-) -> tuple[DataFrame, DataFrame]:
-    """The usable rows of the stored history, loaded first if there is none, and of the delivery.
-
-    All other rows go to the two reject tables. A load lets rows without a start pass, so those
-    join the history's rejects here, once for each state of the table.
-    """
-    required = plan_history.VERSION_COLUMNS
-    table, rejects = warehouse.table(PLANS.name), loader.reject_table(warehouse, PLANS.name)
-    if not table.exists():
+def _load_missing_history(stage: Stage, warehouse: Warehouse, load_time: datetime | None) -> None:
+    if not warehouse.table(PLANS.name).exists():
         loader.load_table(warehouse, PLANS, stage.plans(), load_time)
-    history, state = warehouse.plans(), f"version {table.current().number}"
-    if state not in rejects.inputs():
-        rejects.append(incomplete_rows(history, PLANS, required), inputs=[state])
-    updates = loader.set_aside(warehouse, PLAN_UPDATES, PLANS, stage.plan_updates(), required)
-    return plan_updates.usable_versions(history), add_audit_columns(updates, load_time)
 
 
 def merge_plan_updates(
@@ -75,11 +60,9 @@ def merge_plan_updates(
 
     Returns the merged table, with the ``action`` that this delivery took on each version.
     """
-    warehouse = Warehouse(spark, target)
-    history, updates = _history_and_updates(Stage(spark, stage_dir), warehouse, load_time)
-    merged = materialize(plan_updates.merge_versions(history, updates))
-    loader.replace_rows(warehouse.table(PLANS.name), PLANS, merged)
-    return merged.drop("crtd_dttm")
+    stage, warehouse = Stage(spark, stage_dir), Warehouse(spark, target)
+    _load_missing_history(stage, warehouse, load_time)
+    return loader.merge_plans(warehouse, stage.plan_updates(), load_time).drop("crtd_dttm")
 
 
 def guard_plan_overlaps(
@@ -90,10 +73,13 @@ def guard_plan_overlaps(
 ) -> DataFrame:
     """Merge a delivery SIM by SIM, and quarantine all rows of a SIM if one would cause an overlap.
 
-    Returns the verdict on each SIM in the delivery.
+    The stored rows of all other SIMs stay as they are. Returns the verdict on each SIM in the
+    delivery.
     """
-    warehouse = Warehouse(spark, target)
-    history, updates = _history_and_updates(Stage(spark, stage_dir), warehouse, load_time)
+    stage, warehouse = Stage(spark, stage_dir), Warehouse(spark, target)
+    _load_missing_history(stage, warehouse, load_time)
+    history = warehouse.plans()
+    updates = loader.usable_plan_updates(warehouse, stage.plan_updates(), load_time)
 
     def of_sims(rows: DataFrame, sims: DataFrame, how: str = "semi") -> DataFrame:
         return lookup(rows, sims.select("asset_id"), ["asset_id"], how)
@@ -105,6 +91,7 @@ def guard_plan_overlaps(
     accepted = verdicts.where("accepted")
     refused_rows = of_sims(updates, accepted, "anti").select(*PLANS.delivered_columns)
     warehouse.publish("plan_update_quarantine", refused_rows)
-    guarded = stack([of_sims(history, accepted, "anti"), of_sims(merged, accepted)])
+    changed = of_sims(stack([merged, history.where("eff_us is null")]), accepted)
+    guarded = stack([of_sims(history, accepted, "anti"), changed])
     loader.replace_rows(warehouse.table(PLANS.name), PLANS, guarded)
     return verdicts

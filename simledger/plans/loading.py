@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +10,12 @@ from pyspark.sql import functions as F
 from simledger import loader
 from simledger.functions import clock
 from simledger.model import EVENTS, INSTALLS, PLANS, RATES, TABLES, TableSpec
-from simledger.operators import loading
+from simledger.operators import integrity, loading
 from simledger.plans.defaults import LOAD_TIME
 from simledger.primitives.concurrency import for_each
 from simledger.primitives.lookup import join_on, lookup
 from simledger.primitives.rows import side_by_side, stack
+from simledger.sources.deliveries import list_files
 from simledger.sources.scratch import materialize
 from simledger.sources.stage import PLAN_UPDATES, Stage
 from simledger.sources.warehouse import Warehouse
@@ -77,7 +79,7 @@ def load_usage_events(
     spark: SparkSession,
     stage_dir: str,
     target: str | None = None,
-    load_time: datetime | None = LOAD_TIME,
+    load_time: datetime | None = None,
 ) -> DataFrame:
     """Replace the typed fact table. Duplicates stay, and each row gets a key of its own."""
     return _load(spark, stage_dir, EVENTS, target, load_time)
@@ -140,29 +142,79 @@ def write_clustered_tables(
     )
 
 
+def publish_consistent_tables(
+    spark: SparkSession,
+    stage_dir: str,
+    target: str | None = None,
+    load_time: datetime | None = None,
+) -> DataFrame:
+    """Replace the four tables with the rows whose foreign keys hold, and quarantine the others.
+
+    Parents go first, so a row whose parents were all turned away follows them. Each run judges
+    every row afresh. Returns how many rows of each feed had which fate.
+    """
+    feeds, warehouse = Stage(spark, stage_dir).feeds(), Warehouse(spark, target)
+    load_time, tallies = load_time or clock.now(), []
+    for spec in TABLES:
+        judged = integrity.judge_rows(feeds.of(spec), spec, feeds.of, warehouse.conformed)
+        refused = judged.where(F.isnotnull("reason")).select(*spec.delivered_columns, "reason")
+        quarantine = warehouse.publish(f"{spec.name}_quarantine", refused)
+        table = warehouse.table(spec.name)
+        loader.replace_rows(table, spec, judged.where(F.isnull("reason")), load_time)
+        tallies.append(integrity.tally(spec, table.read(), quarantine))
+    return stack(tallies)
+
+
+def append_landing_folder(
+    spark: SparkSession,
+    landing_dir: str,
+    target: str | None = None,
+    load_time: datetime | None = None,
+) -> DataFrame:
+    """Append the usage files below a landing folder that no earlier run has loaded.
+
+    Files are known by their paths within the folder and are left as they are. Names that start with
+    a dot or an underscore are skipped; any other file must be Parquet with all the usage fields.
+    Returns the ``new_files``, the ``added_rows`` and the ``stored_rows`` of the fact table.
+    """
+    warehouse = Warehouse(spark, target)
+    table = warehouse.table(EVENTS.name)
+    if not table.exists():
+        loader.create_table(warehouse, EVENTS)
+    before = table.properties()["row_count"]
+    new_files = loader.append_new_files(warehouse, landing_dir, load_time)
+    after = table.properties()["row_count"]
+    return spark.range(1, numPartitions=1).selectExpr(
+        f"{new_files}L as new_files", f"{after - before}L as added_rows", f"{after}L as stored_rows"
+    )
+
+
 def append_usage_deliveries(
     spark: SparkSession,
     stage_dir: str,
     target: str | None = None,
     load_time: datetime | None = LOAD_TIME,
     cutoffs: Sequence[datetime] = (datetime(2024, 3, 1), datetime(2024, 4, 1)),
-    offered: Sequence[int] = (1, 2, 3, 2),
+    offered: Sequence[int] | None = None,
 ) -> DataFrame:
     """Grow the fact table delivery by delivery, and show what each delivery added.
 
-    The usage feed is staged as one delivery per span between ``cutoffs`` of load time. Those are
-    appended in the ``offered`` order; one that is offered again adds nothing.
+    Usage files that no earlier run saw are staged as one delivery per span between ``cutoffs`` of
+    load time. The deliveries are appended in the ``offered`` order, by default all from the first
+    on; one that is offered again adds nothing.
     """
-    warehouse = Warehouse(spark, target)
+    stage, warehouse = Stage(spark, stage_dir), Warehouse(spark, target)
     inbox = warehouse.table("inbox/usage_deliveries")
-    if not inbox.exists():
-        number = loading.delivery_number(clock.ns_to_micros("ld_dttm"), cutoffs)
-        raw = Stage(spark, stage_dir).raw(EVENTS.name)
-        inbox.overwrite(raw.withColumn("delivery", number), ["delivery"])
-    staged = inbox.partition_paths()
-    for delivery in offered:
-        if folder := staged.get(f"delivery={delivery}"):
-            loader.append_new_files(warehouse, folder, load_time)
+    seen = inbox.inputs()
+    if new := [f for f in stage.event_parts().values() if (f.name or f.version) not in seen]:
+        number = loading.delivery_number(F.col("ld_us"), cutoffs).alias("delivery")
+        rows = stage.events_in(new).select(*EVENTS.delivered_columns, number)
+        write = inbox.append if seen else partial(inbox.overwrite, partition_by=["delivery"])
+        write(rows, inputs=[file.name or file.version for file in new])
+    staged = [file for folder in inbox.paths() for file in list_files(spark, folder)]
+    for delivery in offered or range(1, len(cutoffs) + 2):
+        named = {file.name: file for file in staged if file.name.startswith(f"delivery={delivery}/")}
+        loader.append_files(warehouse, named, load_time)
 
     table = warehouse.table(EVENTS.name)
     stored = (table if table.exists() else loader.create_table(warehouse, EVENTS)).read()

@@ -2,16 +2,16 @@
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simledger.functions import clock
 from simledger.model import EVENTS
 from simledger.operators import daily, usage
 from simledger.plans.defaults import FINAL_MONTH, PERIOD_FIRST, PERIOD_LAST
+from simledger.primitives.rows import stack
 from simledger.sources.detect import open_source
 from simledger.sources.stage import Stage
-from simledger.sources.table import Table
 from simledger.sources.warehouse import Warehouse
 
 
@@ -114,30 +114,39 @@ def usage_spikes(
     return daily.usage_spikes(events, lookback_days, min_history_days, factor)
 
 
-def apply_increment(table: Table, events: DataFrame, name: str) -> None:
-    """Add events to the stored daily totals, unless an increment of that name was added before.
-
-    Only the dates that the events touch are written.
-    """
-    if name not in table.inputs():
-        stored = table.read() if table.exists() else daily.daily_totals(events.limit(0))
-        changed = daily.add_increment(stored, events).withColumn("increment", F.lit(name))
-        table.upsert(changed, ["event_date"], inputs=[name])
+def _loaded_before(instant: int) -> Column:
+    return (F.col("ld_us") < instant).eqNullSafe(True)
 
 
 def refresh_daily_usage(
     spark: SparkSession, folder: str, target: str | None = None, cutoff: date = FINAL_MONTH
 ) -> DataFrame:
-    """Store the daily totals of what was loaded before ``cutoff``, then bring them up to date.
+    """Bring the stored daily totals up to date, writing only the dates that new events touch.
 
-    ``action`` tells whether the second step inserted a date, updated it or left it unchanged.
+    The first run stores what was loaded before ``cutoff`` and adds the rest as one increment. A
+    later run reads only the files that are new, and starts over if one that it has counted is gone
+    or changed. ``action`` tells whether the latest increment inserted a date, updated it or left it
+    unchanged.
     """
-    events = open_source(spark, folder).events()
-    early = (F.col("ld_us") < clock.micros(cutoff)).eqNullSafe(True)
-    table = Warehouse(spark, target).table("daily_usage")
-    latest = f"loaded from {cutoff}"
-    apply_increment(table, events.where(early), f"loaded before {cutoff}")
-    apply_increment(table, events.where(~early), latest)
+    source, table = open_source(spark, folder), Warehouse(spark, target).table("daily_usage")
+    parts = source.event_parts()
+    if not table.exists() or not table.inputs() <= parts.keys():
+        early = source.events_in([*parts.values()]).where(_loaded_before(clock.micros(cutoff)))
+        totals = daily.add_increment(daily.daily_totals(early.limit(0)), early)
+        first = totals.withColumn("increment", F.lit(0))
+        table.overwrite(first, inputs=[*parts], increment=0, counted_until=clock.micros(cutoff))
+
+    state, known = table.properties(), table.inputs()
+    new, latest = sorted(parts.keys() - known), state["increment"]
+    pending = [source.events_in([parts[name] for name in new])] if new else []
+    if state["counted_until"] is not None:
+        partly_counted = source.events_in([parts[name] for name in known])
+        pending.append(partly_counted.where(~_loaded_before(state["counted_until"])))
+    if pending:
+        latest += 1
+        changed = daily.add_increment(table.read(), stack(pending))
+        numbered = changed.withColumn("increment", F.lit(latest))
+        table.upsert(numbered, ["event_date"], inputs=new, increment=latest, counted_until=None)
 
     untouched = F.col("increment") != latest
     return table.read().select(

@@ -34,9 +34,9 @@ def test_merge_is_atomic_and_repeatable(spark, tangled_stage, warehouse):
     assert_same(table.read().drop("crtd_dttm"), expect(tangled_stage, before))
 
     history.merge_plan_updates(spark, tangled_stage, warehouse.folder)
-    merged = table.read()
+    merged = table.read().toArrow()
     after = "SELECT * EXCLUDE (action) FROM merged_plans"
-    assert_same(merged.drop("crtd_dttm"), expect(tangled_stage, after))
+    assert_same(merged.drop_columns("crtd_dttm"), expect(tangled_stage, after))
     history.merge_plan_updates(spark, tangled_stage, warehouse.folder, datetime(2020, 1, 1))
     assert_same(table.read(), merged)
 
@@ -65,3 +65,16 @@ def test_guard_applies_all_of_a_sims_updates_or_none(spark, make_stage, warehous
     ]
     quarantined = warehouse.table("plan_update_quarantine").read().select("asset_id", "bundle_id")
     assert sorted(quarantined.collect()) == [("2", 2), ("2", 3)]
+
+
+def test_guard_leaves_stored_rows_without_a_start_in_place(spark, make_stage, warehouse):
+    stored = [plan(1, since, sim=sim) for sim in (1, 2) for since in (1, None)]
+    stage = make_stage(sim_card_plan_history=stored, sim_card_plan_updates=[plan(2, sim=2)])
+    assert history.guard_plan_overlaps(spark, stage, warehouse.folder).first().accepted
+    guarded = warehouse.table(PLANS.name).read().orderBy("asset_id", "eff_dttm")
+    assert guarded.selectExpr("asset_id", "bundle_id", "day(eff_dttm)").collect() == [
+        ("1", 1, None),
+        ("1", 1, 1),
+        ("2", 1, None),
+        ("2", 2, 1),
+    ]
