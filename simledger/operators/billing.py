@@ -11,10 +11,15 @@ from simledger.operators.rating import EVENT_COLUMNS, RATED_COLUMNS, with_cost
 from simledger.operators.tariffs import Tariffs, best_offer, contenders, menu_offers, offer_fits
 from simledger.primitives.lookup import join_on, spread
 from simledger.primitives.ordering import top_k
-from simledger.primitives.rows import counted, prefixed, repeat_rows
+from simledger.primitives.rows import all_of, counted, filled, prefixed, repeat_rows, stack
 from simledger.sources.conform import with_timestamps
 from simledger.sources.scratch import materialize
 
+BILL_KEY = ("sim", "month", "bundle_id", "curr_cd")
+NEGLIGIBLE_AMOUNT = 1e-9
+
+_CHARGE = ("rt_amt", "curr_cd", "cost")
+
 
 def billable_events(events: DataFrame) -> DataFrame:
     """The kept copy of each record, without the columns that pricing never reads."""
@@ -93,26 +98,81 @@ def ambiguous_prices(feeds: Feeds) -> DataFrame:
     return repeat_rows(described.drop(*context), "copies")
 
 
+def compare_bills(previous: DataFrame, refreshed: DataFrame) -> DataFrame:
+    """Every bill of either side with both sides' events and cost; a missing one has 0 and null."""
+    before = previous.selectExpr(*BILL_KEY, "event_count as events", "total_cost as cost")
+    return (
+        stack([before, refreshed])
+        .groupBy(*BILL_KEY)
+        .agg(
+            F.expr("coalesce(sum(events), 0) as previous_events"),
+            F.expr("sum(cost) as previous_cost"),
+            F.expr("coalesce(sum(event_count), 0) as event_count"),
+            F.expr("sum(total_cost) as total_cost"),
+        )
+    )
+
+
 def _priced_as(side: str, covered: DataFrame, offers: DataFrame) -> DataFrame:
     priced = with_cost(best_offer(covered, offers, "left"))
-    price = [F.col(name).alias(f"{side}_{name}") for name in ("rt_amt", "curr_cd", "cost")]
-    return priced.select(*covered.columns, *price)
+    sim = F.get("sims", "position").alias(f"{side}_sim")
+    price = [F.col(name).alias(f"{side}_{name}") for name in _CHARGE]
+    return priced.select(*covered.columns, sim, *price)
 
 
-def rerate(feeds: Feeds, revised_rates: DataFrame) -> DataFrame:
-    """Distinct records whose price or currency differs under a revised card.
+def _priced_twice(feeds: Feeds, revised_rates: DataFrame) -> DataFrame:
+    """Distinct records with their SIM and charge under the ``old_`` and the ``new_`` card.
 
     The timeline doesn't depend on the card, so events are deduplicated and joined to it once.
     """
     tariffs = _tariffs(feeds)
-    covered = tariffs.cover(billable_events(feeds.events))
-    old = _priced_as("old", covered, tariffs.offers)
-    both = _priced_as("new", old, contenders(menu_offers(tariffs.timeline, revised_rates)))
-    prices = [name for name in both.columns if name not in covered.columns]
-    changed = both.where("not (old_rt_amt <=> new_rt_amt and old_curr_cd <=> new_curr_cd)")
+    old = _priced_as("old", tariffs.cover(billable_events(feeds.events)), tariffs.offers)
+    return _priced_as("new", old, contenders(menu_offers(tariffs.timeline, revised_rates)))
+
+
+def _differs(*names: str) -> Column:
+    return ~all_of(F.col(f"old_{name}").eqNullSafe(F.col(f"new_{name}")) for name in names)
+
+
+def rerate(feeds: Feeds, revised_rates: DataFrame) -> DataFrame:
+    """Distinct records whose price or currency differs under a revised card."""
+    changed = _priced_twice(feeds, revised_rates).where(_differs("rt_amt", "curr_cd"))
+    prices = (f"{side}_{name}" for side in ("old", "new") for name in _CHARGE)
     return changed.select("sid", "evt_dttm", "mb", *prices)
 
 
+def adjustment_notes(feeds: Feeds, revised_rates: DataFrame) -> DataFrame:
+    """Per SIM, month and currency, the credit or debit that a revised card calls for.
+
+    A changed charge is reversed on its old account and billed on its new one. Currencies are never
+    netted, and an account on which the two cancel out gets no note.
+    """
+    reversal = "struct(old_sim as sim, old_curr_cd as curr_cd, true as counts, old_cost, 0d as new_cost)"
+    rebilling = F.struct(
+        F.col("new_sim").alias("sim"),
+        F.col("new_curr_cd").alias("curr_cd"),
+        _differs("sim", "curr_cd").alias("counts"),
+        F.lit(0.0).alias("old_cost"),
+        "new_cost",
+    )
+    amount = F.col("new_cost") - F.col("old_cost")
+    note_type = F.when(amount > 0, "debit").otherwise("credit").alias("note_type")
+    account = ["sim", "month", "curr_cd"]
+    return (
+        _priced_twice(feeds, revised_rates)
+        .where(_differs("sim", "rt_amt", "curr_cd"))
+        .select(clock.utc_month("evt_us").alias("month"), F.inline(F.array(F.expr(reversal), rebilling)))
+        .where(filled("sim"))
+        .groupBy(*account)
+        .agg(
+            F.count_if("counts").alias("event_count"),
+            *(F.coalesce(F.sum(cost), F.lit(0.0)).alias(cost) for cost in ("old_cost", "new_cost")),
+        )
+        .where(F.abs(amount) > NEGLIGIBLE_AMOUNT)
+        .select(*account, note_type, "event_count", "old_cost", "new_cost", amount.alias("amount"))
+    )
+
+
 def audit_sample(feeds: Feeds, size: int, seed: int) -> DataFrame:
     """Up to ``size`` charges of each bundle, drawn with equal chances.
 

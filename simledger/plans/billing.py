@@ -2,15 +2,22 @@
 
 import calendar
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from simledger.operators import billing, bundles, rate_card, reconciliation
+from simledger import loader
+from simledger.model import PLANS, TABLES
+from simledger.operators import billing, bundles, currency, rate_card, reconciliation
+from simledger.primitives.concurrency import for_each
+from simledger.sources.deliveries import list_files, read_conformed
 from simledger.sources.detect import open_source
-from simledger.sources.stage import Stage
+from simledger.sources.scratch import materialize
+from simledger.sources.stage import NEXT_EVENTS, PLAN_UPDATES, Stage
 from simledger.sources.warehouse import Warehouse
 
+BILLS = "monthly_sim_bills"
+
 
 def rated_usage_strict(
     spark: SparkSession, folder: str, lowest_priority_wins: bool = True
@@ -36,7 +43,7 @@ def monthly_sim_bills(
 
     With ``month``, any date in it, only that month's events are read and only its bills replaced.
     """
-    source, table = open_source(spark, folder), Warehouse(spark, target).table("monthly_sim_bills")
+    source, table = open_source(spark, folder), Warehouse(spark, target).table(BILLS)
     if month is None:
         table.overwrite(billing.monthly_sim_bills(source.feeds()), ["month"])
     else:
@@ -47,6 +54,44 @@ def monthly_sim_bills(
     return table.read()
 
 
+def run_billing_cycle(
+    spark: SparkSession,
+    stage_dir: str,
+    target: str | None = None,
+    usage_delivery: str | None = None,
+    plan_delivery: str | None = None,
+    load_time: datetime | None = None,
+) -> DataFrame:
+    """Take in a usage and a plan delivery, and bring the stored bills of all months up to date.
+
+    A new target first gets the staged tables and their bills. The deliveries are Parquet files or
+    folders, by default the stage's next ones. Every step can be repeated, so after a stop the job
+    is run again, and the same deliveries change nothing twice. Returns each bill before and after.
+    """
+    stage, warehouse = Stage(spark, stage_dir), Warehouse(spark, target)
+    usage = {f.version: f for f in list_files(spark, usage_delivery or stage.path(NEXT_EVENTS))}
+    plans = {f.version: f for f in list_files(spark, plan_delivery or stage.path(PLAN_UPDATES))}
+    missing = [spec for spec in TABLES if not warehouse.table(spec.name).exists()]
+    for_each(spark, lambda s: loader.load_table(warehouse, s, stage.conformed(s), load_time), missing)
+    bills, changes = warehouse.table(BILLS), warehouse.table("bill_changes")
+    if not bills.exists():
+        bills.overwrite(billing.monthly_sim_bills(warehouse.feeds()), ["month"])
+
+    if not changes.exists() or bills.inputs() != {*usage, *plans}:
+        loader.append_files(warehouse, usage, load_time)
+        loader.merge_plans(warehouse, read_conformed(spark, [*plans.values()], PLANS), load_time)
+        refreshed = materialize(billing.monthly_sim_bills(warehouse.feeds()))
+        changes.overwrite(billing.compare_bills(bills.read(), refreshed))
+        bills.overwrite(refreshed, ["month"], inputs=[*usage, *plans])
+    return changes.read()
+
+
+def cost_in_one_currency(spark: SparkSession, stage_dir: str) -> DataFrame:
+    """State the corrected cost in euros, each charge at the latest quote by its date."""
+    stage = Stage(spark, stage_dir)
+    return currency.cost_in_euros(billing.charges(stage.feeds()), stage.quotes())
+
+
 def unbilled_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Measure, month by month, the usage that even corrected costing can't bill, and why."""
     return billing.unbilled_usage(open_source(spark, folder).feeds())
@@ -66,6 +111,13 @@ def rerate_revised_card(
     return Warehouse(spark, target).publish("charge_adjustments", adjustments)
 
 
+def bill_adjustments(spark: SparkSession, stage_dir: str, target: str | None = None) -> DataFrame:
+    """Store one credit or debit note per SIM, month and currency that the revised card changes."""
+    stage = Stage(spark, stage_dir)
+    notes = billing.adjustment_notes(stage.feeds(), stage.revised_rates())
+    return Warehouse(spark, target).publish("bill_adjustments", notes)
+
+
 def rate_utilisation(spark: SparkSession, folder: str) -> DataFrame:
     """Show what each price on the rate card earns, and which prices never win a charge."""
     return rate_card.rate_utilisation(open_source(spark, folder).feeds())
