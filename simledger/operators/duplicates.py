@@ -92,12 +92,9 @@ def sort_out_copies(events: DataFrame) -> DataFrame:
         return rows.withColumn("kept", F.row_number().over(copies) == 1)
 
     rows = events.select(*DUPLICATE_KEY, *COPY_ORDER)
-    if (hot := hot_keys(rows, DUPLICATE_KEY)) is None:
-        marked = materialize(mark(rows, *DUPLICATE_KEY))
-    else:
-        heats = materialize(mark(salted(rows, hot), *DUPLICATE_KEY, "_salt"))
-        in_final = F.col("kept") & (F.col("_salts") > 1)
-        marked = heats.where(~in_final).union(mark(heats.where(in_final), *DUPLICATE_KEY))
+    heats = materialize(mark(salted(rows, hot_keys(rows, DUPLICATE_KEY)), *DUPLICATE_KEY, "_salt"))
+    in_final = F.col("kept") & (F.col("_salts") > 1)
+    marked = heats.where(~in_final).union(mark(heats.where(in_final), *DUPLICATE_KEY))
     return with_timestamps(marked, "evt_dttm", "ld_dttm").select(*EVENTS.delivered_columns, "kept")
 
 

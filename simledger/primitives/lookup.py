@@ -48,8 +48,6 @@ def salt_hot_keys(
     their source instead when they are costly to compute.
     """
     hot = hot_keys(facts if traffic is None else traffic, keys)
-    if hot is None:
-        return facts, dimension, list(keys)
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
     copies = _with_salts(dimension, hot).withColumn("_salt", every_salt)
     return salted(facts, hot).drop("_salts"), copies.drop("_salts"), [*keys, "_salt"]
@@ -88,8 +86,8 @@ def join_on(
     return left.join(right.withColumnsRenamed(other), condition, how).drop(*other.values())
 
 
-def hot_keys(traffic: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys that would overfill one shuffle partition, if any, with the ``_salts`` of each.
+def hot_keys(traffic: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that would overfill one shuffle partition, with the ``_salts`` of each.
 
     There can't be more of them than partitions, which is what bounds their broadcast.
     """
@@ -98,8 +96,7 @@ def hot_keys(traffic: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     counts = materialize(sample.observe(total, F.sum("count").alias("rows")))
     share = F.col("count") / (total.get.get("rows") or 1)
     salts = F.ceil(share * shuffle_partitions(traffic)).cast("int")
-    hot = counts.select(*keys, salts.alias("_salts")).where("_salts > 1")
-    return F.broadcast(hot) if hot.collect() else None
+    return F.broadcast(counts.select(*keys, salts.alias("_salts")).where("_salts > 1"))
 
 
 def salted(rows: DataFrame, hot: DataFrame) -> DataFrame:
