@@ -62,16 +62,17 @@ def query_warehouse(spark: SparkSession, warehouse_dir: str, query: str) -> Data
     return spark.sql(query)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(commands: dict[str, Job] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="simledger", description="Mobile-data usage on Spark.")
-    commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in (jobs() | {"sql": query_warehouse}).items():
-        _add_command(commands, name, job)
+    subparsers = parser.add_subparsers(required=True, metavar="JOB")
+    for name, job in (commands or jobs() | {"sql": query_warehouse}).items():
+        _add_command(subparsers, name, job)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, commands: dict[str, Job] | None = None) -> None:
+    """Run one of ``commands``, by default the usage jobs."""
+    arguments = vars(build_parser(commands).parse_args(argv))
     job, output, file_format = (arguments.pop(name) for name in ("job", "output", "format"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("simledger").setLevel(logging.INFO)
