@@ -1,19 +1,24 @@
 """Asking the whole corpus about the keys of each chunk of documents.
 
 Shingles and windows are about as numerous as words, so one Spark row for each would cost many
-times the size of the text. They travel in packets of numpy records instead, through two shuffles:
+times the size of the text. They are shuffled in packets of numpy records instead:
 
 1. Each chunk asks once about each of its distinct keys, and notes in a memo what it needs later.
 2. The questions meet by ranges of keys, where those that other documents share get a reply.
 3. Each chunk's replies meet its memo.
 
-A key that a third of all documents hold thus costs its task one record per chunk.
+A key that a third of all documents hold thus costs its task one record per chunk. A corpus with
+very many ranges would leave a record or two in each packet, so there the records first meet by
+coarser ranges, at the price of a further shuffle each way.
 """
 
 import io
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,17 +26,41 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from simledger.llm.arrays import run_offsets
+from simledger.llm.arrays import mix, run_offsets
 from simledger.llm.tasks import Batches, chunks, map_batches, task_schema
 from simledger.primitives.rows import shuffle_partitions
 
 QUESTIONS_PER_RANGE = 1_000_000
+MAX_PACKETS_PER_SENDER = 10_000
 
-_PACKET = "key_range long, chunk long, is_memo boolean, content binary"
+_PACKET = "cell long, lane long, memo_of long, chunks binary, content binary"
 
 Memo = dict[str, np.ndarray]
 
 
+class _Mail(NamedTuple):
+    """Records, the chunk that each is from or for, and some chunks' memos that travel along."""
+
+    records: np.ndarray
+    chunks: np.ndarray
+    memos: dict[int, bytes]
+
+
+class _Meeting(NamedTuple):
+    """How one shuffle groups the mail: by ranges of a hash, each shared among some lanes.
+
+    Without ``n_cells``, every value of the hash is a group.
+    """
+
+    n_cells: int | None
+    n_lanes: int = 1
+
+    def cells(self, hashes: np.ndarray) -> np.ndarray:
+        if self.n_cells is None:
+            return hashes
+        return ((hashes.view(np.uint64) >> 32) * self.n_cells >> 32).view(np.int64)
+
+
 class KeyExchange(ABC):
     """Subclasses say what is asked, replied and concluded."""
 
@@ -45,11 +74,11 @@ class KeyExchange(ABC):
 
     @abstractmethod
     def ask(self, chunk: pa.RecordBatch) -> tuple[np.ndarray, Memo]:
-        """A chunk's questions, sorted by key, and its memo."""
+        """A chunk's questions and its memo."""
 
     @abstractmethod
     def answer(self, questions: np.ndarray, chunk: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Given a range's questions by key and the chunk of each: replies, and the chunk of each."""
+        """From a range's questions, sorted by key, and their chunks: replies and their chunks."""
 
     @abstractmethod
     def conclude(self, memo: Memo, replies: np.ndarray) -> dict:
@@ -60,61 +89,88 @@ class KeyExchange(ABC):
         text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         needed = math.ceil(text_bytes * self.questions_per_byte / QUESTIONS_PER_RANGE)
         n_ranges = max(needed, shuffle_partitions(texts))
-        packet, result = task_schema(texts, _PACKET), task_schema(texts, self.result)
-
-        def serve(packets: pa.Table) -> pa.Table:
-            return pa.Table.from_pylist(list(self._serve(packets.to_pylist())), packet)
-
-        def finish(packets: pa.Table) -> pa.Table:
-            return pa.Table.from_pydict(self._finish(packets.to_pylist()), result)
+        n_shuffles = math.ceil(math.log(n_ranges, MAX_PACKETS_PER_SENDER))
+        coarse = [math.ceil(n_ranges ** (step / n_shuffles)) for step in range(1, n_shuffles)]
+        relays = [_Meeting(n_cells, math.ceil(n_ranges / n_cells)) for n_cells in coarse]
+        outward, homeward = [*relays, _Meeting(n_ranges)], [*relays, _Meeting(None)]
 
         # Sorting makes a retried task form the same chunks as the attempt that was lost.
         ordered = texts.sortWithinPartitions("doc_id", "text")
-        asked = map_batches(ordered, lambda batches: self._send(batches, n_ranges), _PACKET)
-        answered = asked.groupBy("key_range").applyInArrow(serve, _PACKET)
-        return answered.groupBy("chunk").applyInArrow(finish, self.result)
-
-    def _send(self, batches: Batches, n_ranges: int) -> Iterator[dict]:
+        packets = map_batches(ordered, partial(self._send, to=outward[0]), _PACKET)
+        for meeting in outward[1:]:
+            packets = _meet(packets, partial(self._pass_on_questions, to=meeting), _PACKET)
+        packets = _meet(packets, partial(self._serve, to=homeward[0]), _PACKET)
+        for meeting in homeward[1:]:
+            packets = _meet(packets, partial(self._pass_on_replies, to=meeting), _PACKET)
+        return _meet(packets, self._finish, self.result)
+
+    def _send(self, batches: Batches, to: _Meeting) -> Iterator[dict]:
         partition = TaskContext.get().partitionId()
         for number, chunk in enumerate(chunks(batches)):
+            (name,) = mix(np.array([partition << 32 | number])).view(np.int64).tolist()
             questions, memo = self.ask(chunk)
-            packets = dict(_packed(questions, (questions["key"] >> 32) * n_ranges >> 32))
             np.savez(saved := io.BytesIO(), **memo)
-            yield {
-                "key_range": [*packets, (partition + number) % n_ranges],
-                "chunk": np.full(len(packets) + 1, partition << 32 | number),
-                "is_memo": [False] * len(packets) + [True],
-                "content": [*packets.values(), saved.getvalue()],
-            }
-
-    def _serve(self, packets: list[dict]) -> Iterator[dict]:
-        yield from (packet for packet in packets if packet["is_memo"])
-        asked = [packet for packet in packets if not packet["is_memo"]]
-        questions, counts = _unpacked(asked, self.question)
-        askers = np.repeat(np.array([packet["chunk"] for packet in asked], np.int64), counts)
+            mail = _Mail(questions, np.full(len(questions), name), {name: saved.getvalue()})
+            yield _packed(mail, questions["key"], to, sender=name)
+
+    def _pass_on_questions(self, packets: pa.Table, to: _Meeting) -> dict:
+        mail = _unpacked(packets, self.question)
+        return _packed(mail, mail.records["key"], to, sender=packets["lane"][0].as_py())
+
+    def _serve(self, packets: pa.Table, to: _Meeting) -> dict:
+        questions, askers, memos = _unpacked(packets, self.question)
         order = np.argsort(questions["key"])
-        replies, askers = self.answer(questions.take(order), askers[order])
-        order = np.argsort(askers, kind="stable")
-        for chunk, content in _packed(replies.take(order), askers[order]):
-            yield {"chunk": chunk, "is_memo": False, "content": content}
-
-    def _finish(self, packets: list[dict]) -> dict:
-        (memo,) = (packet["content"] for packet in packets if packet["is_memo"])
-        replies, _ = _unpacked([packet for packet in packets if not packet["is_memo"]], self.reply)
-        return self.conclude(dict(np.load(io.BytesIO(memo))), replies)
+        mail = _Mail(*self.answer(questions.take(order), askers[order]), memos)
+        return _packed(mail, mail.chunks, to, sender=packets["cell"][0].as_py())
 
+    def _pass_on_replies(self, packets: pa.Table, to: _Meeting) -> dict:
+        mail = _unpacked(packets, self.reply)
+        return _packed(mail, mail.chunks, to, sender=packets["lane"][0].as_py())
 
-def _packed(rows: np.ndarray, addresses: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    """One packet per run of equal addresses, laid out byte by byte so that it compresses."""
-    planes = rows.view(np.uint8).reshape(-1, rows.itemsize).T
-    edges = run_offsets(addresses).tolist()
-    for start, end in zip(edges, edges[1:]):
-        yield int(addresses[start]), planes[:, start:end].tobytes()
+    def _finish(self, packets: pa.Table) -> dict:
+        replies, _, memos = _unpacked(packets, self.reply)
+        (memo,) = memos.values()
+        return self.conclude(dict(np.load(io.BytesIO(memo))), replies)
 
 
-def _unpacked(packets: list[dict], dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The records of some packets, and how many came from each."""
-    width = dtype.itemsize
-    parts = [np.frombuffer(packet["content"], np.uint8).reshape(width, -1).T for packet in packets]
-    joined = np.concatenate([np.empty((0, width), np.uint8), *parts])
-    return joined.ravel().view(dtype), np.array([len(part) for part in parts], np.int64)
+def _meet(packets: DataFrame, work: Callable[[pa.Table], dict], ddl: str) -> DataFrame:
+    schema = task_schema(packets, ddl)
+
+    def run(group: pa.Table) -> pa.Table:
+        return pa.Table.from_pydict(work(group), schema)
+
+    return packets.groupBy("cell", "lane").applyInArrow(run, ddl)
+
+
+def _packed(mail: _Mail, hashes: np.ndarray, to: _Meeting, sender: int) -> dict:
+    """A packet for each cell that the records' hashes fall into, and one for each memo.
+
+    Records are laid out byte by byte, so that they compress, and their chunks are kept as runs.
+    """
+    cells = to.cells(hashes)
+    order = np.argsort(cells, kind="stable")
+    cells, owners = cells[order], mail.chunks[order]
+    planes = mail.records.take(order).view(np.uint8).reshape(-1, mail.records.itemsize).T
+    edges, run_edges = run_offsets(cells), run_offsets(cells, owners)
+    runs = np.column_stack([owners[run_edges[:-1]], np.diff(run_edges)])
+    first_runs = np.searchsorted(run_edges, edges)
+    n_packets, n_memos = len(edges) - 1, len(mail.memos)
+    return {
+        "cell": np.concatenate([cells[edges[:-1]], to.cells(np.array([*mail.memos], np.int64))]),
+        "lane": np.full(n_packets + n_memos, sender % to.n_lanes),
+        "memo_of": [None] * n_packets + [*mail.memos],
+        "chunks": [runs[a:b].tobytes() for a, b in pairwise(first_runs)] + [None] * n_memos,
+        "content": [planes[:, a:b].tobytes() for a, b in pairwise(edges)] + [*mail.memos.values()],
+    }
+
+
+def _unpacked(packets: pa.Table, dtype: np.dtype) -> _Mail:
+    parts, runs, memos = [np.empty((0, dtype.itemsize), np.uint8)], bytearray(), {}
+    for packet in packets.select(["memo_of", "chunks", "content"]).to_pylist():
+        if packet["memo_of"] is None:
+            parts.append(np.frombuffer(packet["content"], np.uint8).reshape(dtype.itemsize, -1).T)
+            runs += packet["chunks"]
+        else:
+            memos[packet["memo_of"]] = packet["content"]
+    owners = np.repeat(*np.frombuffer(runs, np.int64).reshape(-1, 2).T)
+    return _Mail(np.concatenate(parts).ravel().view(dtype), owners, memos)
