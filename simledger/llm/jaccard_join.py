@@ -130,7 +130,8 @@ class JaccardJoin:
         )
         groups = routes.groupBy("list", "root").count()
         largest = groups.groupBy("list").agg(F.max(F.struct("count", "root")).alias("largest"))
-        return materialize(routes.join(largest, "list").where("root != largest.root"))
+        compared = lookup(routes, materialize(largest), ["list"])
+        return materialize(compared.where("root != largest.root"))
 
     def _sharded(self, routes: DataFrame, min_sets: int) -> DataFrame:
         """Store each set with the others on its busiest route, split to the size of a shard."""

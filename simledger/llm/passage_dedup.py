@@ -27,6 +27,7 @@ from simledger.llm.documents import identified
 from simledger.llm.exchange import KeyExchange, Memo
 from simledger.llm.tasks import map_texts
 from simledger.llm.words import SPACED, Words
+from simledger.primitives.lookup import lookup
 from simledger.sources.scratch import materialize
 
 # Excerpts begin and end at multiples of so many words, so that many candidates share one.
@@ -76,7 +77,7 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
     )
     details = F.struct("start", "end", "source_id", "source_start", "excerpt")
     evidence = (
-        candidates.join(excerpts, ["source_id", "source_start", "source_end"])
+        lookup(candidates, excerpts, ["source_id", "source_start", "source_end"])
         .groupBy("doc_id")
         .agg(F.collect_set(details).alias("candidates"))
     )
