@@ -165,3 +165,17 @@ def repeated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
         "passages",
         "text",
     )
+
+
+REPORTS = (
+    benchmark_contamination,
+    common_lines,
+    similar_documents,
+    source_mix,
+    archive_round_trip,
+    token_round_trip,
+    document_quality,
+    similar_embeddings,
+    url_verdicts,
+    repeated_passages,
+)
