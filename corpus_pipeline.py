@@ -9,6 +9,7 @@ table stays empty. The operators' own docstrings cover missing ids and other odd
 
 from pyspark.sql import DataFrame, SparkSession
 
+from simledger.cli import main
 from simledger.llm import decontamination, jaccard_join, mixing, quality, queries
 from simledger.sources.scratch import materialize
 
@@ -60,3 +61,7 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
     for _, stage in filters:
         docs = materialize(stage(spark, docs, sf_dir))
     return materialize(write(spark, docs, sf_dir, target))
+
+
+if __name__ == "__main__":
+    main(commands={"run": run})
