@@ -53,7 +53,7 @@ def compact_windows(tokens: np.ndarray, offsets: np.ndarray, n_hashes: int, widt
 
 
 def _cartesian_trees(ranks: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
-    """Split every text at its lowest rank, and so on level by level, while parts are wide enough."""
+    """Split every text at its lowest rank, level by level, while parts are wide enough."""
     ranks = np.append(ranks, _LOW_HALF)
     text, bounds = np.arange(len(offsets) - 1), np.column_stack([offsets[:-1], offsets[1:]])
     levels = [np.empty((4, 0), np.int64)]

@@ -143,11 +143,12 @@ class JaccardJoin:
             .agg(F.max(F.struct("total", "list")).alias("home"), F.collect_list("list").alias("on"))
         )
         part = F.pmod(F.xxhash64("digest"), F.ceil(F.col("home.total") / self._shard_postings))
+        member = F.struct("id", "size", "lists", "weights")
         return materialize(
             self._sets.join(homes, "digest")
             .groupBy(F.xxhash64("home.list", part).alias("shard"))
             .agg(
-                F.sort_array(F.collect_list(F.struct("id", "size", "lists", "weights"))).alias("sets"),
+                F.sort_array(F.collect_list(member)).alias("sets"),
                 F.array_distinct(F.flatten(F.collect_list("on"))).alias("on"),
             )
         )
@@ -210,8 +211,8 @@ def _tile_links(
         wanted = (1 << (position if with_itself else len(sets))) - 1
         reached = 1 << position if with_itself else 0
         for number, shared in index.search(query, percent, next_wanted):
-            found = sets[number]
-            yield *sorted((query["id"], found["id"])), shared, query["size"] + found["size"] - shared
+            ids = sorted((query["id"], sets[number]["id"]))
+            yield *ids, shared, query["size"] + sets[number]["size"] - shared
             if spanning:
                 reached |= next((group for group in groups if group >> number & 1), 1 << number)
                 wanted &= ~reached
@@ -284,7 +285,7 @@ class _ListExchange(KeyExchange):
 
     def conclude(self, memo: Memo, replies: np.ndarray) -> dict:
         n_docs = len(memo["ids"])
-        # A list's shingles lie in many ranges of keys, each of which has sent a share of the weight.
+        # A list's shingles lie in many ranges of keys, each of which has sent part of its weight.
         replies = replies.take(np.lexsort((replies["part"], replies["list"], replies["length"])))
         runs = arrays.run_offsets(replies["list"], replies["part"])
         weights, replies = arrays.part_sums(replies["weight"], runs), replies.take(runs[:-1])

@@ -80,7 +80,8 @@ class LineIndex:
         for name in _TABLES:
             getattr(self, name).write.parquet(f"{folder}/{name}")
         settings = {name: value for name, value in vars(self).items() if name not in _TABLES}
-        files.publish_text(self.counts.sparkSession, f"{folder}/settings.json", json.dumps(settings))
+        spark = self.counts.sparkSession
+        files.publish_text(spark, f"{folder}/settings.json", json.dumps(settings))
 
     def insert(self, documents: DataFrame) -> "LineIndex":
         """Count these documents' lines, once per id and line however often they are offered.

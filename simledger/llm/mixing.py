@@ -69,7 +69,7 @@ def repeat_documents(documents: DataFrame, rates: DataFrame, seed: int = 0) -> D
 def mix_sources(
     documents: DataFrame, recipe: Recipe = Recipe(), size: Column | None = None
 ) -> DataFrame:
-    """The mixed corpus, in which copies keep their id. Tokens are words unless ``size`` is given."""
+    """The mixed corpus; copies keep their id. Tokens are words unless ``size`` is given."""
     rates = source_rates(documents, recipe, word_count() if size is None else size)
     return repeat_documents(documents, rates, recipe.seed)
 

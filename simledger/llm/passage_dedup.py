@@ -33,7 +33,8 @@ from simledger.sources.scratch import materialize
 # Excerpts begin and end at multiples of so many words, so that many candidates share one.
 _EXCERPT_STEP = 32
 
-_PASSAGE = "start:int, end:int, source_id:long, source_start:int, source_end:int, similarity:double"
+_PASSAGE = """struct<
+    start:int, end:int, source_id:long, source_start:int, source_end:int, similarity:double>"""
 
 
 @dataclass(frozen=True)
@@ -84,7 +85,7 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
     return map_texts(
         texts.join(evidence, "doc_id", "left"),
         partial(_verify_and_remove, rule=rule),
-        f"doc_id long, n_words long, n_removed long, passages array<struct<{_PASSAGE}>>, text string",
+        f"doc_id long, n_words long, n_removed long, passages array<{_PASSAGE}>, text string",
     )
 
 
@@ -188,7 +189,8 @@ def _cut_excerpts(chunk: pa.RecordBatch) -> dict:
     excerpts = []
     for row, start, end in zip(rows.to_pylist(), starts.to_pylist(), ends.to_pylist()):
         end = min(end, words.counts[row])
-        excerpts.append(texts[row][slice(*words.byte_span(row, start, end))] if start < end else b"")
+        first, last = words.byte_span(row, start, end) if start < end else (0, 0)
+        excerpts.append((texts[row] or b"")[first:last])
     return {
         "source_id": chunk["doc_id"].take(rows),
         "source_start": starts,

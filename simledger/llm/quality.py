@@ -81,7 +81,7 @@ def weigh_sites(scored: DataFrame, trained_rates: dict[str, float]) -> DataFrame
 
 
 def _site_priors(scored: DataFrame, flaws: Sequence[str]) -> DataFrame:
-    """Per path and flaw: a document's prior is ``rate`` less ``own_weight`` times its own chance."""
+    """Per path and flaw: a document's prior is ``rate`` less ``own_weight`` times its chance."""
     paths = materialize(
         scored.groupBy("host", "path").agg(
             F.count("*").alias("n"), *(F.sum(_sigmoid(F.col(f))).alias(f) for f in flaws)

@@ -69,7 +69,7 @@ def common_lines(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """What is left of each document without the lines that ten or more documents have."""
     documents = read_table(spark, corpus_dir, "documents")
     cleaned = LineIndex.empty(spark).insert(documents).clean(documents)
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
 
 
 def similar_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -88,8 +88,8 @@ def source_mix(spark: SparkSession, corpus_dir: str) -> DataFrame:
         )
     )
     rates = mixing.source_rates(sized, mixing.Recipe(), F.col("size"))
-    emitted = mixing.repeat_documents(sized, rates)
-    taken = emitted.groupBy("row_id").agg(F.sum("size").alias("taken"), F.count("*").alias("copies"))
+    emitted = mixing.repeat_documents(sized, rates).groupBy("row_id")
+    taken = emitted.agg(F.sum("size").alias("taken"), F.count("*").alias("copies"))
     return (
         lookup(sized, rates, ["source"], nulls_match=True)
         .join(taken, "row_id", "left")
@@ -98,7 +98,9 @@ def source_mix(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
-def archive_round_trip(spark: SparkSession, corpus_dir: str, target: str | None = None) -> DataFrame:
+def archive_round_trip(
+    spark: SparkSession, corpus_dir: str, target: str | None = None
+) -> DataFrame:
     """Write the pages as web archives, and list the records as they are read back."""
     pages = read_table(spark, corpus_dir, "pages")
     records = warc.read_archives(warc.write_archives(pages, target or scratch_path(spark)))

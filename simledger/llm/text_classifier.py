@@ -112,7 +112,7 @@ class _Texts:
         self._n_words = np.maximum(words.counts, 1)
 
         kinds = np.frombuffer(data.tobytes().translate(_KIND_OF_BYTE), np.uint8)
-        tallies = np.array([np.bincount(part, minlength=8) for part in np.split(kinds, edges[1:-1])])
+        tallies = np.array([np.bincount(own, minlength=8) for own in np.split(kinds, edges[1:-1])])
         word_length = arrays.part_sums(words.lengths, words.offsets) / self._n_words
         self._shape = np.column_stack(
             [

@@ -52,13 +52,13 @@ def write_token_files(
 
     A null or empty text is just the end id. Rows that share an id are all written, next to each
     other, and those without one come last. Returns the manifest: each file's ``path``,
-    ``n_documents``, ``n_sequences``, ``n_tokens``, and ``start``, the tokens in the files before it.
+    ``n_documents``, ``n_sequences``, ``n_tokens``, and ``start``, the tokens in earlier files.
     """
     spark = documents.sparkSession
     folder = new_folder(spark, folder)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     highest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-    layout = _Layout(sequence_length, batch_sequences, np.uint16 if highest_id < 2**16 else np.uint32)
+    id_type = np.uint16 if highest_id < 2**16 else np.uint32
     ordered = sort_evenly(
         documents.select(F.col("doc_id").cast("long"), "text"),
         [F.asc_nulls_last("doc_id"), F.xxhash64("text")],
@@ -68,7 +68,7 @@ def write_token_files(
         folder=folder,
         definition=spark.sparkContext.broadcast(definition),
         end_id=end_id,
-        layout=layout,
+        layout=_Layout(sequence_length, batch_sequences, id_type),
     )
     schema = "path string, n_documents long, n_sequences long, n_tokens long"
     # The window sees one row per task.

@@ -6,6 +6,7 @@ them. An exact hash join with the list removes the false positives, and the long
 
 The host follows the first '://' up to '/', '?' or '#', with A to Z lower-cased, and the path runs
 from there to '?' or '#'. A null URL, or one without '://', has an empty host and fits no rule.
+Every row is judged, also a repeated one or one without an id.
 """
 
 import math
@@ -44,7 +45,9 @@ class UrlFilter:
     empty. Rules without a host, or with a verdict other than 'allow' and 'block', are ignored.
     """
 
-    def __init__(self, rules: DataFrame, default: str = ALLOW, bits_per_rule: float = BITS_PER_RULE):
+    def __init__(
+        self, rules: DataFrame, default: str = ALLOW, bits_per_rule: float = BITS_PER_RULE
+    ):
         self._default = default
         self._rules = materialize(
             rules.where((F.col("host") != "") & F.col("verdict").isin(ALLOW, BLOCK))
@@ -69,7 +72,9 @@ class UrlFilter:
     def judge(self, pages: DataFrame, keep: Sequence[Column | str] = ("page_id",)) -> DataFrame:
         """Per row: the columns to ``keep``, its ``host``, ``path``, ``rule`` and ``verdict``."""
         located = pages.select(
-            F.struct(*keep).alias("kept"), host_of("url").alias("host"), path_of("url").alias("path")
+            F.struct(*keep).alias("kept"),
+            host_of("url").alias("host"),
+            path_of("url").alias("path"),
         )
         rules = self._rules if fits_broadcast(self._rules) else self._rules.hint("shuffle_hash")
         rule = F.concat(*_RULE).alias("rule")
@@ -89,7 +94,7 @@ class UrlFilter:
         return judged.where(F.col("verdict") == ALLOW).select("row.*")
 
     def possible_hits(self, locations: DataFrame) -> DataFrame:
-        """For each ``host`` and ``path``, the canonical forms that the Bloom filter lets through."""
+        """For each ``host`` and ``path``, the canonical forms that the Bloom filter passes."""
         depths = F.explode(F.lit(self._host_depths).cast("array<int>"))
         lengths = F.explode(F.lit(self._path_lengths).cast("array<int>"))
         forms = (

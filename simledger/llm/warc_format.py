@@ -96,9 +96,10 @@ def _read_record(file: BinaryIO, size: int) -> Record:
     if not _VERSION_LINE.fullmatch(file.read(_START_BYTES)):
         raise _Damage("no version line")
     headers = _read_headers(file)
-    if "warc-type" not in headers or not re.fullmatch("[0-9]{1,18}", headers.get("content-length", "")):
+    declared = headers.get("content-length", "")
+    if "warc-type" not in headers or not re.fullmatch("[0-9]{1,18}", declared):
         raise _Damage("malformed header")
-    length, block_start = int(headers["content-length"]), file.tell()
+    length, block_start = int(declared), file.tell()
     end = block_start + length + len(_BLANK_LINE)
     if end > size:
         raise _Damage("truncated record")

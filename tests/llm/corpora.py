@@ -13,7 +13,7 @@ CLASHING = [
     "n_words", "start", "id", "verdict", "payload", "dropped", "_salt", "odd.name",
 ]
 
-ODD_TEXTS = [None, "", " \t\r\n\v\f", "\x00", "one", "ONE", "Ünï çödé İ 字 x 🙂", "?!"]
+ODD_TEXTS = [None, "", " \t\r\n\v\f", "\x00", "one", "ONE", "Ünï çödé\xa0İ 字\u2003x 🙂", "?!"]
 
 _LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 

@@ -60,7 +60,7 @@ def items(spark):
 
 
 @settings(max_examples=200)
-@given(st.lists(st.integers(0, 2), max_size=60), st.lists(st.integers(1, 2), min_size=1, max_size=9))
+@given(st.lists(st.integers(0, 2)), st.lists(st.integers(1, 2), min_size=1))
 def test_suffix_array_finds_all_occurrences_and_the_longest_prefix(text, pattern):
     index = SuffixArray(np.array([*text, 0]))
     query = np.array(pattern), np.array([0]), np.array([len(pattern)])

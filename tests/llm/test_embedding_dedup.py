@@ -7,7 +7,8 @@ from tests.llm.corpora import frame, lowest_reached, tuples, with_clashing_colum
 
 
 def embeddings(spark, rows):
-    return with_clashing_columns(frame(spark, rows, "vec_id long, embedding array<float>, label int"))
+    schema = "vec_id long, embedding array<float>, label int"
+    return with_clashing_columns(frame(spark, rows, schema))
 
 
 def brute_force(vectors, labels):

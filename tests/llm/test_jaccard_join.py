@@ -7,7 +7,16 @@ from hypothesis import strategies as st
 
 from simledger.llm.divide_skip import InvertedIndex
 from simledger.llm.jaccard_join import JaccardJoin, drop_near_duplicates
-from tests.llm.corpora import ODD_TEXTS, documents, edited, lower, lowest_reached, prose, tuples, words
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    documents,
+    edited,
+    lower,
+    lowest_reached,
+    prose,
+    tuples,
+    words,
+)
 
 BASE, CHAIN = prose(1, 150), words(2, 200)
 TEXTS = [
@@ -42,7 +51,7 @@ LINKS = [
 
 
 @settings(max_examples=200)
-@given(st.lists(st.sets(st.integers(1, 9), min_size=1), min_size=1, max_size=25), st.integers(1, 100))
+@given(st.lists(st.sets(st.integers(1, 9), min_size=1), min_size=1), st.integers(1, 100))
 def test_divide_skip_finds_exactly_the_similar_sets(members, percent):
     sets = [{"size": sum(m), "lists": sorted(m), "weights": sorted(m)} for m in members]
     found = InvertedIndex(sets).search(sets[0], percent, lambda number: number)

@@ -14,7 +14,7 @@ FIRST = [
     (11, " \tFOOTER\r\nalmost\n\nÉ"),
     (11, " \tFOOTER\r\nalmost\n\nÉ"),
     (12, "footer"),
-    (13, "almost\n\né\n footer"),
+    (13, "almost\n\né\n\xa0footer"),
     (None, "almost\nfooter"),
     (14, "footer\n" + prose(0, 40_000).replace("0 ", "0\n")),
 ]

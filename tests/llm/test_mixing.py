@@ -8,7 +8,7 @@ from tests.llm.corpora import frame, tuples, with_clashing_columns
 # In code point order the weights are B 5, a 2, empty 1, z 5, é 2 and null 1.
 SIZES = {"B": 100, "a": 4000, "z": 1000, "é": 700, None: 2200}
 ROWS = [
-    (1 + 10_000 * place + number, source, "two joined\twords")
+    (1 + 10_000 * place + number, source, "two\xa0joined\twords")
     for place, (source, size) in enumerate(SIZES.items())
     for number in range(size // 2)
 ] + [(-1, "empty", None), (-2, "empty", " \n")]

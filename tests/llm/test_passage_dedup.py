@@ -30,7 +30,7 @@ TEXTS = {
 
 
 @settings(max_examples=100)
-@given(st.lists(st.lists(st.integers(0, 12), max_size=40), min_size=1, max_size=4), st.integers(1, 8))
+@given(st.lists(st.lists(st.integers(0, 12), max_size=40), min_size=1), st.integers(1, 8))
 def test_each_long_stretch_lies_in_one_window_that_has_its_min_hash(texts, width):
     tokens, offsets = mix(np.array(sum(texts, []), np.int64)), offsets_of(list(map(len, texts)))
     windows, key_of_set = compact_windows(tokens, offsets, 1, width), {}

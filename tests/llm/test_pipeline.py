@@ -17,10 +17,13 @@ QUOTING = {300: f"{prose(300, 100)} {prose(301, 20)}"}
 def write_corpus(spark, folder, texts):
     rows = [(i, text, None, [None, "a", "b"][i % 3], None) for i, text in texts]
     labels = [(i, int(i in CLEAN), 0) for i in [*range(40), *range(100, 115)]]
-    with_clashing_columns(frame(spark, rows, DOCUMENTS)).write.parquet(f"{folder}/documents.parquet")
-    frame(spark, labels, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
-    items = frame(spark, [(0, prose(301, 20))], "item_id long, text string")
-    items.write.parquet(f"{folder}/benchmark.parquet")
+    tables = {
+        "documents": with_clashing_columns(frame(spark, rows, DOCUMENTS)),
+        "labels": frame(spark, labels, "doc_id long, quality int, toxic int"),
+        "benchmark": frame(spark, [(0, prose(301, 20))], "item_id long, text string"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 

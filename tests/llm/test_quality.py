@@ -10,9 +10,11 @@ SCHEMA = "doc_id long, url string, text string"
 
 
 def test_held_out_documents_are_judged_like_their_labels(spark, sample_stage):
-    documents, labels = (queries.read_table(spark, sample_stage, n) for n in ("documents", "labels"))
+    documents = queries.read_table(spark, sample_stage, "documents")
+    labels = queries.read_table(spark, sample_stage, "labels")
     held_out = F.col("doc_id") % 4 == 0
-    judged = quality.assess(documents, **queries.quality_arguments(documents, labels.where(~held_out)))
+    learned = queries.quality_arguments(documents, labels.where(~held_out))
+    judged = quality.assess(documents, **learned)
     rows = judged.join(labels.where(held_out).toDF("doc_id", "good", "rude"), "doc_id").collect()
 
     def share_kept(chosen):
@@ -44,9 +46,11 @@ def test_sites_decide_doubtful_documents_and_sparse_sites_are_shrunk(spark):
 
 def test_odd_rows_are_judged_and_other_columns_pass(spark):
     # The symbol-ridden texts are made up to look like junk.
-    junk = [(100 + seed, "http://a.example/x/", prose(seed, 60).replace(" ", "$$$ ")) for seed in range(30)]
-    clean = [(seed, "http://a.example/x/", prose(50 + seed, 60)) for seed in range(90)]
-    labels = [(row[0], row in junk) for row in junk + clean] + [(0, None), (None, True), (999, True)]
+    url = "http://a.example/x/"
+    junk = [(100 + seed, url, prose(seed, 60).replace(" ", "$$$ ")) for seed in range(30)]
+    clean = [(seed, url, prose(50 + seed, 60)) for seed in range(90)]
+    labels = [(row[0], row in junk) for row in junk + clean]
+    labels += [(0, None), (None, True), (999, True)]
     clean += [clean[0], (200, None, None), (201, "", ""), (None, "?", prose(1, 60))]
     junk += [(None, None, junk[0][2]), (202, None, prose(2, 50_000).replace(" ", "$$$ "))]
     documents = with_clashing_columns(frame(spark, junk + clean, SCHEMA))

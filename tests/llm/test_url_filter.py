@@ -17,8 +17,10 @@ RULES = [
     ("com", "/é/", "block"),
 ]
 IGNORED = [(None, "/", "block"), ("", "", "block"), ("net", "/", None)]
-HOSTS = ["example.org", "A.EXAMPLE.org", "notexample.org", "example.org:80", "org", "É.com", "both.net", ""]
-PATHS = ["", "/", "/es", "/es/x?y#z", "/ES/", "/en/12", "?/es/", "#/es/", "/é/\n", "/?u=http://both.net"]
+HOSTS = ["example.org", "A.EXAMPLE.org", "notexample.org", "example.org:80"]
+HOSTS += ["org", "É.com", "both.net", ""]
+PATHS = ["", "/", "/es", "/es/x?y#z", "/ES/", "/en/12"]
+PATHS += ["?/es/", "#/es/", "/é/\n", "/?u=http://both.net"]
 URLS = [f"https://{host}{path}" for host, path in product(HOSTS, PATHS)]
 URLS += [None, "", "example.org/es/", "://" + "x." * 20_000 + "example.org/es/" + "y" * 100_000]
 PAGES = [*enumerate(URLS), (3, URLS[3]), (None, URLS[3])]

@@ -46,7 +46,8 @@ def test_round_trip_with_revisits(spark, tmp_path, compress):
     for page_id, _, html in PAGES:
         payload = (html or "").encode()
         stored = ("revisit", 2, None) if page_id in (5, None) else ("response", None, payload)
-        expected.append((page_id, len(payload), f"sha256:{hashlib.sha256(payload).hexdigest()}", *stored))
+        digest = f"sha256:{hashlib.sha256(payload).hexdigest()}"
+        expected.append((page_id, len(payload), digest, *stored))
     records = read_archives(manifest)
     columns = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"
     assert tuples(records, *columns) == in_order(expected)
@@ -61,7 +62,8 @@ def test_every_untouched_record_is_salvaged_and_every_byte_accounted_for(compres
     start = int(at * len(content))
     damaged = content[:start] + junk + content[start + cut :]
     entries = list(salvage(io.BytesIO(damaged)))
-    untouched = [b for b, lo, hi in zip(BLOCKS, edges, edges[1:]) if hi <= start or lo >= start + cut]
+    placed = zip(BLOCKS, edges, edges[1:])
+    untouched = [block for block, low, high in placed if high <= start or low >= start + cut]
     found = [entry.block for entry in entries if isinstance(entry, Record)]
     assert set(untouched) <= set(found) <= set(BLOCKS)
     assert [0, *(entry.end for entry in entries)] == [*(e.start for e in entries), len(damaged)]
@@ -80,7 +82,8 @@ def test_a_changed_payload_fails_its_digest():
 
 def test_gaps_are_reported_beside_the_records(spark, tmp_path):
     content, edges = archive(compress=True)
-    (tmp_path / "a b.warc.gz").write_bytes(content[: edges[2] - 8] + bytes(8) + content[edges[2] : -5])
+    damaged = content[: edges[2] - 8] + bytes(8) + content[edges[2] : -5]
+    (tmp_path / "a b.warc.gz").write_bytes(damaged)
     entries = read_archives(list_archives(spark, str(tmp_path)))
     assert tuples(entries, "start", "end", "record_type", "reason") == [
         (0, edges[1], "resource", None),

@@ -12,7 +12,7 @@ from simledger.llm.words import ALPHANUMERIC, SPACED, Words
 from tests.llm.corpora import ODD_TEXTS, frame, lower, lowest_reached
 
 PATTERNS = {SPACED: r"[^\x20\x09-\x0D]+", ALPHANUMERIC: r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"}
-PIECES = ["a", "A", "b", " ", " ", "\n", "\x00", "é", "É", "_", "abcdefgh", " "]
+PIECES = ["a", "A", "b", " ", " ", "\n", "\x00", "é", "É", "_", "abcdefgh", "\xa0"]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=30).map("".join))
 
 
