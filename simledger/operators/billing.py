@@ -147,21 +147,19 @@ def adjustment_notes(feeds: Feeds, revised_rates: DataFrame) -> DataFrame:
     A changed charge is reversed on its old account and billed on its new one. Currencies are never
     netted, and an account on which the two cancel out gets no note.
     """
-    reversal = "struct(old_sim as sim, old_curr_cd as curr_cd, true as counts, old_cost, 0d as new_cost)"
-    rebilling = F.struct(
-        F.col("new_sim").alias("sim"),
-        F.col("new_curr_cd").alias("curr_cd"),
-        _differs("sim", "curr_cd").alias("counts"),
-        F.lit(0.0).alias("old_cost"),
-        "new_cost",
-    )
+    # An event that stays on its account counts there once.
+    entries = """inline(array(
+        struct(old_sim as sim, old_curr_cd as curr_cd, old_cost, 0d as new_cost, true as counts),
+        struct(new_sim as sim, new_curr_cd as curr_cd, 0d as old_cost, new_cost, moved as counts)))
+    """
     amount = F.col("new_cost") - F.col("old_cost")
     note_type = F.when(amount > 0, "debit").otherwise("credit").alias("note_type")
     account = ["sim", "month", "curr_cd"]
     return (
         _priced_twice(feeds, revised_rates)
         .where(_differs("sim", "rt_amt", "curr_cd"))
-        .select(clock.utc_month("evt_us").alias("month"), F.inline(F.array(F.expr(reversal), rebilling)))
+        .withColumn("moved", _differs("sim", "curr_cd"))
+        .select(clock.utc_month("evt_us").alias("month"), F.expr(entries))
         .where(filled("sim"))
         .groupBy(*account)
         .agg(

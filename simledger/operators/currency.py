@@ -19,7 +19,7 @@ def daily_quotes(quotes: DataFrame) -> DataFrame:
     """
     value = F.col("eur_per_unit")
     usable = quotes.where(filled("curr_cd", "quote_dttm") & (value > 0) & (value < math.inf))
-    dated = usable.selectExpr("upper(curr_cd) as curr_cd", "quote_dttm as day", "upd_us", "eur_per_unit")
+    dated = usable.withColumns({"curr_cd": F.upper("curr_cd"), "day": F.col("quote_dttm")})
     return pick_first(dated, ["curr_cd", "day"], latest=["upd_us"], lowest=["eur_per_unit"])
 
 

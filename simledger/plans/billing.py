@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from simledger import loader
-from simledger.model import PLANS, TABLES
+from simledger.model import PLANS, TABLES, TableSpec
 from simledger.operators import billing, bundles, currency, rate_card, reconciliation
 from simledger.primitives.concurrency import for_each
 from simledger.sources.deliveries import list_files, read_conformed
@@ -71,8 +71,12 @@ def run_billing_cycle(
     stage, warehouse = Stage(spark, stage_dir), Warehouse(spark, target)
     usage = {f.version: f for f in list_files(spark, usage_delivery or stage.path(NEXT_EVENTS))}
     plans = {f.version: f for f in list_files(spark, plan_delivery or stage.path(PLAN_UPDATES))}
-    missing = [spec for spec in TABLES if not warehouse.table(spec.name).exists()]
-    for_each(spark, lambda s: loader.load_table(warehouse, s, stage.conformed(s), load_time), missing)
+
+    def load_if_missing(spec: TableSpec) -> None:
+        if not warehouse.table(spec.name).exists():
+            loader.load_table(warehouse, spec, stage.conformed(spec), load_time)
+
+    for_each(spark, load_if_missing, TABLES)
     bills, changes = warehouse.table(BILLS), warehouse.table("bill_changes")
     if not bills.exists():
         bills.overwrite(billing.monthly_sim_bills(warehouse.feeds()), ["month"])

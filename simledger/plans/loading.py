@@ -213,7 +213,7 @@ def append_usage_deliveries(
         write(rows, inputs=[file.name or file.version for file in new])
     staged = [file for folder in inbox.paths() for file in list_files(spark, folder)]
     for delivery in offered or range(1, len(cutoffs) + 2):
-        named = {file.name: file for file in staged if file.name.startswith(f"delivery={delivery}/")}
+        named = {f.name: f for f in staged if f.name.startswith(f"delivery={delivery}/")}
         loader.append_files(warehouse, named, load_time)
 
     table = warehouse.table(EVENTS.name)

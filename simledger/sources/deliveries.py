@@ -67,5 +67,6 @@ def read_conformed(
     spark: SparkSession, delivered: Sequence[DeliveredFile], spec: TableSpec
 ) -> DataFrame:
     """Some files' rows, each converted by its own file's types. Raises if a file lacks a field."""
-    raws = [read_raw(spark, *paths) for paths in by_layout(spark, delivered)]
-    return stack(conform(raw, spec) for raw in raws or [spark.read.schema(spec.raw_schema).parquet()])
+    if not delivered:
+        return conform(spark.read.schema(spec.raw_schema).parquet(), spec)
+    return stack(conform(read_raw(spark, *paths), spec) for paths in by_layout(spark, delivered))

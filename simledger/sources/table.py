@@ -193,8 +193,9 @@ class Table:
 
         written = replace(base, number=number, schema=schema.jsonValue(), folders=[folder])
         if measures:
-            measured = observation and observation.get
-            properties = properties | (measured or self._read(written).agg(*measures).first().asDict())
+            observed = observation and observation.get
+            measured = observed or self._read(written).agg(*measures).first().asDict()
+            properties = properties | measured
         return replace(
             written,
             folders=[*base.folders, folder],

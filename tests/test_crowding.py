@@ -33,7 +33,7 @@ def one_sim(make_stage):
 @pytest.mark.parametrize(
     ("profiles", "plans", "rows"), [(256, 20_000, 256), (20_000, 256, 20_000), (4, 20_000, 80_000)]
 )
-def test_profiles_and_plans_of_one_sim_do_not_pile_up(no_broadcasts, one_sim, profiles, plans, rows):
+def test_one_sims_profiles_and_plans_do_not_pile_up(no_broadcasts, one_sim, profiles, plans, rows):
     windows = profile_charges(Stage(no_broadcasts, one_sim(profiles, plans)).feeds())
     sizes = [row["count"] for row in windows.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == rows and max(sizes) <= max(rows / 3, 256)

@@ -18,7 +18,7 @@ from tests.stages import FEEDS, day, event, install, plan, rate, write_feed
 
 
 class GrowingStage:
-    """A stage whose usage and plan feeds are folders. Delivery n has one event and plan of SIM n."""
+    """A stage whose usage and plan feeds are folders. Delivery n is one row of SIM n each."""
 
     def __init__(self, folder: Path):
         self.path, self.folder, self.deliveries = folder, str(folder), 0
@@ -99,7 +99,8 @@ def test_held_events_are_written_once(spark, make_stage, warehouse):
 
 def test_refresh_counts_late_files_once_wherever_the_cutoff_is(spark, stage, warehouse):
     def refresh(**options):
-        (row,) = usage.refresh_daily_usage(spark, stage.folder, warehouse.folder, **options).collect()
+        refreshed = usage.refresh_daily_usage(spark, stage.folder, warehouse.folder, **options)
+        (row,) = refreshed.collect()
         return row.previous_mb, row.event_count, row.action
 
     stage.deliver(2, ld_dttm=day(10))
@@ -111,9 +112,10 @@ def test_refresh_counts_late_files_once_wherever_the_cutoff_is(spark, stage, war
 
 
 def test_refresh_follows_a_warehouse(spark, stage, warehouse):
+    landing = f"{stage.folder}/usage_events.parquet"
     for expected in (1, 2):
         stage.deliver()
-        loading.append_landing_folder(spark, f"{stage.folder}/usage_events.parquet", warehouse.folder)
+        loading.append_landing_folder(spark, landing, warehouse.folder)
         refreshed = usage.refresh_daily_usage(spark, warehouse.folder, warehouse.folder)
         assert refreshed.first().event_count == expected
 

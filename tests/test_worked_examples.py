@@ -28,7 +28,7 @@ def test_each_correction_removes_its_own_share_of_the_cost(run):
         usage_events=[event(day(10))] * 2,
         profile_installation=[install(), install(until=10)],
         sim_card_plan_history=[plan(1, 1, 10), plan(1, 10, 20)],
-        rate_card=[rate(price=1.0, prio_nbr=1), rate(price=2.0, until=10), rate(price=4.0, until=9)],
+        rate_card=[rate(1, 1.0, prio_nbr=1), rate(1, 2.0, until=10), rate(1, 4.0, until=9)],
     ) == [
         (1, "EUR", 24, 56.0),
         (2, "EUR", 12, 28.0),
@@ -40,7 +40,7 @@ def test_each_correction_removes_its_own_share_of_the_cost(run):
 
 
 def test_breakdown_takes_the_first_loaded_copy_and_keeps_spellings_apart(run):
-    copies = [event(tech="4g"), event(tech="3G", ld_dttm=day(11)), event(tech="2g", ld_dttm=day(12))]
+    copies = [event(tech=t, ld_dttm=day(n)) for t, n in (("4g", None), ("3G", 11), ("2g", 12))]
     assert run(
         billing.corrected_cost_breakdown,
         usage_events=[*copies, event(mb=2.0, tech="3g"), event(mb=None)],
@@ -113,7 +113,7 @@ def test_charges_convert_at_the_latest_usable_quote_of_their_date(run):
     assert run(
         billing.cost_in_one_currency,
         usage_events=[event(day(n)) for n in (9, 10, 31, 32)],
-        rate_card=[rate(price=2.0, until=31, curr_cd="usd"), rate(price=3.0, since=32, curr_cd="eur")],
+        rate_card=[rate(1, 2.0, until=31, curr_cd="usd"), rate(1, 3.0, since=32, curr_cd="eur")],
         exchange_rates=[*tied, quote(day(10), 0.25), quote(day(20), 0.0)],
     ) == [(JANUARY, "USD", 3, 1, 6.0, 2.0, 5.0), (FEBRUARY, "EUR", 1, 0, 3.0, 3.0, 5.0)]
 
@@ -138,11 +138,11 @@ def test_groups_are_named_in_text_order_and_profiles_are_no_sims(run):
 
 
 def test_sims_count_once_per_bundle_by_what_is_in_force_at_midnight(run):
-    between_midnights = plan(2, until=2) | {"eff_dttm": day(1) + 1000}
+    within_a_day = plan(2, until=2) | {"eff_dttm": day(1) + 1000}
     found = run(
         history.daily_sims_by_bundle,
         {"first": JANUARY, "last": date(2024, 1, 2)},
-        sim_card_plan_history=[plan(1, 1, 2), plan(1, 1, 2), plan(1, 0, 1, sim=2), between_midnights],
+        sim_card_plan_history=[plan(1, 1, 2), plan(1, 1, 2), plan(1, 0, 1, sim=2), within_a_day],
     )
     assert [row[1:] for row in found] == [(1, 1, 1, 1), (2, 0, 0, 0), (1, 0, 0, 1), (2, 0, 0, 0)]
 
@@ -168,8 +168,8 @@ def test_silence_is_learned_from_all_earlier_months(run):
     gone_since_january = [event(day(15), sid=sid) for sid in range(2, 40)]
 
     def risk(**options):
-        options["month"] = date(2024, 6, 1)
-        return run(predictions.predict_silent_sims, options, usage_events=loyal + gone_since_january)
+        options["month"], events = date(2024, 6, 1), loyal + gone_since_january
+        return run(predictions.predict_silent_sims, options, usage_events=events)
 
     assert risk()[0][-1] > 10 * risk(learn_from=FEBRUARY)[0][-1]
 
