@@ -1,8 +1,10 @@
-"""Encoding many texts with a ``tokenizers`` file, without encoding the same word again and again."""
+"""Encoding many texts with a ``tokenizers`` file, remembering the words already encoded."""
 
 import json
+import re
+from array import array
 from functools import lru_cache
-from itertools import chain
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -12,36 +14,37 @@ from simledger.llm.arrays import binary_array, flat_bytes, offsets_of, ranges
 
 MAX_REMEMBERED_PIECES = 1_000_000
 
-_TEXTS_PER_CALL = 2048
+_ONE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɿ]*")
+# Byte-level vocabularies spell the bytes that don't print with the code points from 256 on.
+_BYTE_SYMBOLS = dict(zip([*range(0x21), *range(0x7F, 0xA1), 0xAD], count(256)))
+
+# What a byte is known to be, in its low bits, and what it may be cut off from, two bits higher.
+_LETTER, _VISIBLE = 1, 2
 
 
 class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    A byte-level tokenizer never merges across a space that follows a visible character. Its texts
-    are cut there, and each distinct piece is encoded once. Other tokenizers get whole texts.
+    A byte-level tokenizer never merges a letter with the non-letter after it, nor a visible
+    character with the white space after it. Its texts are cut at such places, and each distinct
+    piece is encoded once. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts_at_spaces = _never_merges_across_spaces(json.loads(definition))
+        self._model = self._tokenizer.model
+        self._classes = _byte_classes(json.loads(definition))
         self._pieces = pa.array([], pa.large_binary())
         self._ids, self._offsets = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of each text's. Null is empty."""
         data, edges = flat_bytes(texts)
-        if not self._cuts_at_spaces:
+        if self._classes is None:
             return self._encode_each(binary_array(data, edges))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[edges] = True
-        # Visible for certain are printable ASCII and the two-byte characters from U+00C0 on.
-        visible = (data[1:-1] > 0x20) & (data[1:-1] < 0x7F) | (data[:-2] > 0xC2) & (data[:-2] < 0xE0)
-        is_cut[2:-1] |= visible & (data[2:] == 0x20)
-        cuts = np.flatnonzero(is_cut)
-
+        cuts = _cuts(data, edges, self._classes)
         numbers = self._learn(binary_array(data, cuts))
         counts = np.diff(self._offsets)[numbers]
         ids = self._ids[ranges(self._offsets[numbers], counts)]
@@ -64,17 +67,17 @@ class Encoder:
         self._offsets = self._offsets[: len(self._pieces) + 1]
         self._ids = self._ids[: self._offsets[-1]]
 
-    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = [np.empty(0, np.uint32)], []
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            strings = texts.slice(start, _TEXTS_PER_CALL).cast(pa.large_string())
-            encodings = self._tokenizer.encode_batch_fast(
-                strings.to_numpy(zero_copy_only=False).tolist(), add_special_tokens=False
-            )
-            lists = [encoding.ids for encoding in encodings]
-            counts += map(len, lists)
-            ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
-        return np.concatenate(ids), offsets_of(np.array(counts, np.int64))
+    def _encode_each(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, offsets = array("I"), [0]
+        for piece in pieces.to_numpy(zero_copy_only=False):
+            if self._classes and _ONE_WORD.fullmatch(piece.decode()):
+                # There is nothing to split, so the word goes straight to the tokenizer's model.
+                symbols = piece.decode("latin-1").translate(_BYTE_SYMBOLS)
+                ids.extend([token.id for token in self._model.tokenize(symbols)])
+            else:
+                ids.extend(self._tokenizer.encode(piece.decode(), add_special_tokens=False).ids)
+            offsets.append(len(ids))
+        return np.array(ids, np.uint32), np.array(offsets)
 
 
 @lru_cache(maxsize=1)
@@ -83,16 +86,36 @@ def shared_encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def _never_merges_across_spaces(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
-    return (
-        definition["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not definition["model"].get("dropout")
-        and not any(
-            token["lstrip"] or token["rstrip"] or " " in token["content"]
-            for token in definition["added_tokens"]
-        )
-    )
+def _byte_classes(definition: dict) -> bytes | None:
+    """A translation table from bytes to their classes, or None if texts must stay whole."""
+    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
+    if (
+        definition["normalizer"]
+        or splitter.get("type") != "ByteLevel"
+        or not splitter.get("use_regex", True)
+        or splitter["add_prefix_space"]
+        or definition["model"].get("dropout")
+        or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        or any(_ONE_WORD.fullmatch(token["content"]) for token in added)
+    ):
+        return None
+    inside_added = "".join(token["content"] for token in added)
+
+    def classify(character: str) -> int:
+        itself = _LETTER * character.isalpha() | _VISIBLE * ("!" <= character <= "~")
+        follows = _LETTER * (not character.isalpha()) | _VISIBLE * (character in " \t\r\n")
+        return itself if character in inside_added else itself | follows << 2
+
+    return bytes(map(classify, map(chr, range(128)))) + bytes(128)
+
+
+def _cuts(data: np.ndarray, edges: np.ndarray, classes: bytes) -> np.ndarray:
+    """The offsets of the pieces of some texts."""
+    kinds = np.frombuffer(bytearray(data).translate(classes), np.uint8)
+    # From U+00C0 to U+027F all are letters, but for the signs of multiplication and division.
+    latin = np.flatnonzero((data >= 0xC3) & (data <= 0xC9)) + 1
+    kinds[latin[(data[latin] != 0x97) & (data[latin] != 0xB7)]] = _LETTER | _VISIBLE
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = kinds[:-1] & kinds[1:] >> 2
+    is_cut[edges] = True
+    return np.flatnonzero(is_cut)

@@ -23,7 +23,7 @@ ROWS = [
     (70, "twice"),
     (None, "without an id"),
 ]
-PIECES = [" ", " ", "\n", "a", "bc", "é", "'s", "1", "!", " ", "　", "\x1c", "字", "<|endoftext|>"]
+PIECES = [*" \n\t\x1c\x85\xa0\u3000 a1!,|'éßàíĀ×÷字", "bc", "'s", "'ll", "\r\n", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
