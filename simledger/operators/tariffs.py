@@ -225,7 +225,9 @@ class OpenTariffs:
         """As ``Tariffs.account_for``."""
         if self._crowd is None:
             return self._standing.account_for(events)
-        ordinary = lookup(events, self._crowd.toDF("pid"), ["pid"], "anti")
-        of_crowd = materialize(lookup(events, self._crowd.toDF("pid"), ["pid"], "semi"))
-        own = Tariffs(*self._tables, of_crowd)
-        return stack([self._standing.account_for(ordinary), own.account_for(of_crowd)])
+        crowd = self._crowd.toDF("pid")
+        priced = [self._standing.account_for(lookup(events, crowd, ["pid"], "anti"))]
+        of_crowd = materialize(lookup(events, crowd, ["pid"], "semi"))
+        if not of_crowd.isEmpty():
+            priced.append(Tariffs(*self._tables, of_crowd).account_for(of_crowd))
+        return stack(priced)

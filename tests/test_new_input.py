@@ -1,5 +1,6 @@
 """Incremental jobs take in whatever has arrived since their last run, each row once."""
 
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
 from datetime import UTC, date, datetime
 from pathlib import Path
@@ -48,26 +49,31 @@ def write_typed(path: Path, unit: str) -> None:
     pq.write_table(table.drop_columns("evt_dttm").append_column("evt_dttm", typed), path)
 
 
-@pytest.mark.parametrize(
-    ("job", "deliveries_seen"),
-    [
-        (streams.stream_load_usage, "count(*)"),
-        (streams.stream_daily_usage, "sum(event_count)"),
-        (streams.stream_deduplicate_events, "count(*)"),
-        (streams.stream_rated_cost, "sum(event_count)"),
-        (streams.stream_match_profiles, "sum(event_count) filter (where status = 'released')"),
-        (streams.stream_tech_windows, "sum(event_count) / 4"),
-        (streams.stream_usage_alerts, "count(*)"),
-        (streams.stream_current_plan, "count(*)"),
-    ],
-)
-def test_stream_takes_in_new_files_however_few_there_were(
-    spark, stage, warehouse, job, deliveries_seen
-):
-    for expected in (1, 2, 3):
-        stage.deliver()
-        result = job(spark, stage.folder, warehouse.folder)
-        assert result.selectExpr(deliveries_seen).first()[0] == expected
+# How many deliveries each stream's result accounts for.
+DELIVERIES_SEEN = {
+    streams.stream_load_usage: "count(*)",
+    streams.stream_daily_usage: "sum(event_count)",
+    streams.stream_deduplicate_events: "count(*)",
+    streams.stream_rated_cost: "sum(event_count)",
+    streams.stream_match_profiles: "sum(event_count) filter (where status = 'released')",
+    streams.stream_tech_windows: "sum(event_count) / 4",
+    streams.stream_usage_alerts: "count(*)",
+    streams.stream_current_plan: "count(*)",
+}
+
+
+def test_streams_take_in_new_files_however_few_there_were(spark, tmp_path):
+    def seen_after_each_delivery(job):
+        stage, seen = GrowingStage(tmp_path / job.__name__), []
+        for _ in range(4):
+            stage.deliver()
+            result = job(spark, stage.folder, f"{stage.folder}_target")
+            seen += result.selectExpr(DELIVERIES_SEEN[job]).first()
+        return job.__name__, seen
+
+    with ThreadPoolExecutor(len(DELIVERIES_SEEN)) as pool:
+        results = dict(pool.map(seen_after_each_delivery, DELIVERIES_SEEN))
+    assert results == dict.fromkeys(results, [1, 2, 3, 4])
 
 
 def test_stream_refuses_a_single_file_that_was_replaced(spark, make_stage, warehouse):
