@@ -185,7 +185,8 @@ def _columns(rows: list[dict]) -> dict:
 def _record_fields(record: Record) -> dict:
     def number(name: str) -> int | None:
         value = record.headers.get(name, "")
-        return int(value) if re.fullmatch("-?[0-9]{1,19}", value) else None
+        is_long = re.fullmatch("-?[0-9]{1,19}", value) and -(2**63) <= int(value) < 2**63
+        return int(value) if is_long else None
 
     http_header, payload = b"", record.block
     if record.headers.get("content-type", "").startswith("application/http"):

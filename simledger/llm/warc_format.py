@@ -5,13 +5,14 @@ import hashlib
 import io
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import BinaryIO, NamedTuple
 
-_GZIP_MAGIC = b"\x1f\x8b\x08"
-_GZIP_WINDOW = 31
+from simledger.llm.gzip_member import GZIP_MAGIC, GZIP_WINDOW, GzipMember
+
+_DIGEST_KINDS = ("md5", "sha1", "sha256", "sha512")
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
-_RECORD_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
+_RECORD_START = re.compile(re.escape(GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
 _START_BYTES = len(b"WARC/1.1\r\n")
 _BLANK_LINE = b"\r\n\r\n"
 _MAX_HEADER_BYTES = 2**24
@@ -36,7 +37,9 @@ class Gap(NamedTuple):
 
 
 class _Damage(Exception):
-    pass
+    def __init__(self, reason: str, rescued: Iterable[Record] = ()):
+        super().__init__(reason)
+        self.rescued = rescued
 
 
 def record_bytes(headers: dict[str, str], block: bytes, compress: bool) -> bytes:
@@ -47,20 +50,27 @@ def record_bytes(headers: dict[str, str], block: bytes, compress: bool) -> bytes
     }
     lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in (headers | checks).items())]
     record = b"".join(["\r\n".join(lines).encode(), _BLANK_LINE, block, _BLANK_LINE])
-    return zlib.compress(record, 3, _GZIP_WINDOW) if compress else record
+    return zlib.compress(record, 3, GZIP_WINDOW) if compress else record
 
 
 def salvage(file: BinaryIO) -> Iterator[Record | Gap]:
     """The records of a seekable file, plain or gzipped, and the gaps between them.
 
     After a failed check, reading resumes at the next gzip member or version line that passes all
-    checks. One record or member is in memory at a time.
+    checks. A damaged member is a gap as a whole. If it holds several records, as when a file was
+    gzipped in one piece, those before the damage are rescued on the strength of their digests and
+    placed at the member's first byte. Memory holds one record and a few pages of its member.
     """
     size, position, gap = file.seek(0, io.SEEK_END), 0, None
+    # For the hash of each rescued block, how far its member could be read.
+    rescued: dict[int, int] = {}
     while position < size:
         try:
-            entries, end = _read_at(file, position, size)
+            entries, end = _read_at(file, position, size, rescued)
         except _Damage as damage:
+            for record in damage.rescued:
+                rescued[hash(record.block)] = record.end
+                yield record._replace(start=position, end=position)
             gap = gap or Gap(position, size, str(damage))
             position = _next_start(file, position + 1, size)
             continue
@@ -72,23 +82,32 @@ def salvage(file: BinaryIO) -> Iterator[Record | Gap]:
         yield gap
 
 
-def _read_at(file: BinaryIO, start: int, size: int) -> tuple[list[Record | Gap], int]:
+def _read_at(
+    file: BinaryIO, start: int, size: int, rescued: dict[int, int]
+) -> tuple[Iterable[Record | Gap], int]:
     file.seek(start)
-    is_member = file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
+    is_member = file.read(len(GZIP_MAGIC)) == GZIP_MAGIC
     file.seek(start)
     if not is_member:
         record = _read_record(file, size)
+        # Gzip stores what it can't shrink as it is, so the search may meet a rescued record again.
+        if rescued and start < rescued.get(hash(record.block), 0):
+            raise _Damage("rescued already")
         return [record], record.end
-    inflater, content = zlib.decompressobj(_GZIP_WINDOW), io.BytesIO()
-    while not inflater.eof:
-        if not (compressed := file.read(_READ_BYTES)):
-            raise _Damage("truncated gzip member")
-        try:
-            content.write(inflater.decompress(compressed))
-        except zlib.error:
-            raise _Damage("corrupt gzip member") from None
-    end = file.tell() - len(inflater.unused_data)
-    return [entry._replace(start=start, end=end) for entry in salvage(content)], end
+    member = GzipMember(file, start)
+    entries = salvage(io.BufferedReader(member))
+    if member.damage:
+        raise _Damage(member.damage, _before_damage(entries, member))
+    return (entry._replace(start=start, end=member.end) for entry in entries), member.end
+
+
+def _before_damage(entries: Iterable[Record | Gap], member: GzipMember) -> Iterator[Record]:
+    """A damaged member's leading records that have a digest. One that ends it is itself suspect."""
+    for entry in entries:
+        if isinstance(entry, Gap) or entry.end == member.size:
+            return
+        if entry.headers.get("warc-block-digest", "").lower().partition(":")[0] in _DIGEST_KINDS:
+            yield entry._replace(end=member.end)
 
 
 def _read_record(file: BinaryIO, size: int) -> Record:
@@ -134,7 +153,7 @@ def _read_headers(file: BinaryIO) -> dict[str, str]:
 def _digest_fits(labelled: str, block: bytes) -> bool:
     """Check a digest in hex or base 32. One that is absent or of an unknown kind passes."""
     algorithm, _, value = labelled.lower().partition(":")
-    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
+    if algorithm not in _DIGEST_KINDS:
         return True
     digest = hashlib.new(algorithm, block).digest()
     if value == digest.hex():
