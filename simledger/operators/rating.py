@@ -22,7 +22,7 @@ from simledger.operators.validity import (
     rate_valid_at,
     rate_windows,
 )
-from simledger.primitives.intervals import WindowIndex, overlay
+from simledger.primitives.intervals import WindowIndex, most_pieces, overlay
 from simledger.primitives.lookup import lookup
 from simledger.primitives.rows import counted, filled, repeat_rows, stack
 from simledger.sources.scratch import materialize
@@ -132,7 +132,9 @@ def double_counted_events(feeds: Feeds) -> DataFrame:
     """
     charges = materialize(profile_charges(feeds))
     stretches = overlay(charges, ["pid"], pairings=F.sum, rate_sum=F.sum)
-    return _join_windows(feeds.events, stretches.where("pairings > 1")).selectExpr(
+    repeated = materialize(stretches.where("pairings > 1"))
+    index = WindowIndex(repeated, ["pid"], at_most=most_pieces(charges, ["pid"]))
+    return index.join(feeds.events, "evt_us").selectExpr(
         *EVENT_COLUMNS, "pairings as match_count", "mb * rate_sum as total_cost"
     )
 
@@ -159,7 +161,7 @@ def uncosted_events(feeds: Feeds) -> DataFrame:
         .otherwise(F.get(F.lit(list(_REACH)), "reach"))
     )
     return (
-        WindowIndex(materialize(furthest), ["pid"])
+        WindowIndex(materialize(furthest), ["pid"], at_most=most_pieces(windows, ["pid"]))
         .join(timed, "at", "left")
         .select(*EVENT_COLUMNS, reason.alias("reason"))
         .where(F.col("reason") != "costed")

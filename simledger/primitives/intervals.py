@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from simledger.functions.clock import FOREVER
 from simledger.primitives.lookup import join_on, lookup
 from simledger.primitives.rows import filled, stack
-from simledger.primitives.slices import Slices, history_limit
+from simledger.primitives.slices import Slices, history_limit, longest_history
 from simledger.sources.scratch import materialize
 
 # A key is joined plainly while its pairs are at most so many times a long history's rows.
@@ -33,11 +33,17 @@ class WindowIndex:
 
     A caller that only needs the totals of some columns over a fact's matches should name them as
     ``sums``. Long histories are then overlaid first, so that a fact meets a few subtotals instead
-    of every window that is open at its time.
+    of every window that is open at its time. ``at_most`` is a known bound on any key's windows.
     """
 
-    def __init__(self, windows: DataFrame, keys: Sequence[str], sums: Sequence[str] = ()):
-        self._slices = Slices(windows, keys, "since", "until")
+    def __init__(
+        self,
+        windows: DataFrame,
+        keys: Sequence[str],
+        sums: Sequence[str] = (),
+        at_most: float = math.inf,
+    ):
+        self._slices = Slices(windows, keys, "since", "until", at_most=at_most)
         if self._slices.needed and sums:
             windows = materialize(overlay(windows, keys, **dict.fromkeys(sums, F.sum)))
             self._slices = Slices(windows, keys, "since", "until")
@@ -159,3 +165,8 @@ def overlay(
         *group, *per, *combine, F.inline(pieces).alias("since", "until")
     )
     return combined(cut, group).drop("_slice")
+
+
+def most_pieces(windows: DataFrame, keys: Sequence[str]) -> int:
+    """A bound on the pieces that ``overlay`` cuts for a key, from the count it takes anyway."""
+    return 2 * longest_history(windows, *keys) - 1

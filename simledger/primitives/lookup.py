@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from simledger.primitives.rows import all_of, shuffle_partitions
-from simledger.sources.scratch import materialize
+from simledger.sources.scratch import materialize, measured_once
 
 # The share of the facts that is counted to find hot keys. It affects speed, never results.
 TRAFFIC_SAMPLE = 0.01
@@ -23,7 +23,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= limit and rows.coalesce(1).count() <= MAX_BROADCAST_ROWS
+    return size <= limit and _count_small(rows) <= MAX_BROADCAST_ROWS
+
+
+@measured_once
+def _count_small(rows: DataFrame) -> int:
+    return rows.coalesce(1).count()
 
 
 def spread(
@@ -89,13 +94,19 @@ def join_on(
 def hot_keys(traffic: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that would overfill one shuffle partition, with the ``_salts`` of each.
 
-    There can't be more of them than partitions, which is what bounds their broadcast.
+    There can't be more of them than partitions, which is what bounds their broadcast. Joins that
+    name the same ``traffic`` and keys share one search.
     """
+    return _find_hot_keys(traffic, tuple(keys), shuffle_partitions(traffic))
+
+
+@measured_once
+def _find_hot_keys(traffic: DataFrame, keys: Sequence[str], partitions: int) -> DataFrame:
     sample = traffic.select(*keys).sample(TRAFFIC_SAMPLE, 0).groupBy(*keys).count()
     total = Observation()
     counts = materialize(sample.observe(total, F.sum("count").alias("rows")))
     share = F.col("count") / (total.get.get("rows") or 1)
-    salts = F.ceil(share * shuffle_partitions(traffic)).cast("int")
+    salts = F.ceil(share * partitions).cast("int")
     return F.broadcast(counts.select(*keys, salts.alias("_salts")).where("_salts > 1"))
 
 

@@ -4,6 +4,7 @@ Most keys have a handful of rows and are best handled whole. For the few that ha
 becomes part of the key of a join or a window, so that no task gets the whole history.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from simledger.functions.clock import BEGINNING, FOREVER
 from simledger.primitives.lookup import lookup
-from simledger.sources.scratch import materialize
+from simledger.sources.scratch import materialize, measured_once
 
 # A history with more rows than this setting allows is sliced.
 LONG_HISTORY_SETTING = "spark.simledger.longHistoryRows"
@@ -31,27 +32,43 @@ def long_histories(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).count().where(F.col("count") > history_limit(rows))
 
 
+@measured_once
+def longest_history(rows: DataFrame, *keys: str) -> int:
+    """The most rows that any key has."""
+    longest = rows.groupBy(*keys).count().orderBy(F.desc("count")).select("count").first()
+    return longest[0] if longest else 0
+
+
 class Slices:
     """Slices for each long history, cut at quantiles of its ``instants``.
 
     A history of n rows gets sqrt(n) slices, or more if they are to be ``thin``. ``needed`` is false
     if no history is long, and the methods must then not be called. The cuts only decide how work is
-    divided, so being approximate can't change a result.
+    divided, so being approximate can't change a result. A caller that knows a bound on any key's
+    rows can give it as ``at_most``; if it is low enough, they aren't counted.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], *instants: str, thin: bool = False):
-        self._keys = keys
-        wanted = F.sqrt("count")
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        *instants: str,
+        thin: bool = False,
+        at_most: float = math.inf,
+    ):
+        self._keys, limit = keys, history_limit(rows)
+        self.needed = at_most > limit and longest_history(rows, *keys) > limit
+        if not self.needed:
+            return
+        longest = longest_history(rows, *keys)
+        most, wanted = math.isqrt(longest), F.sqrt("count")
         if thin:
-            many = F.least(F.col("count") / _THIN_SLICE_ROWS, F.lit(_MAX_THIN_SLICES))
-            wanted = F.greatest(wanted, many)
+            most = max(most, min(longest // _THIN_SLICE_ROWS, _MAX_THIN_SLICES))
+            wanted = F.greatest(wanted, F.least(F.col("count") / _THIN_SLICE_ROWS, F.lit(most)))
+        self._most = most + 1
         long = long_histories(rows, keys).select(*keys, (F.floor(wanted) + 1).alias("slices"))
-        longest = long.orderBy(F.desc("slices")).first()
-        self.needed = longest is not None
-        if self.needed:
-            self._most = longest.slices
-            points = rows.select(*keys, F.explode(F.array(*instants)).alias("instant"))
-            self._cuts = materialize(self._cut_points(lookup(points, materialize(long), keys)))
+        points = rows.select(*keys, F.explode(F.array(*instants)).alias("instant"))
+        self._cuts = materialize(self._cut_points(lookup(points, materialize(long), keys)))
 
     def of_instants(self, rows: DataFrame, at: str, traffic: DataFrame | None = None) -> DataFrame:
         """Add the ``_slice`` in which each row's instant falls."""

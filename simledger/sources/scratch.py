@@ -1,11 +1,13 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Hashable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, wraps
+from typing import TypeVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,8 @@ from simledger.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Result = TypeVar("Result")
+
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -56,3 +60,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(files.literal_path(path))
+
+
+def measured_once(measure: Callable[..., Result]) -> Callable[..., Result]:
+    """Remember what a function finds out about a DataFrame, for as long as that object lives.
+
+    The result may be a scratch table, so it isn't shared with any other ``scratch_scope``.
+    """
+    known: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
+
+    @wraps(measure)
+    def remembered(rows: DataFrame, *arguments: Hashable) -> Result:
+        results, key = known.setdefault(rows, {}), (_scope_folder.get(), *arguments)
+        if key not in results:
+            results[key] = measure(rows, *arguments)
+        return results[key]
+
+    return remembered
