@@ -12,14 +12,15 @@ any other. Every row counts and is judged, also a repeated one or one without an
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from simledger.llm import text_classifier
-from simledger.llm.documents import KEY, keyed, without
-from simledger.llm.tasks import map_texts
+from simledger.llm.documents import KEY, keyed
+from simledger.llm.tasks import map_texts, of_text
 from simledger.llm.text_classifier import FlawModel
 from simledger.llm.url_filter import host_of, path_of
 from simledger.primitives.lookup import lookup
@@ -44,30 +45,57 @@ def assess(
     The chances are ``<flaw>_by_text``, ``<flaw>_by_site`` and, combining them, ``<flaw>``. A
     document is kept unless it more likely has some flaw than not.
     """
-    sited = keyed(
-        documents, host.cast("string").alias("host"), path.cast("string").alias("path"), "text"
-    )
-
-    def classify(chunk: pa.RecordBatch) -> dict:
-        carried = {name: chunk[name] for name in [*KEY, "host", "path"]}
-        return carried | text_classifier.log_odds(models, chunk["text"])
-
-    schema = "doc_id long, text_hash long, host string, path string"
-    scored = map_texts(sited, classify, schema + "".join(f", {name} double" for name in models))
-    return weigh_sites(materialize(scored), {name: model.rate for name, model in models.items()})
+    return weigh_sites(_scores(documents, models, host, path), _trained_rates(models))
 
 
 def remove_flawed(
     documents: DataFrame, models: dict[str, FlawModel], host: Column, path: Column
 ) -> DataFrame:
-    """The rows that ``assess`` keeps."""
-    return without(documents, assess(documents, models, host, path).where("not kept"))
+    """The rows that ``assess`` keeps.
+
+    Once the sites' priors are known, each text is scored again where it lies. Joining it to its
+    verdict instead would shuffle the whole corpus, however few sites it has.
+    """
+    priors = _site_priors(_scores(documents, models, host, path), list(models))
+    odds = of_text(documents, partial(text_classifier.log_odds, models), _odds_schema(models))
+    rows = documents.select(F.struct("*").alias("row"), *_site(host, path), odds.alias("odds"))
+    scored = rows.select("row", "host", "path", "odds.*")
+    return _judge(scored, priors, _trained_rates(models)).where("kept").select("row.*")
 
 
 def weigh_sites(scored: DataFrame, trained_rates: dict[str, float]) -> DataFrame:
     """``assess`` for any classifier: from its log odds, and the rates that it was trained on."""
+    return _judge(scored, _site_priors(scored, list(trained_rates)), trained_rates)
+
+
+def _site(host: Column, path: Column) -> list[Column]:
+    return [host.cast("string").alias("host"), path.cast("string").alias("path")]
+
+
+def _odds_schema(models: dict[str, FlawModel]) -> str:
+    return ", ".join(f"{name} double" for name in models)
+
+
+def _trained_rates(models: dict[str, FlawModel]) -> dict[str, float]:
+    return {name: model.rate for name, model in models.items()}
+
+
+def _scores(
+    documents: DataFrame, models: dict[str, FlawModel], host: Column, path: Column
+) -> DataFrame:
+    """Store each row's key and site, with the log odds that its text gives each flaw."""
+
+    def classify(chunk: pa.RecordBatch) -> dict:
+        carried = {name: chunk[name] for name in [*KEY, "host", "path"]}
+        return carried | text_classifier.log_odds(models, chunk["text"])
+
+    schema = f"doc_id long, text_hash long, host string, path string, {_odds_schema(models)}"
+    return materialize(map_texts(keyed(documents, *_site(host, path), "text"), classify, schema))
+
+
+def _judge(scored: DataFrame, priors: DataFrame, trained_rates: dict[str, float]) -> DataFrame:
     flaws = list(trained_rates)
-    judged = lookup(scored, _site_priors(scored, flaws), ["host", "path"], nulls_match=True)
+    judged = lookup(scored, priors, ["host", "path"], nulls_match=True)
     chances = {}
     for flaw, trained in trained_rates.items():
         by_text, site = _sigmoid(F.col(flaw)), F.col(f"{flaw}_site")

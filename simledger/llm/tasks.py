@@ -13,7 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -74,6 +75,18 @@ def map_texts(
     return map_batches(rows, lambda batches: map(work, chunks(batches, limit)), ddl)
 
 
+def of_text(rows: DataFrame, work: Callable[[pa.Array], dict], ddl: str) -> Column:
+    """A struct of what ``work`` finds for each row's ``text``. No other column leaves the JVM."""
+    schema = task_schema(rows, ddl)
+
+    def run(texts: pa.Array) -> pa.Array:
+        found = (work(chunk["text"]) for chunk in chunks(pa.table({"text": texts}).to_batches()))
+        parts = [pa.RecordBatch.from_pydict(columns, schema).to_struct_array() for columns in found]
+        return pa.chunked_array(parts, pa.struct(schema)).combine_chunks()
+
+    return F.arrow_udf(run, ddl)("text")
+
+
 def locate(path: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system for a path as Hadoop writes it, and the path within that."""
     if path.startswith("file:"):

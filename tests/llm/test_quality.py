@@ -59,6 +59,18 @@ def test_odd_rows_are_judged_and_other_columns_pass(spark):
     assert tuples(kept) == tuples(with_clashing_columns(frame(spark, clean, SCHEMA)))
 
 
+def test_removal_agrees_with_the_verdicts_and_shuffles_no_text(spark, sample_stage):
+    documents = queries.read_table(spark, sample_stage, "documents")
+    labels = queries.read_table(spark, sample_stage, "labels")
+    learned = queries.quality_arguments(documents, labels)
+    kept = quality.remove_flawed(documents, **learned)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+    assert "hashpartitioning" not in plan and "LeftAnti" not in plan
+    verdicts = quality.assess(documents, **learned)
+    assert tuples(kept, "doc_id") == tuples(verdicts.where("kept"), "doc_id")
+
+
 def test_without_labels_everything_stays_and_an_empty_table_stays_empty(spark):
     documents = frame(spark, [(1, None, "$$$"), (2, None, None)], SCHEMA)
     models = text_classifier.fit(documents.limit(0), frame(spark, [], "doc_id long, junk boolean"))
