@@ -36,7 +36,6 @@ from simledger.sources import files
 SEQUENCE_LENGTH = 2048
 BATCH_SEQUENCES = 256
 
-_ENCODE_BYTES = 8 * 2**20
 _DOCUMENT = pa.struct([("doc_id", pa.int64()), ("offset", pa.int32()), ("n_tokens", pa.int64())])
 
 
@@ -170,7 +169,7 @@ class _Packer:
 def _write_file(
     batches: Batches, folder: str, definition: Broadcast, end_id: int, layout: _Layout
 ) -> Iterator[dict]:
-    texts = chunks(batches, _ENCODE_BYTES)
+    texts = chunks(batches)
     if (first := next(texts, None)) is None:
         return
     # Spark decides how many cores a task has.
@@ -185,6 +184,8 @@ def _write_file(
                 writer.write_batch(batch)
             n_documents += len(chunk)
             n_tokens += len(ids)
+            # Arrow would otherwise hold on to the pages of the encoder's freed hash tables.
+            pa.default_memory_pool().release_unused()
         for batch in packer.finish():
             writer.write_batch(batch)
     yield {
