@@ -4,6 +4,9 @@ Each tree splits a label's vectors at the median of a random direction, again an
 leaves are small. Vectors close to a split go to both sides. Vectors that share a leaf in any tree
 are compared by their exact cosine, and the links are united into groups.
 
+Only a short sketch of a vector travels to each of its leaves. Sketches give a lower bound on
+distances, so the vector itself follows just where it may have a partner, and no link is lost.
+
 Equal vectors are placed once. A tight cluster, which no split can part, stays one large leaf and
 is compared in tiles over many tasks. Links are counted and united inside a tile, never listed.
 """
@@ -18,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from simledger.llm.arrays import list_array
+from simledger.llm.arrays import binary_array, flat_bytes, list_array
 from simledger.llm.components import link_roots, lowest_reachable
 from simledger.llm.tasks import Batches, map_batches, task_schema
 from simledger.primitives.lookup import lookup
@@ -26,8 +29,14 @@ from simledger.primitives.rows import shuffle_partitions, stack
 from simledger.sources.scratch import materialize
 
 _LEVELS_PER_PASS = 4
+_LEAF_MEMBER = "id long, node long, size long"
 _TILE_RESULT = "id long, n_links long, root long"
 
+# A sketch has a byte for every fourth component, or for more of those of a short vector.
+_SKETCH_STRIDE, _MIN_SKETCH_BYTES = 4, 16
+# Times the root of a sketch's length, this scales a typical component to a quarter of 127.
+_SKETCH_SCALE = 64
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -43,6 +52,11 @@ class Forest:
     spill: float = 0.05
     seed: int = 0
 
+    @property
+    def block_size(self) -> int:
+        """A leaf of more points is compared in blocks of about this size."""
+        return 2 * self.leaf_size
+
 
 def near_duplicate_vectors(
     embeddings: DataFrame, min_cosine: float = 0.98, forest: Forest = Forest()
@@ -67,7 +81,8 @@ def near_duplicate_vectors(
         .groupBy("digest", "label", "embedding")
         .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     )
-    found = materialize(_compare_leaves(points, _leaves(points, forest), forest, min_cosine))
+    leaves = _screened(_leaves(points, forest), forest, min_cosine)
+    found = materialize(_compare_leaves(points, leaves, forest, min_cosine))
     roots = link_roots(found.where("id != root").selectExpr("id as a", "root as b").distinct())
     outcomes = materialize(
         points.join(found.groupBy("id").agg(F.sum("n_links").alias("n_links")), "id", "left")
@@ -95,7 +110,7 @@ def _digest() -> Column:
 
 
 def _leaves(points: DataFrame, forest: Forest) -> DataFrame:
-    """Each point's ``id`` with every leaf ``node`` that holds it, and that leaf's ``size``.
+    """Each point's ``id`` and ``sketch``, with the ``node`` and ``size`` of every leaf of it.
 
     A pass grows all trees by several levels. A direction splits a node only if a quarter of its
     points lie clear of the median on each side, so that every split makes progress.
@@ -105,19 +120,20 @@ def _leaves(points: DataFrame, forest: Forest) -> DataFrame:
     placed = map_batches(
         points.select("id", F.xxhash64("label", F.size("embedding")).alias("space"), "embedding"),
         partial(_project, forest=forest, n_levels=n_levels),
-        "id long, space long, tree int, ahead array<float>",
-    ).select("id", F.xxhash64("space", "tree").alias("node"), "ahead")
+        "id long, space long, tree int, sketch binary, ahead array<float>",
+    ).select("id", "sketch", F.xxhash64("space", "tree").alias("node"), "ahead")
 
     leaves = []
     while True:
         placed = materialize(placed)
         nodes = materialize(_plan_splits(placed, forest))
         placed = lookup(placed, nodes, ["node"])
-        leaves.append(placed.where("size(splits) = 0").select("id", "node", "size"))
+        leaves.append(placed.where("size(splits) = 0").select("id", "sketch", "node", "size"))
         if nodes.where("size(splits) > 0").isEmpty():
             return stack(leaves).where("size > 1")
         placed = placed.where("size(splits) > 0").select(
             "id",
+            "sketch",
             F.explode(_children(forest.spill)).alias("node"),
             F.slice("ahead", _LEVELS_PER_PASS + 1, n_levels).alias("ahead"),
         )
@@ -165,31 +181,69 @@ def _unit_rows(vectors: pa.ListArray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def sketches(units: np.ndarray) -> pa.Array:
+    """Some components of each unit vector, scaled, rounded and clipped to a byte."""
+    sampled = units[:, :: np.clip(units.shape[1] // _MIN_SKETCH_BYTES, 1, _SKETCH_STRIDE)]
+    width = sampled.shape[1]
+    codes = np.rint(sampled * _SKETCH_SCALE * math.sqrt(width)).clip(-127, 127).astype(np.int8)
+    return binary_array(codes.ravel(), np.arange(0, codes.size + 1, width))
+
+
+def may_have_partner(sketched: pa.Array, min_cosine: float) -> np.ndarray:
+    """For each sketch, false only if its vector has ``min_cosine`` with none of the others.
+
+    Dropping and clipping components never widens a distance, and rounding adds at most 1 to each
+    component's difference.
+    """
+    codes = flat_bytes(sketched)[0].view(np.int8).reshape(len(sketched), -1).astype(np.float64)
+    reach = _SKETCH_SCALE * math.sqrt(max(2 - 2 * min_cosine, 0)) + 1
+    squares = (codes**2).sum(axis=1)
+    closeness = codes @ codes.T - squares / 2
+    np.fill_diagonal(closeness, -np.inf)
+    return squares - 2 * closeness.max(axis=1) <= codes.shape[1] * reach**2
+
+
 def _project(batches: Batches, forest: Forest, n_levels: int) -> Iterator[dict]:
-    """Per point and tree, its position along the random direction of each level."""
+    """Per point and tree, its sketch and its position along the random direction of each level."""
     for batch in batches:
         lengths = batch["embedding"].value_lengths().to_numpy()
         for length in np.unique(lengths):
             points = batch.filter(lengths == length)
             random = np.random.default_rng(forest.seed)
             directions = random.standard_normal((length, forest.n_trees * n_levels))
-            positions = (_unit_rows(points["embedding"]) @ directions).astype(np.float32).ravel()
+            units = _unit_rows(points["embedding"])
+            positions = (units @ directions).astype(np.float32).ravel()
             yield {
                 "id": np.repeat(points["id"].to_numpy(), forest.n_trees),
                 "space": np.repeat(points["space"].to_numpy(), forest.n_trees),
                 "tree": np.tile(np.arange(forest.n_trees), len(points)),
+                "sketch": sketches(units).take(np.repeat(np.arange(len(points)), forest.n_trees)),
                 "ahead": list_array(positions, np.arange(0, len(positions) + 1, n_levels)),
             }
 
 
+def _screened(leaves: DataFrame, forest: Forest, min_cosine: float) -> DataFrame:
+    """The leaves without the points that can have no partner in them. Tight clusters stay whole."""
+    schema = task_schema(leaves, _LEAF_MEMBER)
+
+    def screen(leaf: pa.Table) -> pa.Table:
+        stays = may_have_partner(leaf["sketch"].combine_chunks(), min_cosine)
+        return leaf.select(schema.names).filter(stays).cast(schema)
+
+    is_cluster = F.col("size") > forest.block_size
+    small = leaves.where(~is_cluster).repartition(shuffle_partitions(leaves), "node")
+    screened = small.groupBy("node").applyInArrow(screen, _LEAF_MEMBER)
+    return screened.unionByName(leaves.where(is_cluster).drop("sketch"))
+
+
 def _compare_leaves(
     points: DataFrame, leaves: DataFrame, forest: Forest, min_cosine: float
 ) -> DataFrame:
     """Per tile and linked point: its links there, and the lowest id that it reaches there."""
     homes = leaves.groupBy("id").agg(F.collect_list(F.struct("node", "size")).alias("homes"))
-    n_blocks = F.ceil(F.col("size") / (2 * forest.leaf_size))
+    n_blocks = F.ceil(F.col("size") / forest.block_size)
     tiles = (
-        points.join(homes, "id")
+        points.join(materialize(homes), "id")
         .select("id", "copies", "embedding", F.col("homes.node").alias("nodes"), F.inline("homes"))
         .withColumn("block", F.pmod(F.xxhash64("id"), n_blocks))
         .withColumn("partner", F.explode(F.sequence(F.lit(0).cast("long"), n_blocks - 1)))

@@ -1,8 +1,9 @@
 import math
 
 import numpy as np
+import pytest
 
-from simledger.llm.embedding_dedup import Forest, near_duplicate_vectors
+from simledger.llm.embedding_dedup import Forest, may_have_partner, near_duplicate_vectors, sketches
 from tests.llm.corpora import frame, lowest_reached, tuples, with_clashing_columns
 
 
@@ -45,6 +46,29 @@ def test_recall_at_the_threshold_with_deep_trees_and_no_link_below_it(spark):
     assert (found <= true).all() and found.sum() >= 0.98 * true.sum()
 
 
+def unit(vectors):
+    return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
+
+
+@pytest.mark.parametrize("length", [1, 2, 17, 64, 1000])
+def test_sketches_never_rule_out_a_pair_at_its_own_cosine(length):
+    random = np.random.default_rng(length)
+    for trial in range(300):
+        # Some pairs differ only in the sketched components, and some have a few huge ones.
+        pair = random.standard_normal(length) ** (1 + 4 * (trial % 2)) + np.zeros((2, 1))
+        pair[1, :: 4 if trial % 3 else 1] *= 1 + random.exponential(0.3)
+        pair[1, ::4] += random.normal(0, trial / 300, len(pair[1, ::4]))
+        units = unit(pair)
+        assert may_have_partner(sketches(units), units[0] @ units[1]).all()
+
+
+def test_sketches_rule_out_unrelated_vectors():
+    vectors = np.random.default_rng(2).standard_normal((500, 64))
+    vectors[1] = vectors[0] + 0.1 * vectors[1]
+    stays = may_have_partner(sketches(unit(vectors)), 0.98)
+    assert stays[:2].all() and stays.sum() <= 6
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(number, vector, 1) for number, vector in enumerate(odd * 2)]
