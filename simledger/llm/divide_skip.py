@@ -78,6 +78,10 @@ def _merge_skip(
         if not heap:
             return
         lowest, behind, weight = heap[0][0], [], 0
+        if lowest > target:
+            # No list has the target, and the number that they have next may not be wanted.
+            target = lowest
+            continue
         # Beyond the lowest number, pop as many lists as are too light to make a hit together.
         while heap and (heap[0][0] == lowest or weight + lists[heap[0][1]][1] < threshold):
             behind.append(heappop(heap)[1])

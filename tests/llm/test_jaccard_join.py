@@ -63,6 +63,17 @@ def test_divide_skip_finds_exactly_the_similar_sets(members, percent):
     ]
 
 
+@pytest.mark.parametrize(("wanted", "expected"), [([0], []), ([0, 2], [2]), ([1, 3], [1, 3])])
+def test_divide_skip_reports_only_wanted_sets(wanted, expected):
+    sets = [{"size": 1, "lists": [list_id], "weights": [1]} for list_id in (8, 9, 9, 9)]
+
+    def next_wanted(lowest):
+        return next((number for number in wanted if number >= lowest), None)
+
+    found = InvertedIndex(sets).search(sets[1], 75, next_wanted)
+    assert [number for number, _ in found] == expected
+
+
 @pytest.fixture(scope="module", params=[400, 65_536], ids=["many_shards", "few_shards"])
 def join(request, spark):
     rows = [*enumerate(TEXTS), (30, TEXTS[30]), (None, BASE)]
