@@ -5,7 +5,8 @@ Tokens are added up per source, which gives each source a repetition rate. A doc
 never grouped by source, so a large source is no burden, and reruns give the same mix.
 
 A null text has no tokens and the null source is a source like any other. A source without tokens
-has a rate of 0. Every row counts and is emitted on its own, also a repeated one or one without id.
+has a rate of 0. Every row counts and is emitted on its own. Rows that share an id share their draw,
+and a row without an id is drawn by its text.
 """
 
 from collections.abc import Mapping, Sequence
@@ -40,6 +41,12 @@ def word_count(text: str = "text") -> Column:
     return F.coalesce(words, F.lit(0)).cast("long")
 
 
+def hashed_draw(seed: int = 0) -> Column:
+    """A uniform number from 0 up to 1, decided by a document's id or, without one, its text."""
+    hashed = F.xxhash64(F.lit(seed), "doc_id", F.when(F.isnull("doc_id"), F.col("text")))
+    return F.shiftrightunsigned(hashed, 11) / float(2**53)
+
+
 def source_rates(documents: DataFrame, recipe: Recipe, size: Column) -> DataFrame:
     """Per ``source``: its ``source_size`` in tokens, its ``target`` and its repetition ``rate``."""
     sized = documents.select("source", F.coalesce(size, F.lit(0)).alias("size"))
@@ -56,12 +63,11 @@ def source_rates(documents: DataFrame, recipe: Recipe, size: Column) -> DataFram
     )
 
 
-def repeat_documents(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
-    """Emit each row as often as its source's ``rate`` and the draw for its id say."""
-    rows = documents.select("doc_id", "source", F.struct("*").alias("row"))
+def repeat_documents(documents: DataFrame, rates: DataFrame, draw: Column) -> DataFrame:
+    """Emit each row as often as its source's ``rate`` and its own ``draw`` say."""
+    rows = documents.select(draw.alias("draw"), "source", F.struct("*").alias("row"))
     rated = lookup(rows, rates.select("source", "rate"), ["source"], nulls_match=True)
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / float(2**53)
-    copies = F.floor("rate") + (draw < F.col("rate") % 1).cast("int")
+    copies = F.floor("rate") + (F.col("draw") < F.col("rate") % 1).cast("int")
     emitted = rated.select("row", F.explode(F.array_repeat(F.lit(0), copies.cast("int"))))
     return emitted.select("row.*")
 
@@ -71,7 +77,7 @@ def mix_sources(
 ) -> DataFrame:
     """The mixed corpus; copies keep their id. Tokens are words unless ``size`` is given."""
     rates = source_rates(documents, recipe, word_count() if size is None else size)
-    return repeat_documents(documents, rates, recipe.seed)
+    return repeat_documents(documents, rates, hashed_draw(recipe.seed))
 
 
 def _weighted(totals: DataFrame, weights: Mapping | Sequence) -> DataFrame:

@@ -85,10 +85,11 @@ def source_mix(spark: SparkSession, corpus_dir: str) -> DataFrame:
             "doc_id",
             "source",
             mixing.word_count().alias("size"),
+            mixing.hashed_draw().alias("draw"),
         )
     )
     rates = mixing.source_rates(sized, mixing.Recipe(), F.col("size"))
-    emitted = mixing.repeat_documents(sized, rates).groupBy("row_id")
+    emitted = mixing.repeat_documents(sized, rates, F.col("draw")).groupBy("row_id")
     taken = emitted.agg(F.sum("size").alias("taken"), F.count("*").alias("copies"))
     return (
         lookup(sized, rates, ["source"], nulls_match=True)

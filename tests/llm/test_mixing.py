@@ -49,5 +49,10 @@ def test_repeated_rows_long_texts_and_null_ids_each_count(spark):
     assert tuples(mixed) == tuples(corpus(spark, rows * 2))
 
 
+def test_documents_without_ids_are_drawn_one_by_one(spark):
+    rows = [(None, "a", f"text{number}") for number in range(2000)]
+    assert mix_sources(corpus(spark, rows)).count() == pytest.approx(3000, rel=0.04)
+
+
 def test_empty_table(spark):
     assert mix_sources(corpus(spark, [])).isEmpty()
