@@ -68,14 +68,8 @@ def near_duplicate_vectors(
     non-finite component. Rows without an id are left out, and of rows that share one, the lowest
     label and vector stand for it.
     """
-    vectors = materialize(
-        embeddings.where("vec_id is not null")
-        .select(F.col("vec_id").cast("long").alias("id"), F.struct("label", "embedding").alias("v"))
-        .groupBy("id")
-        .agg(F.min("v").alias("v"))
-        .select("id", "v.*")
-        .withColumn("digest", F.when(_is_comparable(), _digest()))
-    )
+    vectors = _one_per_id(embeddings).withColumn("digest", F.when(_is_comparable(), _digest()))
+    members = materialize(vectors.select("id", "digest"))
     points = materialize(
         vectors.where("digest is not null")
         .groupBy("digest", "label", "embedding")
@@ -91,7 +85,7 @@ def near_duplicate_vectors(
             "digest", "copies - 1 + coalesce(n_links, 0) as n_links", "coalesce(root, id) as root"
         )
     )
-    return lookup(vectors.select("id", "digest"), outcomes, ["digest"], "left").selectExpr(
+    return lookup(members, outcomes, ["digest"], "left").selectExpr(
         "id as vec_id",
         "coalesce(n_links, 0) as n_links",
         "coalesce(root, id) as component_id",
@@ -99,6 +93,16 @@ def near_duplicate_vectors(
     )
 
 
+def _one_per_id(embeddings: DataFrame) -> DataFrame:
+    """Each ``id`` with one label and vector. Vectors are regrouped only if some id is repeated."""
+    named = embeddings.where("vec_id is not null")
+    rows = named.select(F.col("vec_id").cast("long").alias("id"), "label", "embedding")
+    if rows.groupBy("id").count().where("count > 1").isEmpty():
+        return rows
+    lowest = rows.groupBy("id").agg(F.min(F.struct("label", "embedding")).alias("lowest"))
+    return materialize(lowest.select("id", "lowest.*"))
+
+
 def _is_comparable() -> Column:
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     return F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
