@@ -8,9 +8,12 @@ function, and compact windows hold them all in a few records per passage length.
 2. The joined windows are intervals of starting positions. Where enough of them overlap, their
    documents are candidate sources for that part of the text.
 3. Each candidate is verified on the two texts, by the exact Jaccard similarity of their shingles.
+4. The first holder of a min-hash may have only a piece of the passage. So the stretches of the
+   candidates that still have words left are sought among all other holders, in
+   ``passage_sources``, and the sources found there are verified too.
 
-Nothing unverified is ever removed. Min-hashing can miss a passage, mainly a short one at the
-threshold, or one that lower ids hold most, but not enough, of.
+Nothing unverified is ever removed. Min-hashing can miss an edited passage, mainly a short one at
+the threshold.
 """
 
 from dataclasses import dataclass
@@ -25,6 +28,7 @@ from simledger.llm import arrays
 from simledger.llm.compact_windows import compact_windows, similar_stretches
 from simledger.llm.documents import identified
 from simledger.llm.exchange import KeyExchange, Memo
+from simledger.llm.passage_sources import LEFT, REMOVED, SETTLED, further_sources
 from simledger.llm.tasks import map_texts
 from simledger.llm.words import SPACED, Words
 from simledger.primitives.lookup import lookup
@@ -67,7 +71,27 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
     other's source.
     """
     texts = identified(documents)
-    candidates = materialize(_WindowExchange(rule).run(texts))
+    found = materialize(_WindowExchange(rule).run(texts))
+    first = found.where("source_id is not null")
+    shared = found.where("source_id is null").groupBy("doc_id")
+    shared = shared.agg(F.collect_set(F.struct("start", "end")).alias("shared"))
+    spans = map_texts(
+        _with_evidence(texts, first).join(shared, "doc_id"),
+        partial(_shared_spans, rule=rule),
+        "doc_id long, start int, tokens array<long>, states array<byte>",
+    )
+    further = further_sources(spans, rule.width, rule.min_similarity).withColumns(
+        {name: F.col(name) + rule.shingle_words - 1 for name in ("end", "source_end")}
+    )
+    return map_texts(
+        _with_evidence(texts, first.unionByName(materialize(further))),
+        partial(_verify_and_remove, rule=rule),
+        f"doc_id long, n_words long, n_removed long, passages array<{_PASSAGE}>, text string",
+    )
+
+
+def _with_evidence(texts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Give each text its ``candidates``, with the excerpts of their sources."""
     wanted = candidates.groupBy(F.col("source_id").alias("doc_id")).agg(
         F.collect_set(F.struct("source_start", "source_end")).alias("spans")
     )
@@ -82,15 +106,14 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
         .groupBy("doc_id")
         .agg(F.collect_set(details).alias("candidates"))
     )
-    return map_texts(
-        texts.join(evidence, "doc_id", "left"),
-        partial(_verify_and_remove, rule=rule),
-        f"doc_id long, n_words long, n_removed long, passages array<{_PASSAGE}>, text string",
-    )
+    return texts.join(evidence, "doc_id", "left")
 
 
 class _WindowExchange(KeyExchange):
-    """Gives the candidates: spans of words, each with the span of a source to compare it with."""
+    """Gives the candidates: spans of words, each with the span of a source to compare it with.
+
+    Rows without a source are the spans whose min-hashes recur anywhere, also in higher ids.
+    """
 
     # A window holds the stretches that start from ``back`` to ``near`` tokens before its centre.
     _window = [("key", "u8"), ("doc", "i8"), ("centre", "i4"), ("back", "u2"), ("near", "u2")]
@@ -128,8 +151,7 @@ class _WindowExchange(KeyExchange):
         asked, chunk = questions.take(shared), chunk[shared]
         runs = arrays.run_offsets(asked["key"])
         first = asked.take(np.repeat(runs[:-1], np.diff(runs)))
-        useful = (first["doc"] < asked["doc"]) | asked["has_followers"]
-        return self._joined(asked, first["doc"], first["centre"])[useful], chunk[useful]
+        return self._joined(asked, first["doc"], first["centre"]), chunk
 
     def conclude(self, memo: Memo, replies: np.ndarray) -> dict:
         followers = memo["followers"]
@@ -137,7 +159,10 @@ class _WindowExchange(KeyExchange):
         leaders = replies.take(np.searchsorted(replies["key"], followers["key"]))
         followed = self._joined(followers, leaders["source"], leaders["source_centre"])
         windows = np.concatenate([replies, followed])
-        return self._candidates(self._well_supported(windows[windows["source"] < windows["doc"]]))
+        found = self._candidates(self._well_supported(windows[windows["source"] < windows["doc"]]))
+        shared = self._spans(self._well_supported(windows))
+        absent = [None] * len(shared["doc_id"])
+        return {name: [*column, *shared.get(name, absent)] for name, column in found.items()}
 
     def _joined(self, windows: np.ndarray, source: np.ndarray, centre: np.ndarray) -> np.ndarray:
         own = {name: windows[name] for name, _ in self._window}
@@ -157,6 +182,19 @@ class _WindowExchange(KeyExchange):
         deep_before = arrays.offsets_of(np.cumsum(opened - closed) >= self.rule.min_shared_hashes)
         return windows[deep_before[closes] > deep_before[opens]]
 
+    def _spans(self, windows: np.ndarray) -> dict:
+        """Merge the windows of a document that touch each other."""
+        lanes = np.unique(windows["doc"], return_inverse=True)[1] << 32
+        starts = windows["centre"].astype(np.int64) - windows["back"]
+        ends = windows["centre"].astype(np.int64) - windows["near"] + self.rule.min_words
+        order = np.argsort(lanes + starts)
+        merged = arrays.span_offsets((lanes + starts)[order], (lanes + ends)[order])[:-1]
+        return {
+            "doc_id": windows["doc"][order[merged]],
+            "start": starts[order[merged]],
+            "end": np.maximum.reduceat(ends[order], merged),
+        }
+
     def _candidates(self, windows: np.ndarray) -> dict:
         """Merge the windows that touch each other and point at the same part of one source."""
         shifts = windows["source_centre"].astype(np.int64) - windows["centre"]
@@ -199,6 +237,41 @@ def _cut_excerpts(chunk: pa.RecordBatch) -> dict:
     }
 
 
+def _shared_spans(chunk: pa.RecordBatch, rule: PassageRule) -> dict:
+    """The shingles of each shared span. A stretch of candidates with a word left is in doubt."""
+    words = Words(chunk["text"], SPACED)
+    tokens, offsets = words.shingles(rule.shingle_words)
+    passages = _verified(words, chunk["candidates"], rule)
+    spans = {"doc_id": [], "start": [], "tokens": [], "states": []}
+    for row, text in enumerate(chunk.select(["doc_id", "candidates", "shared"]).to_pylist()):
+        if words.counts[row] < rule.min_words:
+            continue
+        own = tokens[offsets[row] : offsets[row + 1]].view(np.int64)
+        is_left = ~_covered(passages[row], words.counts[row])
+        is_new = ~_covered(text["candidates"] or [], words.counts[row])
+        doubted = _any_of_next(is_left, rule.min_words) & ~_any_of_next(is_new, rule.min_words)
+        states = np.where(_any_of_next(is_left, rule.shingle_words), LEFT, REMOVED).astype(np.int8)
+        states[~_any_of_next(np.pad(doubted, rule.width - 1), rule.width)] = SETTLED
+        for span in text["shared"]:
+            part = slice(span["start"], span["end"] - rule.shingle_words + 1)
+            for name, value in zip(spans, (text["doc_id"], part.start, own[part], states[part])):
+                spans[name].append(value)
+    return spans
+
+
+def _covered(spans: list[dict], n_words: int) -> np.ndarray:
+    covered = np.zeros(n_words, bool)
+    for span in spans:
+        covered[span["start"] : span["end"]] = True
+    return covered
+
+
+def _any_of_next(flags: np.ndarray, size: int) -> np.ndarray:
+    """For each run of ``size`` flags, whether one is set."""
+    before = arrays.offsets_of(flags)
+    return before[size:] > before[:-size]
+
+
 def _verify_and_remove(chunk: pa.RecordBatch, rule: PassageRule) -> dict:
     words, texts = Words(chunk["text"], SPACED), chunk["text"].cast(pa.binary()).to_pylist()
     passages = _verified(words, chunk["candidates"], rule)

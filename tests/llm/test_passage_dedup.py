@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from simledger.llm.arrays import mix, offsets_of
 from simledger.llm.compact_windows import compact_windows
 from simledger.llm.passage_dedup import remove_repeated_passages
-from tests.llm.corpora import ODD_TEXTS, documents, edited, lower, prose
+from tests.llm.corpora import ODD_TEXTS, documents, edited, lower, prose, words
 
 EXACT, SHORT, LONG = prose(1, 50), prose(2, 49), prose(3, 300)
 
@@ -80,5 +80,38 @@ def test_every_passage_has_the_similarity_that_it_claims(cleaned):
             assert end - start >= 50 and source[0] < row.doc_id
 
 
+def test_lower_ids_that_hold_only_pieces_hide_no_passage(spark):
+    texts = {}
+    for base, length, piece in [(0, 60, 45), (200, 60, 55), (400, 70, 30)]:
+        whole = words(20 + base, length)
+        for start in range(0, length - piece + 1 if piece < 50 else 1, 5):
+            texts[base + start] = " ".join(whole[start : start + piece])
+        texts[base + 100] = texts[base + 101] = " ".join(whole)
+    texts[501] = " ".join([*whole[:35], "changed", *whole[36:]])
+    rows = [(doc_id, around(text, doc_id)) for doc_id, text in texts.items()]
+    found = remove_repeated_passages(documents(spark, rows)).where("n_removed > 0").collect()
+    assert {row.doc_id: [passage[:3] for passage in row.passages] for row in found} == {
+        101: [(80, 140, 100)],
+        300: [(80, 135, 200)],
+        301: [(80, 140, 300)],
+        501: [(80, 150, 500)],
+    }
+
+
+def test_every_verbatim_repeat_made_of_frequent_lines_is_removed(scaled_out):
+    lines, random = [words(30 + number, 18) for number in range(8)], np.random.default_rng(0)
+    texts = [sum((lines[line] for line in random.permutation(8)[:4]), []) for _ in range(80)]
+    found = remove_repeated_passages(documents(scaled_out, enumerate(map(" ".join, texts))))
+    first_holders, n_repeats = {}, 0
+    for row in sorted(found.collect()):
+        text = texts[row.doc_id]
+        removed = {word for passage in row.passages for word in range(passage.start, passage.end)}
+        for start in range(len(text) - 49):
+            if first_holders.setdefault(tuple(text[start : start + 50]), row.doc_id) < row.doc_id:
+                n_repeats += 1
+                assert removed.issuperset(range(start, start + 50))
+    assert n_repeats > 50
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
