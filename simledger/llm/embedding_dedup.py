@@ -7,14 +7,16 @@ are compared by their exact cosine, and the links are united into groups.
 Only a short sketch of a vector travels to each of its leaves. Sketches give a lower bound on
 distances, so the vector itself follows just where it may have a partner, and no link is lost.
 
-Equal vectors are placed once. A tight cluster, which no split can part, stays one large leaf and
-is compared in tiles over many tasks. Links are counted and united inside a tile, never listed.
+Equal vectors are placed once. A cluster that spreads no further than linked vectors lie apart is
+never split: it stays one large leaf and is compared in tiles over many tasks. Links are counted and
+united inside a tile, never listed.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -44,19 +46,34 @@ class Forest:
 
     ``spill`` is how far from a split a vector still goes both ways, in standard deviations of a
     random unit vector's projection. At the defaults one level parts a pair of cosine 0.98 about 3
-    times in 100, so eight trees of 25 levels, enough for billions of vectors, find 99% of them.
+    times in 100 among unrelated vectors, and about 11 times in the narrowest node that is split.
+    Deep forests get more than ``n_trees``, so that ``min_recall`` is expected even in such nodes.
     """
 
     n_trees: int = 8
     leaf_size: int = 512
     spill: float = 0.05
     seed: int = 0
+    min_recall: float = 0.99
 
     @property
     def block_size(self) -> int:
         """A leaf of more points is compared in blocks of about this size."""
         return 2 * self.leaf_size
 
+    def trees_needed(self, depth: float, link_distance: float) -> int:
+        """The trees for ``min_recall`` if each level is as narrow as a split allows, and normal."""
+        if not depth or not link_distance:
+            return self.n_trees
+        normal, band = NormalDist(), 2 * self.spill / link_distance
+        # A pair is parted if the median falls between the two, beyond the spill of both.
+        mean_gap = 2 * link_distance * (normal.pdf(band) - band * normal.cdf(-band))
+        density = normal.pdf(0) * normal.inv_cdf(0.75) / max(link_distance, self.spill)
+        lost = 1 - (1 - mean_gap * density) ** depth
+        if lost**self.n_trees <= 1 - self.min_recall:
+            return self.n_trees
+        return math.ceil(math.log(1 - self.min_recall, lost))
+
 
 def near_duplicate_vectors(
     embeddings: DataFrame, min_cosine: float = 0.98, forest: Forest = Forest()
@@ -75,7 +92,7 @@ def near_duplicate_vectors(
         .groupBy("digest", "label", "embedding")
         .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     )
-    leaves = _screened(_leaves(points, forest), forest, min_cosine)
+    leaves = _screened(_leaves(points, forest, min_cosine), forest, min_cosine)
     found = materialize(_compare_leaves(points, leaves, forest, min_cosine))
     roots = link_roots(found.where("id != root").selectExpr("id as a", "root as b").distinct())
     outcomes = materialize(
@@ -113,14 +130,22 @@ def _digest() -> Column:
     return F.concat_ws(":", *map(F.hex, halves))
 
 
-def _leaves(points: DataFrame, forest: Forest) -> DataFrame:
+def _link_distance(min_cosine: float) -> float:
+    """How far apart linked unit vectors can be, and so typically are along a random direction."""
+    return math.sqrt(max(2 - 2 * min_cosine, 0))
+
+
+def _leaves(points: DataFrame, forest: Forest, min_cosine: float) -> DataFrame:
     """Each point's ``id`` and ``sketch``, with the ``node`` and ``size`` of every leaf of it.
 
     A pass grows all trees by several levels. A direction splits a node only if a quarter of its
-    points lie clear of the median on each side, so that every split makes progress.
+    points lie clear of the median on each side: beyond the spill, so that every split makes
+    progress, and beyond the link distance, so that it parts few links.
     """
     needed = math.log(max(points.count() / forest.leaf_size, 1), 2 / (1 + forest.spill))
     n_levels = _LEVELS_PER_PASS * (math.ceil(needed / _LEVELS_PER_PASS) + 1)
+    distance = _link_distance(min_cosine)
+    forest = replace(forest, n_trees=forest.trees_needed(needed, distance))
     placed = map_batches(
         points.select("id", F.xxhash64("label", F.size("embedding")).alias("space"), "embedding"),
         partial(_project, forest=forest, n_levels=n_levels),
@@ -130,7 +155,7 @@ def _leaves(points: DataFrame, forest: Forest) -> DataFrame:
     leaves = []
     while True:
         placed = materialize(placed)
-        nodes = materialize(_plan_splits(placed, forest))
+        nodes = materialize(_plan_splits(placed, forest, distance))
         placed = lookup(placed, nodes, ["node"])
         leaves.append(placed.where("size(splits) = 0").select("id", "sketch", "node", "size"))
         if nodes.where("size(splits) > 0").isEmpty():
@@ -143,7 +168,7 @@ def _leaves(points: DataFrame, forest: Forest) -> DataFrame:
         )
 
 
-def _plan_splits(placed: DataFrame, forest: Forest) -> DataFrame:
+def _plan_splits(placed: DataFrame, forest: Forest, link_distance: float) -> DataFrame:
     """Per ``node``: its ``size`` and the ``splits`` for this pass, each a level and a median."""
     levels = [
         F.struct(
@@ -155,7 +180,7 @@ def _plan_splits(placed: DataFrame, forest: Forest) -> DataFrame:
 
     def parts_well(split: Column) -> Column:
         low, median, high = (split["quartiles"][number] for number in range(3))
-        return F.least(median - low, high - median) > forest.spill
+        return F.least(median - low, high - median) > max(forest.spill, link_distance)
 
     wanted = F.greatest(F.ceil(F.log2(F.col("size") / forest.leaf_size)), F.lit(0)).cast("int")
     nodes = placed.groupBy("node").agg(F.count("*").alias("size"), F.array(*levels).alias("splits"))
@@ -200,7 +225,7 @@ def may_have_partner(sketched: pa.Array, min_cosine: float) -> np.ndarray:
     component's difference.
     """
     codes = flat_bytes(sketched)[0].view(np.int8).reshape(len(sketched), -1).astype(np.float64)
-    reach = _SKETCH_SCALE * math.sqrt(max(2 - 2 * min_cosine, 0)) + 1
+    reach = _SKETCH_SCALE * _link_distance(min_cosine) + 1
     squares = (codes**2).sum(axis=1)
     closeness = codes @ codes.T - squares / 2
     np.fill_diagonal(closeness, -np.inf)

@@ -50,6 +50,22 @@ def unit(vectors):
     return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
 
 
+def test_a_group_of_near_copies_many_times_the_leaf_size_keeps_every_link(spark):
+    random = np.random.default_rng(3)
+    # Any two have a cosine of about 0.985.
+    noise = math.sqrt(0.015 / 64) * random.standard_normal((1500, 64))
+    vectors, labels = unit(random.standard_normal(64)) + noise, np.zeros(1500, int)
+    found, true = run(spark, vectors, labels, Forest(leaf_size=48)), brute_force(vectors, labels)
+    assert sum(row[1] for row in found) == sum(row[1] for row in true)
+    assert found == true
+
+
+def test_deeper_forests_get_more_trees():
+    assert [Forest().trees_needed(depth, 0.2) for depth in (0, 5)] == [8, 8]
+    for depth in (10, 20):
+        assert (1 - 0.9**depth) ** Forest().trees_needed(depth, 0.2) <= 0.01
+
+
 @pytest.mark.parametrize("length", [1, 2, 17, 64, 1000])
 def test_sketches_never_rule_out_a_pair_at_its_own_cosine(length):
     random = np.random.default_rng(length)
