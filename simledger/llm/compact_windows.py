@@ -68,39 +68,75 @@ def _cartesian_trees(ranks: np.ndarray, offsets: np.ndarray, width: int) -> np.n
     return np.concatenate(levels, axis=1)
 
 
-def similar_stretches(
-    tokens: np.ndarray, source: np.ndarray, width: int, min_similarity: float
+class Tokens:
+    """Some tokens, prepared for counting the distinct ones in any stretch."""
+
+    def __init__(self, tokens: np.ndarray):
+        order = tokens.argsort(kind="stable")
+        ordered, is_new = tokens[order], np.ones(len(tokens), bool)
+        is_new[1:] = ordered[1:] != ordered[:-1]
+        self.distinct = ordered[is_new]
+        # Each token's number among the distinct ones, and the last place that had it before.
+        self.numbers, self._previous = np.full((2, len(tokens)), -1)
+        self.numbers[order] = is_new.cumsum() - 1
+        self._previous[order[1:]] = np.where(is_new[1:], -1, order[:-1])
+
+    def count(self, start: int, end: int, flags: np.ndarray) -> tuple[int, int]:
+        """How many distinct tokens a stretch has, and how many of them are flagged."""
+        is_first = self._previous[start:end] < start
+        return int(np.count_nonzero(is_first)), int(np.count_nonzero(is_first & flags[start:end]))
+
+    def among(self, numbers: np.ndarray) -> np.ndarray:
+        """Which distinct tokens have these numbers. A last flag stands for the number -1."""
+        flags = np.zeros(len(self.distinct) + 1, bool)
+        flags[numbers] = True
+        return flags
+
+
+def compared_stretches(
+    tokens: Tokens,
+    source: Tokens,
+    width: int,
+    min_similarity: float,
+    reached: np.ndarray | None = None,
 ) -> Iterator[Match]:
-    """Stretches of at least ``width`` tokens that are similar enough to one in ``source``.
+    """Stretches of at least ``width`` tokens, each with the most similar one in ``source``.
 
-    Each begins and ends with a token that the source has. One that falls short is cut where the
-    two texts part for longest, and its halves are tried.
-    """
-    _, numbers = np.unique(np.concatenate([tokens, source]), return_inverse=True)
-    tokens, source = numbers[: len(tokens)], numbers[len(tokens) :]
+    Each begins and ends with a token that the source has. One that falls short of
+    ``min_similarity`` is cut where the two texts part for longest, and its halves are tried. It is
+    still given if the source has enough of its tokens, and only their order is at fault.
 
-    def as_set(stretch: np.ndarray) -> np.ndarray:
-        return np.bincount(stretch, minlength=len(numbers)) > 0
+    Stretches that end no later than what is ``reached`` at their start are passed over.
+    """
+    if not len(tokens.distinct):
+        return
+    numbers = tokens.distinct.searchsorted(source.distinct)
+    numbers[tokens.distinct.take(numbers, mode="clip") != source.distinct] = -1
+    is_shared, numbers = tokens.among(numbers)[tokens.numbers], numbers[source.numbers]
 
-    pending = [np.flatnonzero(as_set(source)[tokens])]
+    pending = [is_shared.nonzero()[0]]
     while pending:
-        shared = pending.pop()
-        if not len(shared) or shared[-1] + 1 - shared[0] < width:
+        if not len(shared := pending.pop()):
             continue
         start, end = int(shared[0]), int(shared[-1]) + 1
-        own = as_set(tokens[start:end])
-        echoes = np.flatnonzero(own[source])
-        reach = np.searchsorted(echoes, echoes + (end - start))
-        densest = np.argmax(reach - np.arange(len(echoes)))
-        matches = []
-        for first, last in {(echoes[0], echoes[-1]), (echoes[densest], echoes[reach[densest] - 1])}:
-            other = as_set(source[first : last + 1])
-            similarity = np.count_nonzero(own & other) / np.count_nonzero(own | other)
-            matches.append(Match(start, end, int(first), int(last) + 1, float(similarity)))
-        best = max(sorted(matches), key=lambda match: match.similarity)
-        if best.similarity >= min_similarity:
-            yield best
-        elif len(shared) > 1:
-            gaps = np.diff(shared)
-            widest = np.flatnonzero(gaps == gaps.max())
-            pending += np.split(shared, [widest[len(widest) // 2] + 1])
+        if end - start < width or (reached is not None and end <= reached[start]):
+            continue
+        n_own, n_shared = tokens.count(start, end, is_shared)
+        if n_shared / n_own >= min_similarity:
+            is_echo = tokens.among(tokens.numbers[start:end])[numbers]
+            echoes = is_echo.nonzero()[0]
+            reach = echoes.searchsorted(echoes + (end - start))
+            densest = (reach - np.arange(len(echoes))).argmax()
+            matches = []
+            for low, high in {(0, len(echoes)), (densest, reach[densest])}:
+                first, last = int(echoes[low]), int(echoes[high - 1]) + 1
+                n_other, n_both = source.count(first, last, is_echo)
+                matches.append(Match(start, end, first, last, n_both / (n_own + n_other - n_both)))
+            yield (best := max(sorted(matches), key=lambda match: match.similarity))
+            if best.similarity >= min_similarity:
+                continue
+        if len(shared) > 1:
+            gaps = shared[1:] - shared[:-1]
+            widest = (gaps == gaps[gaps.argmax()]).nonzero()[0]
+            cut = widest[len(widest) // 2] + 1
+            pending += shared[:cut], shared[cut:]

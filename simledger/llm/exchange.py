@@ -85,7 +85,7 @@ class KeyExchange(ABC):
         """The result's columns for one chunk."""
 
     def run(self, texts: DataFrame) -> DataFrame:
-        """Apply the three steps to rows of ``doc_id`` and ``text``."""
+        """Apply the three steps to rows of ``doc_id``, ``text`` and whatever else ``ask`` reads."""
         text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         needed = math.ceil(text_bytes * self.questions_per_byte / QUESTIONS_PER_RANGE)
         n_ranges = max(needed, shuffle_partitions(texts))
@@ -95,7 +95,7 @@ class KeyExchange(ABC):
         outward, homeward = [*relays, _Meeting(n_ranges)], [*relays, _Meeting(None)]
 
         # Sorting makes a retried task form the same chunks as the attempt that was lost.
-        ordered = texts.sortWithinPartitions("doc_id", "text")
+        ordered = texts.sortWithinPartitions(*texts.columns)
         packets = map_batches(ordered, partial(self._send, to=outward[0]), _PACKET)
         for meeting in outward[1:]:
             packets = _meet(packets, partial(self._pass_on_questions, to=meeting), _PACKET)

@@ -16,7 +16,6 @@ Nothing unverified is ever removed. Min-hashing can miss an edited passage, main
 the threshold.
 """
 
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -25,40 +24,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from simledger.llm import arrays
-from simledger.llm.compact_windows import compact_windows, similar_stretches
-from simledger.llm.documents import identified
+from simledger.llm.compact_windows import Tokens, compact_windows, compared_stretches
+from simledger.llm.documents import KEY, identified, keyed
 from simledger.llm.exchange import KeyExchange, Memo
-from simledger.llm.passage_sources import LEFT, REMOVED, SETTLED, further_sources
+from simledger.llm.passage_sources import BEYOND, LEFT, REMOVED, SETTLED, further_passages
+from simledger.llm.passages import PASSAGE, PassageRule, outermost
 from simledger.llm.tasks import map_texts
 from simledger.llm.words import SPACED, Words
 from simledger.primitives.lookup import lookup
-from simledger.sources.scratch import materialize
+from simledger.sources.scratch import materialize, shuffles_freed
 
 # Excerpts begin and end at multiples of so many words, so that many candidates share one.
 _EXCERPT_STEP = 32
 
-_PASSAGE = """struct<
-    start:int, end:int, source_id:long, source_start:int, source_end:int, similarity:double>"""
-
-
-@dataclass(frozen=True)
-class PassageRule:
-    """What counts as a repeated passage, and how many min-hashes are used to look for one."""
-
-    min_words: int = 50
-    shingle_words: int = 5
-    min_similarity: float = 0.75
-    n_hashes: int = 8
-    min_shared_hashes: int = 4
-
-    def __post_init__(self):
-        if not 0 < self.width < 2**16 or not 0 < self.min_shared_hashes <= self.n_hashes:
-            raise ValueError(f"no passage can meet {self}")
-
-    @property
-    def width(self) -> int:
-        """The shingles in the shortest passage."""
-        return self.min_words - self.shingle_words + 1
+_CHECKED = f"""doc_id long, text_hash long, passages array<{PASSAGE}>,
+    spans array<struct<start:int, text:binary, states:binary>>"""
 
 
 def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -71,23 +51,26 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
     other's source.
     """
     texts = identified(documents)
+    with shuffles_freed(texts.sparkSession):
+        checked = _check_first_holders(texts, rule)
+        further = further_passages(checked.select(*KEY, F.inline("spans")), rule)
+        found = checked.select(*KEY, F.explode("passages").alias("passage")).union(further)
+        passages = materialize(found.groupBy(*KEY).agg(F.collect_set("passage").alias("passages")))
+    return map_texts(
+        keyed(texts, "text").join(passages, KEY, "left"),
+        _remove,
+        f"doc_id long, n_words long, n_removed long, passages array<{PASSAGE}>, text string",
+    )
+
+
+def _check_first_holders(texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """For each text that shares some ``spans``: those, and its ``passages`` from first holders."""
     found = materialize(_WindowExchange(rule).run(texts))
-    first = found.where("source_id is not null")
     shared = found.where("source_id is null").groupBy("doc_id")
     shared = shared.agg(F.collect_set(F.struct("start", "end")).alias("shared"))
-    spans = map_texts(
-        _with_evidence(texts, first).join(shared, "doc_id"),
-        partial(_shared_spans, rule=rule),
-        "doc_id long, start int, tokens array<long>, states array<byte>",
-    )
-    further = further_sources(spans, rule.width, rule.min_similarity).withColumns(
-        {name: F.col(name) + rule.shingle_words - 1 for name in ("end", "source_end")}
-    )
-    return map_texts(
-        _with_evidence(texts, first.unionByName(materialize(further))),
-        partial(_verify_and_remove, rule=rule),
-        f"doc_id long, n_words long, n_removed long, passages array<{_PASSAGE}>, text string",
-    )
+    rows = _with_evidence(texts, found.where("source_id is not null")).join(shared, "doc_id")
+    rows = keyed(rows, "text", "candidates", "shared")
+    return materialize(map_texts(rows, partial(_check, rule=rule), _CHECKED))
 
 
 def _with_evidence(texts: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -237,26 +220,29 @@ def _cut_excerpts(chunk: pa.RecordBatch) -> dict:
     }
 
 
-def _shared_spans(chunk: pa.RecordBatch, rule: PassageRule) -> dict:
-    """The shingles of each shared span. A stretch of candidates with a word left is in doubt."""
-    words = Words(chunk["text"], SPACED)
-    tokens, offsets = words.shingles(rule.shingle_words)
+def _check(chunk: pa.RecordBatch, rule: PassageRule) -> dict:
+    """Verify the candidates and cut out the shared spans, with the states of their shingles.
+
+    A stretch of candidates with a word left is in doubt.
+    """
+    words, texts = Words(chunk["text"], SPACED), chunk["text"].cast(pa.binary()).to_pylist()
     passages = _verified(words, chunk["candidates"], rule)
-    spans = {"doc_id": [], "start": [], "tokens": [], "states": []}
-    for row, text in enumerate(chunk.select(["doc_id", "candidates", "shared"]).to_pylist()):
+    spans = [[] for _ in texts]
+    for row, text in enumerate(chunk.select(["candidates", "shared"]).to_pylist()):
         if words.counts[row] < rule.min_words:
             continue
-        own = tokens[offsets[row] : offsets[row + 1]].view(np.int64)
         is_left = ~_covered(passages[row], words.counts[row])
         is_new = ~_covered(text["candidates"] or [], words.counts[row])
         doubted = _any_of_next(is_left, rule.min_words) & ~_any_of_next(is_new, rule.min_words)
         states = np.where(_any_of_next(is_left, rule.shingle_words), LEFT, REMOVED).astype(np.int8)
         states[~_any_of_next(np.pad(doubted, rule.width - 1), rule.width)] = SETTLED
-        for span in text["shared"]:
-            part = slice(span["start"], span["end"] - rule.shingle_words + 1)
-            for name, value in zip(spans, (text["doc_id"], part.start, own[part], states[part])):
-                spans[name].append(value)
-    return spans
+        for start, end in (span.values() for span in text["shared"] if span["start"] < len(states)):
+            own = states[start:end].copy()
+            own[end - rule.overhang - start :] = BEYOND
+            first, last = words.byte_span(row, start, start + len(own) + rule.overhang)
+            excerpt = texts[row][first:last]
+            spans[row].append({"start": start, "text": excerpt, "states": own.tobytes()})
+    return {name: chunk[name] for name in KEY} | {"passages": passages, "spans": spans}
 
 
 def _covered(spans: list[dict], n_words: int) -> np.ndarray:
@@ -272,9 +258,9 @@ def _any_of_next(flags: np.ndarray, size: int) -> np.ndarray:
     return before[size:] > before[:-size]
 
 
-def _verify_and_remove(chunk: pa.RecordBatch, rule: PassageRule) -> dict:
+def _remove(chunk: pa.RecordBatch) -> dict:
     words, texts = Words(chunk["text"], SPACED), chunk["text"].cast(pa.binary()).to_pylist()
-    passages = _verified(words, chunk["candidates"], rule)
+    passages = [outermost(found or []) for found in chunk["passages"].to_pylist()]
     n_removed = np.zeros(len(chunk), np.int64)
     for row, found in enumerate(passages):
         kept, word, byte = [], 0, 0
@@ -296,7 +282,7 @@ def _verify_and_remove(chunk: pa.RecordBatch, rule: PassageRule) -> dict:
 
 def _verified(words: Words, candidates: pa.ListArray, rule: PassageRule) -> list[list[dict]]:
     """Each text's passages from left to right, without those that lie inside another."""
-    flat, overhang = candidates.flatten(), rule.shingle_words - 1
+    flat = candidates.flatten()
     tokens, offsets = words.shingles(rule.shingle_words)
     sources, source_offsets = Words(flat.field("excerpt"), SPACED).shingles(rule.shingle_words)
     passages = [[] for _ in range(len(candidates))]
@@ -304,23 +290,10 @@ def _verified(words: Words, candidates: pa.ListArray, rule: PassageRule) -> list
     for number, (row, candidate) in enumerate(zip(rows, flat.to_pylist())):
         own = tokens[offsets[row] : offsets[row + 1]][candidate["start"] : candidate["end"]]
         source = sources[source_offsets[number] : source_offsets[number + 1]]
+        matches = compared_stretches(Tokens(own), Tokens(source), rule.width, rule.min_similarity)
         passages[row] += (
-            {
-                "start": candidate["start"] + match.start,
-                "end": candidate["start"] + match.end + overhang,
-                "source_id": candidate["source_id"],
-                "source_start": candidate["source_start"] + match.source_start,
-                "source_end": candidate["source_start"] + match.source_end + overhang,
-                "similarity": match.similarity,
-            }
-            for match in similar_stretches(own, source, rule.width, rule.min_similarity)
+            rule.passage(match, *map(candidate.get, ("start", "source_id", "source_start")))
+            for match in matches
+            if match.similarity >= rule.min_similarity
         )
-    return [_outermost(found) for found in passages]
-
-
-def _outermost(passages: list[dict]) -> list[dict]:
-    kept = []
-    for passage in sorted(passages, key=lambda p: (p["start"], -p["end"], *p.values())):
-        if not kept or passage["end"] > kept[-1]["end"]:
-            kept.append(passage)
-    return kept
+    return [outermost(found) for found in passages]

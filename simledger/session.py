@@ -1,4 +1,7 @@
-"""The Spark session that the command line uses."""
+"""The Spark session that the command line uses, and settings that last for one step."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,3 +25,17 @@ def build_session(overrides: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and partition counts are left to ``spark-submit``."""
     settings = SETTINGS | (overrides or {})
     return SparkSession.builder.appName("simledger").config(map=settings).getOrCreate()
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting of the whole session for the length of a block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)

@@ -2,7 +2,7 @@
 
 import tempfile
 from collections.abc import Callable, Hashable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from functools import cache, wraps
 from typing import TypeVar
@@ -11,6 +11,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from simledger.session import setting
 from simledger.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -51,6 +52,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(outer)
 
 
+def shuffles_freed(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, Spark frees the shuffle files behind a scratch table once it is written.
+
+    Otherwise those of all steps pile up until the JVM happens to collect its garbage.
+    """
+    return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a scratch table.
 

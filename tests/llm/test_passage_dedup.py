@@ -1,8 +1,14 @@
+import time
+from pathlib import Path
+
 import numpy as np
+import pyarrow.dataset as ds
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 
+from simledger.llm import passage_sources
 from simledger.llm.arrays import mix, offsets_of
 from simledger.llm.compact_windows import compact_windows
 from simledger.llm.passage_dedup import remove_repeated_passages
@@ -113,5 +119,44 @@ def test_every_verbatim_repeat_made_of_frequent_lines_is_removed(scaled_out):
     assert n_repeats > 50
 
 
+def test_holders_of_a_frequent_line_are_not_stored_pair_by_pair(spark, monkeypatch):
+    texts = [
+        f"{prose(3000 + i, 10)} {prose(40, 45)} {prose(4000 + i, 10 + i // 20)} {prose(i % 20, 8)}"
+        for i in range(300)
+    ]
+    texts.append(texts[-1])
+    n_rows, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        write(writer, path)
+        n_rows.append(ds.dataset(path).count_rows())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    found = remove_repeated_passages(documents(spark, enumerate(texts))).collect()
+    assert [(row.doc_id, row.text) for row in found if row.n_removed] == [(300, "")]
+    assert max(n_rows) < sum(row.n_words for row in found)
+
+
+def test_small_tiles_give_the_same_passages(spark, monkeypatch):
+    rows = documents(spark, [(seed, edited(LONG, seed, edits=9)) for seed in range(60)])
+    expected = sorted(remove_repeated_passages(rows).collect())
+    monkeypatch.setattr(passage_sources, "TILE_SHINGLES", 1000)
+    assert sorted(remove_repeated_passages(rows).collect()) == expected
+
+
+def test_finished_steps_leave_no_shuffle_files(spark):
+    disks = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {path for folder in disks for path in Path(folder).glob("*/shuffle_*.data")}
+
+    before, settings_before = shuffle_files(), spark.conf.getAll
+    remove_repeated_passages(documents(spark, enumerate([LONG, LONG])))
+    deadline = time.monotonic() + 10
+    while (left := shuffle_files() - before) and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not left and spark.conf.getAll == settings_before
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
