@@ -14,6 +14,7 @@ Shingles are told apart by 64-bit hashes and sets by 128-bit ones.
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from simledger.llm.exchange import KeyExchange, Memo
 from simledger.llm.tasks import Batches, map_batches
 from simledger.llm.words import SPACED, Words
 from simledger.primitives.lookup import lookup
-from simledger.primitives.rows import shuffle_partitions
+from simledger.primitives.rows import shuffle_partitions, stack
 from simledger.sources.scratch import materialize
 
 SHINGLE_WORDS = 5
@@ -104,10 +105,10 @@ class JaccardJoin:
         roots = link_roots(self._search(self._shards, tiles, spanning=True))
         strays = self._strays(spread.where("n > 2").select("list"), roots)
         if not strays.isEmpty():
-            guests = self._sharded(strays, min_sets=1)
+            guests = self._sharded(strays, min_sets=1).withColumn("shard", F.xxhash64("shard"))
             tiles = _directory(guests).toDF("guest", "list").join(directory, "list")
-            further = self._search(guests, tiles, spanning=True).select("a", "b")
-            roots = link_roots(further.union(roots))
+            further = self._search(self._shards.union(guests), tiles, spanning=True)
+            roots = link_roots(further.select("a", "b").union(roots))
         rooted = self._sets.join(roots.toDF("id", "root"), "id", "left")
         labels = materialize(rooted.select("digest", F.coalesce("root", "id").alias("id")))
         return self._labelled(labels, "component_id")
@@ -150,18 +151,34 @@ class JaccardJoin:
             .agg(
                 F.sort_array(F.collect_list(member)).alias("sets"),
                 F.array_distinct(F.flatten(F.collect_list("on"))).alias("on"),
+                F.sum(F.size("lists") + _SET_OVERHEAD).alias("load"),
             )
         )
 
-    def _search(self, guests: DataFrame, tiles: DataFrame, spanning: bool) -> DataFrame:
-        """For each tile, search its ``shard`` for the sets of its ``guest`` shard."""
-        tiles = materialize(tiles.select("guest", "shard").distinct())
-        hosted = lookup(tiles, self._shards.select("shard", "sets"), ["shard"])
-        visiting = guests.selectExpr("shard as guest", "sets as queries")
+    def _search(self, shards: DataFrame, tiles: DataFrame, spanning: bool) -> DataFrame:
+        """For each tile, find the links between its ``shard`` and its ``guest`` shard.
+
+        A shard may be in very many tiles. It is sent, and indexed, once for each party of lighter
+        guests that together weigh about as much as a full shard.
+        """
+        visits = materialize(_lighter_as_guest(tiles, shards))
+        n_parties = F.ceil(F.sum("load") / self._shard_postings).alias("n_parties")
+        hosts = materialize(visits.groupBy("shard").agg(n_parties, F.max("is_own").alias("is_own")))
+        others = visits.where("not is_own")
+        visiting = shards.selectExpr("shard as guest", "sets as queries")
+        guests = lookup(lookup(others, hosts, ["shard"]), visiting, ["guest"], traffic=others)
+        guests = guests.select("shard", F.pmod("guest", "n_parties").alias("party"), "queries")
+        every_party = F.explode(F.sequence(F.lit(0), F.col("n_parties") - 1)).alias("party")
+        hosts = hosts.join(shards, "shard").select("shard", every_party, "is_own", "sets")
         work = (
-            lookup(hosted, visiting, ["guest"], traffic=tiles)
-            .repartition(shuffle_partitions(tiles), "guest", "shard")
-            .select("sets", "queries")
+            stack([hosts, guests])
+            .repartition(shuffle_partitions(tiles), "shard", "party")
+            .groupBy("shard", "party")
+            .agg(
+                F.first("sets", ignorenulls=True).alias("sets"),
+                F.collect_list("queries").alias("guests"),
+                F.max(F.col("is_own") & (F.col("party") == 0)).alias("with_itself"),
+            )
         )
         search = partial(_search_tiles, percent=self._percent, spanning=spanning)
         return map_batches(work, search, "a long, b long, n_shared long, n_union long")
@@ -185,21 +202,39 @@ def _directory(shards: DataFrame) -> DataFrame:
     return shards.select("shard", F.explode("on").alias("list"))
 
 
+def _lighter_as_guest(tiles: DataFrame, shards: DataFrame) -> DataFrame:
+    """Each tile once, with the ``load`` of its ``guest`` and whether that ``is_own`` shard."""
+    tiles = materialize(tiles.select("guest", "shard").distinct())
+    ends = shards.select("shard", F.struct("load", "shard"))
+    sized = lookup(tiles, ends.toDF("shard", "a"), ["shard"])
+    sized = lookup(sized, ends.toDF("guest", "b"), ["guest"], traffic=tiles)
+    return sized.selectExpr(
+        "least(a, b).shard as guest",
+        "least(a, b).load as load",
+        "greatest(a, b).shard as shard",
+        "a = b as is_own",
+    ).distinct()
+
+
 def _search_tiles(batches: Batches, percent: int, spanning: bool) -> Iterator[dict]:
+    names, links = ("a", "b", "n_shared", "n_union"), []
     for batch in batches:
-        links = []
-        for number, (sets, queries) in enumerate(zip(batch["sets"], batch["queries"]), 1):
-            links += _tile_links(sets.as_py(), queries.as_py(), percent, spanning)
-            if links and (len(links) > SHARD_POSTINGS or number == len(batch)):
-                yield dict(zip(("a", "b", "n_shared", "n_union"), zip(*links)))
-                links = []
+        for sets, guests, with_itself in zip(batch["sets"], batch["guests"], batch["with_itself"]):
+            index = InvertedIndex(sets := sets.as_py())
+            for queries in chain([sets] * with_itself.as_py(), (guest.as_py() for guest in guests)):
+                links += _tile_links(index, sets, queries, percent, spanning)
+                if len(links) > SHARD_POSTINGS:
+                    yield dict(zip(names, zip(*links)))
+                    links = []
+    if links:
+        yield dict(zip(names, zip(*links)))
 
 
 def _tile_links(
-    sets: list[dict], queries: list[dict], percent: int, spanning: bool
+    index: InvertedIndex, sets: list[dict], queries: list[dict], percent: int, spanning: bool
 ) -> Iterator[tuple[int, int, int, int]]:
     """A tile's links. If ``spanning``, sets that the query reaches already are skipped."""
-    index, with_itself = InvertedIndex(sets), sets == queries
+    with_itself = sets == queries
     # Groups of sets, and the sets that the current query still looks for, as bit masks.
     groups, wanted = [], 0
 

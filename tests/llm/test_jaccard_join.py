@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from simledger.llm import jaccard_join
 from simledger.llm.divide_skip import InvertedIndex
 from simledger.llm.jaccard_join import JaccardJoin, drop_near_duplicates
 from tests.llm.corpora import (
@@ -91,6 +92,21 @@ def test_links_and_members_match_brute_force(join):
     assert tuples(join.links()) == [link for link in LINKS if {*link[:2]} <= {*first}]
 
 
+def test_a_large_shard_is_not_sent_again_for_each_small_one(spark, monkeypatch):
+    tails = [prose(200 + number, 10) for number in range(40)]
+    texts = [f"{BASE} {tail}" for tail in tails] + tails
+    sent, map_batches = [], jaccard_join.map_batches
+
+    def record(work, *arguments):
+        sent.extend(row[0] for row in work.selectExpr("to_json(struct(*))").collect())
+        return map_batches(work, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "map_batches", record)
+    links = JaccardJoin(documents(spark, enumerate(texts))).links()
+    assert tuples(links, "a", "b") == list(combinations(range(40), 2))
+    assert len(texts) <= "".join(sent).count('"lists"') <= 2 * len(texts)
+
+
 def test_one_row_of_each_group_stays(spark):
     kept = [(1, BASE), (3, "other"), (4, None), (5, None), (None, BASE)]
     rows = documents(spark, [(2, edited(BASE, 1, edits=1)), (1, BASE), (3, "other"), *kept])
