@@ -55,6 +55,27 @@ def delivery_number(loaded_at: Column, cutoffs: Sequence[datetime]) -> Column:
     return number
 
 
+def delivery_totals(events: DataFrame) -> DataFrame:
+    """Per ``delivery``: its rows, their volume, and the exact number and the range of their ids.
+
+    Ids are counted as the bits of 64-bit words, so a task holds one entry for 64 ids in a row.
+    """
+    words = events.groupBy("delivery", F.shiftright("event_id", 6)).agg(
+        F.count("*").alias("rows"),
+        F.sum("mb").alias("mb"),
+        F.bit_or(F.expr("shiftleft(1L, int(event_id & 63))")).alias("bits"),
+        F.min("event_id").alias("first"),
+        F.max("event_id").alias("last"),
+    )
+    return words.groupBy("delivery").agg(
+        F.sum("rows").alias("row_count"),
+        F.sum("mb").alias("total_mb"),
+        F.sum(F.bit_count("bits")).alias("distinct_ids"),
+        F.min("first").alias("first_id"),
+        F.max("last").alias("last_id"),
+    )
+
+
 def first_bad_field() -> Column:
     """The first field of a text row that is filled but doesn't convert; null for a good row."""
     faults = (

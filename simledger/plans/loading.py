@@ -15,6 +15,7 @@ from simledger.plans.defaults import LOAD_TIME
 from simledger.primitives.concurrency import for_each
 from simledger.primitives.lookup import join_on, lookup
 from simledger.primitives.rows import side_by_side, stack
+from simledger.session import setting
 from simledger.sources.deliveries import list_files
 from simledger.sources.scratch import materialize
 from simledger.sources.stage import PLAN_UPDATES, Stage
@@ -28,6 +29,9 @@ ROW_COUNT_NAMES = {
 }
 RESELLER_EVENTS = "reseller_usage_events"
 
+# A task keeps a file open for each delivery. It only has to sort its rows if it meets so many.
+OPEN_DELIVERIES = 8
+
 
 def list_stage(spark: SparkSession, stage_dir: str) -> DataFrame:
     """Show whether each of the four expected feeds has arrived, with its size and last change."""
@@ -210,7 +214,8 @@ def append_usage_deliveries(
         number = loading.delivery_number(F.col("ld_us"), cutoffs).alias("delivery")
         rows = stage.events_in(new).select(*EVENTS.delivered_columns, number)
         write = inbox.append if seen else partial(inbox.overwrite, partition_by=["delivery"])
-        write(rows, inputs=[file.name or file.version for file in new])
+        with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_DELIVERIES)):
+            write(rows, inputs=[file.name or file.version for file in new])
     staged = [file for folder in inbox.paths() for file in list_files(spark, folder)]
     for delivery in offered or range(1, len(cutoffs) + 2):
         named = {f.name: f for f in staged if f.name.startswith(f"delivery={delivery}/")}
@@ -219,13 +224,7 @@ def append_usage_deliveries(
     table = warehouse.table(EVENTS.name)
     stored = (table if table.exists() else loader.create_table(warehouse, EVENTS)).read()
     number = loading.delivery_number(clock.to_micros("ld_dttm"), cutoffs)
-    return stored.groupBy(number.alias("delivery")).agg(
-        F.count("*").alias("row_count"),
-        F.sum("mb").alias("total_mb"),
-        F.count_distinct("event_id").alias("distinct_ids"),
-        F.min("event_id").alias("first_id"),
-        F.max("event_id").alias("last_id"),
-    )
+    return loading.delivery_totals(stored.withColumn("delivery", number))
 
 
 def load_plans_with_updates(

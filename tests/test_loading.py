@@ -8,6 +8,7 @@ import pytest
 
 from simledger import loader
 from simledger.model import EVENTS, INSTALLS, PLANS, RATES, TABLES
+from simledger.operators.loading import delivery_totals
 from simledger.plans import costing, duplicates, loading, usage
 from simledger.plans.end_to_end import run_end_to_end
 from simledger.sources.stage import Stage
@@ -95,6 +96,13 @@ def test_deliveries_get_rising_ids_and_a_rerun_adds_nothing(spark, tangled_stage
     assert_same(loading.append_usage_deliveries(spark, tangled_stage, warehouse.folder), summary)
 
 
+def test_delivery_totals_count_a_repeated_id_once(spark):
+    ids = [*range(1, 200), 63, 64, 64, 2**33 + 1, 2**63 - 1]
+    rows = [*((1, event_id, 0.5) for event_id in ids), (2, 63, None)]
+    totals = delivery_totals(spark.createDataFrame(rows, "delivery int, event_id long, mb double"))
+    assert sorted(totals.collect()) == [(1, 204, 102.0, 201, 1, 2**63 - 1), (2, 1, None, 1, 63, 63)]
+
+
 def test_clustered_files_are_ordered_and_pruned_by_date(spark, tangled_stage, warehouse, tmp_path):
     loading.write_clustered_tables(spark, tangled_stage, warehouse.folder)
     orders = {EVENTS: ["pid"], PLANS: ["asset_id", "eff_dttm"], INSTALLS: ["sim", "start_ts"]}

@@ -92,6 +92,22 @@ def test_loading_events_needs_no_shuffle(spark, tangled_stage):
     assert "Exchange" not in plans_of(loading.load_usage_events, spark, tangled_stage)
 
 
+def test_deliveries_are_neither_sorted_nor_grouped_by_id(verbose, tangled_stage):
+    key, write = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet
+    open_files = []
+
+    def record(writer, path):
+        if "inbox" in path:
+            open_files.append(int(verbose.conf.get(key)))
+        write(writer, path)
+
+    with mock.patch.object(DataFrameWriter, "parquet", record):
+        plan = physical_plan(loading.append_usage_deliveries(verbose, tangled_stage))
+    assert not re.search(r"keys=\[[^]]*event_id", plan)
+    # Spark sorts a task's rows unless it may open more files than there are deliveries.
+    assert min(open_files) > 3 and verbose.conf.get(key) == "0"
+
+
 @pytest.mark.parametrize(
     "job",
     [
